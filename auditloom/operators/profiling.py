@@ -144,3 +144,8 @@ def date_order_evidence(records: DataFrame, runs: DataFrame, layout: Layout = AU
         .select(*settings.columns, "only_day_first", "only_month_first")
         .withColumn("suspect", F.when(F.col("dayfirst"), lead < 0).otherwise(lead > 0))
     )
+
+
+def _sketch(text: Column) -> Column:
+    """Aggregate. Texts are hashed first, because a sketch would pass over the empty one."""
+    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _SKETCH_BITS)
