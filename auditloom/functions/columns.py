@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,12 @@ def lookup(key: ColumnOrName, values: Mapping[str, object], default: object) ->
     return F.coalesce(*found, F.lit(default))
 
 
-def name_value_pairs(columns: Iterable[str]) -> Column:
-    """An array of (column_name, value) for text columns, ready to be unfolded with `inline`."""
-    pairs = (F.named_struct(F.lit("column_name"), F.lit(c), F.lit("value"), c) for c in columns)
-    return F.array(*pairs)
+def compiled_apart(value: Column) -> Column:
+    """The same value, computed in a generated method of its own.
+
+    Spark puts all expressions of a stage into one Java method, and the JVM only interprets a
+    method of over 8 kB, which is many times slower. A few dozen conditions reach that size.
+    An expression that occurs twice, however, is moved out and still evaluated once, provided that
+    it doesn't stand in a conditional branch.
+    """
+    return F.greatest(value, value)

@@ -17,7 +17,15 @@ _FIRST_TO_LAST_VISIBLE = r"(?sU)\S(?:.*\S)?"
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end; Spark's `trim` knows only the space."""
-    return F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
+    text = as_column(text)
+    plain_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(plain_ends, text).otherwise(F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0))
+
+
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text is nothing but white space; null for null."""
+    text = as_column(text)
+    return ~text.between("!", "~") & ~text.rlike(r"(?U)\S")
 
 
 def non_empty(text: ColumnOrName) -> Column:

@@ -37,7 +37,7 @@ class Dashboard:
         self.refresh()
         return self
 
-    def sql(self, query: str, **parameters: object) -> DataFrame:
+    def sql(self, query: str, /, **parameters: object) -> DataFrame:
         """Query the views, with ``:name`` parameters. Commits by other processes show too."""
         self.refresh()
         return self.warehouse.spark.sql(query, args=parameters)
@@ -52,8 +52,9 @@ class Dashboard:
             self.view_names, self._commits_shown = list(views), commits
 
     def _views(self) -> dict[str, DataFrame]:
-        read = self.warehouse.read
-        findings = Validator(self.warehouse).findings()
+        read, validator = self.warehouse.read, Validator(self.warehouse)
+        findings = validator.findings()
+        impact = validator.results_of(findings.run_id, tables.IMPACTS)
         scores = scoring.run_scores(read(tables.RULE_SUMMARIES))
         actions, laws = read(tables.REMEDIATION_ACTIONS), read(tables.REGULATIONS)
         failing_rules = issues.failing_rules(findings)
@@ -72,7 +73,7 @@ class Dashboard:
             "issues_detail": failing_rules,
             "issues_with_status": issues.with_rule_status(failing_rules, findings.own(actions)),
             "issues_by_application": work_list,
-            "apps_at_risk": applications_at_risk(findings.own(read(tables.IMPACTS))),
+            "apps_at_risk": applications_at_risk(impact),
             "regulation_violations": regulations.violations(work_list, laws),
             "regulation_exposure": regulations.exposure(by_scope, laws, active and active.region),
         }

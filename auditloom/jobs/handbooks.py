@@ -31,7 +31,8 @@ def load_handbooks(warehouse: Warehouse, files: DataFrame, templates: DataFrame)
     the whole registry; a late, older one only joins the history. Documents that give no rules are
     listed among the rejected files.
     """
-    new = warehouse.unseen(files.where(is_handbook()), ["file_id"], REGISTRY_HISTORY, REJECTED_FILES)
+    arrived = files.where(is_handbook())
+    new = warehouse.unseen(arrived, ["file_id"], REGISTRY_HISTORY, REJECTED_FILES)
     documents = checkpoint(new.drop("content").distinct())
     if documents.isEmpty():
         return

@@ -15,12 +15,15 @@ from auditloom.operators.datasets import (
     DEFAULT_REGION,
     REJECTED,
     UNKNOWN_UPLOADER,
+    active_dataset,
     describe_batches,
+    newest_batch_id,
     registry_rows,
     with_file_lineage,
 )
 from auditloom.operators.messages import batch_loaded_events
 from auditloom.operators.relational import union_all
+from auditloom.operators.runs import records_of
 from auditloom.sources.csv_files import CsvFiles
 from auditloom.sources.landing import is_export, read_landing
 from auditloom.sources.source_tables import ACCEPTED, Opener, as_text, inspect_source
@@ -102,6 +105,21 @@ def register_staged_batches(warehouse: Warehouse, layout: Layout = AUDIT) -> Non
     warehouse.append_new(DATASETS, staged, ["batch_id"])
 
 
+def staged_records(warehouse: Warehouse, batches: DataFrame, layout: Layout = AUDIT) -> DataFrame:
+    """The staged records with a `batch_id` among `batches`. Other loads aren't even opened."""
+    near = warehouse.read_near(staging_table(layout), DATASETS, batches.select("batch_id"))
+    return records_of(near, batches)
+
+
+def newest_staged_batch(warehouse: Warehouse, layout: Layout = AUDIT) -> str | None:
+    """The id of the batch whose records were loaded last, if staging has any."""
+    filled = warehouse.read(DATASETS).where(
+        (F.col("staging_table") == layout.staging_table) & (F.col("records_loaded") > 0)
+    )
+    newest = active_dataset(filled).select("batch_id")
+    return newest_batch_id(warehouse.read_near(staging_table(layout), DATASETS, newest))
+
+
 def delivery_report(warehouse: Warehouse) -> DataFrame:
     """One row per CSV export seen so far: its dataset registry row, or why it was rejected."""
     rejected = warehouse.read(REJECTED_FILES).where(is_export())

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.jobs.validate import known_runs
+from auditloom.jobs.validate import Validator, known_runs
 from auditloom.operators import drift, mining, proposals
 from auditloom.operators.impact import Target
 from auditloom.operators.messages import new_proposal_events
 from auditloom.operators.replies import FAILURE_PATTERN
-from auditloom.operators.rules import RuleSet
-from auditloom.operators.runs import records_of
 from auditloom.operators.trials import dry_run
 from auditloom.operators.validation import Validation
 from auditloom.session import checkpoint
@@ -42,7 +40,7 @@ def propose_for_runs(warehouse: Warehouse, runs: DataFrame) -> None:
 
     A suggestion drawn from failures is first tried on the batch that prompted it.
     """
-    validation = _validation(warehouse, runs)
+    validation = Validator(warehouse).validation_of(runs)
     screened = screen_replies(warehouse, validation)
     kept = screened.where(F.col("verdict") == proposals.KEPT)
     new = checkpoint(warehouse.unseen(kept, ["reply_id"], tables.RULE_PROPOSALS))
@@ -60,7 +58,7 @@ def mine_finished_runs(warehouse: Warehouse) -> None:
     runs = warehouse.unseen(finished, ["run_id"], tables.MINED_RUNS)
     if runs.isEmpty():
         return
-    validation = _validation(warehouse, runs)
+    validation = Validator(warehouse).validation_of(runs)
     patterns = checkpoint(mining.best_patterns(validation.flagged(), _known_expressions(warehouse)))
     catalog = Target(warehouse.read(tables.REPORT_CATALOG))
     signals = drift.drift_per_run(validation.records, runs, catalog)
@@ -69,11 +67,6 @@ def mine_finished_runs(warehouse: Warehouse) -> None:
         _store(commit, mining.proposals_from_patterns(patterns, runs))
 
 
-def _validation(warehouse: Warehouse, runs: DataFrame) -> Validation:
-    rules = RuleSet.from_registry(warehouse.read(tables.RULE_REGISTRY))
-    return Validation(records_of(warehouse.read(tables.AUDIT_RECORDS), runs), runs, rules)
-
-
 def _known_expressions(warehouse: Warehouse) -> DataFrame:
     return proposals.known_expressions(
         warehouse.read(tables.RULE_REGISTRY), warehouse.read(tables.RULE_PROPOSALS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from auditloom.operators import remediation
 from auditloom.operators.issues import (
@@ -47,9 +48,10 @@ def apply_requests(warehouse: Warehouse, findings: Findings, messages: DataFrame
 
 
 def request_report(warehouse: Warehouse) -> DataFrame:
-    """Every handled request with its outcome and, if it was logged, the action's columns."""
+    """Every handled request with its outcome and, if it was logged, its note and action."""
     actions = warehouse.read(tables.REMEDIATION_ACTIONS).drop(*ISSUE)
-    return warehouse.read(tables.HANDLED_REQUESTS).join(actions, "message_id", "left")
+    handled = warehouse.read(tables.HANDLED_REQUESTS).join(actions, "message_id", "left")
+    return handled.withColumn("note", F.when(F.isnotnull("action_id"), F.col("note")))
 
 
 def _remediations(warehouse: Warehouse, findings: Findings, requests: DataFrame) -> DataFrame:

@@ -10,19 +10,19 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.jobs.ingest import newest_staged_batch, staged_records
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.datasets import newest_batch_id
 from auditloom.operators.impact import Target, trace_impact
 from auditloom.operators.issues import Findings
 from auditloom.operators.messages import run_complete_events
 from auditloom.operators.relational import local_rows, split_evenly, union_all
 from auditloom.operators.rules import RuleSet
-from auditloom.operators.runs import RUN_TAGS, newest_run_id, records_of, with_defaults
+from auditloom.operators.runs import RUN_TAGS, newest_run_id, with_defaults
 from auditloom.operators.scoring import run_scores, with_predictions
 from auditloom.operators.validation import Validation
 from auditloom.sources import tables
-from auditloom.sources.tables import Table, failures_table, staging_table
-from auditloom.sources.warehouse import Warehouse
+from auditloom.sources.tables import Table, failures_table
+from auditloom.sources.warehouse import Commit, Warehouse
 
 
 class StagingIsEmpty(LookupError):
@@ -33,14 +33,15 @@ class StagingIsEmpty(LookupError):
 class Validator:
     """Validates the batches of one layout against the warehouse's current rules.
 
-    Failures are traced to `targets`, by default the report catalog. `after_write` is told of each
-    result table as it is written; if it raises, the runs in progress stay invisible and pending.
+    Failures are traced to `targets`, by default the report catalog. `on_progress` is told when
+    the runs, their failures and their summaries have been written; if it raises, the runs in
+    progress stay invisible and pending.
     """
 
     warehouse: Warehouse
     layout: Layout = AUDIT
     targets: Sequence[Target] | None = None
-    after_write: Callable[[Table], None] | None = None
+    on_progress: Callable[[Table], None] | None = None
 
     def validate_batch(
         self,
@@ -50,7 +51,7 @@ class Validator:
         run_timestamp: datetime | None = None,
     ) -> str:
         """Start a run on one batch, by default the newest and as of today, and return its id."""
-        batch_id = batch_id or newest_batch_id(self._staged())
+        batch_id = batch_id or newest_staged_batch(self.warehouse, self.layout)
         if batch_id is None:
             raise StagingIsEmpty(f"{self.layout.staging_table} has no batch to validate")
         started = run_timestamp or datetime.now(timezone.utc)
@@ -75,37 +76,41 @@ class Validator:
         waiting = self.warehouse.unseen(runs, ["run_id"], tables.FINISHED_RUNS)
         if waiting.isEmpty():
             return
-        rules = RuleSet.from_registry(read(tables.RULE_REGISTRY), self.layout)
         with self.warehouse.commit() as commit:
-
-            def store(table: Table, rows: DataFrame) -> DataFrame:
-                commit.append(table, rows)
-                if self.after_write:
-                    self.after_write(table)
-                return commit.written(table)
-
-            runs = store(tables.FINISHED_RUNS, with_defaults(waiting))
-            validation = Validation(records_of(self._staged(), runs), runs, rules, self.layout)
-            failures = store(failures_table(self.layout), validation.failures())
+            runs = self._store(commit, tables.FINISHED_RUNS, with_defaults(waiting))
+            validation = self.validation_of(runs)
+            failures = self._store(commit, failures_table(self.layout), validation.failures())
             if targets := self._targets():
-                store(tables.IMPACTS, trace_impact(failures, read(tables.IMPACT_MAPPINGS), targets))
-            summary = store(tables.RULE_SUMMARIES, validation.summary_of(failures))
+                impact = trace_impact(failures, read(tables.IMPACT_MAPPINGS), targets)
+                commit.append(tables.IMPACTS, impact)
+            summary = self._store(commit, tables.RULE_SUMMARIES, validation.summary_of(failures))
             scores = runs.join(run_scores(summary), list(RUN_TAGS), "left").fillna(0)
-            scores = store(tables.PREDICTIONS, with_predictions(scores, read(tables.MODEL_REPLIES)))
             commit.append(tables.EVENTS, run_complete_events(scores))
+            commit.append(tables.PREDICTIONS, with_predictions(scores, read(tables.MODEL_REPLIES)))
+
+    def validation_of(self, runs: DataFrame) -> Validation:
+        """The given runs with their staged batches and the current rules. Nothing is stored."""
+        rules = RuleSet.from_registry(self.warehouse.read(tables.RULE_REGISTRY), self.layout)
+        records = staged_records(self.warehouse, runs, self.layout)
+        return Validation(records, runs, rules, self.layout)
 
     def findings(self, run_id: str | None = None) -> Findings:
         """The stored results of a finished run, by default the newest."""
         run_id = run_id or newest_run_id(self.warehouse.read(tables.FINISHED_RUNS))
-        of_run = F.col("run_id") == F.lit(run_id)
-        summary = self.warehouse.read(tables.RULE_SUMMARIES).where(of_run)
-        failures = self.warehouse.read(failures_table(self.layout)).where(of_run)
+        summary = self.results_of(run_id, tables.RULE_SUMMARIES)
+        failures = self.results_of(run_id, failures_table(self.layout))
         return Findings(run_id, summary, lambda: summary, lambda: failures)
 
+    def results_of(self, run_id: str | None, table: Table) -> DataFrame:
+        """A finished run's rows in one of the result tables."""
+        run = local_rows(self.warehouse.spark, [(run_id,)], "run_id string")
+        near = self.warehouse.read_near(table, tables.FINISHED_RUNS, run)
+        return near.where(F.col("run_id") == F.lit(run_id))
+
     def batch_of(self, run_id: str) -> DataFrame:
         """The staged records that a finished run checked."""
-        run = self.warehouse.read(tables.FINISHED_RUNS).where(F.col("run_id") == run_id)
-        return records_of(self._staged(), run)
+        run = self.results_of(run_id, tables.FINISHED_RUNS)
+        return staged_records(self.warehouse, run, self.layout)
 
     def run_report(self) -> DataFrame:
         """One row per finished run, with its scores and its number of `impact_rows`."""
@@ -114,8 +119,12 @@ class Validator:
         scores = self.warehouse.read(tables.PREDICTIONS)
         return scores.join(counts, "run_id", "left").fillna({"impact_rows": 0})
 
-    def _staged(self) -> DataFrame:
-        return self.warehouse.read(staging_table(self.layout))
+    def _store(self, commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
+        commit.append(table, rows)
+        written = commit.written(table)
+        if self.on_progress:
+            self.on_progress(table)
+        return written
 
     def _targets(self) -> Sequence[Target]:
         if self.targets is not None:

@@ -1,23 +1,28 @@
 """The kinds of test that a rule can apply, and their evaluation over any table.
 
-However many checks there are, all row-level conditions share one projection. A check that needs
-other rows adds a join for itself; `Unique` needs none when failures are only counted.
+However many checks there are, all row-level conditions share one pass. A check that needs other
+rows adds a join for itself; `Unique` needs none when failures are only counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from auditloom.functions.columns import compiled_apart
 from auditloom.functions.text import non_blank
-from auditloom.operators.relational import lookup_join, union_all
+from auditloom.operators.relational import lookup_join, measured_lookup, union_all
 
 FAILED_CHECKS = "failed_checks"
 
+# How many conditions are `compiled_apart` together.
+CONDITIONS_PER_METHOD = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Condition:
@@ -40,31 +45,35 @@ class Unique:
     columns: tuple[str, ...]
 
     def mark(self, rows: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
-        """Add the boolean column `name`, true for a row that repeats within its `scope`."""
+        """Add the boolean column `name`, true for a row that repeats within its `scope`.
+
+        The repeated values are found right away, from the key columns alone. While they are few,
+        the rows themselves are never shuffled.
+        """
         keyed, keys = self._keyed(rows)
         groups = keyed.groupBy(*scope, *keys).agg(self._repeats(keys))
         repeated = groups.where("repeats > 0").select(*scope, *keys, F.lit(True).alias(name))
-        return lookup_join(keyed, repeated, [*scope, *keys], "left").drop(*keys)
+        return lookup_join(keyed, measured_lookup(repeated), [*scope, *keys], "left").drop(*keys)
 
     def count(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
         """Per scope, the number of rows and, as an array of one, the number of repeats."""
         keyed, keys = self._keyed(rows)
-        groups = keyed.groupBy(*scope, *keys).agg(F.count("*").alias("size"), self._repeats(keys))
+        groups = keyed.groupBy(*scope, *keys).agg(F.expr("count(*) AS size"), self._repeats(keys))
         return groups.groupBy(*scope).agg(
-            F.sum("size").alias("total_records"), F.array(F.sum("repeats")).alias("failed")
+            F.expr("sum(size) AS total_records"), F.expr("array(sum(repeats)) AS failed")
         )
 
     def _keyed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         keys = {
-            f"_{name}": non_blank(name) if _is_text(rows, name) else F.col(name)
-            for name in self.columns
+            f"_key_{place}": non_blank(name) if _is_text(rows, name) else F.col(name)
+            for place, name in enumerate(self.columns)
         }
         return rows.withColumns(keys), list(keys)
 
     @staticmethod
     def _repeats(keys: Sequence[str]) -> Column:
-        complete = F.call_function("count", *keys)
-        return F.when(complete > 1, complete).otherwise(0).alias("repeats")
+        complete = f"count({', '.join(keys)})"
+        return F.expr(f"if({complete} > 1, {complete}, 0) AS repeats")
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,27 +102,28 @@ def flag_checks(
 ) -> DataFrame:
     """Add the numbers of the checks that each row fails to its `failed_checks` array.
 
-    `scope` names the columns within which values have to be unique.
+    `scope` names the columns within which values have to be unique. Conditions come before any
+    join, so that it carries their outcome instead of the columns that they read.
     """
-    numbers, helpers = [], []
-    for number, check in checks.items():
-        if isinstance(check, Condition):
-            fails = check.fails
-        else:
-            helpers.append(f"_fails_{number}")
-            rows, fails = check.mark(rows, scope, helpers[-1]), F.col(helpers[-1])
-        numbers.append(F.when(fails, number).otherwise(-1))
+    conditions, joining = _by_kind(checks, Condition)
+    numbers = (F.when(check.fails, number).otherwise(-1) for number, check in conditions.items())
     # Unlike `array_compact` and `filter`, `array_remove` keeps the conditions in generated code.
-    failed = F.array_remove(F.array(F.lit(-1), *numbers), -1)
-    if FAILED_CHECKS in rows.columns:
-        failed = F.concat(FAILED_CHECKS, failed)
-    return rows.withColumn(FAILED_CHECKS, failed).drop(*helpers)
+    failed = (
+        compiled_apart(F.array_remove(F.array(*some), -1))
+        for some in batched(numbers, CONDITIONS_PER_METHOD)
+    )
+    before = FAILED_CHECKS if FAILED_CHECKS in rows.columns else "CAST(array() AS array<int>)"
+    rows = rows.withColumn(FAILED_CHECKS, F.concat(F.expr(before), *failed))
+    for number, check in joining.items():
+        extended = F.expr(f"if(_fails, array_append({FAILED_CHECKS}, {number}), {FAILED_CHECKS})")
+        rows = check.mark(rows, scope, "_fails").withColumn(FAILED_CHECKS, extended).drop("_fails")
+    return rows
 
 
 def count_flags(flagged: DataFrame, numbers: Iterable[int], by: Sequence[str]) -> DataFrame:
     """Per group of flagged rows and `check_no`: `total_records` and `failed_count`."""
-    numbers = list(numbers)
-    return _one_row_per_check(_count_in_one_row(flagged, numbers, by), numbers)
+    tests = {number: F.expr(f"array_contains({FAILED_CHECKS}, {number})") for number in numbers}
+    return _one_row_per_check(_count_in_one_row(flagged, tests.values(), by), list(tests))
 
 
 def count_failures(
@@ -127,21 +137,32 @@ def count_failures(
     Values have to be unique within a group. If `groups` is given, the result has its rows and
     columns instead of the groups that occur, with zeros where there is nothing to count.
     """
-    unique = {number: check for number, check in checks.items() if isinstance(check, Unique)}
-    others = {number: check for number, check in checks.items() if number not in unique}
+    unique, others = _by_kind(checks, Unique)
     parts = [(check.count(rows, by), [number]) for number, check in unique.items()]
-    if others:
-        parts.append((_count_in_one_row(flag_checks(rows, others), others, by), list(others)))
+    tests = []
+    for number, check in others.items():
+        if isinstance(check, Condition):
+            tests.append(check.fails)
+        else:
+            rows = check.mark(rows, by, f"_fails_{number}")
+            tests.append(F.col(f"_fails_{number}"))
+    if tests:
+        parts.append((_count_in_one_row(rows, tests, by), list(others)))
     if groups is not None:
         parts = [(lookup_join(groups, counts, by, "left"), numbers) for counts, numbers in parts]
     return union_all(_one_row_per_check(counts, numbers) for counts, numbers in parts)
 
 
-def _count_in_one_row(flagged: DataFrame, numbers: Iterable[int], by: Sequence[str]) -> DataFrame:
-    counts = ", ".join(f"count_if(array_contains({FAILED_CHECKS}, {n}))" for n in numbers)
-    return flagged.groupBy(*by).agg(
-        F.count("*").alias("total_records"), F.expr(f"array({counts})").alias("failed")
-    )
+def _by_kind(checks: Mapping[int, Check], kind: type) -> tuple[dict[int, Check], dict[int, Check]]:
+    """The checks of one kind, and the others."""
+    chosen = {number: check for number, check in checks.items() if isinstance(check, kind)}
+    return chosen, {number: check for number, check in checks.items() if number not in chosen}
+
+
+def _count_in_one_row(rows: DataFrame, tests: Iterable[Column], by: Sequence[str]) -> DataFrame:
+    # Spark compiles each aggregate apart, but would lift the tests out of a `count_if`.
+    counts = F.array(*(F.count(F.when(test, 1)) for test in tests))
+    return rows.groupBy(*by).agg(F.expr("count(*) AS total_records"), counts.alias("failed"))
 
 
 def _one_row_per_check(counts: DataFrame, numbers: Sequence[int]) -> DataFrame:

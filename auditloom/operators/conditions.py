@@ -14,6 +14,7 @@ shape against a pattern. Parsing and running a usable condition is left to Spark
 from __future__ import annotations
 
 import json
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,34 +55,9 @@ def screen_rules(rules: DataFrame, layout: Layout = AUDIT) -> DataFrame:
     Adds `usable`; `reason`, which is null for a usable rule; `columns_used`, the record columns
     that a usable rule reads; and `dated`, whether its outcome depends on a run's date settings.
     """
-    is_unique, text = F.col("rule_type") == UNIQUE, non_blank("expression")
-    column_of = {name.lower(): name for name in layout.columns}
-    parsed_dates = {layout.date_column(name).lower(): name for name in layout.dates}
-    shaped = _with_shape(rules, layout)
-
-    named = _constant_map(column_of)[F.lower(text)]
-    forbidden = F.try_element_at("_words", F.instr("_shape", _FORBIDDEN))
-    reason = (
-        F.when(~or_else("rule_type", "").isin(EXPRESSION, UNIQUE), "unknown rule type")
-        .when(text.isNull(), "no expression")
-        .when(is_unique, F.when(named.isNull(), "not the name of a column"))
-        .when(F.col("_shape").contains(_FORBIDDEN), F.concat(F.lit("not allowed: "), forbidden))
-        .when(~_is_condition(F.col("_shape")), "not a well-formed condition on like types")
-    )
-    judged = shaped.withColumn("reason", reason)
-
-    usable = F.col("reason").isNull()
-    sources = _constant_map(column_of | parsed_dates)
-    read = F.array_compact(F.transform("_words", lambda word: sources[word]))
-    return judged.withColumns(
-        {
-            "usable": usable,
-            "columns_used": F.when(usable, F.sort_array(F.array_distinct(read))).otherwise(
-                F.array()
-            ),
-            "dated": usable & F.arrays_overlap("_words", F.lit([*parsed_dates, "assessment_date"])),
-        }
-    ).drop("_words", "_shape")
+    for columns in _screening_steps(layout):
+        rules = rules.withColumns(columns)
+    return rules.drop("_words", "_shape")
 
 
 def screen_conditions(rows: DataFrame, layout: Layout = AUDIT) -> DataFrame:
@@ -98,25 +74,55 @@ def compile_condition(text: str) -> Column:
     return F.expr(text.replace("\\", "\\\\").replace("$", "\\u0024"))
 
 
-def _with_shape(rules: DataFrame, layout: Layout) -> DataFrame:
-    """Add the expression's lower-cased `_words` and its `_shape`, one symbol per word."""
-    types = {name: "N" if name in layout.counts else "T" for name in layout.columns}
-    types |= dict.fromkeys([*map(layout.date_column, layout.dates), "assessment_date"], "D")
-    symbols = _constant_map({name.lower(): kind for name, kind in types.items()} | _KEYWORD_SYMBOLS)
+@cache
+def _screening_steps(layout: Layout) -> list[dict[str, Column]]:
+    """The columns to add, step by step. They take long to build, and every job needs them."""
+    columns = {name.lower(): name for name in layout.columns}
+    parsed_dates = {layout.date_column(name).lower(): name for name in layout.dates}
+    dates = [*parsed_dates, "assessment_date"]
+    types = {word: "N" if name in layout.counts else "T" for word, name in columns.items()}
+    words = F.transform(
+        F.regexp_extract_all("expression", F.lit(_WORD), 0),
+        lambda word: F.lower(F.regexp_replace(word, r"\s+", " ")),
+    )
+    usable, sources = F.isnull("reason"), _constant_map(columns | parsed_dates)
+    read = F.array_distinct(F.array_compact(F.transform("_words", lambda word: sources[word])))
+    return [
+        {"_words": words},
+        {"_shape": _shape(types | dict.fromkeys(dates, "D") | _KEYWORD_SYMBOLS)},
+        {"reason": _reason(list(columns))},
+        {
+            "usable": usable,
+            "columns_used": F.when(usable, F.sort_array(read)).otherwise(F.array()),
+            "dated": usable & F.arrays_overlap("_words", F.lit(dates)),
+        },
+    ]
+
+
+def _shape(symbols: dict[str, str]) -> Column:
+    """One symbol for each of the lower-cased `_words`."""
 
     def symbol(word: Column) -> Column:
         return (
             F.when(word.rlike(rf"\A{_TEXT_LITERAL}\z"), "t")
             .when(word.rlike(rf"\A{_INTEGER_LITERAL}\z"), "n")
-            .otherwise(or_else(symbols[word], _FORBIDDEN))
+            .otherwise(or_else(_constant_map(symbols)[word], _FORBIDDEN))
         )
 
-    words = F.transform(
-        F.regexp_extract_all("expression", F.lit(_WORD), 0),
-        lambda word: F.lower(F.regexp_replace(word, r"\s+", " ")),
-    )
-    return rules.withColumn("_words", words).withColumn(
-        "_shape", F.array_join(F.transform("_words", symbol), "")
+    return F.array_join(F.transform("_words", symbol), "")
+
+
+def _reason(column_words: list[str]) -> Column:
+    """Why a rule is unusable, or null."""
+    text, shape = non_blank("expression"), F.col("_shape")
+    names_no_column = F.when(~F.lower(text).isin(column_words), "not the name of a column")
+    forbidden = F.try_element_at("_words", F.instr(shape, _FORBIDDEN))
+    return (
+        F.when(~or_else("rule_type", "").isin(EXPRESSION, UNIQUE), "unknown rule type")
+        .when(text.isNull(), "no expression")
+        .when(F.col("rule_type") == UNIQUE, names_no_column)
+        .when(shape.contains(_FORBIDDEN), F.concat(F.lit("not allowed: "), forbidden))
+        .when(~_is_condition(shape), "not a well-formed condition on like types")
     )
 
 
@@ -134,4 +140,4 @@ def _is_condition(shape: Column) -> Column:
 
 
 def _constant_map(entries: dict[str, str]) -> Column:
-    return F.parse_json(F.lit(json.dumps(entries))).cast("map<string,string>")
+    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.text import non_blank, trimmed
 from auditloom.layout import FLAG_VALUES, MANDATORY_FLAGS
-from auditloom.operators.relational import lookup_join
+from auditloom.operators.relational import lookup_join, measured_lookup
 
 
 def duplicate_keys(records: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def duplicate_keys(records: DataFrame) -> DataFrame:
     repeated = per_name.groupBy(*key).agg(
         F.sum("n").alias("copies"), F.count("application_name").alias("distinct_names")
     )
-    found = lookup_join(keyed, repeated.where("copies > 1"), key)
+    found = lookup_join(keyed, measured_lookup(repeated.where("copies > 1")), key)
     return found.select("record_id", *key, "copies", "distinct_names")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,6 @@ from pyspark.sql.types import BooleanType
 from auditloom.operators.checks import Condition
 from auditloom.operators.rules import Rule, RuleSet
 
-log = logging.getLogger(__name__)
-
 # Given the records, returns a boolean column that is true for those that fail. Logic that needs
 # Python can apply a pandas UDF.
 CustomCheck = Callable[[DataFrame], Column]
@@ -37,7 +34,5 @@ def _rule(records: DataFrame, name: str, check: CustomCheck) -> Rule:
         if records.where(fails).select(fails).schema[0].dataType != BooleanType():
             raise TypeError("gave answers that aren't true or false")
     except Exception as error:
-        reason = f"{type(error).__name__}: {error}".partition("\n")[0]
-        log.warning("unusable check %s: %s", name, reason)
-        return Rule(name, None, reason=reason)
+        return Rule(name, None, reason=f"{type(error).__name__}: {error}".partition("\n")[0])
     return Rule(name, Condition(fails, dated=True))

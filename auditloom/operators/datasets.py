@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.ids import stable_id
 from auditloom.functions.text import source_name
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.relational import number_rows
+from auditloom.operators.sequences import number_rows
 
 DEFAULT_REGION = "United States"
 UNKNOWN_UPLOADER = "Unknown"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.operators.impact import Target
 from auditloom.operators.relational import collect_bounded, lookup_join, top_per
+from auditloom.session import checkpoint
 
 SAMPLE_KEYS = 10
 
@@ -23,7 +24,7 @@ def drifted_records(records: DataFrame, target: Target) -> DataFrame:
 
 def drift_per_run(records: DataFrame, runs: DataFrame, target: Target) -> DataFrame:
     """The runs with the number of `drifted_records` in their batches."""
-    batches = _per_batch(_marked(records, target)).drop("total_records")
+    batches = _count_drift(_marked(records, target)).drop("total_records")
     return lookup_join(runs, batches, ["batch_id"], "left").fillna({"drifted_records": 0})
 
 
@@ -35,14 +36,18 @@ def mapping_names(mappings: DataFrame, target: Target) -> list[str]:
 
 def summarise_drift(records: DataFrame, mappings: DataFrame, target: Target) -> DataFrame:
     """Per drifting batch and mapping to the target: counts, sample keys and a recommendation."""
-    marked = _marked(records, target)
-    named = marked.where(F.col("drifted") & F.isnotnull(target.key)).distinct()
+    # One pass leaves a row per batch and drifted key, and one for all that the target knows.
+    key = F.when(F.col("drifted"), F.col(target.key)).alias("key")
+    per_key = checkpoint(_count_drift(_marked(records, target), key))
     samples = (
-        top_per(named, ["batch_id"], [target.key], SAMPLE_KEYS)
+        top_per(per_key.where("key IS NOT NULL"), ["batch_id"], ["key"], SAMPLE_KEYS)
         .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list(target.key)).alias("sample_keys"))
+        .agg(F.sort_array(F.collect_list("key")).alias("sample_keys"))
     )
-    batches = _per_batch(marked).where("drifted_records > 0").join(samples, "batch_id", "left")
+    totals = per_key.groupBy("batch_id").agg(
+        *(F.sum(count).alias(count) for count in ("total_records", "drifted_records"))
+    )
+    batches = totals.where("drifted_records > 0").join(samples, "batch_id", "left")
 
     matching = (F.col("total_records") - F.col("drifted_records")) / F.col("total_records")
     note = F.format_string(
@@ -75,7 +80,7 @@ def _marked(records: DataFrame, target: Target) -> DataFrame:
     return joined.select("batch_id", target.key, F.isnull("known").alias("drifted"))
 
 
-def _per_batch(marked: DataFrame) -> DataFrame:
-    return marked.groupBy("batch_id").agg(
+def _count_drift(marked: DataFrame, *also_by: Column) -> DataFrame:
+    return marked.groupBy("batch_id", *also_by).agg(
         F.count("*").alias("total_records"), F.count_if("drifted").alias("drifted_records")
     )

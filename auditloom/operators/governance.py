@@ -9,8 +9,9 @@ from auditloom.functions.text import non_blank, non_empty, or_else, trimmed
 from auditloom.operators.conditions import EXPRESSION
 from auditloom.operators.messages import REVIEW, decode, of_topic
 from auditloom.operators.proposals import APPROVED, REJECTED, pending
-from auditloom.operators.relational import first_per, number_rows
+from auditloom.operators.relational import first_per
 from auditloom.operators.rules import RULE_DEFAULTS
+from auditloom.operators.sequences import number_rows
 
 _DECISION_AGE = ("published_at", "message_id")
 _RULE_ID_DIGITS = 3

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from auditloom.functions.json_text import json_object
 from auditloom.functions.text import non_empty, or_else, single_spaced, trimmed
 from auditloom.operators.conditions import EXPRESSION
-from auditloom.operators.relational import first_per, lookup_join, number_rows
+from auditloom.operators.relational import first_per, lookup_join
 from auditloom.operators.rules import RULE_DEFAULTS, RULE_DETAILS
+from auditloom.operators.sequences import number_rows
 
 # Words that mark a header as that of the rule table.
 RULE_TABLE_HEADER = "rule id|rule name|business rule|validation logic"

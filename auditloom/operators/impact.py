@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.severity import severity_rank
 from auditloom.functions.text import or_else, trimmed
-from auditloom.operators.relational import lookup_join, number_rows, union_all
+from auditloom.operators.relational import lookup_join, union_all
+from auditloom.operators.sequences import number_rows
 
 REPORT_DETAILS = ("report_id", "report_name", "report_owner_team", "consumers")
 
@@ -99,7 +100,7 @@ def applications_at_risk(impact: DataFrame) -> DataFrame:
 
 
 def impact_per_report(impact: DataFrame) -> DataFrame:
-    """Per run and report: its impact rows, their distinct applications and rules, and worst rank."""
+    """Per run and report: its impact rows, distinct applications and rules, and worst rank."""
     return impact.groupBy("run_id", "report_id").agg(
         F.count("*").alias("impact_rows"),
         F.count_distinct("join_key_value").alias("applications"),
@@ -112,15 +113,10 @@ def rank_reports(failures: DataFrame, mappings: DataFrame, target: Target) -> Da
     """Every report with how many of its applications are at risk, and its `position` by that."""
     edges = target.reports().select("report_id", "join_key_value").distinct()
     risks = _risk_per_key(failures, mappings, target)
-    per_rule = lookup_join(edges, risks, ["join_key_value"], "left").select(
-        "report_id", "worst_rank", F.posexplode_outer("rule_ids").alias("nth", "rule_id")
-    )
-    at_risk = F.col("nth") == 0
-    reports = per_rule.groupBy("report_id").agg(
-        F.count_if(at_risk | F.isnull("nth")).alias("applications"),
-        F.count_if(at_risk).alias("applications_at_risk"),
-        F.count_if(at_risk & (F.col("worst_rank") == 1)).alias("critical_applications"),
-        F.sort_array(F.collect_set("rule_id")).alias("rule_ids"),
+    reports = _count_at_risk(
+        lookup_join(edges, risks, ["join_key_value"], "left"),
+        ["report_id"],
+        critical_applications=F.col("worst_rank") == 1,
     )
     order = [F.desc("critical_applications"), F.desc("applications_at_risk"), "report_id"]
     return number_rows(reports, order, "position").select(
@@ -141,7 +137,7 @@ def consumer_exposure(issues: DataFrame, mappings: DataFrame, target: Target) ->
         "report_id",
         "join_key_value",
         "worst_rank",
-        F.array_size("rule_ids").alias("issues"),
+        F.array_size("rules").alias("issues"),
         F.explode(F.split("consumers", ";")).alias("consumer"),
     )
     named = readers.withColumn("consumer", trimmed("consumer")).where("consumer != ''")
@@ -157,11 +153,46 @@ def consumer_exposure(issues: DataFrame, mappings: DataFrame, target: Target) ->
     )
 
 
+def field_exposure(failures: DataFrame, rules: DataFrame, target: Target) -> DataFrame:
+    """Per report and field that it reads: how many of its applications fail a rule on that field.
+
+    `trace_impact` blames every report that reads a failing application. This tells a report's
+    owner which of the figures in it are actually affected.
+    """
+    read = rules.select("rule_id", F.explode("columns_used").alias("field"))
+    failing = lookup_join(target.keyed(failures), read, ["rule_id"])
+    doubts = failing.groupBy("join_key_value", "field").agg(F.collect_set("rule_id").alias("rules"))
+    listed = target.rows.select(
+        "report_id",
+        F.col(target.key).alias("join_key_value"),
+        F.explode(F.split("data_fields_used", ";")).alias("field"),
+    )
+    uses = listed.withColumn("field", trimmed("field")).where("field != ''").distinct()
+    return _count_at_risk(
+        lookup_join(uses, doubts, ["join_key_value", "field"], "left"), ["report_id", "field"]
+    )
+
+
+def _count_at_risk(applications: DataFrame, by: Sequence[str], **tests: Column) -> DataFrame:
+    """Count a row per application and group, which has the array of `rules` that it fails.
+
+    Each of `tests` names one more count, of those applications at risk that pass it.
+    """
+    per_rule = applications.select("*", F.posexplode_outer("rules").alias("nth", "rule_id"))
+    at_risk = F.col("nth") == 0
+    return per_rule.groupBy(*by).agg(
+        F.count_if(at_risk | F.isnull("nth")).alias("applications"),
+        F.count_if(at_risk).alias("applications_at_risk"),
+        *(F.count_if(at_risk & test).alias(name) for name, test in tests.items()),
+        F.sort_array(F.collect_set("rule_id")).alias("rule_ids"),
+    )
+
+
 def _risk_per_key(failures: DataFrame, mappings: DataFrame, target: Target) -> DataFrame:
     """One row per failing key, so that a frequent key doesn't multiply the target's rows."""
     keys = target.keyed(failures).select("rule_id", "join_key_value")
     mapped = lookup_join(keys, target.triggers_in(mappings), ["rule_id"])
     return mapped.groupBy("join_key_value").agg(
-        F.collect_set("rule_id").alias("rule_ids"),
+        F.collect_set("rule_id").alias("rules"),
         F.min(severity_rank("severity")).alias("worst_rank"),
     )

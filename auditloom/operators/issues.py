@@ -8,19 +8,20 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.json_text import json_object
 from auditloom.functions.severity import BUCKETS, severity_bucket, severity_rank
 from auditloom.functions.text import or_else
 from auditloom.operators.normalize import staged_text
-from auditloom.operators.relational import first_per, last_per, lookup_join, number_rows, top_per
+from auditloom.operators.relational import first_per, last_per, lookup_join, top_per
 from auditloom.operators.rules import RULE_DETAILS
 from auditloom.operators.validation import FAILED, Validation
+from auditloom.session import checkpoint
 
 OPEN = "Open"
 IN_PROGRESS = "In Progress"
@@ -38,6 +39,8 @@ RECORD_TEXT = staged_text() | {"application_id": "application_id_text"}
 # At equal times, an action made from a request comes after one that was imported.
 ACTION_AGE = ("initiated_at", "message_id", "action_id")
 
+_ISSUE_RECORD = (*ISSUE, "record_id", *APPLICATION_DETAILS)
+
 _ACTION_DETAILS = {
     "status": "remediation_status",
     "recommended_remediation": "recommended_remediation",
@@ -67,6 +70,11 @@ class Findings:
         run_id, newest = validation.of_newest_run()
         return cls(run_id, newest.rules.rules, newest.summary, newest.failures)
 
+    def checkpointed(self) -> Findings:
+        """The same findings with the failures worked out once, in the columns that issues show."""
+        failures = checkpoint(self.failures().select("run_id", *_ISSUE_RECORD))
+        return replace(self, failures=lambda: failures)
+
     def own(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that belong to this run."""
         return rows.where(F.col("run_id") == F.lit(self.run_id))
@@ -82,7 +90,7 @@ def failing_applications(findings: Findings, *more: str) -> DataFrame:
 
     `more` names further columns to take from that record.
     """
-    columns = dict.fromkeys((*ISSUE, "record_id", *APPLICATION_DETAILS, *more))
+    columns = dict.fromkeys((*_ISSUE_RECORD, *more))
     first = first_per(_by_issue(findings).select(*columns), ISSUE, ["record_id"])
     described = lookup_join(first, findings.rules.select("rule_id", *RULE_DETAILS), ["rule_id"])
     return described.withColumns(
@@ -118,9 +126,10 @@ def issues_by_application(findings: Findings, actions: DataFrame) -> DataFrame:
 def failing_rules(findings: Findings) -> DataFrame:
     """The rules with failures, with their `position` from most failures down."""
     failed = findings.summary().where(F.col("status") == FAILED)
-    return number_rows(failed, [F.desc("failed_count"), "rule_id"], "position").select(
+    worst_first = Window.partitionBy("run_id").orderBy(F.desc("failed_count"), "rule_id")
+    return failed.select(
         "rule_id",
-        F.col("position").cast("int"),
+        F.row_number().over(worst_first).alias("position"),
         "run_id",
         "rule_name",
         "severity",

@@ -34,11 +34,11 @@ def fix_likelihood(validation: Validation, actions: DataFrame, cutoff: datetime)
         "rule": F.col("rule_id"),
         "action": F.concat_ws("/", "action_type", "action_status"),
         "source_system": F.col("source_system"),
+        "recurring": F.col("recurring"),
     }
-    settled = (F.col("next_seen_at") < F.lit(cutoff)).alias("settled")
-    history = cases(validation, actions, ["source_system"]).select("*", settled)
-    history = checkpoint(history.drop("failed_checks", "next_checks", "run_id"))
-    scored = with_probability(history.where("NOT settled"), history.where("settled"), features, "fixed")
+    history = checkpoint(cases(validation, actions, ["source_system"]))
+    settled = F.col("next_seen_at") < F.lit(cutoff)
+    scored = with_probability(history.where(~settled), history.where(settled), features, "fixed")
     return scored.withColumnRenamed("probability", "fix_probability").select(
         "batch_id", "application_id", "rule_id", "fixed", "fix_probability"
     )
@@ -46,13 +46,12 @@ def fix_likelihood(validation: Validation, actions: DataFrame, cutoff: datetime)
 
 def approval_likelihood(proposals: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from proposals created before `cutoff`, and score the later and the pending ones."""
-    confidence = F.nanvl("confidence", F.lit(None).cast("double"))
+    stated = F.nanvl("confidence", F.lit(None).cast("double"))
+    confidence = F.round(F.greatest(F.least(or_else(stated, 0.5), F.lit(1)), F.lit(0)), 2)
     features = {
         # Spread over -5 to 5, so that regularisation doesn't flatten the strongest signal.
-        "confidence": F.round(F.greatest(F.least(or_else(confidence, 0.5), F.lit(1)), F.lit(0)), 2)
-        * 10
-        - 5,
-        "no_confidence": confidence.isNull(),
+        "confidence": confidence * 10 - 5,
+        "no_confidence": stated.isNull(),
         "usable": F.col("usable"),
         "source": F.col("source"),
         "severity": F.col("severity"),
@@ -67,9 +66,8 @@ def approval_likelihood(proposals: DataFrame, cutoff: datetime) -> DataFrame:
     labelled = relevant.withColumns(
         {"split": split, "approved": F.when(status != PENDING, status == APPROVED)}
     )
-    training = F.col("split") == "train"
-    scored = with_probability(labelled.where(~training), labelled.where(training), features, "approved")
-    return scored.select(
+    training, others = labelled.where("split = 'train'"), labelled.where("split != 'train'")
+    return with_probability(others, training, features, "approved").select(
         "proposal_id", "split", "approved", F.col("probability").alias("approval_probability")
     )
 

@@ -1,93 +1,53 @@
 """Following applications from batch to batch: when failures appear, and when they go away.
 
-A *sighting* is an application in one batch. A placeholder id can be sighted in every batch, so no
-window runs over an application's history. Sightings are numbered by a range sort instead, and
-meet their neighbours in a join on that number.
+A *sighting* is an application in one batch. A placeholder id can be sighted in every batch, so
+histories are only ever walked through `sequences.per_history`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.severity import fix_percent
-from auditloom.functions.text import or_else, trimmed
+from auditloom.functions.text import trimmed
 from auditloom.operators.checks import FAILED_CHECKS
 from auditloom.operators.issues import ACTION_AGE
-from auditloom.operators.relational import last_per, number_rows
+from auditloom.operators.relational import last_per
+from auditloom.operators.sequences import Sequencer, per_history
 from auditloom.operators.validation import Validation
 
 NO_ACTION = "None"
 
-
-def sightings(validation: Validation, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per application and batch, judged by the batch's newest run.
-
-    It has the checks that any of its records fails, the least of their values in each of
-    `attributes`, and a `step` that counts up through each application's history.
-    """
-    flagged = validation.of_newest_run_per_batch().flagged()
-    named = flagged.withColumn("application_id", trimmed("application_id"))
-    failed = ", ".join(
-        f"if(bool_or(array_contains({FAILED_CHECKS}, {n})), {n}, -1)"
-        for n in validation.rules.checks
-    )
-    seen = named.groupBy("application_id", "batch_id", "run_id").agg(
-        F.max("loaded_at").alias("seen_at"),
-        F.expr(f"array_remove(array({failed}), -1)").alias(FAILED_CHECKS),
-        *(F.min(name).alias(name) for name in attributes),
-    )
-    timeline = ["application_id", "seen_at", "batch_id"]
-    return number_rows(seen.where("application_id != ''"), timeline, "step")
+_APPLICATION = "application_id"
+_BITS_PER_WORD = 63
 
 
 def episodes(validation: Validation) -> DataFrame:
     """One row per application, rule and unbroken series of sightings that fail it."""
-    seen = sightings(validation)
-    failing = _with_neighbour(_with_neighbour(_failing(seen), seen, 1, "next"), seen, -1, "last")
-    per_check = failing.withColumn("check_no", F.explode(FAILED_CHECKS)).withColumns(
-        {
-            "opens": ~or_else(F.array_contains("last_checks", F.col("check_no")), False),
-            "closes": ~or_else(F.array_contains("next_checks", F.col("check_no")), False),
-        }
-    )
-    # Openings and closings alternate, so the two ends of the nth episode are numbers 2n-1 and 2n.
-    issue = ["application_id", "check_no"]
-    ends = per_check.unpivot(
-        [*issue, "step", "seen_at", "next_seen_at"], ["opens", "closes"], "end", "is_end"
-    ).where("is_end")
-    closes = F.col("end") == "closes"
-    numbered = number_rows(ends, ["step", closes], "nth", within=issue)
-    series = numbered.groupBy(*issue, F.ceil(F.col("nth") / 2).cast("int").alias("episode")).agg(
-        (F.max("step") - F.min("step") + 1).alias("sightings"),
-        F.min("seen_at").alias("opened_at"),
-        F.max("seen_at").alias("last_seen_at"),
-        F.max(F.when(closes, F.col("next_seen_at"))).alias("resolved_at"),
-    )
+    series = per_history(_sightings(validation).drop("run_id"), _APPLICATION, _series)
     return validation.rules.per_rule(series).select(
-        "application_id", "rule_id", *series.columns[len(issue) :]
+        _APPLICATION, "rule_id", "episode", "sightings", "opened_at", "last_seen_at", "resolved_at"
     )
 
 
 def cases(validation: Validation, actions: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """One row per failed rule of each sighting that has a next one, which says if it was `fixed`.
 
-    `action_type` and `action_status` are those of the newest action taken on it.
+    `recurring` says whether the sighting before failed it too. `action_type` and `action_status`
+    are those of the newest action taken on it.
     """
-    seen = sightings(validation, attributes)
-    followed = _with_neighbour(_failing(seen), seen, 1, "next").where("next_seen_at IS NOT NULL")
-    per_check = followed.withColumn("check_no", F.explode(FAILED_CHECKS)).withColumn(
-        "fixed", ~F.array_contains("next_checks", F.col("check_no"))
-    )
-    issue = ["run_id", "rule_id", "application_id"]
-    taken = actions.withColumn("application_id", trimmed("application_id")).select(
+    failures = per_history(_sightings(validation, attributes), _APPLICATION, _failures_in_turn)
+    followed = validation.rules.per_rule(failures.where("next_seen_at IS NOT NULL"), "severity")
+    issue = ["run_id", "rule_id", _APPLICATION]
+    taken = actions.withColumn(_APPLICATION, trimmed(_APPLICATION)).select(
         *issue, *ACTION_AGE, "action_type", F.col("status").alias("action_status")
     )
     latest = last_per(taken, issue, ACTION_AGE).drop(*ACTION_AGE)
-    acted_on = validation.rules.per_rule(per_check, "severity").join(latest, issue, "left")
-    return acted_on.fillna({"action_type": NO_ACTION})
+    return followed.join(latest, issue, "left").fillna({"action_type": NO_ACTION})
 
 
 def fix_rates(all_cases: DataFrame) -> DataFrame:
@@ -103,16 +63,57 @@ def fix_rates(all_cases: DataFrame) -> DataFrame:
     ).drop("severity")
 
 
-def _failing(seen: DataFrame) -> DataFrame:
-    return seen.where(F.array_size(FAILED_CHECKS) > 0)
+def _sightings(validation: Validation, attributes: Sequence[str] = ()) -> DataFrame:
+    """One row per application and batch, judged by the batch's newest run.
 
+    It has the checks that any of its records fails, merged as bits so that they take little room
+    in the shuffle, and the least of their values in each of `attributes`.
+    """
+    words, failed = [], []
+    for word, numbers in enumerate(batched(validation.rules.checks, _BITS_PER_WORD)):
+        bits = {number: f"{1 << place}L" for place, number in enumerate(numbers)}
+        own = (f"if(array_contains({FAILED_CHECKS}, {n}), {bit}, 0L)" for n, bit in bits.items())
+        words.append(F.expr(f"bit_or({' | '.join(own)}) AS _word_{word}"))
+        failed += [f"if(_word_{word} & {bit} = 0, -1, {n})" for n, bit in bits.items()]
 
-def _with_neighbour(rows: DataFrame, seen: DataFrame, offset: int, name: str) -> DataFrame:
-    """Add the time and failed checks of the application's sighting `offset` steps later."""
-    neighbours = seen.select(
-        "application_id",
-        (F.col("step") - offset).alias("step"),
-        F.col("seen_at").alias(f"{name}_seen_at"),
-        F.col(FAILED_CHECKS).alias(f"{name}_checks"),
+    flagged = validation.of_newest_run_per_batch().flagged()
+    named = flagged.withColumn(_APPLICATION, trimmed(_APPLICATION)).where(f"{_APPLICATION} != ''")
+    sighting = [_APPLICATION, "batch_id", "run_id"]
+    least = (F.min(name).alias(name) for name in attributes)
+    merged = named.groupBy(*sighting).agg(F.max("loaded_at").alias("seen_at"), *words, *least)
+    checks = F.expr(f"array_remove(array({', '.join(failed)}), -1)")
+    return merged.select(*sighting, "seen_at", checks.alias(FAILED_CHECKS), *attributes)
+
+
+def _failures_in_turn(sightings: DataFrame, sequencer: Sequencer) -> DataFrame:
+    """One row per sighting and check that it fails, compared with the sightings on either side."""
+    timeline = ["seen_at", "batch_id"]
+    in_turn = sequencer(sightings, [_APPLICATION], timeline, ["seen_at", FAILED_CHECKS])
+    return in_turn.withColumn("check_no", F.explode(FAILED_CHECKS)).selectExpr(
+        *sightings.drop(FAILED_CHECKS).columns,
+        "check_no",
+        "position AS step",
+        "next.seen_at AS next_seen_at",
+        f"array_contains(previous.{FAILED_CHECKS}, check_no) IS TRUE AS recurring",
+        f"array_contains(next.{FAILED_CHECKS}, check_no) IS NOT TRUE AS fixed",
+    )
+
+
+def _series(sightings: DataFrame, sequencer: Sequencer) -> DataFrame:
+    """A series has two ends, which may be one sighting. So the nth starts at end number 2n-1."""
+    issue, carried = [_APPLICATION, "check_no"], ["step", "seen_at", "next_seen_at"]
+    ends = (
+        _failures_in_turn(sightings, sequencer)
+        .selectExpr("*", "explode(array(false, true)) AS is_last")
+        .where("if(is_last, fixed, NOT recurring)")
+        .select(*issue, *carried, "is_last")
+    )
+    firsts = sequencer(ends, issue, ["step", "is_last"], carried).where("NOT is_last")
+    return firsts.selectExpr(
+        *issue,
+        "CAST((position + 1) div 2 AS int) AS episode",
+        "next.step - step + 1 AS sightings",
+        "seen_at AS opened_at",
+        "next.seen_at AS last_seen_at",
+        "next.next_seen_at AS resolved_at",
     )
-    return rows.join(neighbours, ["application_id", "step"], "left")

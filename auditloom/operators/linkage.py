@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.text import ascii_lower, single_spaced, trimmed
+from auditloom.operators.components import connected_components
 from auditloom.operators.relational import lookup_join
 from auditloom.session import checkpoint
 
-_ENDS = ("node", "other")
-
 
 def linked_applications(records: DataFrame) -> DataFrame:
     """Each application id that a chain of shared names links to another, with its group.
@@ -24,51 +23,13 @@ def linked_applications(records: DataFrame) -> DataFrame:
         ascii_lower(single_spaced("application_name")).alias("name"),
     )
     named = checkpoint(cleaned).where("id != '' AND name != ''")
-    shared = named.groupBy("name").agg(F.min("id").alias("least"), F.count("*").alias("uses"))
-    links = lookup_join(named, shared.where("uses > 1"), ["name"]).select("id", "least")
+    names = named.groupBy("name").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+    links = lookup_join(named, names.where("least < greatest"), ["name"]).select("id", "least")
 
-    members = checkpoint(connected_components(links))
+    members = connected_components(links)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     return lookup_join(members, groups, ["component"]).select(
         F.col("node").alias("application_id"), "group_id", "group_size"
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` that a two-column frame links to another, with a label for its `component`.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every
-    node merges into whichever of itself and its neighbours hashes lowest, so the graph shrinks by
-    a constant share, and a chain of any length takes logarithmically many passes. Neighbours are
-    only ever aggregated, never gathered.
-    """
-    edges, merges = checkpoint(_simple(links.toDF(*_ENDS))), []
-    while not edges.isEmpty():
-        lowest = F.least(*(_ranked(end, seed=len(merges)) for end in _ENDS))
-        by_end = edges.withColumn("end", F.explode(F.array(*_ENDS))).groupBy("end")
-        merge = checkpoint(by_end.agg(F.min(lowest)["node"]).toDF("node", "component"))
-        merges.append(merge)
-        edges = checkpoint(_simple(_merged(_merged(edges, "node", merge), "other", merge)))
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    while merges:
-        labels = _merged(merges.pop(), "component", labels)
-    return labels
-
-
-def _ranked(end: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops, and once each whatever their direction."""
-    ordered = edges.where("node != other").select(F.least(*_ENDS), F.greatest(*_ENDS))
-    return ordered.toDF(*_ENDS).distinct()
-
-
-def _merged(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by what they were merged into, if anything."""
-    joined = lookup_join(rows, merge.toDF(column, "_into"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)

@@ -6,11 +6,10 @@ If nearly all records with ``A = a`` have ``B = b``, the few that don't are prob
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import compiled_apart
 from auditloom.functions.ids import proposal_id
 from auditloom.functions.text import text_literal
 from auditloom.layout import CATEGORIES, FLAG_VALUES, FLAGS
@@ -25,7 +24,7 @@ MIN_SUPPORT = 20
 EXCEPTIONS_ONE_IN = 10
 
 # The ways in which a record can break the conclusion of a pattern.
-_BREACHES = tuple(f"{flag} IS DISTINCT FROM '{value}'" for flag, value in product(FLAGS, FLAG_VALUES))
+_BREACHES = [f"{flag} IS DISTINCT FROM '{value}'" for flag in FLAGS for value in FLAG_VALUES]
 
 
 def best_patterns(flagged: DataFrame, known: DataFrame) -> DataFrame:
@@ -34,15 +33,13 @@ def best_patterns(flagged: DataFrame, known: DataFrame) -> DataFrame:
     `expression` is true for the exceptions. All conclusions of a premise are counted side by side
     in one aggregate, so the shuffle carries one row per run and premise value.
     """
-    records = flagged.selectExpr(
-        "run_id",
-        *CATEGORIES,
-        f"array({', '.join(_BREACHES)}) AS breaks",
-        f"array_size({FAILED_CHECKS}) > 0 AS failing",
+    bits = " | ".join(f"if({breach}, {1 << n}, 0)" for n, breach in enumerate(_BREACHES))
+    records = flagged.withColumns(
+        {"breaks": compiled_apart(F.expr(bits)), "failing": F.array_size(FAILED_CHECKS) > 0}
     )
     counts = ", ".join(
-        f"struct({n} AS breach, sum(int(breaks[{n}])) AS matched_count, "
-        f"sum(int(failing AND breaks[{n}])) AS failing_matches)"
+        f"struct({n} AS breach, count(if(breaks & {1 << n} > 0, 1, NULL)) AS matched_count, "
+        f"count(if(failing AND breaks & {1 << n} > 0, 1, NULL)) AS failing_matches)"
         for n in range(len(_BREACHES))
     )
     patterns = (
@@ -55,7 +52,7 @@ def best_patterns(flagged: DataFrame, known: DataFrame) -> DataFrame:
     )
 
     support, matched = F.col("support"), F.col("matched_count")
-    breach = F.get(F.lit(list(_BREACHES)), "breach")
+    breach = F.get(F.lit(_BREACHES), "breach")
     expression = F.format_string("%s = %s AND %s", "premise", text_literal("value"), breach)
     qualifying = patterns.where(
         (matched * EXCEPTIONS_ONE_IN <= support) & (F.col("failing_matches") > 0)

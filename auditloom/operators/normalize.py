@@ -3,40 +3,51 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.coercion import to_count, to_date
+from auditloom.functions.columns import compiled_apart
 from auditloom.layout import AUDIT, Layout
 
 
 def with_counts(records: DataFrame, layout: Layout = AUDIT) -> DataFrame:
     """Turn each count into an integer in place, keeping its text in ``<column>_text``."""
-    texts = {layout.text_column(column): F.col(column) for column in layout.counts}
-    return records.withColumns(texts | {column: to_count(column) for column in layout.counts})
-
+    return records.withColumns(_typed_counts(layout))
 
-def with_dates(records: DataFrame, dayfirst: Column, layout: Layout = AUDIT) -> DataFrame:
-    """Add each date parsed, as ``<column>_dt``. Spark parses only those that are used."""
-    return records.withColumns(
-        {layout.date_column(column): to_date(column, dayfirst) for column in layout.dates}
-    )
 
+def with_dates(records: DataFrame, layout: Layout = AUDIT) -> DataFrame:
+    """Add each date as ``<column>_dt``, read as the record's `dayfirst` says.
 
-def normalize(records: DataFrame, dayfirst: bool, layout: Layout = AUDIT) -> DataFrame:
-    """Type the counts and the dates of records that all write their dates the same way."""
-    return with_dates(with_counts(records, layout), F.lit(dayfirst), layout)
+    Spark parses only those that are used.
+    """
+    return records.withColumns(_parsed_dates(layout))
 
 
 def as_of(
     records: DataFrame, assessment_date: date, dayfirst: bool, layout: Layout = AUDIT
 ) -> DataFrame:
-    """Records as a rule sees them on the given date."""
-    typed = normalize(records, dayfirst, layout)
-    return typed.withColumn("assessment_date", F.lit(assessment_date))
+    """Records that all write their dates the same way, as a rule sees them on the given date."""
+    setting = {"assessment_date": F.lit(assessment_date), "dayfirst": F.lit(dayfirst)}
+    return with_dates(with_counts(records.withColumns(setting), layout), layout)
 
 
 def staged_text(layout: Layout = AUDIT) -> dict[str, str]:
     """For each column of the layout, the column of a typed record that has its staged text."""
     return {column: layout.text_column(column) for column in layout.columns}
+
+
+@cache
+def _typed_counts(layout: Layout) -> dict[str, Column]:
+    texts = {layout.text_column(column): F.col(column) for column in layout.counts}
+    return texts | {column: compiled_apart(to_count(column)) for column in layout.counts}
+
+
+@cache
+def _parsed_dates(layout: Layout) -> dict[str, Column]:
+    return {
+        layout.date_column(column): compiled_apart(to_date(column, F.col("dayfirst")))
+        for column in layout.dates
+    }

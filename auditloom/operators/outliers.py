@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import compiled_apart, lookup
 from auditloom.functions.text import or_else, trimmed
 from auditloom.layout import AUDIT, CATEGORIES, FLAGS
 from auditloom.operators.checks import FAILED_CHECKS
-from auditloom.operators.relational import lookup_join, number_rows
-from auditloom.session import checkpoint
+from auditloom.operators.relational import lookup_join, measured_lookup
+from auditloom.operators.sequences import number_rows
+from auditloom.session import checkpoint, scratch_table
 from auditloom.sources.csv_files import MISSING_MARKERS
 
 # A value is unusual if less than this share of comparable records has it.
 RARE_BELOW = 0.01
 
+_RECORD = ("run_id", "batch_id", "record_id", "application_id")
+_OBSERVATION = ("trait", "given", "value")
 _NAMES = ("application_name", "business_owner", "technology_owner")
 
 _DEPENDS_ON = {
@@ -38,32 +42,20 @@ def unusual_records(flagged: DataFrame, rare_below: float = RARE_BELOW) -> DataF
     `surprise` sums the information in its rare traits, in bits. `findings` words them, the rarest
     first, and `column_name` is the column behind that one.
     """
-    record = ["run_id", "batch_id", "record_id", "application_id"]
-    passing = flagged.where(F.array_size(FAILED_CHECKS) == 0)
     traits = _traits()
-    described = checkpoint(passing.select(*record, F.array(*traits.values()).alias("traits")))
-
-    names = list(traits)
-    parents = F.lit([names.index(_DEPENDS_ON[n]) if n in _DEPENDS_ON else -1 for n in names])
-    observed = described.select("*", F.posexplode("traits").alias("trait", "value")).select(
-        *record, "trait", "value", or_else(F.get("traits", F.get(parents, "trait")), "").alias("given")
-    )
-    rare = _shares(observed).where(F.col("share") < rare_below)
-
-    column, parent = (F.get(F.lit(names), place) for place in ("trait", F.get(parents, "trait")))
-    finding = F.concat_ws(
-        " ",
-        F.format_string("%s is %s in only %.3f%% of records", column, "value", F.col("share") * 100),
-        F.concat(F.lit("whose "), parent, F.lit(" is "), "given"),
-    )
-    worded = rare.withColumn("lead", F.struct("share", column.alias("column"), finding.alias("text")))
+    values = (compiled_apart(F.when(F.col("passes"), trait)) for trait in traits.values())
+    judged = flagged.withColumn("passes", F.array_size(FAILED_CHECKS) == 0)
+    described = scratch_table(judged.select(*_RECORD, "passes", F.array(*values).alias("traits")))
+    observed = _observations(described.where("passes"), list(traits))
+    leads = _leads(_shares(observed).where(F.col("share") < rare_below), list(traits))
+    surprise = F.aggregate("leads.share", F.lit(0.0), lambda bits, share: bits - F.log2(share))
     scored = (
-        lookup_join(observed, worded, ["trait", "given", "value"])
-        .groupBy(*record)
+        lookup_join(observed, measured_lookup(leads), _OBSERVATION)
+        .groupBy(*_RECORD)
         .agg(F.sort_array(F.collect_list("lead")).alias("leads"))
         .select(
-            *record,
-            F.aggregate("leads.share", F.lit(0.0), lambda bits, p: bits - F.log2(p)).alias("surprise"),
+            *_RECORD,
+            surprise.alias("surprise"),
             F.col("leads.column")[0].alias("column_name"),
             F.col("leads.text").alias("findings"),
         )
@@ -71,12 +63,32 @@ def unusual_records(flagged: DataFrame, rare_below: float = RARE_BELOW) -> DataF
     return number_rows(scored, [F.desc("surprise"), "run_id", "record_id"], "position")
 
 
+def _observations(described: DataFrame, names: list[str]) -> DataFrame:
+    """One row per record and numbered `trait`, with its `value` and the one that is `given`."""
+    parents = F.lit([names.index(_DEPENDS_ON[n]) if n in _DEPENDS_ON else -1 for n in names])
+    given = or_else(F.get("traits", F.get(parents, "trait")), "")
+    unfolded = described.select("*", F.posexplode("traits").alias("trait", "value"))
+    return unfolded.select(*_RECORD, "trait", given.alias("given"), "value")
+
+
+def _leads(rare: DataFrame, names: list[str]) -> DataFrame:
+    """Each rare observation with a `lead`, which puts it into words."""
+    column, percent = F.get(F.lit(names), "trait"), F.col("share") * 100
+    text = F.concat_ws(
+        " ",
+        F.format_string("%s is %s in only %.3f%% of records", column, "value", percent),
+        F.concat(F.lit("whose "), lookup(column, _DEPENDS_ON, None), F.lit(" is "), "given"),
+    )
+    lead = F.struct("share", column.alias("column"), text.alias("text"))
+    return rare.select(*_OBSERVATION, lead.alias("lead"))
+
+
 def _shares(observed: DataFrame) -> DataFrame:
     """The model: the share of each value among the records with the same trait and context."""
-    counts = checkpoint(observed.groupBy("trait", "given", "value").count())
+    counts = checkpoint(observed.groupBy(*_OBSERVATION).count())
     totals = counts.groupBy("trait", "given").agg(F.sum("count").alias("total"))
     shares = lookup_join(counts, totals, ["trait", "given"])
-    return shares.select("trait", "given", "value", (F.col("count") / F.col("total")).alias("share"))
+    return shares.select(*_OBSERVATION, (F.col("count") / F.col("total")).alias("share"))
 
 
 def _traits() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.clock import utc_month
 from auditloom.functions.coercion import to_date
-from auditloom.functions.text import non_blank
+from auditloom.functions.text import is_blank, non_blank
 from auditloom.layout import AUDIT, Layout
 from auditloom.operators.checks import FAILED_CHECKS, count_flags
 from auditloom.operators.relational import lookup_join
@@ -80,7 +80,7 @@ def column_profile(records: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("records"),
             (F.count("*") - F.count(name)).alias("nulls"),
-            F.count(F.when(F.col(name).rlike(r"(?U)\A\s*+\z"), 1)).alias("blanks"),
+            F.count(F.when(is_blank(name), 1)).alias("blanks"),
             F.hll_sketch_estimate(_sketch(F.col(name))).alias("distinct_values"),
         )
         for name in columns

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.ids import proposal_id
 from auditloom.functions.text import or_else
-from auditloom.operators.relational import lookup_join, number_rows
+from auditloom.operators.relational import lookup_join
 from auditloom.operators.replies import (
     FAILURE_PATTERN,
     TARGET_DRIFT,
     standing_replies,
     with_members,
 )
+from auditloom.operators.sequences import number_rows
 from auditloom.session import checkpoint
 
 PENDING = "pending"

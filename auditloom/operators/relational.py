@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from auditloom.functions.columns import ColumnOrName, as_column
 from auditloom.session import checkpoint
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,6 +32,17 @@ def lookup_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def measured_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a lookup ahead of its join, and have it broadcast only if it proves small.
+
+    Spark can't foresee the size of an aggregate, so by itself it would shuffle the large side of
+    the join before finding out that there was no need.
+    """
+    rows = checkpoint(rows)
+    (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The greatest row of each group by `order`. Groups shrink to one row before the shuffle."""
     return _one_per(rows, keys, order, F.max_by)
@@ -71,35 +84,6 @@ def top(
     )
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number all rows from 1 by `order`, which must leave no ties, anew in each `within` group.
-
-    A window would sort a whole group in one task. Here a range sort spreads it over many, and
-    each partition adds the number of rows before it. Only one count per partition is collected.
-    """
-    ordered = checkpoint(
-        rows.orderBy(*within, *order).withColumns(
-            {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
-    shifts, next_number = {}, 1
-    spans = ordered.groupBy("_part").agg(F.min(name), F.count("*")).collect()
-    for part, first_id, size in sorted(spans):
-        shifts[part] = next_number - first_id
-        next_number += size
-    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
-    numbered = ordered.withColumn(name, F.col(name) + F.expr(f"array({by_part})[_part]"))
-    if within:
-        grouped = numbered.withColumn("_group", F.struct(*within))
-        starts = grouped.groupBy("_group").agg(F.min(name).alias("_start"))
-        numbered = lookup_join(grouped, starts, ["_group"]).withColumn(
-            name, F.col(name) - F.col("_start") + 1
-        )
-    return numbered.drop("_part", "_group", "_start")
-
-
 def split_evenly(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
     """Deal every row into exactly one of `parts` frames, keeping equal keys together."""
     part = F.pmod(F.xxhash64(key), F.lit(parts))

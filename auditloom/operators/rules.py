@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.layout import AUDIT, Layout
@@ -21,13 +21,20 @@ RULE_DETAILS = ("rule_name", "severity", "dimension", "description")
 # What a new rule is given where its author left these empty.
 RULE_DEFAULTS = {"severity": "High", "dimension": "Unknown"}
 
-# Every distinct condition becomes part of one plan, which bounds their number. Any number of
-# rules may share them.
+# A registry of up to this many rules is read in one go. Of a larger one only the distinct
+# conditions are fetched, and the rules stay distributed.
+MAX_FETCHED_RULES = 1000
+
+# Every distinct condition becomes part of one plan, so a registry with more of them is refused.
 MAX_CHECKS = 10_000
 
 # The check that unusable rules are given. It fails nothing.
 _NO_CHECK = 0
 
+_TEST = ("rule_type", "expression")
+_VERDICT = "reason string, columns_used array<string>, check_no int"
+_RULES = ", ".join(f"{name} string" for name in ("rule_id", *RULE_DETAILS)) + f", {_VERDICT}"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,7 +46,7 @@ class Rule:
     severity: str | None = None
     dimension: str | None = None
     description: str | None = None
-    columns_used: tuple[str, ...] = ()
+    columns_used: Sequence[str] = ()
     reason: str | None = None
 
 
@@ -48,57 +55,42 @@ class RuleSet:
     """Rules ready to be run.
 
     `checks` holds each distinct test once, by number. `rules` has one row per rule, with its
-    details, `usable`, `reason`, `columns_used` and the `check_no` of its test.
+    details, the `reason` if it is unusable, `columns_used` and the `check_no` of its test.
     """
 
     rules: DataFrame
     checks: dict[int, Check]
 
-    @classmethod
-    def from_registry(cls, registry: DataFrame, layout: Layout = AUDIT) -> RuleSet:
-        """Screen the rules of a registry table. Unusable ones are logged and never executed."""
-        screened = screen_rules(registry, layout)
-        texts = screened.groupBy("rule_type", "expression", "columns_used", "dated", "reason").agg(
-            F.min("rule_id").alias("rule_id"), F.count("*").alias("rules")
-        )
-        checks: dict[int, Check] = {_NO_CHECK: Condition(F.lit(False))}
-        numbering = []
-        found = collect_bounded(texts, MAX_CHECKS, "distinct conditions in the rule registry")
-        for text in sorted(found, key=lambda row: row.rule_id):
-            if text.reason:
-                others = f" and {text.rules - 1} more" if text.rules > 1 else ""
-                log.warning("unusable rule %s%s: %s", text.rule_id, others, text.reason)
-                continue
-            numbering.append((text.rule_type, text.expression, len(checks)))
-            checks[len(checks)] = (
-                Unique(tuple(map(layout.text_column, text.columns_used)))
-                if text.rule_type == UNIQUE
-                else Condition(compile_condition(text.expression), text.dated)
-            )
-        numbers = local_rows(
-            registry.sparkSession, numbering, "rule_type string, expression string, check_no int"
-        )
-        rules = screened.join(numbers, ["rule_type", "expression"], "left")
-        return cls(rules.fillna({"check_no": _NO_CHECK}), checks)
-
     @classmethod
     def of(cls, spark: SparkSession, rules: Sequence[Rule]) -> RuleSet:
         """Take rules written as code. They are trusted, so they may use any Spark function."""
-        checks: dict[int, Check] = {_NO_CHECK: Condition(F.lit(False))}
-        rows = []
-        for number, rule in enumerate(rules, start=1):
-            usable = rule.check is not None
-            if usable:
-                checks[number] = rule.check
+        numbers, rows = {None: _NO_CHECK}, []
+        for rule in rules:
+            if rule.check is None:
+                log.warning("unusable rule %s: %s", rule.rule_id, rule.reason)
             details = (getattr(rule, name) for name in RULE_DETAILS)
-            verdict = (usable, rule.reason, list(rule.columns_used))
-            rows.append((rule.rule_id, *details, *verdict, number if usable else _NO_CHECK))
-        schema = (
-            "rule_id string, rule_name string, severity string, dimension string, "
-            "description string, usable boolean, reason string, columns_used array<string>, "
-            "check_no int"
-        )
-        return cls(local_rows(spark, rows, schema), checks)
+            number = numbers.setdefault(rule.check, len(numbers))
+            rows.append((rule.rule_id, *details, rule.reason, list(rule.columns_used), number))
+        checks = {number: check or Condition(F.lit(False)) for check, number in numbers.items()}
+        return cls(local_rows(spark, rows, _RULES), checks)
+
+    @classmethod
+    def from_registry(cls, registry: DataFrame, layout: Layout = AUDIT) -> RuleSet:
+        """Screen the rules of a registry table. Unusable ones are logged and never executed."""
+        spark = registry.sparkSession
+        fetched = screen_rules(registry, layout).take(MAX_FETCHED_RULES + 1)
+        if len(fetched) <= MAX_FETCHED_RULES:
+            return cls.of(spark, _compiled(fetched, layout))
+
+        # One rule stands for all with the same text. In a struct, null equals null.
+        keyed = registry.withColumn("test", F.struct(*_TEST))
+        firsts = keyed.groupBy("test").agg(F.min("rule_id").alias("rule_id"))
+        screened = screen_rules(firsts.select("rule_id", "test.*"), layout)
+        fetched = collect_bounded(screened, MAX_CHECKS, "distinct conditions in the rule registry")
+        distinct = cls.of(spark, _compiled(fetched, layout))
+        verdicts = firsts.join(distinct.rules, "rule_id").drop("rule_id", *RULE_DETAILS)
+        rules = lookup_join(keyed, verdicts, ["test"]).select(*distinct.rules.columns)
+        return cls(rules, distinct.checks)
 
     @property
     def dated_checks(self) -> dict[int, Check]:
@@ -115,3 +107,23 @@ class RuleSet:
         """Replace each row's `check_no` by the `rule_id` and details of the rules that use it."""
         rules = self.rules.select("check_no", "rule_id", *details)
         return lookup_join(rows, rules, ["check_no"]).drop("check_no")
+
+
+def _compiled(screened: Sequence[Row], layout: Layout) -> list[Rule]:
+    """Screened registry rows as rules. Those with the same text share one check."""
+    checks, rules = {}, []
+    for row in sorted(screened, key=lambda row: row.rule_id):
+        test = (row.rule_type, row.expression)
+        if test not in checks:
+            checks[test] = _check(row, layout)
+        details = map(row.asDict().get, RULE_DETAILS)
+        rules.append(Rule(row.rule_id, checks[test], *details, row.columns_used, row.reason))
+    return rules
+
+
+def _check(screened: Row, layout: Layout) -> Check | None:
+    if not screened.usable:
+        return None
+    if screened.rule_type == UNIQUE:
+        return Unique(tuple(map(layout.text_column, screened.columns_used)))
+    return Condition(compile_condition(screened.expression), screened.dated)

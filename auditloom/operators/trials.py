@@ -6,14 +6,23 @@ fetched in chunks, with one pass over the records per chunk, so their number isn
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import compiled_apart
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.checks import FAILED_CHECKS, Condition, flag_checks
+from auditloom.operators.checks import CONDITIONS_PER_METHOD, FAILED_CHECKS, Condition, flag_checks
 from auditloom.operators.conditions import compile_condition, screen_conditions
 from auditloom.operators.normalize import with_counts, with_dates
-from auditloom.operators.relational import collect_in_chunks, local_rows, lookup_join, union_all
+from auditloom.operators.relational import (
+    collect_in_chunks,
+    local_rows,
+    lookup_join,
+    measured_lookup,
+    union_all,
+)
 from auditloom.operators.runs import RUN_SETTING, with_defaults
 from auditloom.operators.validation import Validation
 from auditloom.session import checkpoint
@@ -59,13 +68,13 @@ def _count_matches(
 ) -> DataFrame:
     """Count matches per trial. A record meets only the conditions proposed for its batch."""
     numbers = local_rows(trials.sparkSession, enumerate(expressions), "n int, expression string")
-    numbered = lookup_join(trials, numbers, ["expression"]).drop("expression")
+    numbered = measured_lookup(lookup_join(trials, numbers, ["expression"]).drop("expression"))
     paired = lookup_join(with_counts(records, layout), numbered, ["batch_id"])
-    holds = F.coalesce(
-        *(F.when(F.expr(f"n = {n}"), compile_condition(e)) for n, e in enumerate(expressions))
-    )
+    cases = (F.when(F.expr(f"n = {n}"), compile_condition(e)) for n, e in enumerate(expressions))
+    answers = (compiled_apart(F.coalesce(*some)) for some in batched(cases, CONDITIONS_PER_METHOD))
+    holds = F.greatest(F.lit(False), *answers)
     counts = (
-        with_dates(paired, F.col("dayfirst"), layout)
+        with_dates(paired, layout)
         .groupBy(*RUN_SETTING, "n")
         .agg(F.count_if(holds).alias("matched_count"))
     )

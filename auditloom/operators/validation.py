@@ -65,8 +65,7 @@ class Validation:
 
     def flagged(self) -> DataFrame:
         """One typed row per run and record, with the numbers of the checks that it fails."""
-        undated = flag_checks(self._counted, self.rules.undated_checks, ["batch_id"])
-        return flag_checks(self._dated(undated, self._runs), self.rules.dated_checks)
+        return self._flagged
 
     def failures(self) -> DataFrame:
         """One typed row per run, `rule_id` and record that fails the rule."""
@@ -95,6 +94,11 @@ class Validation:
         counts = per_rule.join(failed, ["run_id", "rule_id"], "left")
         return _outcomes(counts.fillna(0, ["total_records", "failed_count"]), RUN_TAGS)
 
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        undated = flag_checks(self._counted, self.rules.undated_checks, ["batch_id"])
+        return flag_checks(self._dated(undated, self._runs), self.rules.dated_checks)
+
     @cached_property
     def _counted(self) -> DataFrame:
         return with_counts(self.records, self.layout)
@@ -104,7 +108,7 @@ class Validation:
         return with_defaults(self.runs)
 
     def _dated(self, records: DataFrame, runs: DataFrame) -> DataFrame:
-        return with_dates(lookup_join(records, runs, ["batch_id"]), F.col("dayfirst"), self.layout)
+        return with_dates(lookup_join(records, runs, ["batch_id"]), self.layout)
 
 
 def summarise_table(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:

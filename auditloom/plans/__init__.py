@@ -3,3 +3,28 @@
 Queries that store something do so in a new warehouse below ``spark.checkpoint.dir``, so the input
 folder is never changed.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of ``(spark, data_dir)`` in this package's modules, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not module.ispkg:
+            found |= inspect.getmembers(import_module(module.name), _is_query)
+    return found
+
+
+def _is_query(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and inspect.getfullargspec(member).args == ["spark", "data_dir"]

@@ -9,8 +9,8 @@ from auditloom.jobs.dashboard import Dashboard
 from auditloom.jobs.ingest import register_staged_batches
 from auditloom.jobs.validate import Validator
 from auditloom.operators import datasets, issues, overview, regulations, scoring
+from auditloom.operators.impact import applications_at_risk
 from auditloom.operators.relational import union_all
-from auditloom.plans.impact import newest_risks
 from auditloom.plans.inputs import VALIDATOR_TABLES, Inputs
 from auditloom.session import checkpoint
 from auditloom.sources import tables
@@ -121,10 +121,12 @@ def overview_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     recent = overview.recent_runs(inputs.validation.runs, overview.PANEL_SIZES["history"])
     scores = scoring.run_scores(inputs.validation.of_runs(recent).summary())
+    findings = inputs.findings.checkpointed()
+    work_list = issues.issues_by_application(findings, inputs.read(tables.REMEDIATION_ACTIONS))
     return overview.top_lists(
-        inputs.issues,
-        _exposure(inputs, regulations.count_by_scope(inputs.issues)),
-        newest_risks(inputs),
+        issues.failing_applications(findings),
+        _exposure(inputs, regulations.count_by_scope(work_list)),
+        applications_at_risk(inputs.impact_of(findings.failures())),
         overview.activity_log(scores, inputs.read(tables.RULE_PROPOSALS)),
     )
 

@@ -13,12 +13,13 @@ from auditloom.sources.tables import IMPACT_MAPPINGS
 def target_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failure of every run, paired with the reports that read its application."""
     inputs = Inputs(spark, data_dir)
-    return _traced(inputs, inputs.validation.failures()).drop("target_table")
+    return inputs.impact_of(inputs.validation.failures()).drop("target_table")
 
 
 def apps_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications and reports that the newest run puts at risk."""
-    return newest_risks(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return impact.applications_at_risk(inputs.impact_of(inputs.findings.failures()))
 
 
 def target_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,13 @@ def consumer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.consumer_exposure(inputs.issues.where(is_open()), mappings, inputs.catalog)
 
 
+def report_field_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report and field that it reads, the applications whose value fails in the newest run."""
+    inputs = Inputs(spark, data_dir)
+    rules = inputs.validation.rules.rules
+    return impact.field_exposure(inputs.findings.failures(), rules, inputs.catalog)
+
+
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged record whose application the report catalog doesn't know."""
     inputs = Inputs(spark, data_dir)
@@ -59,12 +67,3 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift per batch and mapping, and whether an existence rule is worth proposing."""
     inputs = Inputs(spark, data_dir)
     return drift.summarise_drift(inputs.records, inputs.read(IMPACT_MAPPINGS), inputs.catalog)
-
-
-def newest_risks(inputs: Inputs) -> DataFrame:
-    """The newest run's impact rows, as the dashboard lists them."""
-    return impact.applications_at_risk(_traced(inputs, inputs.findings.failures()))
-
-
-def _traced(inputs: Inputs, failures: DataFrame) -> DataFrame:
-    return impact.trace_impact(failures, inputs.read(IMPACT_MAPPINGS), [inputs.catalog])

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditloom.operators.impact import Target
+from auditloom.operators.impact import Target, trace_impact
 from auditloom.operators.issues import Findings, issues_by_application
 from auditloom.operators.normalize import as_of
 from auditloom.operators.rules import RuleSet
@@ -24,6 +24,15 @@ ASSESSMENT_DATE = date(2026, 8, 3)
 ASSESSMENT_TIME = datetime(2026, 8, 3, 12, tzinfo=timezone.utc)
 DAYFIRST = True
 
+# What the validator reads besides staging, and the proposal job besides the proposals.
+VALIDATOR_TABLES = (tables.RULE_REGISTRY, tables.IMPACT_MAPPINGS, tables.REPORT_CATALOG)
+PROPOSER_TABLES = (
+    *VALIDATOR_TABLES,
+    tables.AUDIT_RECORDS,
+    tables.VALIDATION_RUNS,
+    tables.MODEL_REPLIES,
+)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -48,10 +57,21 @@ class Inputs:
         """A new warehouse that reads the `attached` tables in place and has its own `copied`."""
         paths = {table.name: self.path(table.name) for table in attached}
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), paths)
-        for table in copied:
-            warehouse.replace(table, self.read(table))
+        if copied:
+            with warehouse.commit() as commit:
+                for table in copied:
+                    commit.replace(table, self.read(table))
         return warehouse
 
+    def validation_against(self, registry: DataFrame) -> Validation:
+        """All ordered runs against the given rules."""
+        runs = self.read(tables.VALIDATION_RUNS)
+        return Validation(self.records, runs, RuleSet.from_registry(registry))
+
+    def impact_of(self, failures: DataFrame) -> DataFrame:
+        """The failures traced to the report catalog by the impact mappings."""
+        return trace_impact(failures, self.read(tables.IMPACT_MAPPINGS), [self.catalog])
+
     @property
     def landing(self) -> str:
         """The location of the landing files."""
@@ -75,8 +95,7 @@ class Inputs:
     @cached_property
     def validation(self) -> Validation:
         """All ordered runs against the current rules."""
-        rules = RuleSet.from_registry(self.read(tables.RULE_REGISTRY))
-        return Validation(self.records, self.read(tables.VALIDATION_RUNS), rules)
+        return self.validation_against(self.read(tables.RULE_REGISTRY))
 
     @cached_property
     def findings(self) -> Findings:
@@ -87,7 +106,3 @@ class Inputs:
     def issues(self) -> DataFrame:
         """The newest run's issues with their status."""
         return issues_by_application(self.findings, self.read(tables.REMEDIATION_ACTIONS))
-
-
-# What the validator reads besides staging.
-VALIDATOR_TABLES = (tables.RULE_REGISTRY, tables.IMPACT_MAPPINGS, tables.REPORT_CATALOG)

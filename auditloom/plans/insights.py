@@ -13,7 +13,6 @@ from auditloom.operators.conditions import EXPRESSION
 from auditloom.operators.linkage import linked_applications
 from auditloom.operators.outliers import unusual_records
 from auditloom.operators.root_causes import overrepresented_values
-from auditloom.operators.rules import RuleSet
 from auditloom.operators.validation import Validation
 from auditloom.plans.inputs import Inputs
 from auditloom.sources import tables
@@ -59,8 +58,7 @@ def sampled_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the newest run's pass rates from a random tenth of its records."""
     inputs = Inputs(spark, data_dir)
     conditions = inputs.read(tables.RULE_REGISTRY).where(F.col("rule_type") == EXPRESSION)
-    runs = inputs.read(tables.VALIDATION_RUNS)
-    _, newest = Validation(inputs.records, runs, RuleSet.from_registry(conditions)).of_newest_run()
+    _, newest = inputs.validation_against(conditions).of_newest_run()
     return profiling.sampled_pass_rates(newest, PREVIEW_FRACTION).drop("run_id")
 
 

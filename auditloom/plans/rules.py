@@ -12,23 +12,13 @@ from auditloom.jobs.review import apply_reviews
 from auditloom.operators import handbooks, mining, proposals, trials
 from auditloom.operators.conditions import EXPRESSION, screen_rules
 from auditloom.operators.issues import Findings
-from auditloom.operators.rules import RuleSet
-from auditloom.operators.validation import Validation
-from auditloom.plans.inputs import VALIDATOR_TABLES, Inputs
+from auditloom.plans.inputs import PROPOSER_TABLES, Inputs
 from auditloom.session import checkpoint
 from auditloom.sources import tables
 from auditloom.sources.landing import is_handbook, read_landing
 from auditloom.sources.warehouse import Warehouse
 from auditloom.sources.word_tables import cells_of, read_table_rows
 
-# What the proposal job reads besides the proposals.
-PROPOSER_TABLES = (
-    *VALIDATOR_TABLES,
-    tables.AUDIT_RECORDS,
-    tables.VALIDATION_RUNS,
-    tables.MODEL_REPLIES,
-)
-
 
 def rule_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which rules and pending proposals are usable, and which columns they read."""
@@ -134,8 +124,7 @@ def approve_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the approved proposals, repeat the newest run and show what happens to its score."""
     inputs = Inputs(spark, data_dir)
     registry = _after_reviews(inputs).read(tables.RULE_REGISTRY)
-    runs = inputs.read(tables.VALIDATION_RUNS)
-    rerun = Findings.of_newest_run(Validation(inputs.records, runs, RuleSet.from_registry(registry)))
+    rerun = Findings.of_newest_run(inputs.validation_against(registry))
     origins = registry.select("rule_id", F.isnotnull("proposal_id").alias("is_new"))
     outcomes = checkpoint(
         origins.join(rerun.summary(), "rule_id").select(

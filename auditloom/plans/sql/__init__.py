@@ -18,12 +18,18 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 # A file that checks other runs than the stored ones names them in a line "-- runs: <file>".
+STORED_RUNS = "run_settings"
 _OTHER_RUNS = re.compile(r"^-- runs: (\w+)$", re.MULTILINE)
 
 _WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c < " ")
 _CALL_OR_QUERY = re.compile(r"(?i)\bselect\b|\b(?!(?:in|and|or|not)\b)\w+\s*\(|[^\w\s(),=<>!-]")
 
 
+def names() -> set[str]:
+    """The names of all files. One that states a named query has that query's name."""
+    return set(_FILES)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each ``<table>.parquet`` in the folder."""
     database = duckdb.connect()
@@ -61,7 +67,7 @@ def steps(name: str, conditions: Sequence[str] = ()) -> dict[str, str]:
 
     SQL can't run text that it reads from a table, so the usable `conditions` are written into it.
     """
-    files = _FILES | {"run_settings": _FILES[runs_of(name)]}
+    files = _FILES | {STORED_RUNS: _FILES[runs_of(name)]}
     texts, reads, waiting = {}, {}, [name]
     while waiting:
         step = waiting.pop()
@@ -75,7 +81,7 @@ def steps(name: str, conditions: Sequence[str] = ()) -> dict[str, str]:
 def runs_of(name: str) -> str:
     """The file that lists the runs which the file `name` checks."""
     other_runs = _OTHER_RUNS.search(_FILES[name].read_text())
-    return other_runs[1] if other_runs else "run_settings"
+    return other_runs[1] if other_runs else STORED_RUNS
 
 
 def _filled_in(text: str, conditions: Sequence[str]) -> str:

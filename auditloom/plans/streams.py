@@ -12,8 +12,13 @@ from auditloom.jobs.validate import Validator
 from auditloom.operators.handbooks import current_version
 from auditloom.operators.impact import impact_per_report
 from auditloom.operators.relational import lookup_join
-from auditloom.plans.inputs import ASSESSMENT_DATE, DAYFIRST, VALIDATOR_TABLES, Inputs
-from auditloom.plans.rules import PROPOSER_TABLES
+from auditloom.plans.inputs import (
+    ASSESSMENT_DATE,
+    DAYFIRST,
+    PROPOSER_TABLES,
+    VALIDATOR_TABLES,
+    Inputs,
+)
 from auditloom.sources import tables
 from auditloom.streaming import stages
 from auditloom.streaming.issue_status import issue_status_stage

@@ -16,7 +16,7 @@ from auditloom.operators.checks import Condition, ExistsIn, Unique
 from auditloom.operators.custom_checks import custom_rules
 from auditloom.operators.relational import union_all
 from auditloom.operators.rules import Rule, RuleSet
-from auditloom.operators.validation import RULE_OUTCOME, Validation, summarise_table
+from auditloom.operators.validation import RULE_OUTCOME, summarise_table
 from auditloom.plans.inputs import (
     ASSESSMENT_DATE,
     ASSESSMENT_TIME,
@@ -39,9 +39,7 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """`rule_summary` under the sixteen standard rules, a yardstick that no local rule moves."""
-    inputs = Inputs(spark, data_dir)
-    rules = RuleSet.from_registry(standard_rules(spark))
-    validation = Validation(inputs.records, inputs.read(tables.VALIDATION_RUNS), rules)
+    validation = Inputs(spark, data_dir).validation_against(standard_rules(spark))
     return validation.summary().select(*_SUMMARY)
 
 
@@ -103,7 +101,7 @@ def resume_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError
 
     with suppress(InterruptedError):
-        stopping = Validator(warehouse, after_write=stop_in_last_instalment)
+        stopping = Validator(warehouse, on_progress=stop_in_last_instalment)
         stopping.validate_backlog(BACKLOG_INSTALMENTS)
     Validator(warehouse).validate_backlog()
 

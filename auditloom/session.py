@@ -1,26 +1,42 @@
-"""Spark session settings and the shared folder that holds intermediate results."""
+"""Spark session settings, and the shared folder that holds intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Recommended, not required: no result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split the partition of a hot key in joins, also in shuffles of over 2000 partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Staged records compress so well that even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A job generates a few hundred classes, which a stream needs again for every delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_ACTIONS = 4
+
+# Starts a function with the given arguments in the background.
+Starter = Callable[..., Future]
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,3 +72,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet files, whose true size Spark then knows.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, every join multiplies
+    estimates, and after a dozen passes planning does little but multiply huge numbers.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def concurrently(spark: SparkSession) -> Iterator[Starter]:
+    """Run independent Spark actions side by side, in the caller's job group.
+
+    The block ends when all of them have, and raises the error of one that failed.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as threads:
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(threads.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.clock import utc_date
-from auditloom.operators.relational import last_per, lookup_join, union_all
-from auditloom.session import checkpoint
+from auditloom.operators.relational import collect_bounded, last_per, lookup_join, union_all
+from auditloom.session import Starter, checkpoint, concurrently
 from auditloom.sources.filesystem import create_marker, file_stream, list_names, make_folder
 from auditloom.sources.tables import Table
 
@@ -50,19 +51,22 @@ class Warehouse:
 
     def read(self, table: Table, as_of: str | None = None) -> DataFrame:
         """The table's rows now, or right after the commit `as_of`. Later commits don't show."""
-        commits = [commit for commit in self.commits() if as_of is None or commit <= as_of]
-        directories = self._directories(table, commits)
-        wholes = [index for index, name in enumerate(directories) if name.endswith(_WHOLE)]
-        directories = directories[max(wholes, default=0) :]
-        base = None if wholes else self._attached.get(table.name)
-
-        layers = [table.read(self.spark, base)] if base else []
-        if directories or not base:
-            layers.append(self._scan(table, directories))
-        rows = union_all(layers)
-        if table.key and len(directories) + bool(base) > 1:
-            rows = last_per(rows, table.key, ["commit"]).select(*table.columns)
-        return rows.drop("commit")
+        return self._read(table, [c for c in self.commits() if as_of is None or c <= as_of])
+
+    def read_near(self, table: Table, index: Table, keys: DataFrame) -> DataFrame:
+        """A part of the table that has all its rows for `keys`, however long its history is.
+
+        `index` is a small table that is written along with it and lists the keys of each commit.
+        The commits in which it lists none of `keys` are left out.
+        """
+        commits = self.commits()
+        indexed = set(self._directories(table, commits)) & set(self._directories(index, commits))
+        if len(indexed) > 1:
+            listed = self._scan(index, sorted(indexed)).join(keys, keys.columns, "left_semi")
+            wanted = collect_bounded(listed.select("commit").distinct(), len(indexed), "commits")
+            unwanted = indexed - {f"{_PREFIX}{row.commit}" for row in wanted}
+            commits = [commit for commit in commits if f"{_PREFIX}{commit}" not in unwanted]
+        return self._read(table, commits)
 
     def read_added(self, table: Table, commits: Collection[str]) -> DataFrame:
         """Only the rows that the given commits wrote to the table."""
@@ -75,10 +79,11 @@ class Warehouse:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Group writes. They show when the block ends, and never if it raises."""
-        commit = Commit(self, f"{len(self.commits()) + 1:010d}-{uuid.uuid4().hex[:12]}")
-        yield commit
-        create_marker(self.spark, f"{self.root}/commits", commit.id)
+        """Group writes. They show when the block ends, and never if it or one of them raises."""
+        commit_id = f"{len(self.commits()) + 1:010d}-{uuid.uuid4().hex[:12]}"
+        with concurrently(self.spark) as start:
+            yield Commit(self, commit_id, start)
+        create_marker(self.spark, f"{self.root}/commits", commit_id)
         for listener in self._listeners.values():
             listener()
 
@@ -126,6 +131,22 @@ class Warehouse:
         """Where a stream that writes to this warehouse saves its progress."""
         return f"{self.root}/progress/{stream}"
 
+    def _read(self, table: Table, commits: Collection[str]) -> DataFrame:
+        directories = self._directories(table, commits)
+        wholes = [place for place, name in enumerate(directories) if name.endswith(_WHOLE)]
+        if table.name in self._attached and not wholes:
+            base, later = table.read(self.spark, self._attached[table.name]), directories
+        else:
+            current = directories[max(wholes, default=0) :]
+            base, later = self._scan(table, current[:1]).drop("commit"), current[1:]
+        if not later:
+            return base
+        added = self._scan(table, later)
+        if table.key:
+            base = base.join(added, list(table.key), "left_anti")
+            added = last_per(added, table.key, ["commit"]) if len(later) > 1 else added
+        return union_all([base, added.drop("commit")])
+
     def _directories(self, table: Table, commits: Collection[str]) -> list[str]:
         visible = set(commits)
         names = list_names(self.spark, f"{self.root}/{table.name}")
@@ -141,11 +162,13 @@ class Warehouse:
 
 
 class Commit:
-    """The writes of one unit of work. It can write to each table once."""
+    """The writes of one unit of work, which run side by side. It can write to each table once."""
 
-    def __init__(self, warehouse: Warehouse, commit_id: str):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, commit_id: str, start: Starter):
         self.id = commit_id
+        self._warehouse = warehouse
+        self._start = start
+        self._writes: dict[str, Future] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. In a table with a key this is an upsert, and no key may come twice."""
@@ -156,15 +179,21 @@ class Commit:
         self._write(table, rows, f"{_PREFIX}{self.id}{_WHOLE}")
 
     def written(self, table: Table) -> DataFrame:
-        """Read back what this commit has written, to build on it without computing it again."""
+        """Wait for a write and read it back, to build on it without computing it again."""
+        self._writes[table.name].result()
         return self._warehouse.read_added(table, [self.id])
 
     def _write(self, table: Table, rows: DataFrame, directory: str) -> None:
+        if table.name in self._writes:
+            raise ValueError(f"this commit has already written to {table.name}")
         rows = table.conform(rows)
         partitions = ["day"] if table.daily_by else []
         if partitions:
-            rows = rows.withColumn("day", utc_date(table.daily_by)).hint("rebalance", "day")
+            # Ranges of time give a day few files, and still split a busy one over many tasks.
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, table.daily_by, F.hash(*table.columns))
+            rows = rows.withColumn("day", utc_date(table.daily_by))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
         path = f"{self._warehouse.root}/{table.name}/{directory}"
-        rows.write.partitionBy(*partitions).parquet(path)
+        self._writes[table.name] = self._start(rows.write.partitionBy(*partitions).parquet, path)

@@ -15,20 +15,29 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.text import non_empty
 from auditloom.jobs.handbooks import load_handbooks
-from auditloom.jobs.ingest import ingest_files
+from auditloom.jobs.ingest import ingest_files, newest_staged_batch
 from auditloom.jobs.propose import propose_for_runs
 from auditloom.jobs.validate import Validator, known_runs
-from auditloom.operators.datasets import newest_batch_id
 from auditloom.operators.messages import BATCH_LOADED, NEW_PROPOSAL, RUN_COMPLETE, decode
 from auditloom.operators.notices import proposal_alerts
 from auditloom.operators.runs import arrival_runs, newest_run_id
 from auditloom.session import checkpoint
 from auditloom.sources.landing import is_export, is_handbook, watch_landing
-from auditloom.sources.tables import ALERT_OUTBOX, AUDIT_RECORDS, UNDECODABLE_MESSAGES
+from auditloom.sources.tables import ALERT_OUTBOX, UNDECODABLE_MESSAGES
 from auditloom.sources.warehouse import Warehouse
 from auditloom.streaming.stage import Stage, message_stage
 
 
+def event_chain(warehouse: Warehouse, landing: str, dayfirst: bool = False) -> list[Stage]:
+    """The stages from arriving exports to alerts, in order, linked by the stored events."""
+    return [
+        ingest_stage(warehouse, landing),
+        validation_stage(warehouse, dayfirst=dayfirst),
+        proposal_stage(warehouse),
+        alert_stage(warehouse),
+    ]
+
+
 def ingest_stage(warehouse: Warehouse, landing: str) -> Stage:
     """Watch a landing folder, and stage each new CSV export as its own batch."""
     files = watch_landing(warehouse.spark, landing).where(is_export())
@@ -54,9 +63,7 @@ def validation_stage(
     """
 
     def handle(delivery: DataFrame) -> None:
-        batches = _subjects(
-            delivery, "batch_id", lambda: newest_batch_id(warehouse.read(AUDIT_RECORDS))
-        )
+        batches = _subjects(delivery, "batch_id", lambda: newest_staged_batch(warehouse))
         runs = arrival_runs(batches, "published_at", dayfirst, assessment_date)
         Validator(warehouse).validate_runs(runs)
 
