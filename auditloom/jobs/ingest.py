@@ -23,7 +23,7 @@ from auditloom.operators.datasets import (
 )
 from auditloom.operators.messages import batch_loaded_events
 from auditloom.operators.relational import union_all
-from auditloom.operators.runs import records_of
+from auditloom.operators.runs import narrowed_to
 from auditloom.sources.csv_files import CsvFiles
 from auditloom.sources.landing import is_export, read_landing
 from auditloom.sources.source_tables import ACCEPTED, Opener, as_text, inspect_source
@@ -106,9 +106,9 @@ def register_staged_batches(warehouse: Warehouse, layout: Layout = AUDIT) -> Non
 
 
 def staged_records(warehouse: Warehouse, batches: DataFrame, layout: Layout = AUDIT) -> DataFrame:
-    """The staged records with a `batch_id` among `batches`. Other loads aren't even opened."""
+    """Staging, `narrowed_to` the given batches. The files of other loads aren't even opened."""
     near = warehouse.read_near(staging_table(layout), DATASETS, batches.select("batch_id"))
-    return records_of(near, batches)
+    return narrowed_to(near, batches)
 
 
 def newest_staged_batch(warehouse: Warehouse, layout: Layout = AUDIT) -> str | None:

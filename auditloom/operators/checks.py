@@ -55,12 +55,14 @@ class Unique:
         repeated = groups.where("repeats > 0").select(*scope, *keys, F.lit(True).alias(name))
         return lookup_join(keyed, measured_lookup(repeated), [*scope, *keys], "left").drop(*keys)
 
-    def count(self, rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-        """Per scope, the number of rows and, as an array of one, the number of repeats."""
+    def tally(self, rows: DataFrame, scope: Sequence[str], number: int) -> DataFrame:
+        """Per scope, how many rows there are and how many fail this check, which has `number`."""
         keyed, keys = self._keyed(rows)
         groups = keyed.groupBy(*scope, *keys).agg(F.expr("count(*) AS size"), self._repeats(keys))
         return groups.groupBy(*scope).agg(
-            F.expr("sum(size) AS total_records"), F.expr("array(sum(repeats)) AS failed")
+            F.expr("sum(size) AS total_records"),
+            F.expr(f"array({number}) AS checks"),
+            F.expr("array(sum(repeats)) AS failed"),
         )
 
     def _keyed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -123,7 +125,7 @@ def flag_checks(
 def count_flags(flagged: DataFrame, numbers: Iterable[int], by: Sequence[str]) -> DataFrame:
     """Per group of flagged rows and `check_no`: `total_records` and `failed_count`."""
     tests = {number: F.expr(f"array_contains({FAILED_CHECKS}, {number})") for number in numbers}
-    return _one_row_per_check(_count_in_one_row(flagged, tests.values(), by), list(tests))
+    return _one_row_per_check(_tally(flagged, tests, by), tests)
 
 
 def count_failures(
@@ -138,19 +140,18 @@ def count_failures(
     columns instead of the groups that occur, with zeros where there is nothing to count.
     """
     unique, others = _by_kind(checks, Unique)
-    parts = [(check.count(rows, by), [number]) for number, check in unique.items()]
-    tests = []
+    tallies = [check.tally(rows, by, number) for number, check in unique.items()]
+    tests = {}
     for number, check in others.items():
         if isinstance(check, Condition):
-            tests.append(check.fails)
+            tests[number] = check.fails
         else:
             rows = check.mark(rows, by, f"_fails_{number}")
-            tests.append(F.col(f"_fails_{number}"))
-    if tests:
-        parts.append((_count_in_one_row(rows, tests, by), list(others)))
+            tests[number] = F.col(f"_fails_{number}")
+    counts = union_all([*tallies, _tally(rows, tests, by)] if tests else tallies)
     if groups is not None:
-        parts = [(lookup_join(groups, counts, by, "left"), numbers) for counts, numbers in parts]
-    return union_all(_one_row_per_check(counts, numbers) for counts, numbers in parts)
+        counts = lookup_join(groups, counts, by, "left")
+    return _one_row_per_check(counts, checks)
 
 
 def _by_kind(checks: Mapping[int, Check], kind: type) -> tuple[dict[int, Check], dict[int, Check]]:
@@ -159,21 +160,29 @@ def _by_kind(checks: Mapping[int, Check], kind: type) -> tuple[dict[int, Check],
     return chosen, {number: check for number, check in checks.items() if number not in chosen}
 
 
-def _count_in_one_row(rows: DataFrame, tests: Iterable[Column], by: Sequence[str]) -> DataFrame:
+def _tally(rows: DataFrame, tests: Mapping[int, Column], by: Sequence[str]) -> DataFrame:
+    """One row per group, in which the array `failed` has a count for each of the `checks`."""
     # Spark compiles each aggregate apart, but would lift the tests out of a `count_if`.
-    counts = F.array(*(F.count(F.when(test, 1)) for test in tests))
-    return rows.groupBy(*by).agg(F.expr("count(*) AS total_records"), counts.alias("failed"))
+    counts = F.array(*(F.count(F.when(test, 1)) for test in tests.values()))
+    return rows.groupBy(*by).agg(
+        F.expr("count(*) AS total_records"),
+        F.expr(f"{_array_of(tests)} AS checks"),
+        counts.alias("failed"),
+    )
 
 
-def _one_row_per_check(counts: DataFrame, numbers: Sequence[int]) -> DataFrame:
-    listed = ", ".join(map(str, numbers))
-    unfolded = counts.selectExpr("*", f"posexplode(array({listed})) AS (_index, check_no)")
-    return unfolded.withColumns(
-        {
-            "total_records": F.expr("coalesce(total_records, 0)"),
-            "failed_count": F.expr("coalesce(failed[_index], 0)"),
-        }
-    ).drop("failed", "_index")
+def _one_row_per_check(tallies: DataFrame, numbers: Iterable[int]) -> DataFrame:
+    """Unfold tallies. A group that has none gets zeros for all `numbers`."""
+    checks = f"posexplode(coalesce(checks, {_array_of(numbers)})) AS (_place, check_no)"
+    return tallies.selectExpr("*", checks).selectExpr(
+        "* EXCEPT (total_records, checks, failed, _place)",
+        "coalesce(total_records, 0) AS total_records",
+        "coalesce(failed[_place], 0) AS failed_count",
+    )
+
+
+def _array_of(numbers: Iterable[int]) -> str:
+    return f"array({', '.join(map(str, numbers))})"
 
 
 def _is_text(rows: DataFrame, column: str) -> bool:

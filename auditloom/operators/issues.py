@@ -123,6 +123,12 @@ def issues_by_application(findings: Findings, actions: DataFrame) -> DataFrame:
     )
 
 
+def unresolved_failures(findings: Findings, actions: DataFrame) -> DataFrame:
+    """The distinct `rule_id` and `application_id` of the open issues that name an application."""
+    named = findings.failures().select(*ISSUE).dropna().distinct()
+    return with_latest_action(named, findings.own(actions), ISSUE).where(is_open()).select(*ISSUE)
+
+
 def failing_rules(findings: Findings) -> DataFrame:
     """The rules with failures, with their `position` from most failures down."""
     failed = findings.summary().where(F.col("status") == FAILED)

@@ -39,8 +39,13 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     the join before finding out that there was no need.
     """
     rows = checkpoint(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough to broadcast. As JSON, their size is rather overstated."""
     (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return size <= MAX_BROADCAST_BYTES
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

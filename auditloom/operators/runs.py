@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.clock import utc_date
 from auditloom.functions.ids import stable_id
 from auditloom.functions.text import or_else
-from auditloom.operators.relational import last_per, lookup_join
+from auditloom.operators.relational import fits_broadcast, last_per
 
 RUN_TAGS = ("run_id", "batch_id", "run_timestamp")
 
@@ -61,10 +61,15 @@ def newest_run_per_batch(runs: DataFrame) -> DataFrame:
     return last_per(runs, ["batch_id"], _AGE)
 
 
-def records_of(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """The staged records of the batches that `runs` name."""
+def narrowed_to(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The staged records without the batches that no run names, as far as that needs no shuffle.
+
+    With very many runs all records stay, and the join with the runs drops the others later.
+    """
     batches = runs.select("batch_id")
     few = batches.take(_MAX_LISTED_BATCHES + 1)
     if len(few) <= _MAX_LISTED_BATCHES:
         return records.where(F.col("batch_id").isin(sorted({row.batch_id for row in few})))
-    return lookup_join(records, batches.distinct(), ["batch_id"], "left_semi")
+    if fits_broadcast(batches):
+        return records.join(F.broadcast(batches), "batch_id", "left_semi")
+    return records

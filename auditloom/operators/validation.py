@@ -18,9 +18,9 @@ from auditloom.operators.rules import RULE_DETAILS, RuleSet
 from auditloom.operators.runs import (
     RUN_SETTING,
     RUN_TAGS,
+    narrowed_to,
     newest_run,
     newest_run_per_batch,
-    records_of,
     with_defaults,
 )
 
@@ -45,7 +45,7 @@ class Validation:
 
     def of_runs(self, runs: DataFrame) -> Validation:
         """The validation of some runs only, which reads just their batches."""
-        return replace(self, records=records_of(self.records, runs), runs=runs)
+        return replace(self, records=narrowed_to(self.records, runs), runs=runs)
 
     def of_batch(self, batch_id: str | None) -> Validation:
         """The validation of one batch, whose id is pushed down to the scans."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.operators import drift, impact
-from auditloom.operators.issues import is_open
+from auditloom.operators.issues import unresolved_failures
 from auditloom.plans.inputs import Inputs
-from auditloom.sources.tables import IMPACT_MAPPINGS
+from auditloom.sources.tables import IMPACT_MAPPINGS, REMEDIATION_ACTIONS
 
 
 def target_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def report_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reader of reports, how much of what they receive rests on unresolved issues."""
     inputs = Inputs(spark, data_dir)
-    mappings = inputs.read(IMPACT_MAPPINGS)
-    return impact.consumer_exposure(inputs.issues.where(is_open()), mappings, inputs.catalog)
+    unresolved = unresolved_failures(inputs.findings, inputs.read(REMEDIATION_ACTIONS))
+    return impact.consumer_exposure(unresolved, inputs.read(IMPACT_MAPPINGS), inputs.catalog)
 
 
 def report_field_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
