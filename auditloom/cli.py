@@ -29,8 +29,6 @@ from auditloom.streaming.stages import event_chain
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_LOOKUPS = {table.name: table for table in seed.LOOKUP_TABLES}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or write the table that it returns, if any."""
@@ -55,8 +53,9 @@ def _init(spark: SparkSession, options: Namespace) -> None:
 
 
 def _seed(spark: SparkSession, options: Namespace) -> None:
-    """Replace a lookup table by the CSV files under lookups/<table>/."""
-    seed.replace_lookup(_warehouse(spark, options), _LOOKUPS[options.lookup], options.landing)
+    """Replace a lookup table, the rules or the mappings by the CSV files under lookups/<table>/."""
+    table = seed.LOOKUPS[options.lookup].table
+    seed.replace_lookup(_warehouse(spark, options), table, options.landing)
 
 
 def _handbooks(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +163,7 @@ _PAIRS = dict(type=_pair, action="append", default=[], metavar="NAME=VALUE")
 _ARGUMENTS = {
     "warehouse": dict(help="the folder that holds the stored tables"),
     "landing": dict(help="the folder, or Parquet archive, in which files arrive"),
-    "lookup": dict(choices=_LOOKUPS),
+    "lookup": dict(choices=seed.LOOKUPS),
     "source": dict(help="a table name that Spark can resolve"),
     "folder": dict(help="where to write; it must not hold an export yet"),
     "statement": dict(help="SQL, with :name for each parameter"),

@@ -43,6 +43,11 @@ def single_spaced(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
+def list_entries(text: ColumnOrName) -> Column:
+    """The trimmed, non-empty entries of a list with semicolons, as an array."""
+    return F.regexp_extract_all(text, F.lit(r"(?U)[^;\s](?:[^;]*[^;\s])?"), 0)
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case; other letters stay as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

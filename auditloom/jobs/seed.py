@@ -1,26 +1,44 @@
-"""Filling the tables that people maintain: the standard rules, and editions of lookup tables."""
+"""Filling the tables that people maintain: the standard rules, and editions from CSV files."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditloom.audit_pack import standard_mappings, standard_rules
 from auditloom.functions.coercion import to_date
-from auditloom.functions.text import non_empty
+from auditloom.functions.text import list_entries, non_empty
+from auditloom.jobs.ingest import SourceRefused
 from auditloom.sources import tables
 from auditloom.sources.csv_files import CsvFiles
 from auditloom.sources.landing import is_edition_of, read_landing
 from auditloom.sources.tables import Table, rejects_table
 from auditloom.sources.warehouse import Warehouse
 
-LOOKUP_TABLES = (tables.REPORT_CATALOG, tables.REGULATIONS, tables.OWNER_CONTACTS)
 
-# The columns without which a record of each lookup table is of no use.
-REQUIRED_COLUMNS = {
-    tables.REPORT_CATALOG.name: ("report_id", "application_id"),
-    tables.REGULATIONS.name: ("regulation_code",),
-    tables.OWNER_CONTACTS.name: ("owner_name", "email"),
+@dataclass(frozen=True)
+class Lookup:
+    """A table kept by hand. A record is of no use without its `required` columns.
+
+    With `unique`, no two records may agree in them.
+    """
+
+    table: Table
+    required: tuple[str, ...]
+    unique: bool = False
+
+
+LOOKUPS = {
+    lookup.table.name: lookup
+    for lookup in (
+        Lookup(tables.REPORT_CATALOG, ("report_id", "application_id")),
+        Lookup(tables.REGULATIONS, ("regulation_code",)),
+        Lookup(tables.OWNER_CONTACTS, ("owner_name", "email")),
+        Lookup(tables.RULE_REGISTRY, ("rule_id",), unique=True),
+        Lookup(tables.IMPACT_MAPPINGS, ("mapping_name",), unique=True),
+    )
 }
 
 
@@ -32,26 +50,38 @@ def install_standard_rules(warehouse: Warehouse) -> None:
             warehouse.replace(table, rows(warehouse.spark))
 
 
-def replace_lookup(warehouse: Warehouse, table: Table, landing: str) -> None:
-    """Replace a lookup table as a whole by the CSV files under ``lookups/<table>/``.
+def replace_lookup(
+    warehouse: Warehouse, table: Table, landing: str, allow_empty: bool = False
+) -> None:
+    """Replace one of the `LOOKUPS` as a whole by the CSV files under ``lookups/<table>/``.
 
     Records that lack a required value go to ``<table>_rejects``, and unreadable files to the
-    rejected files.
+    rejected files. An edition without records is taken for a mistake unless `allow_empty` is set.
     """
+    lookup = LOOKUPS[table.name]
     files = read_landing(warehouse.spark, landing).where(is_edition_of(table.name))
     edition = CsvFiles.read(files).checkpointed()
-    lacking = (F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS[table.name])
+    lacking = (F.when(F.isnull(name), name) for name in lookup.required)
     reason = F.concat(F.lit("no "), non_empty(F.concat_ws(", ", *lacking)))
     records = edition.records(list(table.columns)).withColumn("reason", reason)
-    dates = {name: _iso_date(name) for name, kind in table.columns.items() if kind == "date"}
+    typed = {name: _typed(name, kind) for name, kind in table.columns.items() if kind != "string"}
 
     unreadable = warehouse.unseen(edition.rejected(), ["file_id"], tables.REJECTED_FILES)
     with warehouse.commit() as commit:
-        commit.replace(table, records.where("reason IS NULL").withColumns(dates))
+        commit.replace(table, records.where("reason IS NULL").withColumns(typed))
         commit.replace(rejects_table(table), records.where("reason IS NOT NULL"))
         commit.append(tables.REJECTED_FILES, unreadable)
 
+        keys = commit.written(table).groupBy(*lookup.required).count()
+        if not allow_empty and keys.isEmpty():
+            raise SourceRefused(f"{landing} holds no records for {table.name}")
+        if lookup.unique and (repeated := keys.where("count > 1").first()):
+            raise SourceRefused(f"the new {table.name} has {repeated[0]} more than once")
+
 
-def _iso_date(column: str) -> Column:
-    in_form = F.col(column).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return F.when(in_form, to_date(column, dayfirst=F.lit(False)))
+def _typed(column: str, kind: str) -> Column:
+    """A date from ``yyyy-MM-dd``, or else an array from a list with semicolons."""
+    if kind == "date":
+        in_form = F.col(column).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+        return F.when(in_form, to_date(column, dayfirst=F.lit(False)))
+    return list_entries(column)

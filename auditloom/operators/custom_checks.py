@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from auditloom.operators.checks import Condition
 from auditloom.operators.rules import Rule, RuleSet
+from auditloom.operators.validation import summarise_table
+from auditloom.session import checkpoint
 
 # Given the records, returns a boolean column that is true for those that fail. Logic that needs
 # Python can apply a pandas UDF.
 CustomCheck = Callable[[DataFrame], Column]
 
 
-def custom_rules(records: DataFrame, checks: Mapping[str, CustomCheck]) -> RuleSet:
-    """Turn named checks into rules for `records`.
+def run_custom_checks(
+    records: DataFrame, checks: Mapping[str, CustomCheck], by: Sequence[str] = ()
+) -> DataFrame:
+    """`summarise_table` for named checks, of which a faulty one costs no other its result.
 
-    Each is tried against the schema first. One that raises, or doesn't give one boolean per
-    record, is reported and becomes an unusable rule, so the others still run.
+    A check that raises, or doesn't give one boolean per record, is reported and becomes an
+    unusable rule. All run in one pass; only if that fails is each tried on its own.
     """
-    rules = [_rule(records, name, check) for name, check in checks.items()]
-    return RuleSet.of(records.sparkSession, rules)
 
+    def summary(rules: list[Rule]) -> DataFrame:
+        return checkpoint(summarise_table(records, RuleSet.of(records.sparkSession, rules), by))
 
-def _rule(records: DataFrame, name: str, check: CustomCheck) -> Rule:
+    rules = [_planned(records, name, check) for name, check in checks.items()]
+    try:
+        return summary(rules)
+    except PySparkException:
+        return summary([_tried(records, rule) for rule in rules])
+
+
+def _planned(records: DataFrame, name: str, check: CustomCheck) -> Rule:
     try:
         fails = check(records)
         if not isinstance(fails, Column):
@@ -34,5 +47,19 @@ def _rule(records: DataFrame, name: str, check: CustomCheck) -> Rule:
         if records.where(fails).select(fails).schema[0].dataType != BooleanType():
             raise TypeError("gave answers that aren't true or false")
     except Exception as error:
-        return Rule(name, None, reason=f"{type(error).__name__}: {error}".partition("\n")[0])
-    return Rule(name, Condition(fails, dated=True))
+        return _unusable(name, error)
+    return Rule(name, Condition(fails))
+
+
+def _tried(records: DataFrame, rule: Rule) -> Rule:
+    try:
+        if rule.check:
+            records.agg(F.count(rule.check.fails)).first()
+    except PySparkException as error:
+        return _unusable(rule.rule_id, error)
+    return rule
+
+
+def _unusable(name: str, error: Exception) -> Rule:
+    first_line = str(error).strip().partition("\n")[0]
+    return Rule(name, None, reason=f"{type(error).__name__}: {first_line}")

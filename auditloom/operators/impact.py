@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.severity import severity_rank
-from auditloom.functions.text import or_else, trimmed
+from auditloom.functions.text import list_entries, or_else, trimmed
 from auditloom.operators.relational import lookup_join, union_all
 from auditloom.operators.sequences import number_rows
 
@@ -138,11 +138,10 @@ def consumer_exposure(failures: DataFrame, mappings: DataFrame, target: Target)
         "join_key_value",
         "worst_rank",
         F.array_size("rules").alias("issues"),
-        F.explode(F.split("consumers", ";")).alias("consumer"),
+        F.explode(list_entries("consumers")).alias("consumer"),
     )
-    named = readers.withColumn("consumer", trimmed("consumer")).where("consumer != ''")
     levels = [["consumer", "report_id"], ["consumer", "join_key_value"]]
-    distinct = named.groupingSets(levels, "consumer", "report_id", "join_key_value").agg(
+    distinct = readers.groupingSets(levels, "consumer", "report_id", "join_key_value").agg(
         F.max("issues").alias("issues"), F.min("worst_rank").alias("worst_rank")
     )
     return distinct.groupBy("consumer").agg(
@@ -162,12 +161,11 @@ def field_exposure(failures: DataFrame, rules: DataFrame, target: Target) -> Dat
     read = rules.select("rule_id", F.explode("columns_used").alias("field"))
     failing = lookup_join(target.keyed(failures), read, ["rule_id"])
     doubts = failing.groupBy("join_key_value", "field").agg(F.collect_set("rule_id").alias("rules"))
-    listed = target.rows.select(
+    uses = target.rows.select(
         "report_id",
         F.col(target.key).alias("join_key_value"),
-        F.explode(F.split("data_fields_used", ";")).alias("field"),
-    )
-    uses = listed.withColumn("field", trimmed("field")).where("field != ''").distinct()
+        F.explode(list_entries("data_fields_used")).alias("field"),
+    ).distinct()
     return _count_at_risk(
         lookup_join(uses, doubts, ["join_key_value", "field"], "left"), ["report_id", "field"]
     )

@@ -13,7 +13,7 @@ from auditloom.jobs.validate import Validator
 from auditloom.layout import AUDIT
 from auditloom.operators import controls
 from auditloom.operators.checks import Condition, ExistsIn, Unique
-from auditloom.operators.custom_checks import custom_rules
+from auditloom.operators.custom_checks import run_custom_checks
 from auditloom.operators.relational import union_all
 from auditloom.operators.rules import Rule, RuleSet
 from auditloom.operators.validation import RULE_OUTCOME, summarise_table
@@ -153,7 +153,7 @@ def custom_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "whole_table": _judges_the_whole_table,
         "always_raises": _is_unfinished,
     }
-    return summarise_table(records, custom_rules(records, checks), by=["batch_id"]).select(
+    return run_custom_checks(records, checks, by=["batch_id"]).select(
         "batch_id",
         F.col("rule_id").alias("check_name"),
         "total_records",

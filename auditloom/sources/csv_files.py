@@ -52,10 +52,19 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
 _EMPTY_LINES = r"(?:\r?\n)*+(?:\r\z)?+"
-_RECORD_END = rf"(?!,){_EMPTY_LINES}"
-_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
 _PREAMBLE = rf"\A\x{{FEFF}}?+{_EMPTY_LINES}"
 
+# A record of any width, and one with at most a given number of commas between its fields. The
+# first alternative of each is a shortcut for a line without quotes.
+_RECORD = rf'(?!\z)((?>[^"\r\n]++(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+))(?!,){_EMPTY_LINES}'
+_NARROW_RECORD = (
+    r'(?!\z)(?>(?:[^,"\r\n]*+,){0,%1$d}+[^,"\r\n]*+(?=\r?\n)'
+    rf"|{_FIELD}(?:,{_FIELD}){{0,%1$d}}+)(?!,){_EMPTY_LINES}"
+)
+
+# The header, a block of records, or all that follows a bad record. Only a block is captured.
+_PIECE = rf"\G(?!\A)((?:{_NARROW_RECORD}){{1,{RECORDS_PER_BLOCK}}}+)|{_PREAMBLE}{_RECORD}|(?s:.++)"
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -67,23 +76,15 @@ class CsvFiles:
     def read(cls, files: DataFrame) -> CsvFiles:
         """Check and cut landing files. Repeated deliveries of a `file_id` count once."""
         text = F.try_validate_utf8(F.col("content").cast("string"))
-        decoded = files.select(*_FILE, F.regexp_replace(text, _PREAMBLE, "").alias("text"))
-        headed = decoded.withColumn("head", F.regexp_extract("text", rf"\A{_RECORD}", 0))
-        split = headed.withColumns(
-            {
-                "header": _fields(F.regexp_extract("head", _RECORD, 1)),
-                "body": F.substr(F.col("text"), F.length("head") + 1),
-            }
+        decoded = files.select(*_FILE, text.alias("text"))
+        headed = decoded.withColumn("head", F.regexp_extract("text", _PREAMBLE + _RECORD, 1))
+        piece = F.format_string(_PIECE, F.array_size("header") - 1)
+        judged = (
+            headed.withColumn("header", _fields(F.col("head")))
+            .withColumn("pieces", F.regexp_extract_all("text", piece, 1))
+            .withColumn("reason", _reason_to_reject())
         )
-        # Matching stops at the first record that is cut off or wider than the header.
-        block = F.format_string(
-            rf"\G(?:(?!\z){_FIELD}(?:,{_FIELD}){{0,%d}}+{_RECORD_END}){{1,{RECORDS_PER_BLOCK}}}+",
-            F.array_size("header") - 1,
-        )
-        cut = split.withColumn("blocks", F.regexp_extract_all("body", block, 0))
-        judged = cut.withColumn("reason", _reason_to_reject())
-
-        accepted = F.when(F.isnull("reason"), F.col("blocks"))
+        accepted = F.when(F.isnull("reason"), F.array_remove("pieces", ""))
         in_last_block = F.regexp_count(F.try_element_at(accepted, F.lit(-1)), F.lit(_RECORD))
         full_blocks = F.greatest(F.array_size(accepted) - 1, F.lit(0)).cast("bigint")
         counted = judged.select(
@@ -165,11 +166,12 @@ def _fields(record: Column) -> Column:
 
 
 def _reason_to_reject() -> Column:
-    all_read = F.octet_length(F.array_join("blocks", "")) == F.octet_length("body")
+    text, headless = F.col("text"), F.col("head") == ""
+    ends_in_block = F.try_element_at("pieces", F.lit(-1)) != ""
     return (
-        F.when(F.isnull("text"), "not UTF-8")
-        .when(F.col("text") == "", "no header line")
-        .when(all_read, None)
-        .when(~F.col("text").rlike(rf"\A(?:{_RECORD})*+\z"), "ends inside quotes")
+        F.when(text.isNull(), "not UTF-8")
+        .when(~headless & (ends_in_block | (F.array_size("pieces") == 1)), None)
+        .when(headless & text.rlike(rf"{_PREAMBLE}\z"), "no header line")
+        .when(~text.rlike(rf"{_PREAMBLE}(?:{_RECORD})*+\z"), "ends inside quotes")
         .otherwise("a record has more fields than the header")
     )

@@ -190,7 +190,7 @@ class Commit:
         partitions = ["day"] if table.daily_by else []
         if partitions:
             # Ranges of time give a day few files, and still split a busy one over many tasks.
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            tasks = rows.sparkSession.sparkContext.defaultParallelism
             rows = rows.repartitionByRange(tasks, table.daily_by, F.hash(*table.columns))
             rows = rows.withColumn("day", utc_date(table.daily_by))
         if table.sorted_by:

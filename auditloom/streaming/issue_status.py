@@ -34,11 +34,13 @@ def current_statuses(actions: DataFrame) -> DataFrame:
 
 def issue_status_stage(warehouse: Warehouse, actions: DataFrame) -> Stage:
     """Upsert the issues that each delivery touches. A repeated delivery writes the same rows."""
+    # Every partition is a state store for good. Unless the session says how many, one per core.
+    stores = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
     return Stage(
         warehouse,
         "issue-status",
         current_statuses(actions),
         partial(warehouse.append, ISSUE_STATUS),
         output_mode="update",
-        settings=_STATE_ON_DISK,
+        settings=_STATE_ON_DISK | stores,
     )

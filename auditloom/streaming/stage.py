@@ -26,7 +26,10 @@ Handler = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class Stage:
-    """A stream and what to do with each delivery. Its progress is saved under its `name`."""
+    """A stream and what to do with each delivery. Its progress is saved under its `name`.
+
+    It runs with those of its `settings` that the session leaves open.
+    """
 
     warehouse: Warehouse
     name: str

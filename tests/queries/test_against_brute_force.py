@@ -9,7 +9,7 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
-from auditloom.jobs.seed import LOOKUP_TABLES, REQUIRED_COLUMNS
+from auditloom.jobs.seed import LOOKUPS
 from auditloom.layout import AUDIT
 from auditloom.plans import sql
 from tests import brute_force
@@ -170,8 +170,10 @@ def test_stream_upload_to_impact(result, uploaded):
     assert_same(result("stream_upload_to_impact"), expected)
 
 
-@pytest.mark.parametrize("table", LOOKUP_TABLES, ids=lambda table: table.name)
-def test_seeded_table(table, result, stated):
+@pytest.mark.parametrize("name", ["report_catalog", "regulations", "owner_contacts"])
+def test_seeded_table(name, result, stated):
+    table, required = LOOKUPS[name].table, LOOKUPS[name].required
+
     def typed(text: str | None, kind: str) -> str | date | None:
         if kind == "string":
             return text
@@ -182,10 +184,10 @@ def test_seeded_table(table, result, stated):
 
     files = [brute_force.read_csv(f["content"]) for f in files_in(stated, f"lookups/{table.name}/")]
     expected = [
-        {name: typed(record.get(name), kind) for name, kind in table.columns.items()}
+        {column: typed(record.get(column), kind) for column, kind in table.columns.items()}
         for _, records in filter(None, files)
         for record in records
-        if all(name in record for name in REQUIRED_COLUMNS[table.name])
+        if all(column in record for column in required)
     ]
     assert_same(result(f"seed_{table.name}"), expected)
 

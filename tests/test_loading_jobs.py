@@ -89,6 +89,22 @@ def test_an_edition_replaces_a_lookup_and_sets_incomplete_records_aside(warehous
     assert values(warehouse.read(tables.REJECTED_FILES), "path") == [f"{folder}/3.csv"]
 
 
+def test_an_empty_edition_or_one_with_a_repeated_name_changes_nothing(warehouse, tmp_path):
+    mappings, landing = tables.IMPACT_MAPPINGS, tmp_path / "landing"
+
+    def seed(lines: bytes) -> None:
+        deliver(landing, "lookups/impact_mappings/1.csv", b"mapping_name,trigger_rule_ids" + lines)
+        replace_lookup(warehouse, mappings, str(landing))
+
+    seed(b"\nidentity,R1; R 2 ;;")
+    with pytest.raises(ingest.SourceRefused, match="no records"):
+        seed(b"")
+    with pytest.raises(ingest.SourceRefused, match="access more than once"):
+        seed(b"\naccess,R1\naccess,R2")
+    stored = values(warehouse.read(mappings), "mapping_name", "trigger_rule_ids")
+    assert stored == [("identity", ["R1", "R 2"])]
+
+
 def test_the_inventory_is_the_same_in_any_order_and_after_a_replay(spark, tmp_path):
     old, new, other, blank = records(
         dict(application_id="A", loaded_at=at(1)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from auditloom.operators import rules as rule_sets
 from auditloom.operators.checks import Condition, ExistsIn, Unique
-from auditloom.operators.custom_checks import custom_rules
+from auditloom.operators.custom_checks import run_custom_checks
 from auditloom.operators.issues import Findings, count_by_bucket, issues_by_application
 from auditloom.operators.relational import local_rows
 from auditloom.operators.rules import Rule, RuleSet
@@ -169,7 +169,9 @@ def test_faulty_custom_checks_are_reported_and_the_others_still_run(spark):
         "aggregate": lambda rows: F.count(rows.word) > 1,
         "not_boolean": lambda rows: F.length(rows.word),
         "raises": lambda rows: rows.no_such_column,
+        "raises_on_a_value": lambda rows: rows.word.cast("int") > 0,
+        "raises_in_python": lambda rows: is_palindrome(F.length(rows.word)),
     }
-    summary = summarise_table(words, custom_rules(words, checks))
+    summary = run_custom_checks(words, checks)
     assert values(summary.where("unusable_reason IS NULL"), "rule_id") == ["palindrome"]
-    assert values(summary, "failed_count") == [0, 0, 0, 0, 1]
+    assert values(summary, "failed_count") == [0] * 6 + [1]
