@@ -22,8 +22,7 @@ from auditloom.operators.datasets import (
     with_file_lineage,
 )
 from auditloom.operators.messages import batch_loaded_events
-from auditloom.operators.relational import union_all
-from auditloom.operators.runs import narrowed_to
+from auditloom.operators.relational import narrowed_to, union_all
 from auditloom.sources.csv_files import CsvFiles
 from auditloom.sources.landing import is_export, read_landing
 from auditloom.sources.source_tables import ACCEPTED, Opener, as_text, inspect_source
@@ -108,7 +107,7 @@ def register_staged_batches(warehouse: Warehouse, layout: Layout = AUDIT) -> Non
 def staged_records(warehouse: Warehouse, batches: DataFrame, layout: Layout = AUDIT) -> DataFrame:
     """Staging, `narrowed_to` the given batches. The files of other loads aren't even opened."""
     near = warehouse.read_near(staging_table(layout), DATASETS, batches.select("batch_id"))
-    return narrowed_to(near, batches)
+    return narrowed_to(near, batches, "batch_id")
 
 
 def newest_staged_batch(warehouse: Warehouse, layout: Layout = AUDIT) -> str | None:

@@ -40,6 +40,10 @@ def propose_for_runs(warehouse: Warehouse, runs: DataFrame) -> None:
 
     A suggestion drawn from failures is first tried on the batch that prompted it.
     """
+    answered = proposals.suggestions(warehouse.read(tables.MODEL_REPLIES)).select("run_id")
+    runs = checkpoint(runs.join(answered.distinct(), "run_id", "left_semi"))
+    if runs.isEmpty():
+        return
     validation = Validator(warehouse).validation_of(runs)
     screened = screen_replies(warehouse, validation)
     kept = screened.where(F.col("verdict") == proposals.KEPT)

@@ -11,6 +11,7 @@ from auditloom.operators.issues import (
     RECORD_TEXT,
     Findings,
     failing_applications,
+    failure_counts,
     with_latest_action,
 )
 from auditloom.operators.messages import IGNORE, REMEDIATE, of_topic
@@ -56,6 +57,6 @@ def request_report(warehouse: Warehouse) -> DataFrame:
 
 def _remediations(warehouse: Warehouse, findings: Findings, requests: DataFrame) -> DataFrame:
     replies = findings.own(warehouse.read(tables.MODEL_REPLIES))
-    advice = remediation.recommend(findings.summary(), replies)
+    advice = remediation.recommend(failure_counts(findings), replies)
     contacts = warehouse.read(tables.OWNER_CONTACTS)
     return checkpoint(remediation.remediate_actions(requests, advice, contacts))

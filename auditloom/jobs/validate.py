@@ -15,7 +15,7 @@ from auditloom.layout import AUDIT, Layout
 from auditloom.operators.impact import Target, trace_impact
 from auditloom.operators.issues import Findings
 from auditloom.operators.messages import run_complete_events
-from auditloom.operators.relational import local_rows, split_evenly, union_all
+from auditloom.operators.relational import local_rows, lookup_join, split_evenly, union_all
 from auditloom.operators.rules import RuleSet
 from auditloom.operators.runs import RUN_TAGS, newest_run_id, with_defaults
 from auditloom.operators.scoring import run_scores, with_predictions
@@ -72,7 +72,6 @@ class Validator:
 
     def validate_runs(self, runs: DataFrame) -> None:
         """Carry out those of `runs` that aren't finished, all in one pass and one commit."""
-        read = self.warehouse.read
         waiting = self.warehouse.unseen(runs, ["run_id"], tables.FINISHED_RUNS)
         if waiting.isEmpty():
             return
@@ -81,12 +80,12 @@ class Validator:
             validation = self.validation_of(runs)
             failures = self._store(commit, failures_table(self.layout), validation.failures())
             if targets := self._targets():
-                impact = trace_impact(failures, read(tables.IMPACT_MAPPINGS), targets)
-                commit.append(tables.IMPACTS, impact)
+                mappings = self.warehouse.read(tables.IMPACT_MAPPINGS)
+                commit.append(tables.IMPACTS, trace_impact(failures, mappings, targets))
             summary = self._store(commit, tables.RULE_SUMMARIES, validation.summary_of(failures))
             scores = runs.join(run_scores(summary), list(RUN_TAGS), "left").fillna(0)
             commit.append(tables.EVENTS, run_complete_events(scores))
-            commit.append(tables.PREDICTIONS, with_predictions(scores, read(tables.MODEL_REPLIES)))
+            commit.append(tables.PREDICTIONS, with_predictions(scores, self._replies_to(runs)))
 
     def validation_of(self, runs: DataFrame) -> Validation:
         """The given runs with their staged batches and the current rules. Nothing is stored."""
@@ -126,6 +125,10 @@ class Validator:
             self.on_progress(table)
         return written
 
+    def _replies_to(self, runs: DataFrame) -> DataFrame:
+        replies = self.warehouse.read(tables.MODEL_REPLIES)
+        return lookup_join(replies, runs, ["run_id"], "left_semi")
+
     def _targets(self) -> Sequence[Target]:
         if self.targets is not None:
             return self.targets

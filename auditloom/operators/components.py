@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +25,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENDS = ("node", "other")
 
+# Bounds a task's memory. What one share of the edges leaves unmerged, a later pass merges.
+_EDGES_AT_ONCE = 250_000
+
+_Ranked = tuple[int, str]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that a frame of two text columns links to another, with its `component`."""
@@ -57,19 +63,19 @@ def _merged(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 
 
 def _lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of one partition's edges, the lowest-ranked node that they connect it to."""
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def root(node: tuple[int, str]) -> tuple[int, str]:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for node, other, node_rank, other_rank in zip(*batch.to_pydict().values()):
-            lower, higher = sorted([root((node_rank, node)), root((other_rank, other))])
-            parents[higher] = lower
-    if parents:
-        rows = [(node, *root((rank, node))) for rank, node in parents]
+    """For each node in a share of the edges, the lowest-ranked node that they connect it to."""
+    edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
+    for share in batched(edges, _EDGES_AT_ONCE):
+        parents: dict[_Ranked, _Ranked] = {}
+        for node, other, node_rank, other_rank in share:
+            roots = _root(parents, (node_rank, node)), _root(parents, (other_rank, other))
+            parents[max(roots)] = min(roots)
+        rows = [(node, *_root(parents, (rank, node))) for rank, node in parents]
         yield pa.record_batch(list(map(pa.array, zip(*rows))), ["node", "rank", "lowest"])
+
+
+def _root(parents: dict[_Ranked, _Ranked], node: _Ranked) -> _Ranked:
+    while parents.setdefault(node, node) != node:
+        parents[node] = parents[parents[node]]
+        node = parents[node]
+    return node

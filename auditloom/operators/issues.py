@@ -70,9 +70,10 @@ class Findings:
         run_id, newest = validation.of_newest_run()
         return cls(run_id, newest.rules.rules, newest.summary, newest.failures)
 
-    def checkpointed(self) -> Findings:
-        """The same findings with the failures worked out once, in the columns that issues show."""
-        failures = checkpoint(self.failures().select("run_id", *_ISSUE_RECORD))
+    def checkpointed(self, *more: str) -> Findings:
+        """The same, with the failures worked out once in the columns of issues and any `more`."""
+        columns = dict.fromkeys(("run_id", *_ISSUE_RECORD, *more))
+        failures = checkpoint(self.failures().select(*columns))
         return replace(self, failures=lambda: failures)
 
     def own(self, rows: DataFrame) -> DataFrame:
@@ -129,6 +130,13 @@ def unresolved_failures(findings: Findings, actions: DataFrame) -> DataFrame:
     return with_latest_action(named, findings.own(actions), ISSUE).where(is_open()).select(*ISSUE)
 
 
+def failure_counts(findings: Findings) -> DataFrame:
+    """The rules with failures, each with its `rule_name` and `failed_count`."""
+    by_rule = findings.failures().groupBy("run_id", "rule_id")
+    counts = by_rule.agg(F.count("*").alias("failed_count"))
+    return counts.join(findings.rules.select("rule_id", "rule_name"), "rule_id")
+
+
 def failing_rules(findings: Findings) -> DataFrame:
     """The rules with failures, with their `position` from most failures down."""
     failed = findings.summary().where(F.col("status") == FAILED)

@@ -77,12 +77,13 @@ def with_probability(
 ) -> DataFrame:
     """Add the `probability` of the boolean `label`, by logistic regression on `training`.
 
-    Equal examples are counted first, so that the optimiser iterates over a small weighted table
-    however long the history is. Text features are hashed, which makes unseen values harmless.
+    Equal examples are counted first, so that the optimiser iterates over a small weighted table,
+    in the same order however the history is stored. Text features are hashed, which makes unseen
+    values harmless.
     """
     inputs = {f"_{name}": value for name, value in features.items()}
     counted = training.withColumns(inputs).groupBy(*inputs, F.col(label).cast("int").alias("label"))
-    examples = checkpoint(counted.agg(F.count("*").alias("weight")))
+    examples = checkpoint(counted.agg(F.count("*").alias("weight")).orderBy(*inputs, "label"))
     totals = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0)
     total, positive = totals.first()
     if positive in (0, total):

@@ -29,6 +29,8 @@ MIN_CONFIDENCE = 0.5
 # What a proposal says where its candidate is silent.
 PROPOSAL_DEFAULTS = {"rule_name": "AI Proposed Rule", "severity": "Medium", "dimension": "Unknown"}
 
+_RULE_TASKS = (FAILURE_PATTERN, TARGET_DRIFT)
+
 
 def pending(proposals: DataFrame) -> DataFrame:
     """The proposals that still wait for a decision."""
@@ -46,6 +48,11 @@ def known_expressions(registry: DataFrame, proposals: DataFrame) -> DataFrame:
     return expressions.where("expression IS NOT NULL").distinct()
 
 
+def suggestions(replies: DataFrame) -> DataFrame:
+    """The replies in which the model was asked for a new rule."""
+    return replies.where(F.col("task").isin(*_RULE_TASKS))
+
+
 def run_signals(drift: DataFrame, summary: DataFrame) -> DataFrame:
     """What gives each run cause for a new rule: its `drifted_records` and `has_failures`."""
     failed = summary.groupBy("run_id").agg((F.sum("failed_count") > 0).alias("has_failures"))
@@ -65,7 +72,7 @@ def screen_candidates(
     mapping that it is about), known, low_confidence, repeat (of an earlier reply) and kept.
     """
     candidates = with_members(
-        lookup_join(standing_replies(replies, FAILURE_PATTERN, TARGET_DRIFT), signals, ["run_id"]),
+        lookup_join(standing_replies(replies, *_RULE_TASKS), signals, ["run_id"]),
         texts=["rule_name", "description", "expression", "severity", "dimension"],
         numbers=["confidence"],
         documents=["suggested_tests"],

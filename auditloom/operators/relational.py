@@ -16,6 +16,9 @@ from auditloom.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# Up to this many keys go into a filter, which lets a scan skip the files that lack them.
+_MAX_LISTED_KEYS = 100
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -42,6 +45,18 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows without those whose `key` isn't among the `wanted`, if that needs no shuffle.
+
+    It only saves work ahead of a join with `wanted`: with very many keys, all rows stay.
+    """
+    keys = wanted.select(key)
+    few = keys.take(_MAX_LISTED_KEYS + 1)
+    if len(few) <= _MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(sorted({row[key] for row in few})))
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to broadcast. As JSON, their size is rather overstated."""
     (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()

@@ -14,7 +14,6 @@ from auditloom.operators.issues import CLOSED, IN_PROGRESS, ISSUE
 from auditloom.operators.messages import IGNORE, REMEDIATE, decode, of_topic
 from auditloom.operators.relational import lookup_join
 from auditloom.operators.replies import REMEDIATION, answers_by_rule
-from auditloom.operators.validation import FAILED
 
 REMEDIATE_ACTION = "Remediate"
 IGNORE_ACTION = "Ignore"
@@ -36,7 +35,7 @@ def recommend(summary: DataFrame, replies: DataFrame) -> DataFrame:
         "failed_count",
         F.coalesce(non_empty("rule_name"), "rule_id"),
     )
-    failed = summary.where(F.col("status") == FAILED)
+    failed = summary.where("failed_count > 0")
     return failed.join(answers, ["run_id", "rule_id"], "left").select(
         "run_id",
         "rule_id",

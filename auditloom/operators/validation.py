@@ -13,12 +13,11 @@ from auditloom.functions.scores import percentage
 from auditloom.layout import AUDIT, Layout
 from auditloom.operators.checks import FAILED_CHECKS, count_failures, flag_checks
 from auditloom.operators.normalize import with_counts, with_dates
-from auditloom.operators.relational import lookup_join
+from auditloom.operators.relational import lookup_join, narrowed_to
 from auditloom.operators.rules import RULE_DETAILS, RuleSet
 from auditloom.operators.runs import (
     RUN_SETTING,
     RUN_TAGS,
-    narrowed_to,
     newest_run,
     newest_run_per_batch,
     with_defaults,
@@ -45,7 +44,7 @@ class Validation:
 
     def of_runs(self, runs: DataFrame) -> Validation:
         """The validation of some runs only, which reads just their batches."""
-        return replace(self, records=narrowed_to(self.records, runs), runs=runs)
+        return replace(self, records=narrowed_to(self.records, runs, "batch_id"), runs=runs)
 
     def of_batch(self, batch_id: str | None) -> Validation:
         """The validation of one batch, whose id is pushed down to the scans."""

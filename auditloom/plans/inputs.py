@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.operators.impact import Target, trace_impact
 from auditloom.operators.issues import Findings, issues_by_application
-from auditloom.operators.normalize import as_of
+from auditloom.operators.normalize import as_of, staged_text
 from auditloom.operators.rules import RuleSet
 from auditloom.operators.validation import Validation
 from auditloom.session import scratch_folder
@@ -102,6 +102,11 @@ class Inputs:
         """What the newest run finds."""
         return Findings.of_newest_run(self.validation)
 
+    @cached_property
+    def kept_findings(self) -> Findings:
+        """`findings` for jobs that read the failing records several times."""
+        return self.findings.checkpointed("batch_id", *staged_text().values())
+
     @cached_property
     def issues(self) -> DataFrame:
         """The newest run's issues with their status."""

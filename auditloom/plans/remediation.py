@@ -62,7 +62,7 @@ def ignore_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def act_and_refresh_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all waiting requests, and show how each regulation's open issues change."""
     inputs = Inputs(spark, data_dir)
-    warehouse, findings = _after_requests(inputs, REMEDIATE, IGNORE), inputs.findings
+    warehouse, findings = _after_requests(inputs, REMEDIATE, IGNORE), inputs.kept_findings
     return regulations.exposure_change(
         issues.failing_applications(findings),
         before=findings.own(inputs.read(tables.REMEDIATION_ACTIONS)),
@@ -83,5 +83,5 @@ def _after_requests(inputs: Inputs, *topics: str) -> Warehouse:
         tables.OWNER_CONTACTS, tables.MODEL_REPLIES, copied=(tables.REMEDIATION_ACTIONS,)
     )
     requests = of_topic(inputs.read(tables.SERVICE_MESSAGES), *topics)
-    apply_requests(warehouse, inputs.findings, requests)
+    apply_requests(warehouse, inputs.kept_findings, requests)
     return warehouse

@@ -76,7 +76,9 @@ def message_stage(
     # batch or run isn't visible yet.
     def handle_commits(commits: DataFrame) -> None:
         ids = [row.commit_id for row in collect_bounded(commits, COMMITS_PER_DELIVERY, "commits")]
-        handle(as_messages(of_topic(warehouse.read_added(EVENTS, ids), topic)))
+        events = of_topic(warehouse.read_added(EVENTS, ids), topic)
+        if not events.isEmpty():
+            handle(as_messages(events))
 
     commits = warehouse.watch_commits(COMMITS_PER_DELIVERY)
     return Stage(warehouse, f"{name}-from-events", commits, handle_commits)

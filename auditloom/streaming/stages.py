@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.text import non_empty
+from auditloom.jobs.consult import write_rules_with
 from auditloom.jobs.handbooks import load_handbooks
 from auditloom.jobs.ingest import ingest_files, newest_staged_batch
-from auditloom.jobs.propose import propose_for_runs
+from auditloom.jobs.propose import mine_finished_runs, propose_for_runs
 from auditloom.jobs.validate import Validator, known_runs
 from auditloom.operators.messages import BATCH_LOADED, NEW_PROPOSAL, RUN_COMPLETE, decode
+from auditloom.operators.model_calls import Model
 from auditloom.operators.notices import proposal_alerts
 from auditloom.operators.runs import arrival_runs, newest_run_id
 from auditloom.session import checkpoint
@@ -28,12 +30,14 @@ from auditloom.sources.warehouse import Warehouse
 from auditloom.streaming.stage import Stage, message_stage
 
 
-def event_chain(warehouse: Warehouse, landing: str, dayfirst: bool = False) -> list[Stage]:
+def event_chain(
+    warehouse: Warehouse, landing: str, dayfirst: bool = False, model: Model | None = None
+) -> list[Stage]:
     """The stages from arriving exports to alerts, in order, linked by the stored events."""
     return [
         ingest_stage(warehouse, landing),
         validation_stage(warehouse, dayfirst=dayfirst),
-        proposal_stage(warehouse),
+        proposal_stage(warehouse, model=model, mine=True),
         alert_stage(warehouse),
     ]
 
@@ -70,15 +74,27 @@ def validation_stage(
     return message_stage(warehouse, "validation", BATCH_LOADED, messages, handle)
 
 
-def proposal_stage(warehouse: Warehouse, messages: DataFrame | None = None) -> Stage:
-    """Propose rules for each run that is announced as complete; by default that is the newest."""
+def proposal_stage(
+    warehouse: Warehouse,
+    messages: DataFrame | None = None,
+    model: Model | None = None,
+    mine: bool = False,
+) -> Stage:
+    """Propose rules for each run announced as complete; one that names none means the newest.
+
+    They come from stored replies, from `model` if there is one, and with `mine` from the data.
+    """
 
     def handle(delivery: DataFrame) -> None:
         runs = known_runs(warehouse)
         named = _subjects(delivery, "run_id", lambda: newest_run_id(runs))
-        complete = checkpoint(runs.join(named, "run_id", "left_semi"))
-        if not complete.isEmpty():
+        complete = runs.join(named, "run_id", "left_semi")
+        if model:
+            write_rules_with(model, warehouse, complete)
+        else:
             propose_for_runs(warehouse, complete)
+        if mine:
+            mine_finished_runs(warehouse)
 
     return message_stage(warehouse, "proposals", RUN_COMPLETE, messages, handle)
 

@@ -6,7 +6,7 @@ import pytest
 
 from auditloom import cli
 from auditloom.sources.tables import SERVICE_MESSAGES
-from tests.builders import deliver, export, frame, message
+from tests.builders import deliver, export, frame, message, word_file, word_table
 
 
 @pytest.fixture
@@ -45,6 +45,25 @@ def test_an_arriving_file_becomes_an_issue_that_can_be_closed(spark, command, tm
     assert exported == {"records", "summary", "impact"}
 
 
+def test_tables_and_files_are_checked_against_a_handbook_s_rules(spark, command, tmp_path):
+    warehouse, landing, source = (tmp_path / name for name in ("store", "landing", "source"))
+    handbook = word_file(word_table(["Rule ID", "Name"], ["R009", "Second factor"]))
+    deliver(landing, "functional-docs/rules.docx", handbook)
+    deliver(landing, "incoming/cut.csv", b'"application_id')
+    spark.sql("SELECT 1 AS application_id, 'High' AS criticality").write.parquet(str(source))
+
+    command("handbooks", warehouse, landing)
+    assert "|Rejected|NULL|endsinsidequotes|" in command("ingest", warehouse, landing)
+    command("ingest-table", warehouse, f"parquet.`{source}`")
+    summary = command("validate", warehouse, "--assessment-date", "2026-08-03")
+    assert "|R009|High|1|1|0|0.0|Failed|" in summary
+
+    commits = set((warehouse / "commits").iterdir())
+    for with_nothing_to_do in ("backlog", "review"):
+        command(with_nothing_to_do, warehouse)
+    assert set((warehouse / "commits").iterdir()) == commits
+
+
 def test_a_named_query_can_be_written_out(spark, command, samples, tmp_path):
     command("query", "dataset_list", samples / "sf0.001", "--output", tmp_path / "list")
     assert "dataset_name" in spark.read.parquet(str(tmp_path / "list")).columns

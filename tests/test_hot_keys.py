@@ -57,6 +57,23 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, many_partitions, mo
     assert "Broadcast" not in plan()
 
 
+def test_narrowing_keeps_every_wanted_row_however_many_keys_there_are(spark, monkeypatch):
+    def kept(keys: int) -> int:
+        return relational.narrowed_to(spark.range(1000), spark.range(keys), "id").count()
+
+    assert [kept(0), kept(100), kept(500)] == [0, 100, 500]
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 100)
+    assert kept(500) == 1000
+
+
+def test_failures_are_the_same_when_nothing_can_be_broadcast(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    staged = records(*[{"application_id": "HOT"}] * 40, *[{"application_id": None}] * 40, {})
+    counts = validation_of(spark, staged).failures().groupBy("rule_id").count()
+    assert "Broadcast" not in final_plan(counts)
+    assert values(counts) == [("R001", 40), ("R002", 40)]
+
+
 def test_rows_are_numbered_across_partitions_and_within_groups(spark, many_partitions):
     rows = spark.range(500).selectExpr("id", "elt(id % 4 + 1, 'hot', 'hot', 'cold', NULL) AS kind")
     numbered = sequences.number_rows(rows, [F.desc("id")], "n")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -122,6 +123,17 @@ def test_the_inventory_is_the_same_in_any_order_and_after_a_replay(spark, tmp_pa
         assert len(warehouse.commits()) == 2
 
 
+def test_batches_staged_by_other_means_are_registered_and_announced_once(spark, warehouse):
+    source = 'store://in/"quoted" é.csv'
+    store(warehouse, tables.AUDIT_RECORDS, *records(*[{"source_file": source}] * 2))
+    no_runs = frame(spark, tables.PREDICTIONS)
+    for _ in range(2):
+        ingest.register_staged_batches(warehouse)
+        maintenance.backfill_events(warehouse, warehouse.read(tables.DATASETS), no_runs)
+    (payload,) = map(json.loads, values(warehouse.read(tables.EVENTS), "payload"))
+    assert (payload["batch_id"], payload["source_file"], payload["row_count"]) == ("b1", source, 2)
+
+
 def test_widening_the_action_log_leaves_the_old_files_alone(spark, warehouse):
     old_log = maintenance.RULE_LEVEL_ACTION_LOG
     old = dict(action_id="old", initiated_at=at(23))

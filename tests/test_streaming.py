@@ -65,14 +65,32 @@ def test_each_file_is_staged_and_validated_once_despite_crashes(warehouse, inbox
     assert topics == ["staging-loaded"] * 2 + ["validation-complete"] * 2
 
 
+def test_a_file_leads_to_alerts_about_the_model_s_rule_and_a_mined_one(warehouse, inbox, send):
+    install_standard_rules(warehouse)
+    content = export({"mfa_enabled": "No"}, *[{}] * 19)
+    send(tables.LANDING_FILES, landing_file(1, "incoming/apps.csv", content))
+    # The model and its answer are made up.
+    answer = '{"rule_name": "Written", "expression": "audit_year IS NOT NULL", "confidence": 1}'
+    for stage in stages.event_chain(warehouse, inbox, dayfirst=True, model=lambda question: answer):
+        stage.catch_up()
+
+    alerts = values(warehouse.read(tables.ALERT_OUTBOX), "rule_name", "matched_count")
+    assert alerts == [("Exception to a common pattern", 1), ("Written", 20)]
+
+
 def test_each_message_raises_one_alert_and_garbled_ones_are_noted(spark, warehouse, inbox, send):
     stage = stages.alert_stage(warehouse, watch_table(spark, tables.SERVICE_MESSAGES, inbox))
     named = message(1, "new-proposal", rule_name="Owners", confidence=0.75, matched_count=3)
     garbled = message(2, "new-proposal") | {"payload": "?"}
     unnamed = message(3, "new-proposal", -9, confidence="0.5", matched_count=1.5)
-    for delivery in ([named, garbled, message(4, "review")], [named, garbled, unnamed]):
-        send(tables.SERVICE_MESSAGES, *delivery)
-        stage.catch_up()
+    running = stage.start("100 milliseconds")
+    try:
+        for delivery in ([named, garbled, message(4, "review")], [named, garbled, unnamed]):
+            send(tables.SERVICE_MESSAGES, *delivery)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    stage.catch_up()
 
     alerts = warehouse.read(tables.ALERT_OUTBOX)
     shown = values(alerts, "message_id", "rule_name", "confidence", "matched_count")
