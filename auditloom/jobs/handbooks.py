@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.text import or_else
+from auditloom.jobs.ingest import since_first_unseen
 from auditloom.operators import handbooks
 from auditloom.session import checkpoint
-from auditloom.sources.landing import is_handbook, read_landing
+from auditloom.sources.landing import HANDBOOKS, read_landing
 from auditloom.sources.tables import (
     REGISTRY_HISTORY,
     REGISTRY_VERSIONS,
@@ -21,7 +22,8 @@ from auditloom.sources.word_tables import read_table_rows
 
 def load_handbook_folder(warehouse: Warehouse, landing: str, templates: DataFrame) -> None:
     """`load_handbooks` for everything that lies in a landing folder or archive."""
-    load_handbooks(warehouse, read_landing(warehouse.spark, landing), templates)
+    files = read_landing(warehouse.spark, landing, HANDBOOKS)
+    load_handbooks(warehouse, since_first_unseen(warehouse, files, REGISTRY_HISTORY), templates)
 
 
 def load_handbooks(warehouse: Warehouse, files: DataFrame, templates: DataFrame) -> None:
@@ -31,7 +33,7 @@ def load_handbooks(warehouse: Warehouse, files: DataFrame, templates: DataFrame)
     the whole registry; a late, older one only joins the history. Documents that give no rules are
     listed among the rejected files.
     """
-    arrived = files.where(is_handbook())
+    arrived = files.where(HANDBOOKS.matches())
     new = warehouse.unseen(arrived, ["file_id"], REGISTRY_HISTORY, REJECTED_FILES)
     documents = checkpoint(new.drop("content").distinct())
     if documents.isEmpty():

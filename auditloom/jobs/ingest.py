@@ -24,9 +24,9 @@ from auditloom.operators.datasets import (
 from auditloom.operators.messages import batch_loaded_events
 from auditloom.operators.relational import narrowed_to, union_all
 from auditloom.sources.csv_files import CsvFiles
-from auditloom.sources.landing import is_export, read_landing
+from auditloom.sources.landing import EXPORTS, read_landing
 from auditloom.sources.source_tables import ACCEPTED, Opener, as_text, inspect_source
-from auditloom.sources.tables import DATASETS, EVENTS, REJECTED_FILES, staging_table
+from auditloom.sources.tables import DATASETS, EVENTS, REJECTED_FILES, Table, staging_table
 from auditloom.sources.warehouse import Commit, Warehouse
 
 
@@ -38,7 +38,17 @@ def ingest_folder(
     warehouse: Warehouse, landing: str, layout: Layout = AUDIT, region: str = DEFAULT_REGION
 ) -> None:
     """`ingest_files` for everything that lies in a landing folder or archive."""
-    ingest_files(warehouse, read_landing(warehouse.spark, landing), layout, region)
+    files = read_landing(warehouse.spark, landing, EXPORTS)
+    ingest_files(warehouse, since_first_unseen(warehouse, files, DATASETS), layout, region)
+
+
+def since_first_unseen(warehouse: Warehouse, files: DataFrame, loaded: Table) -> DataFrame:
+    """The files from the first that is neither `loaded` nor rejected. Older ones aren't opened."""
+    if not warehouse.has(loaded):
+        return files
+    unseen = warehouse.unseen(files, ["file_id"], loaded, REJECTED_FILES)
+    (earliest,) = unseen.agg(F.unix_micros(F.min("arrived_at"))).first()
+    return files.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
 
 
 def ingest_files(
@@ -49,7 +59,7 @@ def ingest_files(
     A file that can't be read as a whole is listed among the rejected files, and nothing of it is
     staged. A record's `record_id` is its place in its file.
     """
-    new = warehouse.unseen(files.where(is_export()), ["file_id"], DATASETS, REJECTED_FILES)
+    new = warehouse.unseen(files.where(EXPORTS.matches()), ["file_id"], DATASETS, REJECTED_FILES)
     exports = CsvFiles.read(new.fillna({"uploaded_by": UNKNOWN_UPLOADER})).checkpointed()
     if exports.blocks.isEmpty():
         return
@@ -121,7 +131,7 @@ def newest_staged_batch(warehouse: Warehouse, layout: Layout = AUDIT) -> str | N
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:
     """One row per CSV export seen so far: its dataset registry row, or why it was rejected."""
-    rejected = warehouse.read(REJECTED_FILES).where(is_export())
+    rejected = warehouse.read(REJECTED_FILES).where(EXPORTS.matches())
     refusals = rejected.select(
         "file_id",
         file_name("path").alias("dataset_name"),

@@ -13,7 +13,7 @@ from auditloom.functions.text import list_entries, non_empty
 from auditloom.jobs.ingest import SourceRefused
 from auditloom.sources import tables
 from auditloom.sources.csv_files import CsvFiles
-from auditloom.sources.landing import is_edition_of, read_landing
+from auditloom.sources.landing import edition_of, read_landing
 from auditloom.sources.tables import Table, rejects_table
 from auditloom.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def replace_lookup(
     rejected files. An edition without records is taken for a mistake unless `allow_empty` is set.
     """
     lookup = LOOKUPS[table.name]
-    files = read_landing(warehouse.spark, landing).where(is_edition_of(table.name))
+    files = read_landing(warehouse.spark, landing, edition_of(table.name))
     edition = CsvFiles.read(files).checkpointed()
     lacking = (F.when(F.isnull(name), name) for name in lookup.required)
     reason = F.concat(F.lit("no "), non_empty(F.concat_ws(", ", *lacking)))

@@ -15,7 +15,13 @@ from auditloom.layout import AUDIT, Layout
 from auditloom.operators.impact import Target, trace_impact
 from auditloom.operators.issues import Findings
 from auditloom.operators.messages import run_complete_events
-from auditloom.operators.relational import local_rows, lookup_join, split_evenly, union_all
+from auditloom.operators.relational import (
+    local_rows,
+    lookup_join,
+    measured_lookup,
+    split_evenly,
+    union_all,
+)
 from auditloom.operators.rules import RuleSet
 from auditloom.operators.runs import RUN_TAGS, newest_run_id, with_defaults
 from auditloom.operators.scoring import run_scores, with_predictions
@@ -98,7 +104,7 @@ class Validator:
         run_id = run_id or newest_run_id(self.warehouse.read(tables.FINISHED_RUNS))
         summary = self.results_of(run_id, tables.RULE_SUMMARIES)
         failures = self.results_of(run_id, failures_table(self.layout))
-        return Findings(run_id, summary, lambda: summary, lambda: failures)
+        return Findings(run_id, measured_lookup(summary), lambda: summary, lambda: failures)
 
     def results_of(self, run_id: str | None, table: Table) -> DataFrame:
         """A finished run's rows in one of the result tables."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.operators.impact import Target
-from auditloom.operators.relational import collect_bounded, lookup_join, top_per
+from auditloom.operators.relational import collect_bounded, fits_broadcast, lookup_join, top_per
 from auditloom.session import checkpoint
 
 SAMPLE_KEYS = 10
@@ -75,12 +75,18 @@ def _known_keys(target: Target) -> DataFrame:
 
 
 def _marked(records: DataFrame, target: Target) -> DataFrame:
-    known = _known_keys(target).withColumn("known", F.lit(True))
-    joined = lookup_join(records, known, [target.key], "left")
-    return joined.select("batch_id", target.key, F.isnull("known").alias("drifted"))
+    """Batches and keys, each standing for some number of `records`, and whether they `drifted`."""
+    known = checkpoint(_known_keys(target).withColumn("known", F.lit(True)))
+    if fits_broadcast(known):
+        keys, known = records.withColumn("records", F.lit(1)), F.broadcast(known)
+    else:
+        keys = records.groupBy("batch_id", target.key).agg(F.count("*").alias("records"))
+    joined = lookup_join(keys, known, [target.key], "left")
+    return joined.select("batch_id", target.key, "records", F.isnull("known").alias("drifted"))
 
 
 def _count_drift(marked: DataFrame, *also_by: Column) -> DataFrame:
     return marked.groupBy("batch_id", *also_by).agg(
-        F.count("*").alias("total_records"), F.count_if("drifted").alias("drifted_records")
+        F.sum("records").alias("total_records"),
+        F.expr("sum(if(drifted, records, 0)) AS drifted_records"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.severity import severity_rank
 from auditloom.functions.text import list_entries, or_else, trimmed
+from auditloom.operators.hot_keys import join_hot_keys_apart
 from auditloom.operators.relational import lookup_join, union_all
 from auditloom.operators.sequences import number_rows
 
@@ -67,7 +68,7 @@ def _impact_on(target: Target, failures: DataFrame, mappings: DataFrame) -> Data
     triggers = target.triggers_in(mappings)
     keys = target.keyed(failures).select("run_id", "rule_id", "join_key_value")
     mapped = lookup_join(keys, triggers, ["rule_id"], "left_semi")
-    reached = lookup_join(mapped, target.reports(), ["join_key_value"])
+    reached = join_hot_keys_apart(mapped, target.reports(), "join_key_value")
     return lookup_join(reached, triggers, ["rule_id"]).select(
         "run_id",
         F.col("rule_id").alias("source_rule_id"),
@@ -153,7 +154,7 @@ def consumer_exposure(failures: DataFrame, mappings: DataFrame, target: Target)
 
 
 def field_exposure(failures: DataFrame, rules: DataFrame, target: Target) -> DataFrame:
-    """Per report and field that it reads: how many of its applications fail a rule on that field.
+    """Per report and field that it reads, the applications that fail a rule on it, if any.
 
     `trace_impact` blames every report that reads a failing application. This tells a report's
     owner which of the figures in it are actually affected.
@@ -161,14 +162,11 @@ def field_exposure(failures: DataFrame, rules: DataFrame, target: Target) -> Dat
     read = rules.select("rule_id", F.explode("columns_used").alias("field"))
     failing = lookup_join(target.keyed(failures), read, ["rule_id"])
     doubts = failing.groupBy("join_key_value", "field").agg(F.collect_set("rule_id").alias("rules"))
-    uses = target.rows.select(
-        "report_id",
-        F.col(target.key).alias("join_key_value"),
-        F.explode(list_entries("data_fields_used")).alias("field"),
-    ).distinct()
-    return _count_at_risk(
-        lookup_join(uses, doubts, ["join_key_value", "field"], "left"), ["report_id", "field"]
-    )
+    edges = target.rows.withColumnRenamed(target.key, "join_key_value")
+    reached = lookup_join(edges, doubts, ["join_key_value"])
+    uses = reached.where(F.array_contains(list_entries("data_fields_used"), F.col("field")))
+    distinct = uses.select("report_id", "field", "join_key_value", "rules").distinct()
+    return _count_at_risk(distinct, ["report_id", "field"]).drop("applications")
 
 
 def _count_at_risk(applications: DataFrame, by: Sequence[str], **tests: Column) -> DataFrame:

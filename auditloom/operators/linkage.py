@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.text import ascii_lower, single_spaced, trimmed
 from auditloom.operators.components import connected_components
-from auditloom.operators.relational import lookup_join
+from auditloom.operators.relational import lookup_join, measured_lookup
 from auditloom.session import checkpoint
 
 
@@ -30,6 +30,6 @@ def linked_applications(records: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, ["component"]).select(
+    return lookup_join(members, measured_lookup(groups), ["component"]).select(
         F.col("node").alias("application_id"), "group_id", "group_size"
     )

@@ -18,6 +18,7 @@ from auditloom.functions.json_text import (
     number_member,
     text_member,
 )
+from auditloom.operators.relational import computed_once
 
 BATCH_LOADED = "staging-loaded"
 RUN_COMPLETE = "validation-complete"
@@ -47,10 +48,10 @@ def decode(
     readers |= dict.fromkeys(integers, integer_member)
     found, decoded = F.col("_found"), is_parsed("_found")
     members = {name: F.when(decoded, read(found[name])) for name, read in readers.items()}
+    unpacked = messages.dropDuplicates(["message_id"]).withColumn("_text", from_base64("payload"))
+    lone_object = F.when(is_lone_object("_text"), first_object("_text", readers))
     return (
-        messages.dropDuplicates(["message_id"])
-        .withColumn("_text", from_base64("payload"))
-        .withColumn("_found", F.when(is_lone_object("_text"), first_object("_text", readers)))
+        computed_once(unpacked, "_found", lone_object)
         .withColumns({"decoded": decoded, **members})
         .drop("_text", "_found")
     )

@@ -17,7 +17,7 @@ from auditloom.operators.checks import FAILED_CHECKS
 from auditloom.operators.relational import lookup_join, measured_lookup
 from auditloom.operators.sequences import number_rows
 from auditloom.session import checkpoint, scratch_table
-from auditloom.sources.csv_files import MISSING_MARKERS
+from auditloom.sources.csv_form import MISSING_MARKERS
 
 # A value is unusual if less than this share of comparable records has it.
 RARE_BELOW = 0.01

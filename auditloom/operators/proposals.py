@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.ids import proposal_id
 from auditloom.functions.text import or_else
-from auditloom.operators.relational import lookup_join
+from auditloom.operators.relational import lookup_join, measured_lookup
 from auditloom.operators.replies import (
     FAILURE_PATTERN,
     TARGET_DRIFT,
@@ -45,7 +45,7 @@ def known_expressions(registry: DataFrame, proposals: DataFrame) -> DataFrame:
     alive = proposals.where(F.col("status").isin(PENDING, APPROVED))
     stated = alive.where("expression != '' OR reply_id IS NOT NULL")
     expressions = registry.select("expression").union(stated.select("expression"))
-    return expressions.where("expression IS NOT NULL").distinct()
+    return measured_lookup(expressions.where("expression IS NOT NULL").distinct())
 
 
 def suggestions(replies: DataFrame) -> DataFrame:

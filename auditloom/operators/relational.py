@@ -7,15 +7,18 @@ from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.functions.columns import ColumnOrName, as_column
+from auditloom.functions.columns import ColumnOrName, as_column, quoted
 from auditloom.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# What a value takes in a broadcast row besides its text.
+_BYTES_PER_VALUE = 16
+
 # Up to this many keys go into a filter, which lets a scan skip the files that lack them.
 _MAX_LISTED_KEYS = 100
 
@@ -38,8 +41,8 @@ def lookup_join(
 def measured_lookup(rows: DataFrame) -> DataFrame:
     """Compute a lookup ahead of its join, and have it broadcast only if it proves small.
 
-    Spark can't foresee the size of an aggregate, so by itself it would shuffle the large side of
-    the join before finding out that there was no need.
+    Spark can't foresee the size of an aggregate or a join. By itself it would shuffle the large
+    side before finding out that there was no need, and then run no more tasks than there are keys.
     """
     rows = checkpoint(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
@@ -58,11 +61,23 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to broadcast. As JSON, their size is rather overstated."""
-    (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    """Measure whether the rows are small enough to be sent to every executor."""
+    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0L)" for name in rows.columns)
+    row_size = " + ".join([*lengths, str(_BYTES_PER_VALUE * len(rows.columns))])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()
     return size <= MAX_BROADCAST_BYTES
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that no later filter on it computes it again.
+
+    Spark pushes a filter through a projection by copying the expression into it, once for every
+    use. It can't do that with the output of a generator.
+    """
+    wrapped = rows.withColumn("_value", value)
+    return wrapped.withColumn(name, F.explode(F.array("_value"))).drop("_value")
+
+
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The greatest row of each group by `order`. Groups shrink to one row before the shuffle."""
     return _one_per(rows, keys, order, F.max_by)

@@ -12,7 +12,7 @@ from auditloom.functions.severity import due_at
 from auditloom.functions.text import non_empty, or_else
 from auditloom.operators.issues import CLOSED, IN_PROGRESS, ISSUE
 from auditloom.operators.messages import IGNORE, REMEDIATE, decode, of_topic
-from auditloom.operators.relational import lookup_join
+from auditloom.operators.relational import lookup_join, measured_lookup
 from auditloom.operators.replies import REMEDIATION, answers_by_rule
 
 REMEDIATE_ACTION = "Remediate"
@@ -81,7 +81,7 @@ def match_requests(messages: DataFrame, issues: DataFrame) -> DataFrame:
 def remediate_actions(requests: DataFrame, advice: DataFrame, contacts: DataFrame) -> DataFrame:
     """The action for each logged request to remediate, with its advice and whom to notify."""
     actions = _actions(of_topic(requests, REMEDIATE), REMEDIATE_ACTION, IN_PROGRESS)
-    by_rule = advice.select("rule_id", "advice", "remediation_type")
+    by_rule = measured_lookup(advice.select("rule_id", "advice", "remediation_type"))
     return with_owner_contact(lookup_join(actions, by_rule, ["rule_id"]), contacts).withColumns(
         {
             "recommended_remediation": F.col("advice"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from auditloom.layout import AUDIT, Layout
 from auditloom.operators.checks import Check, Condition, Unique
 from auditloom.operators.conditions import UNIQUE, compile_condition, screen_rules
-from auditloom.operators.relational import collect_bounded, local_rows, lookup_join
+from auditloom.operators.relational import collect_bounded, local_rows, lookup_join, measured_lookup
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ class RuleSet:
         distinct = cls.of(spark, _compiled(fetched, layout))
         verdicts = firsts.join(distinct.rules, "rule_id").drop("rule_id", *RULE_DETAILS)
         rules = lookup_join(keyed, verdicts, ["test"]).select(*distinct.rules.columns)
-        return cls(rules, distinct.checks)
+        return cls(measured_lookup(rules), distinct.checks)
 
     @property
     def dated_checks(self) -> dict[int, Check]:

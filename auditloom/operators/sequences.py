@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName
+from auditloom.operators.hot_keys import split_off_hot_keys
 from auditloom.operators.relational import lookup_join, measured_lookup
 from auditloom.session import checkpoint
 
-# A key with more rows than this is not left to a window, which would sort them in one task.
-MAX_WINDOW_ROWS = 100_000
-
 # Given rows, their group columns, an order without ties and some columns to carry, adds each row's
 # `position` in its group and, as the structs `previous` and `next`, what its neighbours carry.
 Sequencer = Callable[[DataFrame, Sequence[str], Sequence[str], Sequence[str]], DataFrame]
@@ -41,7 +39,7 @@ def number_rows(
     numbered = ordered.withColumn(name, F.col(name) + F.expr(f"array({by_part})[_part]"))
     if within:
         grouped = numbered.withColumn("_group", F.struct(*within))
-        starts = grouped.groupBy("_group").agg(F.min(name).alias("_start"))
+        starts = measured_lookup(grouped.groupBy("_group").agg(F.min(name).alias("_start")))
         numbered = lookup_join(grouped, starts, ["_group"]).withColumn(
             name, F.col(name) - F.col("_start") + 1
         )
@@ -56,13 +54,11 @@ def per_history(
     Ordinary keys get a window, which needs one shuffle. Hot keys are split off, numbered by a
     range sort and joined to their neighbours, so that no task ever holds a whole one.
     """
-    rows = checkpoint(rows)
-    sizes = rows.groupBy(key).count()
-    hot = measured_lookup(sizes.where(F.col("count") > MAX_WINDOW_ROWS).select(key))
-    ordinary = follow(lookup_join(rows, hot, [key], "left_anti"), _by_window)
-    if hot.isEmpty():
-        return ordinary
-    return ordinary.unionByName(follow(lookup_join(rows, hot, [key], "left_semi"), _by_range_sort))
+    split = split_off_hot_keys(rows, key)
+    followed = follow(split.ordinary_rows, _by_window)
+    if split.hot_keys.isEmpty():
+        return followed
+    return followed.unionByName(follow(split.hot_rows, _by_range_sort))
 
 
 def _by_window(

@@ -45,7 +45,7 @@ def dry_run(
     # In a struct, a null expression equals a null expression.
     text = F.struct("expression").alias("_text")
     screened = screen_conditions(candidates.select("expression").distinct(), layout)
-    verdicts = checkpoint(screened.select(text, "usable", "reason"))
+    verdicts = measured_lookup(screened.select(text, "usable", "reason"))
 
     settings = with_defaults(runs).select("run_id", *RUN_SETTING)
     placed = lookup_join(candidates, settings, ["run_id"], "left")

@@ -13,7 +13,7 @@ from auditloom.functions.scores import percentage
 from auditloom.layout import AUDIT, Layout
 from auditloom.operators.checks import FAILED_CHECKS, count_failures, flag_checks
 from auditloom.operators.normalize import with_counts, with_dates
-from auditloom.operators.relational import lookup_join, narrowed_to
+from auditloom.operators.relational import fits_broadcast, lookup_join, narrowed_to
 from auditloom.operators.rules import RULE_DETAILS, RuleSet
 from auditloom.operators.runs import (
     RUN_SETTING,
@@ -106,7 +106,14 @@ class Validation:
     def _runs(self) -> DataFrame:
         return with_defaults(self.runs)
 
+    @cached_property
+    def _has_few_runs(self) -> bool:
+        return fits_broadcast(self.runs)
+
     def _dated(self, records: DataFrame, runs: DataFrame) -> DataFrame:
+        # Of a local relation Spark knows the exact size already.
+        if not self.runs.isLocal() and self._has_few_runs:
+            runs = F.broadcast(runs)
         return with_dates(lookup_join(records, runs, ["batch_id"]), self.layout)
 
 

@@ -15,7 +15,7 @@ from auditloom.operators.issues import Findings
 from auditloom.plans.inputs import PROPOSER_TABLES, Inputs
 from auditloom.session import checkpoint
 from auditloom.sources import tables
-from auditloom.sources.landing import is_handbook, read_landing
+from auditloom.sources.landing import HANDBOOKS, read_landing
 from auditloom.sources.warehouse import Warehouse
 from auditloom.sources.word_tables import cells_of, read_table_rows
 
@@ -181,7 +181,7 @@ def _after_reviews(inputs: Inputs) -> Warehouse:
 
 
 def _handbook_rows(inputs: Inputs) -> DataFrame:
-    return read_table_rows(read_landing(inputs.spark, inputs.landing).where(is_handbook()))
+    return read_table_rows(read_landing(inputs.spark, inputs.landing, HANDBOOKS))
 
 
 def _after_handbooks(inputs: Inputs) -> Warehouse:

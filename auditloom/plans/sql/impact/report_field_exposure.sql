@@ -10,10 +10,8 @@ doubts AS (
 )
 SELECT
     report_id, field,
-    count(DISTINCT application_id) AS applications,
-    count(DISTINCT application_id) FILTER (rule_id IS NOT NULL) AS applications_at_risk,
+    count(DISTINCT application_id) AS applications_at_risk,
     list_sort(list_distinct(list(rule_id))) AS rule_ids
 FROM uses
-LEFT JOIN doubts USING (application_id, field)
-WHERE field <> ''
+JOIN doubts USING (application_id, field)
 GROUP BY ALL

@@ -3,10 +3,7 @@
 Spark's CSV source matches the columns of several files by position, hides bad encodings and can't
 reject a file as a whole. So the files' bytes are taken apart with column expressions instead. One
 pass over a file checks it and cuts it into blocks of whole records; a shuffle then drops repeated
-deliveries and spreads the blocks, so that the fields of a large file are read by many tasks.
-
-Files are UTF-8 with an optional byte-order mark, and have a header line, commas, LF or CRLF, and
-double quotes around fields that hold commas, line breaks or doubled quotes. Nothing is trimmed.
+deliveries and spreads the blocks, so that the fields of one file are read by many tasks.
 """
 
 from __future__ import annotations
@@ -14,88 +11,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import quoted
+from auditloom.operators.relational import (
+    collect_in_chunks,
+    computed_once,
+    lookup_join,
+    measured_lookup,
+    union_all,
+)
 from auditloom.session import checkpoint
-
-# Field values that stand for a missing value.
-MISSING_MARKERS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
+from auditloom.sources.csv_form import (
+    MISSING_MARKERS,
+    PREAMBLE,
+    RECORD,
+    ends_inside_quotes,
+    fields_of,
+    record_with_at_most,
 )
+from auditloom.sources.csv_parts import split_into_parts
 
 RECORDS_PER_BLOCK = 1000
 
 _FILE = ("file_id", "path", "arrived_at", "uploaded_by")
-
-# Every repetition is possessive, which keeps matching linear and off the call stack.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
-_EMPTY_LINES = r"(?:\r?\n)*+(?:\r\z)?+"
-_PREAMBLE = rf"\A\x{{FEFF}}?+{_EMPTY_LINES}"
-
-# A record of any width, and one with at most a given number of commas between its fields. The
-# first alternative of each is a shortcut for a line without quotes.
-_RECORD = rf'(?!\z)((?>[^"\r\n]++(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+))(?!,){_EMPTY_LINES}'
-_NARROW_RECORD = (
-    r'(?!\z)(?>(?:[^,"\r\n]*+,){0,%1$d}+[^,"\r\n]*+(?=\r?\n)'
-    rf"|{_FIELD}(?:,{_FIELD}){{0,%1$d}}+)(?!,){_EMPTY_LINES}"
-)
-
-# The header, a block of records, or all that follows a bad record. Only a block is captured.
-_PIECE = rf"\G(?!\A)((?:{_NARROW_RECORD}){{1,{RECORDS_PER_BLOCK}}}+)|{_PREAMBLE}{_RECORD}|(?s:.++)"
+_LARGE_FILES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Checked CSV files, as one row per block of records and at least one row per file."""
+    """Checked CSV files, as one row per block of records. One row of each file `leads`."""
 
     blocks: DataFrame
 
     @classmethod
     def read(cls, files: DataFrame) -> CsvFiles:
         """Check and cut landing files. Repeated deliveries of a `file_id` count once."""
-        text = F.try_validate_utf8(F.col("content").cast("string"))
-        decoded = files.select(*_FILE, text.alias("text"))
-        headed = decoded.withColumn("head", F.regexp_extract("text", _PREAMBLE + _RECORD, 1))
-        piece = F.format_string(_PIECE, F.array_size("header") - 1)
-        judged = (
-            headed.withColumn("header", _fields(F.col("head")))
-            .withColumn("pieces", F.regexp_extract_all("text", piece, 1))
-            .withColumn("reason", _reason_to_reject())
-        )
-        accepted = F.when(F.isnull("reason"), F.array_remove("pieces", ""))
-        in_last_block = F.regexp_count(F.try_element_at(accepted, F.lit(-1)), F.lit(_RECORD))
-        full_blocks = F.greatest(F.array_size(accepted) - 1, F.lit(0)).cast("bigint")
-        counted = judged.select(
-            *_FILE,
-            "reason",
-            "header",
-            (full_blocks * RECORDS_PER_BLOCK + F.zeroifnull(in_last_block)).alias("records"),
-            accepted.alias("blocks"),
-        )
-        blocks = counted.select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
-        return cls(blocks.drop("blocks").dropDuplicates(["file_id", "block_no"]))
+        if "uri" not in files.columns:
+            return cls(_blocks(files))
+        large = measured_lookup(files.where("uri IS NOT NULL").select(*_FILE, "uri"))
+        chunks = collect_in_chunks(large.select("uri").distinct(), _LARGE_FILES_AT_ONCE)
+        in_parts = (_blocks_of_large_files(large, chunk) for chunk in chunks)
+        return cls(union_all([_blocks(files.where("uri IS NULL")), *in_parts]))
 
     def checkpointed(self) -> CsvFiles:
         """The same files, checked only once however often they are used."""
@@ -103,7 +61,7 @@ class CsvFiles:
 
     def accepted(self) -> DataFrame:
         """One row per readable file, with its `records_loaded` and `columns_count`."""
-        return self._files.where("reason IS NULL").select(
+        return self.blocks.where("leads AND reason IS NULL").select(
             *_FILE,
             F.col("records").alias("records_loaded"),
             F.array_size("header").cast("bigint").alias("columns_count"),
@@ -111,7 +69,7 @@ class CsvFiles:
 
     def rejected(self) -> DataFrame:
         """One row per unreadable file, with the `reason`."""
-        return self._files.where("reason IS NOT NULL").select(*_FILE, "reason")
+        return self.blocks.where("leads AND reason IS NOT NULL").select(*_FILE, "reason")
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """One row per record of the accepted files, numbered by `record_no` within its file.
@@ -129,40 +87,55 @@ class CsvFiles:
         placed = self.blocks.withColumns(
             {"places": places(wanted), "others": others, "other_places": places(others)}
         )
-        lines = F.posexplode(F.regexp_extract_all("block", F.lit(_RECORD), 1))
+        lines = F.posexplode(F.regexp_extract_all("block", F.lit(RECORD), 1))
         values = F.transform(
-            _fields(F.col("line")), lambda field: F.when(~field.isin(*MISSING_MARKERS), field)
+            fields_of(F.col("line")), lambda field: F.when(~field.isin(*MISSING_MARKERS), field)
         )
         other_values = F.transform("other_places", lambda place: F.get("fields", place))
         other_columns = F.map_from_arrays("others", other_values)
         return (
-            placed.select("*", lines.alias("line_no", "line"))
-            .withColumn("fields", values)
+            computed_once(placed.select("*", lines.alias("line_no", "line")), "fields", values)
             .withColumn("other_columns", F.when(F.array_size("others") > 0, other_columns))
             .selectExpr(
                 *_FILE,
-                f"block_no * {RECORDS_PER_BLOCK}L + line_no + 1 AS record_no",
+                "records_before + line_no + 1 AS record_no",
                 *(f"get(fields, places[{n}]) AS {quoted(name)}" for n, name in enumerate(columns)),
                 "other_columns",
             )
         )
 
-    @property
-    def _files(self) -> DataFrame:
-        return self.blocks.where("block_no IS NULL OR block_no = 0")
-
 
-def _fields(record: Column) -> Column:
-    """The unquoted fields of one record."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1")
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(fields, unquote))
-    return with_quotes.otherwise(F.split(record, ","))
+def _blocks(files: DataFrame, *part: str) -> DataFrame:
+    """The blocks of each file or, given the column that numbers them, of each `part` of one."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    # A piece is a block, which alone is captured, or the header, or all that follows a bad record.
+    block = f"(?:{record_with_at_most('%1$d')}){{1,{RECORDS_PER_BLOCK}}}+"
+    piece = F.format_string(
+        rf"\G(?!\A)({block})|{PREAMBLE}{RECORD}|(?s:.++)", F.array_size("header") - 1
+    )
+    judged = (
+        files.select(*_FILE, *part, text.alias("text"))
+        .withColumn("head", F.regexp_extract("text", PREAMBLE + RECORD, 1))
+        .withColumn("header", fields_of(F.col("head")))
+        .withColumn("pieces", F.regexp_extract_all("text", piece, 1))
+        .withColumn("reason", _reason_to_reject())
+        .withColumn("blocks", F.when(F.isnull("reason"), F.array_remove("pieces", "")))
+    )
+    in_last_block = F.regexp_count(F.try_element_at("blocks", F.lit(-1)), F.lit(RECORD))
+    full_blocks = F.greatest(F.array_size("blocks") - 1, F.lit(0)).cast("bigint")
+    records = full_blocks * RECORDS_PER_BLOCK + F.zeroifnull(in_last_block)
+    facts = (*_FILE, *part, "reason", "header", "records")
+    return (
+        judged.withColumn("records", records)
+        .select(*facts, F.posexplode_outer("blocks").alias("block_no", "block"))
+        .dropDuplicates(["file_id", *part, "block_no"])
+        .selectExpr(
+            *facts,
+            "block",
+            f"coalesce(block_no, 0) * {RECORDS_PER_BLOCK}L AS records_before",
+            "coalesce(block_no, 0) = 0 AS leads",
+        )
+    )
 
 
 def _reason_to_reject() -> Column:
@@ -171,7 +144,30 @@ def _reason_to_reject() -> Column:
     return (
         F.when(text.isNull(), "not UTF-8")
         .when(~headless & (ends_in_block | (F.array_size("pieces") == 1)), None)
-        .when(headless & text.rlike(rf"{_PREAMBLE}\z"), "no header line")
-        .when(~text.rlike(rf"{_PREAMBLE}(?:{_RECORD})*+\z"), "ends inside quotes")
+        .when(headless & text.rlike(rf"{PREAMBLE}\z"), "no header line")
+        .when(ends_inside_quotes(text, PREAMBLE), "ends inside quotes")
         .otherwise("a record has more fields than the header")
     )
+
+
+def _blocks_of_large_files(files: DataFrame, chosen: Sequence[Row]) -> DataFrame:
+    """Check the parts of the chosen files one by one, then add up their verdicts and counts."""
+    parts = split_into_parts(files.sparkSession, [row.uri for row in chosen])
+    blocks = checkpoint(_blocks(lookup_join(parts, files, ["uri"]), "part_no"))
+    whole_file = Window.partitionBy("file_id")
+    earlier = whole_file.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocks.where("leads").select(
+        "file_id",
+        "part_no",
+        F.max("reason").over(whole_file).alias("reason"),
+        F.sum("records").over(whole_file).alias("records"),
+        F.sum("records").over(earlier).alias("in_earlier_parts"),
+    )
+    rejoined = blocks.drop("reason", "records").join(totals, ["file_id", "part_no"])
+    return rejoined.withColumns(
+        {
+            "block": F.when(F.isnull("reason"), F.col("block")),
+            "records_before": F.col("records_before") + F.zeroifnull("in_earlier_parts"),
+            "leads": F.col("leads") & F.isnull("in_earlier_parts"),
+        }
+    ).drop("part_no", "in_earlier_parts")

@@ -1,69 +1,91 @@
 """The landing folder, where files are delivered, as a DataFrame or a stream of files.
 
 A location whose name ends in ``.parquet`` is an archive: a table with one row per delivered file,
-which is how millions of small files are best kept. Any other location is a folder of plain files.
+which is how millions of small files are best kept. Any other location is a folder of plain files,
+of which Spark passes over the empty ones and those whose names start with ``.`` or ``_``.
+
 Both give `file_id`, `path` (relative to the folder), `arrived_at`, `uploaded_by` and `content`.
+A plain CSV file that is too large to be one value has a `uri` instead of its content.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from auditloom.sources.filesystem import file_stream, qualified
+from auditloom.operators.relational import local_rows, union_all
+from auditloom.sources.filesystem import file_stream, list_names, literal_pattern, qualified
 from auditloom.sources.tables import LANDING_FILES
 
-EXPORTS_FOLDER = "incoming/"
-HANDBOOKS_FOLDER = "functional-docs/"
-LOOKUPS_FOLDER = "lookups/"
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The files that lie in a landing folder or archive now."""
-    return _files(spark, spark.read, location)
+@dataclass(frozen=True)
+class FileKind:
+    """The files below one `folder` whose names end in `suffix`, in any letter case."""
 
+    folder: str
+    suffix: str = ""
+    splittable: bool = True
 
-def watch_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The files of a landing folder or archive as they arrive.
+    def matches(self) -> Column:
+        """Whether a file is of this kind."""
+        return F.col("path").startswith(f"{self.folder}/") & F.lower("path").endswith(self.suffix)
 
-    Spark notices a plain file only once, so every delivery to a folder needs a new name.
-    """
-    return _files(spark, file_stream(spark), location)
 
+EXPORTS = FileKind("incoming", ".csv")
+HANDBOOKS = FileKind("functional-docs", ".docx", splittable=False)
 
-def is_export() -> Column:
-    """Whether a file is a CSV export of records to be staged."""
-    return _lies_in(EXPORTS_FOLDER, ".csv")
 
+def edition_of(table_name: str) -> FileKind:
+    """The files that make up the next edition of a lookup table."""
+    return FileKind(f"lookups/{table_name}")
 
-def is_handbook() -> Column:
-    """Whether a file is a Word document that lists rules."""
-    return _lies_in(HANDBOOKS_FOLDER, ".docx")
 
+def read_landing(spark: SparkSession, location: str, kind: FileKind) -> DataFrame:
+    """The files of one kind that lie in a landing folder or archive now."""
+    if not _is_archive(location) and not list_names(spark, f"{location}/{kind.folder}"):
+        return local_rows(spark, [], LANDING_FILES.schema)
+    return _files(spark, spark.read, location, kind).where(kind.matches())
 
-def is_edition_of(table_name: str) -> Column:
-    """Whether a file belongs to the next edition of a lookup table."""
-    return F.col("path").startswith(f"{LOOKUPS_FOLDER}{table_name}/")
+
+def watch_landing(spark: SparkSession, location: str, kind: FileKind) -> DataFrame:
+    """The files of one kind as they arrive in a landing folder or archive.
+
+    Spark notices a plain file only once, so every delivery to a folder needs a new name.
+    """
+    return _files(spark, file_stream(spark), location, kind).where(kind.matches())
 
 
-def _lies_in(folder: str, suffix: str) -> Column:
-    return F.col("path").startswith(folder) & F.lower("path").endswith(suffix)
+def _is_archive(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
 
 
 def _files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str, kind: FileKind
 ) -> DataFrame:
-    if location.rstrip("/").endswith(".parquet"):
+    if _is_archive(location):
         return reader.schema(LANDING_FILES.schema).parquet(location)
-    files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
-    path = F.substr(F.col("path"), F.lit(len(qualified(spark, location).rstrip("/")) + 2))
-    return files.load(location).select(
+    root = qualified(spark, location).rstrip("/")
+    path = F.substr(F.col("path"), F.lit(len(root) + 2))
+    binary = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
+    # As a pattern in braces, the folder can be watched before it exists.
+    files = binary.load(f"{literal_pattern(root)}/{{{kind.folder}}}").select(
         F.xxhash64(path, "modificationTime", "length").alias("file_id"),
         path.alias("path"),
         F.col("modificationTime").alias("arrived_at"),
         F.lit(None).cast("string").alias("uploaded_by"),
         "content",
+        F.col("path").alias("uri"),
+        "length",
     )
+    if not kind.splittable:
+        return files.drop("uri", "length")
+    whole = files.where(F.col("length") <= MAX_WHOLE_FILE_BYTES).drop("uri")
+    large = files.where(F.col("length") > MAX_WHOLE_FILE_BYTES).drop("content")
+    return union_all([whole, large]).drop("length")

@@ -24,7 +24,7 @@ from auditloom.operators.model_calls import Model
 from auditloom.operators.notices import proposal_alerts
 from auditloom.operators.runs import arrival_runs, newest_run_id
 from auditloom.session import checkpoint
-from auditloom.sources.landing import is_export, is_handbook, watch_landing
+from auditloom.sources.landing import EXPORTS, HANDBOOKS, watch_landing
 from auditloom.sources.tables import ALERT_OUTBOX, UNDECODABLE_MESSAGES
 from auditloom.sources.warehouse import Warehouse
 from auditloom.streaming.stage import Stage, message_stage
@@ -44,13 +44,13 @@ def event_chain(
 
 def ingest_stage(warehouse: Warehouse, landing: str) -> Stage:
     """Watch a landing folder, and stage each new CSV export as its own batch."""
-    files = watch_landing(warehouse.spark, landing).where(is_export())
+    files = watch_landing(warehouse.spark, landing, EXPORTS)
     return Stage(warehouse, "ingest", files, partial(ingest_files, warehouse))
 
 
 def handbook_stage(warehouse: Warehouse, landing: str, templates: DataFrame) -> Stage:
     """Watch a landing folder, and turn each new handbook into a registry version."""
-    files = watch_landing(warehouse.spark, landing).where(is_handbook())
+    files = watch_landing(warehouse.spark, landing, HANDBOOKS)
     handle = partial(load_handbooks, warehouse, templates=templates)
     return Stage(warehouse, "handbooks", files, handle)
 

@@ -9,7 +9,7 @@ import zipfile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from auditloom.sources.csv_files import MISSING_MARKERS
+from auditloom.sources.csv_form import MISSING_MARKERS
 
 RULE_FIELDS = ("id", "name", "logic", "severity", "dimension")
 

@@ -6,12 +6,15 @@ import csv
 import io
 import random
 
+import pytest
+
 from auditloom.operators.relational import local_rows
+from auditloom.sources import csv_parts, landing
 from auditloom.sources.csv_export import read_csv, write_csv
 from auditloom.sources.csv_files import RECORDS_PER_BLOCK, CsvFiles
 from auditloom.sources.tables import LANDING_FILES
 from tests import brute_force
-from tests.builders import at, frame, landing_file, values
+from tests.builders import at, deliver, frame, landing_file, values
 
 AWKWARD = ["a", " ", ",", '"', "\n", "\r\n", "\\", "é", "🙂", "N/A", "#", "$1", "\t"]
 
@@ -39,21 +42,42 @@ def random_file(draw: random.Random) -> bytes:
     return content[: draw.randrange(len(content))] if draw.random() < 0.3 else content
 
 
-def test_random_files_read_as_the_standard_library_reads_them(spark):
-    contents = [random_file(random.Random(seed)) for seed in range(600)]
-    expected = {n: file for n, file in enumerate(map(brute_force.read_csv, contents)) if file}
-    files = read(spark, *contents).checkpointed()
-
-    sizes = [(n, len(header), len(rows)) for n, (header, rows) in expected.items()]
-    assert values(files.accepted(), "file_id", "columns_count", "records_loaded") == sizes
-    assert values(files.rejected(), "file_id") == sorted(set(range(600)) - expected.keys())
-    assert values(files.records(["a", "b", "c"]), "file_id", "record_no", "a", "b", "c") == [
-        (n, number, *map(row.get, "abc"))
-        for n, (_, rows) in expected.items()
+def check_against_standard_library(files: CsvFiles, contents: dict[str, bytes]) -> None:
+    plain = {path: brute_force.read_csv(contents[path]) for path in sorted(contents)}
+    readable = {path: file for path, file in plain.items() if file}
+    sizes = [(path, len(header), len(rows)) for path, (header, rows) in readable.items()]
+    assert values(files.accepted(), "path", "columns_count", "records_loaded") == sizes
+    assert values(files.rejected(), "path") == sorted(plain.keys() - readable.keys())
+    assert values(files.records(["a", "b", "c"]), "path", "record_no", "a", "b", "c") == [
+        (path, number, *map(row.get, "abc"))
+        for path, (_, rows) in readable.items()
         for number, row in enumerate(rows, start=1)
     ]
 
 
+def test_random_files_read_as_the_standard_library_reads_them(spark):
+    contents = {f"incoming/{n}.csv": random_file(random.Random(n)) for n in range(600)}
+    check_against_standard_library(read(spark, *contents.values()).checkpointed(), contents)
+
+
+@pytest.mark.parametrize("lines_per_segment", [1, 3])
+def test_files_read_the_same_when_they_are_split_into_parts(
+    spark, tmp_path, monkeypatch, configure, lines_per_segment
+):
+    monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(csv_parts, "LINES_PER_SEGMENT", lines_per_segment)
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
+    stray_quotes = b"\n\n\n\na,b\n" + b'5" disk,"x\n\n""\n,\n"\nplain,7"\n' * 200
+    candidates = [stray_quotes, *(random_file(random.Random(n)) for n in range(200))]
+    contents = {f"incoming/[{n}] +%é.csv": c for n, c in enumerate(candidates) if c}
+    for path, content in contents.items():
+        deliver(tmp_path, path, content)
+
+    files = landing.read_landing(spark, str(tmp_path), landing.EXPORTS)
+    assert 100 < files.where("uri IS NOT NULL").count() < len(contents)
+    check_against_standard_library(CsvFiles.read(files).checkpointed(), contents)
+
+
 def test_rejected_files_say_why(spark):
     reasons = {
         b"": "no header line",

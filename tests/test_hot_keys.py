@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from auditloom.operators import relational, sequences
+from auditloom.operators import hot_keys, relational, sequences
 from auditloom.operators.components import connected_components
 from auditloom.operators.lifecycle import episodes
 from auditloom.operators.linkage import linked_applications
@@ -84,9 +84,16 @@ def test_rows_are_numbered_across_partitions_and_within_groups(spark, many_parti
     assert sequences.number_rows(rows.limit(0), ["id"], "n").isEmpty()
 
 
+def test_numbering_within_a_few_groups_never_shuffles_by_group(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    rows = spark.range(5000).selectExpr("id", "string(id % 2) AS kind")
+    numbered = sequences.number_rows(rows, ["id"], "n", within=["kind"])
+    assert "Exchange hashpartitioning" not in final_plan(numbered)
+
+
 @pytest.mark.parametrize("window_rows", [1000, 12], ids=["windows", "hot keys split off"])
 def test_episodes_match_a_walk_through_each_history(spark, monkeypatch, window_rows):
-    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", window_rows)
+    monkeypatch.setattr(hot_keys, "MAX_ROWS_PER_KEY", window_rows)
     draw, histories, changes = random.Random(1), defaultdict(dict), []
     for hour in range(30):
         for name in ["HOT", " HOT", *draw.sample(["A", "B", "C", "D", "E", "", None], 2)]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from auditloom.operators import hot_keys, relational
 from auditloom.operators.drift import summarise_drift
 from auditloom.operators.impact import Target, trace_impact
 from auditloom.operators.relational import local_rows
@@ -23,6 +24,15 @@ def catalog(spark) -> Target:
     return Target(frame(spark, tables.REPORT_CATALOG, *rows))
 
 
+@pytest.fixture(autouse=True, params=["broadcast", "shuffled", "hot keys apart"])
+def route(request, monkeypatch):
+    """Every way of joining has to give the same rows."""
+    if request.param != "broadcast":
+        monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    if request.param == "hot keys apart":
+        monkeypatch.setattr(hot_keys, "MAX_ROWS_PER_KEY", 1)
+
+
 def test_repeats_multiply_and_only_the_failing_key_is_trimmed(spark, catalog):
     rows = [("r", "R1", key, "Bea") for key in ("A", "A\t", "a", " B", " ", None)]
     schema = "run_id string, rule_id string, application_id string, business_owner string"
