@@ -1,10 +1,10 @@
-"""Joins, rankings and numberings that stay parallel when one key holds much of the data."""
+"""Joins and rankings that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from auditloom.functions.columns import ColumnOrName, as_column, quoted
 from auditloom.session import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# As it lies in memory, unlike the compressed file size by which Spark itself decides.
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 # What a value takes in a broadcast row besides its text.
 _BYTES_PER_VALUE = 16
@@ -88,7 +89,9 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return _one_per(rows, keys, order, F.min_by)
 
 
-def _one_per(rows, keys, order, pick) -> DataFrame:
+def _one_per(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick: Callable[..., Column]
+) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*")
@@ -153,8 +156,6 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def collect_in_chunks(rows: DataFrame, size: int) -> Iterator[list[Row]]:
-    """Hand over all rows in lists of at most `size`, fetching one partition at a time."""
-    remaining = rows.toLocalIterator()
-    while chunk := list(islice(remaining, size)):
-        yield chunk
+def collect_in_chunks(rows: DataFrame, size: int) -> Iterator[Sequence[Row]]:
+    """Hand over all rows in chunks of at most `size`, fetching one partition at a time."""
+    return batched(rows.toLocalIterator(), size)

@@ -6,6 +6,7 @@ fetched in chunks, with one pass over the records per chunk, so their number isn
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -123,7 +124,7 @@ def _count_by_matches(validation: Validation, candidates: DataFrame, per_pass: i
     flagged = validation.flagged()
     records = flagged.withColumn("caught", F.array_size(FAILED_CHECKS) > 0).drop(FAILED_CHECKS)
 
-    def matching(chunk: list[Row]) -> DataFrame:
+    def matching(chunk: Sequence[Row]) -> DataFrame:
         checks = {row.id: Condition(compile_condition(row.expression)) for row in chunk}
         matches = F.when(~F.col("caught"), F.col(FAILED_CHECKS)).alias("matches")
         return flag_checks(records, checks).select("run_id", "record_id", "caught", matches)
