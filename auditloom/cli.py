@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.audit_pack import standard_rules
-from auditloom.jobs import ingest, propose, seed
+from auditloom.jobs import ingest, maintenance, propose, seed
 from auditloom.jobs.dashboard import RESULT_TABLES, Dashboard
 from auditloom.jobs.export import export_results
 from auditloom.jobs.handbooks import load_handbook_folder
@@ -137,6 +137,11 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_results(options.folder, *map(_warehouse(spark, options).read, exported))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that many runs leave behind. Stop all other jobs first."""
+    maintenance.compact_bookkeeping(_warehouse(spark, options))
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Query the dashboard views."""
     dashboard = Dashboard(_warehouse(spark, options))
@@ -196,6 +201,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "review": (_review, _STORED),
     "act": (_act, _STORED),
     "export": (_export, (*_STORED, "folder")),
+    "compact": (_compact, _STORED),
     "sql": (_sql, (*_STORED, "statement", "--parameter")),
     "query": (_query, ("name", "data_dir")),
 }

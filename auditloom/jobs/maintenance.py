@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from auditloom.operators.inventory import changed_entries
 from auditloom.operators.messages import batch_loaded_events, run_complete_events
 from auditloom.session import checkpoint
-from auditloom.sources.tables import EVENTS, INVENTORY, REMEDIATION_ACTIONS, Table
+from auditloom.sources import tables
+from auditloom.sources.tables import Table
 from auditloom.sources.warehouse import Warehouse
 
 # Actions were once taken on whole rules and notified nobody, so early logs lack these columns.
@@ -18,12 +19,33 @@ RULE_LEVEL_ACTION_LOG = Table(
     "action_log",
     {
         name: kind
-        for name, kind in REMEDIATION_ACTIONS.columns.items()
+        for name, kind in tables.REMEDIATION_ACTIONS.columns.items()
         if name not in ISSUE_LEVEL_COLUMNS
     },
     daily_by="initiated_at",
 )
 
+# The tables that jobs read as a whole, and that a stream adds a few rows to with every delivery.
+BOOKKEEPING_TABLES = (
+    tables.DATASETS,
+    tables.REJECTED_FILES,
+    tables.FINISHED_RUNS,
+    tables.RULE_SUMMARIES,
+    tables.PREDICTIONS,
+    tables.MINED_RUNS,
+    tables.RULE_PROPOSALS,
+    tables.ALERT_OUTBOX,
+    tables.HANDLED_REQUESTS,
+    tables.ISSUE_STATUS,
+    tables.INVENTORY,
+)
+
+
+def compact_bookkeeping(warehouse: Warehouse) -> None:
+    """Merge the many small files of the `BOOKKEEPING_TABLES`. No other job may run meanwhile."""
+    for table in filter(warehouse.has, BOOKKEEPING_TABLES):
+        warehouse.compact(table)
+
 
 def log_actions(warehouse: Warehouse, log: Table, actions: DataFrame) -> None:
     """Append each distinct action that the log doesn't have yet."""
@@ -42,12 +64,12 @@ def migrate_action_log(warehouse: Warehouse, log: Table, actions: DataFrame) ->
 
 def merge_into_inventory(warehouse: Warehouse, records: DataFrame) -> None:
     """Upsert staged records into the inventory, writing only the applications that change."""
-    changes = checkpoint(changed_entries(warehouse.read(INVENTORY), records))
+    changes = checkpoint(changed_entries(warehouse.read(tables.INVENTORY), records))
     if not changes.isEmpty():
-        warehouse.append(INVENTORY, changes)
+        warehouse.append(tables.INVENTORY, changes)
 
 
 def backfill_events(warehouse: Warehouse, datasets: DataFrame, scores: DataFrame) -> None:
     """Store the events of those batches and scored runs that have none, for stages to replay."""
     events = batch_loaded_events(datasets).unionByName(run_complete_events(scores))
-    warehouse.append_new(EVENTS, events, ["topic", "subject_id"])
+    warehouse.append_new(tables.EVENTS, events, ["topic", "subject_id"])

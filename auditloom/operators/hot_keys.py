@@ -7,7 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.relational import fits_broadcast, lookup_join, measured_lookup
+from auditloom.operators.relational import (
+    broadcast_if_small,
+    fits_broadcast,
+    lookup_join,
+    measured_lookup,
+)
 from auditloom.session import checkpoint
 
 # A key with more rows than this is hot.
@@ -35,12 +40,13 @@ def join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str) -> DataFra
     """An inner `lookup_join` for rows that may be copies of one another.
 
     Spark finds skew by compressed size, and so overlooks most of a partition full of copies. Here
-    the rows of hot keys aren't shuffled at all, but are sent their share of the lookup.
+    the rows of hot keys aren't shuffled at all, but are sent their share of the lookup. Nor is a
+    large lookup shuffled for the sake of a few rows.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key)
     split = split_off_hot_keys(rows, key)
-    joined = lookup_join(split.ordinary_rows, lookup, [key])
+    joined = lookup_join(broadcast_if_small(split.ordinary_rows), lookup, [key])
     if split.hot_keys.isEmpty():
         return joined
     share = measured_lookup(lookup.join(split.hot_keys, key, "left_semi"))

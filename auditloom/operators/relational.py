@@ -45,7 +45,11 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     Spark can't foresee the size of an aggregate or a join. By itself it would shuffle the large
     side before finding out that there was no need, and then run no more tasks than there are keys.
     """
-    rows = checkpoint(rows)
+    return broadcast_if_small(checkpoint(rows))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast if they fit one."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 

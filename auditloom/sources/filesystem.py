@@ -18,8 +18,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = _locate(spark, folder)
     if not filesystem.exists(path):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # As one text, since fetching thousands of entries from the JVM one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def qualified(spark: SparkSession, location: str) -> str:

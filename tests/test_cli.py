@@ -33,6 +33,7 @@ def test_an_arriving_file_becomes_an_issue_that_can_be_closed(spark, command, tm
     command("watch", warehouse, landing, "--dayfirst")
     outcomes = command("act", warehouse, "--attach", f"service_messages={requests}")
     assert "|ignore|logged|1|" in outcomes
+    command("compact", warehouse)
 
     statement = """
         SELECT report_id, remediation_status

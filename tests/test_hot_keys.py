@@ -57,6 +57,15 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, many_partitions, mo
     assert "Broadcast" not in plan()
 
 
+def test_neither_hot_rows_nor_a_large_lookup_are_shuffled(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(hot_keys, "MAX_ROWS_PER_KEY", 100)
+    rows = spark.range(1000).selectExpr("least(id, 5) AS id")
+    joined = hot_keys.join_hot_keys_apart(rows, spark.range(2, 1000), "id")
+    assert "Exchange hashpartitioning" not in final_plan(joined)
+    assert values(joined) == [2, 3, 4] + [5] * 995
+
+
 def test_narrowing_keeps_every_wanted_row_however_many_keys_there_are(spark, monkeypatch):
     def kept(keys: int) -> int:
         return relational.narrowed_to(spark.range(1000), spark.range(keys), "id").count()
