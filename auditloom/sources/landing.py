@@ -75,7 +75,8 @@ def _files(
     path = F.substr(F.col("path"), F.lit(len(root) + 2))
     binary = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
     # As a pattern in braces, the folder can be watched before it exists.
-    files = binary.load(f"{literal_pattern(root)}/{{{kind.folder}}}").select(
+    folder = f"{{{kind.folder}}}" if isinstance(reader, DataStreamReader) else kind.folder
+    files = binary.load(f"{literal_pattern(root)}/{folder}").select(
         F.xxhash64(path, "modificationTime", "length").alias("file_id"),
         path.alias("path"),
         F.col("modificationTime").alias("arrived_at"),
