@@ -8,6 +8,7 @@ neither a huge component nor a node with very many edges is gathered anywhere.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import batched
@@ -28,17 +29,24 @@ _ENDS = ("node", "other")
 # Bounds a task's memory. What one share of the edges leaves unmerged, a later pass merges.
 _EDGES_AT_ONCE = 250_000
 
-_Ranked = tuple[int, str]
+_Ranked = tuple[int, str | int]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` that a frame of two text columns links to another, with its `component`."""
+    """Each `node` that two text or integer columns link to another, with its `component`.
+
+    A component is named after one of its nodes.
+    """
     edges, merges = scratch_table(_simple(links.toDF(*_ENDS))), []
-    while not edges.isEmpty():
+    kind = edges.schema["node"].dataType.simpleString()
+    while shares := math.ceil(edges.count() / _EDGES_AT_ONCE):
         ranks = (F.xxhash64(F.lit(len(merges)), end).alias(f"{end}_rank") for end in _ENDS)
-        known = edges.select(*_ENDS, *ranks).mapInArrow(
-            _lowest_connected, "node string, rank bigint, lowest string"
-        )
+        # The fuller a share, the more it merges, and the fewer passes are needed.
+        ranked = edges.coalesce(shares).select(*_ENDS, *ranks)
+        known = ranked.mapInArrow(_lowest_connected, f"node {kind}, rank bigint, lowest {kind}")
+        if shares == 1:
+            merges.append(scratch_table(known.selectExpr("node", "lowest AS component")))
+            break
         lowest = F.min(F.struct("rank", "lowest"))["lowest"].alias("component")
         merge = scratch_table(known.groupBy("node").agg(lowest))
         merges.append(merge)

@@ -48,9 +48,9 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """The rows, marked for a broadcast if they fit one."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -65,12 +65,12 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure whether the rows are small enough to be sent to every executor."""
     lengths = (f"coalesce(octet_length(string({quoted(name)})), 0L)" for name in rows.columns)
     row_size = " + ".join([*lengths, str(_BYTES_PER_VALUE * len(rows.columns))])
     (size,) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()
-    return size <= MAX_BROADCAST_BYTES
+    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,18 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.operators.issues import OPEN
+from auditloom.session import STATE_ON_DISK
 from auditloom.sources.tables import ISSUE_STATUS
 from auditloom.sources.warehouse import Warehouse
 from auditloom.streaming.stage import Stage
 
-# No action may be dropped for being late, so there is no watermark and the state, one small entry
-# per action and per issue, grows with the log. RocksDB keeps it on disk instead of on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_STORES = 32
 
 
 def current_statuses(actions: DataFrame) -> DataFrame:
@@ -32,15 +26,20 @@ def current_statuses(actions: DataFrame) -> DataFrame:
     return issues.select(*ISSUE_STATUS.key, "newest.*", "actions").fillna({"status": OPEN})
 
 
-def issue_status_stage(warehouse: Warehouse, actions: DataFrame) -> Stage:
-    """Upsert the issues that each delivery touches. A repeated delivery writes the same rows."""
-    # Every partition is a state store for good. Unless the session says how many, one per core.
-    stores = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
+def issue_status_stage(
+    warehouse: Warehouse, actions: DataFrame, state_stores: int = STATE_STORES
+) -> Stage:
+    """Upsert the issues that each delivery touches. A repeated delivery writes the same rows.
+
+    No action may be dropped for being late, so there is no watermark and the state, one small
+    entry per action and per issue, grows with the log. The first start spreads it for good over
+    the shuffle partitions that the session sets or, if it sets none, over `state_stores`.
+    """
     return Stage(
         warehouse,
         "issue-status",
         current_statuses(actions),
         partial(warehouse.append, ISSUE_STATUS),
         output_mode="update",
-        settings=_STATE_ON_DISK | stores,
+        settings=STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(state_stores)},
     )

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditloom.operators.messages import as_messages, of_topic
 from auditloom.operators.relational import collect_bounded
+from auditloom.session import default_settings
 from auditloom.sources.filesystem import file_stream
 from auditloom.sources.tables import EVENTS, Table
 from auditloom.sources.warehouse import Warehouse
@@ -54,15 +55,8 @@ class Stage:
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so they need only hold until then.
-        conf = self.warehouse.spark.conf
-        unset = [key for key in self.settings if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, self.settings[key])
+        with default_settings(self.warehouse.spark, self.settings):
             return writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
 
 def message_stage(
