@@ -2,19 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.llm.decontamination import contamination_report
 from auditloom.llm.exact_dedup import CopyTracker
+from auditloom.llm.language_model import score_corpus
+from auditloom.llm.line_dedup import index_lines
 from auditloom.llm.mixing import Mix, cyclic_weights, plan_mix
 from auditloom.llm.near_dedup import near_duplicate_groups
+from auditloom.llm.pii import bootstrap_segment_model, find_personal_data
+from auditloom.llm.pii_patterns import KINDS
+from auditloom.llm.quality import fit_quality
+from auditloom.llm.toxicity import ToxicityModel, fit_toxicity
 from auditloom.session import scratch_folder
 
+# A classifier predicts label 1 from this score on.
+DECISION_THRESHOLD = 0.3
+
+# Models don't learn from documents whose id's CRC-32 leaves this remainder by this divisor.
+QUALITY_HELD_OUT = 0, 5
+TOXICITY_HELD_OUT = 2, 4
+LANGUAGE_MODEL_HELD_OUT = 2, 7
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what remains once long lines that three or more share are kept in only one."""
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = index_lines(docs, min_chars=20).clean(docs, min_documents=3)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality, and whether it was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT))
+    return _with_predictions(model.score(docs), QUALITY_HELD_OUT)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a trigram model and under add-one unigrams."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_corpus(docs, is_training=~_held_out(*LANGUAGE_MODEL_HELD_OUT))
+    return scored.scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(scored.training.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words the standard mix takes."""
+    return standard_mix(read_table(spark, data_dir, "documents")).report()
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the pattern matches, and all spans with the learnt."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, bootstrap_segment_model(docs))
+    matched = F.filter("spans", lambda span: ~span["learnt"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,23 +89,52 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.catch_up().verdicts().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its group of texts linked by sharing 85% of their three-word shingles."""
-    docs = read_table(spark, data_dir, "documents")
-    return near_duplicate_groups(docs, shingle_words=3, threshold=0.85)
-
-
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds items of the benchmark, how many, and the closest."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination_report(docs, items)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words the standard mix takes."""
-    return standard_mix(read_table(spark, data_dir, "documents")).report()
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, and its nearest examples as JSON."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return _with_predictions(scores, TOXICITY_HELD_OUT, F.to_json("evidence").alias("evidence"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts linked by sharing 85% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=3, threshold=0.85)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def standard_mix(docs: DataFrame) -> Mix:
     """150% of the words in at most two epochs, the sources weighing 3, 1 and 2 in turn."""
     return plan_mix(docs, cyclic_weights(docs, (3, 1, 2)), volume=1.5, max_epochs=2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the folder's labelled documents that aren't held out."""
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def _held_out(remainder: int, divisor: int) -> Column:
+    """False for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor).eqNullSafe(remainder)
+
+
+def _training_labels(
+    spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]
+) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*held_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _with_predictions(scores: DataFrame, held_out: tuple[int, int], *others: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out(*held_out).alias("held_out"), "score", predicted, *others)
