@@ -124,7 +124,9 @@ class CopyTracker:
         holders = step.where("holder IS NOT NULL").selectExpr(
             "digest", "holder.doc_id AS first_id", "holder.locator AS first"
         )
-        seen = stored(lookup_join(step.where("holder IS NULL").drop("holder"), holders, ["digest"]))
+        # Spark's file stream delivers files repeatedly if their paths look like patterns.
+        arrivals = step.where("holder IS NULL").drop("holder").distinct()
+        seen = stored(lookup_join(arrivals, holders, ["digest"]))
         variants = self._collisions(seen.where("locator != first").select("locator", "first"))
         name = f"{number}-{uuid.uuid4().hex}"
         sightings = attach(seen, variants, ["locator"], "left")

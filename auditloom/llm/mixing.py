@@ -20,6 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import quoted
 from auditloom.llm.corpus import as_lookup, attach, stored, texts_of
 from auditloom.operators.relational import local_rows
 from auditloom.operators.sequences import number_rows
@@ -56,7 +57,7 @@ class Mix:
         in id, source and text, one stands for all.
         """
         others = [name for name in docs.columns if name.lower() not in ("epoch", "position")]
-        row = F.struct(*(docs[number] for number, n in enumerate(docs.columns) if n in others))
+        row = F.struct(*map(quoted, others))
         rows = texts_of(docs, _queue(), row.alias("row")).select(_identity(), "row")
         repeated = stored(self.sizes.where("twin = 2").select("identity"))
         if not repeated.isEmpty():
