@@ -64,7 +64,8 @@ def find_items(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     weights = _shingle_weights(items, matching)
     item_shingles = stored(_weighted_shingles(items, weights, matching))
     item_prints = stored(_fingerprints(item_shingles))
-    windows = stored(_windows(texts, _promising_starts(texts, item_shingles, item_prints, matching)))
+    starts = _promising_starts(texts, item_shingles, item_prints, matching)
+    windows = stored(_windows(texts, starts))
     window_prints = _fingerprints(_weighted_shingles(windows, weights, matching))
 
     near = _within_radius(window_prints, item_prints, matching)
@@ -153,7 +154,8 @@ def _promising_starts(
     at least that share of the lightest item of its size with all items of its size.
     """
     needed = F.floor(F.min("total") * matching.threshold).alias("needed")
-    known = item_shingles.select(F.xxhash64(F.split("shingle", " ")).alias("key"), "n_words", "weight")
+    key = F.xxhash64(F.split("shingle", " ")).alias("key")
+    known = item_shingles.select(key, "n_words", "weight")
     sizes = item_prints.groupBy("n_words").agg(needed)
     known = stored(lookup_join(known.distinct(), sizes, ["n_words"]))
 
@@ -214,9 +216,9 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
 
     differing = F.col("simhash").bitwiseXOR(F.col("item_simhash"))
     close = F.array(*(F.bit_count(differing.bitwiseAND(mask)) <= slack for mask in masks))
-    near = met.withColumn("distance", F.bit_count(differing)).where(
-        (F.col("distance") <= matching.radius) & (F.array_position(close, True) == F.col("block") + 1)
-    )
+    in_first_close_block = met.where(F.array_position(close, True) == F.col("block") + 1)
+    measured = in_first_close_block.withColumn("distance", F.bit_count(differing))
+    near = measured.where(F.col("distance") <= matching.radius)
     named = items.selectExpr(
         "n_words", "simhash AS item_simhash", "passage AS item", "total AS item_total"
     )

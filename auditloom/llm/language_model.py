@@ -38,7 +38,9 @@ _LEAST_RATIO = 2.0**-40
 _EM_ROUNDS = 500
 _EM_TOLERANCE = 1e-7
 
-_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 class Totals(NamedTuple):
@@ -79,8 +81,9 @@ def score_corpus(
     role = F.when(is_training, F.when(deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
     blocks = pack_blocks(texts_of(docs, role.alias("role")), block_tokens)
     sizes = np.zeros((3, 2), np.int64)
-    for role, *size in blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect():
-        sizes[role] = size
+    per_role = blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens"))
+    for number, *size in per_role.collect():
+        sizes[number] = size
 
     n_tokens = int(sizes[:, 1].sum())
     answers = [look_up(blocks, n, n_tokens, block_tokens) for n in range(1, order + 1)]
@@ -109,7 +112,9 @@ def _estimates(
 
 
 def _mixed(
-    estimates: Iterator[tuple[np.ndarray, np.ndarray]], weights: Sequence[np.ndarray], totals: Totals
+    estimates: Iterator[tuple[np.ndarray, np.ndarray]],
+    weights: Sequence[np.ndarray],
+    totals: Totals,
 ) -> np.ndarray | float:
     """The probabilities from as many orders as there are `weights`."""
     chances = 1 / (totals.vocabulary + 1)
@@ -121,7 +126,7 @@ def _mixed(
 def _ratios(
     blocks: DataFrame, answers: DataFrame, retained: Totals, lower: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tally the deleted tokens by bucket and by the next order's estimate over the `lower` ones'."""
+    """Tally deleted tokens by bucket, and by the next order's estimate over the `lower` ones'."""
 
     def tally(row: pa.Table, answered: pa.Table) -> pa.Table:
         block = Block(row)

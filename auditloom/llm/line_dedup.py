@@ -123,7 +123,8 @@ class LineIndex:
         copies = self.shards.join(lanes, "shard").selectExpr(
             "*", "explode(sequence(0L, lanes - 1)) AS lane"
         )
-        probes = _keys_held(texts, self.min_chars).withColumn("shard", F.pmod("high", self.n_shards))
+        held = _keys_held(texts, self.min_chars)
+        probes = held.withColumn("shard", F.pmod("high", self.n_shards))
         probes = attach(probes, stored(lanes), ["shard"]).withColumn(
             "lane", F.pmod(F.xxhash64("holder"), "lanes")
         )
@@ -171,7 +172,7 @@ def _keys_held(texts: DataFrame, min_chars: int) -> DataFrame:
         for piece in pieces(batches):
             lines = _Lines(piece, min_chars)
             high, low = lines.hashes.view(np.int64).T
-            held = pa.table({"row": lines.owners, "holder": lines.doc_ids, "high": high, "low": low})
+            held = pa.table(dict(row=lines.owners, holder=lines.doc_ids, high=high, low=low))
             distinct = held.group_by(held.column_names, use_threads=False).aggregate([])
             yield from distinct.drop_columns("row").to_batches()
 

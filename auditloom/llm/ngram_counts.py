@@ -65,7 +65,8 @@ class Block:
         for order, keys in zip(range(1, orders + 1), self.ngrams()):
             parts = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")[column]
             places = self._codes if order == 1 else np.unique(keys, return_inverse=True)[1]
-            yield np.concatenate([_unpack(part) for part in parts.to_pylist()]).view(np.int64)[places]
+            counts = np.concatenate([_unpack(part) for part in parts.to_pylist()])
+            yield counts.view(np.int64)[places]
 
 
 def pack_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
@@ -84,7 +85,8 @@ def pack_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
                     waiting[role] = []
         yield from (_block(role, parts) for role, parts in waiting.items() if parts)
 
-    return stored(texts.mapInArrow(pack, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
+    blocks = texts.mapInArrow(pack, _BLOCK)
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def look_up(blocks: DataFrame, order: int, n_tokens: int, shard_tokens: int) -> DataFrame:

@@ -35,6 +35,7 @@ _FINDINGS = (
     " redacted string"
 )
 
+# Training lines borrow their ordinary words from this many documents, so many from each.
 _PROSE_DOCUMENTS = 1000
 _PROSE_WORDS = 20
 
@@ -49,7 +50,8 @@ def bootstrap_segment_model(docs: DataFrame, n_examples: int = 4000) -> SemiMark
     """Train without annotations, on `n_examples` invented lines in the prose of sampled `docs`."""
     sample = lowest_hashing(texts_of(docs), _PROSE_DOCUMENTS)
     words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[^\s\d@(\[]{1,30}(?!\S)"), 0)
-    prose = sorted(run for (run,) in sample.select(F.slice(words, 1, _PROSE_WORDS)).collect() if run)
+    runs = sample.select(F.slice(words, 1, _PROSE_WORDS)).collect()
+    prose = sorted(run for (run,) in runs if run)
     return fit_segment_model(invent_examples(prose, n_examples))
 
 

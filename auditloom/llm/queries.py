@@ -137,4 +137,5 @@ def _training_labels(
 
 def _with_predictions(scores: DataFrame, held_out: tuple[int, int], *others: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", _held_out(*held_out).alias("held_out"), "score", predicted, *others)
+    is_held_out = _held_out(*held_out).alias("held_out")
+    return scores.select("doc_id", is_held_out, "score", predicted, *others)

@@ -76,7 +76,10 @@ class SemiMarkovField(NamedTuple):
 
 
 def fit_field(
-    examples: Sequence[tuple[Segments, Sequence[Labelled]]], slots: int, labels: int, epochs: int = 2
+    examples: Sequence[tuple[Segments, Sequence[Labelled]]],
+    slots: int,
+    labels: int,
+    epochs: int = 2,
 ) -> SemiMarkovField:
     """Maximise the conditional likelihood of each sequence's true segments, by AdaGrad.
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -91,7 +91,8 @@ class ToxicityModel:
         """Per row: `doc_id`, `score`, and as `evidence` that many of its nearest examples."""
         vocabulary, neighbours, lone_score = self.vocabulary, self.neighbours, self.lone_score
         slope, offset = self.calibration
-        shared = docs.sparkSession.sparkContext.broadcast((self.example_ids, self.labels, *self.index))
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast((self.example_ids, self.labels, *self.index))
 
         def judge(batches: Batches) -> Batches:
             ids, labels, *arrays = shared.value
@@ -135,7 +136,7 @@ def fit_toxicity(
     index = build_index(owners, terms, vectors.weights, len(vocabulary.hashes))
     marks = table["label"].to_numpy()
 
-    votes = _votes_of_the_others(docs, table, index, neighbours)
+    votes = _votes_of_the_others(docs.sparkSession, table, index, neighbours)
     lone = np.isnan(votes)
     lone_score = (marks[lone].sum() + marks.mean()) / (lone.sum() + 1) if len(marks) else 0.0
     calibration = fit_platt(votes[~lone], marks[~lone])
@@ -170,7 +171,7 @@ def _nearness(cosines):
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose excess in toxic examples passes a G-test corrected for the number of terms."""
+    """The terms whose excess in toxic examples passes a G-test corrected for their number."""
 
     def tally(batches: Batches) -> Batches:
         for piece in pieces(batches):
@@ -230,7 +231,7 @@ def _example_vectors(examples: DataFrame, vocabulary: Vocabulary, max_postings:
         for piece in pieces(batches):
             vectors = vocabulary.vectors(piece["text"])
             bounds = vectors.bounds.astype(np.int32)
-            main = [terms[weights.argmax()] if len(terms) else None for terms, weights in vectors.rows()]
+            main = [_main_term(*vector) for vector in vectors.rows()]
             yield pa.record_batch(
                 {
                     **{name: piece[name] for name in ("doc_id", "label", "lot")},
@@ -240,7 +241,8 @@ def _example_vectors(examples: DataFrame, vocabulary: Vocabulary, max_postings:
                 }
             )
 
-    schema = "doc_id long, label int, lot long, main_term long, terms array<long>, weights array<double>"
+    vector = "main_term long, terms array<long>, weights array<double>"
+    schema = f"doc_id long, label int, lot long, {vector}"
     vectors = stored(examples.withColumn("lot", F.xxhash64("text")).mapInArrow(embed, schema))
     sizes = vectors.select("lot", F.size("terms").alias("size")).toArrow().sort_by("lot")
     beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
@@ -248,11 +250,14 @@ def _example_vectors(examples: DataFrame, vocabulary: Vocabulary, max_postings:
     return fitting.toArrow().sort_by([("main_term", "ascending"), ("lot", "ascending")])
 
 
+def _main_term(terms: np.ndarray, weights: np.ndarray) -> int | None:
+    return terms[weights.argmax()] if len(terms) else None
+
+
 def _votes_of_the_others(
-    docs: DataFrame, examples: pa.Table, index: BlockMaxIndex, neighbours: int
+    spark: SparkSession, examples: pa.Table, index: BlockMaxIndex, neighbours: int
 ) -> np.ndarray:
     """For each example the vote of its neighbours but for itself; NaN if it has none."""
-    spark = docs.sparkSession
     votes = np.full(len(examples), np.nan)
     queries = examples.select(["terms", "weights"]).append_column("number", [np.arange(len(votes))])
     shared = spark.sparkContext.broadcast((examples["label"].to_numpy(), *index))

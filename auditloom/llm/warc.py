@@ -146,7 +146,7 @@ def _derivatives(content: bytes | None) -> list[dict]:
         return []
 
     response = _response(source)
-    block_digest, payload_digest = header.get("warc-block-digest"), header.get("warc-payload-digest")
+    block_digest, payload_digest = map(header.get, ("warc-block-digest", "warc-payload-digest"))
     wrong = contradicts(block_digest, source.body) or contradicts(payload_digest, response.body)
     page, problem = None, "digest mismatch" if wrong else None
     try:

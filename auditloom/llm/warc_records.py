@@ -19,6 +19,9 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
 
+# HTML requires a page to declare its charset this early.
+_CHARSET_WITHIN_BYTES = 1024
+
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -90,9 +93,11 @@ def decoded_body(response: Message) -> str:
     encoding = fields.get("content-encoding", "").lower()
     if encoding not in ("", "identity"):
         body = _unpacked(body, encoding)
-    named = _CHARSET.search(fields.get("content-type", "").encode()) or _CHARSET.search(body, 0, 1024)
+    in_header = _CHARSET.search(fields.get("content-type", "").encode())
+    named = in_header or _CHARSET.search(body, 0, _CHARSET_WITHIN_BYTES)
+    charset = named[1].decode() if named else "utf-8"
     try:
-        return body.decode(named[1].decode() if named else "utf-8", "replace").removeprefix("\ufeff")
+        return body.decode(charset, "replace").removeprefix("\ufeff")
     except (LookupError, UnicodeError):
         return body.decode("utf-8-sig", "replace")
 

@@ -65,9 +65,12 @@ def brute_force(rows, matching: Matching) -> dict:
 
 
 @pytest.mark.parametrize(
-    "matching, lookup_bytes", [(Matching(), 2**25), (Matching(threshold=0.4, radius=11, blocks=4), -1)]
+    "matching, lookup_bytes",
+    [(Matching(), 2**25), (Matching(threshold=0.4, radius=11, blocks=4), -1)],
 )
-def test_every_window_within_radius_and_threshold_is_found(spark, monkeypatch, matching, lookup_bytes):
+def test_every_window_within_radius_and_threshold_is_found(
+    spark, monkeypatch, matching, lookup_bytes
+):
     monkeypatch.setattr(corpus, "MAX_LOOKUP_BYTES", lookup_bytes)
     first, second = ITEMS[0][1], ITEMS[1][1]
     rows = [

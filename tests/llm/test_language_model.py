@@ -100,7 +100,8 @@ def test_no_other_weights_predict_the_deleted_texts_better(scored, training, ord
 
     def likelihood(odds_factor: float) -> float:
         weights = [*lower, odds_factor * learnt / (odds_factor * learnt + 1 - learnt)]
-        return np.log([retained.chance(g, weights, scored.training.vocabulary) for g in grams]).sum()
+        vocabulary = scored.training.vocabulary
+        return np.log([retained.chance(gram, weights, vocabulary) for gram in grams]).sum()
 
     # The imagined tokens that keep weights off 0 and 1 may cost a little.
     assert likelihood(1) > max(likelihood(0.5), likelihood(2)) - 1

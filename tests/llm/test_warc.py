@@ -17,7 +17,8 @@ from tests.llm.corpora import LONG_TEXT
 
 HTML = (
     '<!DOCTYPE html><title>Caf&eacute;</title><script>var t="</p>";</script><!-- <p>no -->'
-    "<p>One <b>bo</b>ld\n line<br>2 < 3 <a title='a>b' HREF=\"/x?a=1&amp;b=2\">link</a><img src=i.png>"
+    "<p>One <b>bo</b>ld\n line<br>2 < 3 "
+    "<a title='a>b' HREF=\"/x?a=1&amp;b=2\">link</a><img src=i.png>"
 )
 TEXT = "Café\nOne bold line\n2 < 3 link"
 
@@ -56,7 +57,8 @@ def test_pages_give_their_visible_text_title_and_links():
 
 def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
     source = response(1, HTML.encode(), "Content-Type: text/html", "Vary: a", "Vary: b")
-    metadata, conversion = (split(r.record) for r in derive_records(frame(spark, [source])).collect())
+    derived = derive_records(frame(spark, [source])).collect()
+    metadata, conversion = (split(row.record) for row in derived)
     assert (metadata[0]["WARC-Type"], conversion[0]["WARC-Type"]) == ("metadata", "conversion")
     assert metadata[0]["WARC-Concurrent-To"] == conversion[0]["WARC-Record-ID"]
     assert metadata[0]["WARC-Record-ID"] != conversion[0]["WARC-Record-ID"]
@@ -90,8 +92,9 @@ def test_every_odd_record_has_a_defined_result(spark):
         *(b"WARC/1.0\r\n\r\n", b"rubbish", b"", None),
     ]
     rows = derive_records(frame(spark, records)).collect()
-    texts = {r.refers_to: split(r.record)[1].decode() for r in rows if r.record_type == "conversion"}
-    expected = {1: "Grüße", 2: "<as is> �", 4: "", 5: "tampered", 7: LONG_TEXT}
+    conversions = (row for row in rows if row.record_type == "conversion")
+    texts = {row.refers_to: split(row.record)[1].decode() for row in conversions}
+    expected = {1: "Grüße", 2: "<as is> \ufffd", 4: "", 5: "tampered", 7: LONG_TEXT}
     assert texts == {f"<urn:test:{number}>": text for number, text in expected.items()}
     assert sum(row.record_type == "metadata" for row in rows) == 8
     assert len({bytes(row.record) for row in rows if row.refers_to == "<urn:test:4>"}) == 2

@@ -15,7 +15,7 @@ from auditloom.llm.words import ALPHANUMERIC_OR_SYMBOLS, NON_SPACE, split_words
 PARTS = st.sampled_from(["a", "b" * 8, "c" * 31, "é", "\0", " ", "\n", "\v", "\xa0", "!", "7"])
 PATTERNS = {
     NON_SPACE: r"[^ \t-\r]+",
-    ALPHANUMERIC_OR_SYMBOLS: r"[0-9A-Za-z\x80-￿]+|[^ \t-\r0-9A-Za-z\x80-￿]+",
+    ALPHANUMERIC_OR_SYMBOLS: r"[0-9A-Za-z\x80-\uffff]+|[^ \t-\r0-9A-Za-z\x80-\uffff]+",
 }
 
 
