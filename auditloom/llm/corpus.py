@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.relational import broadcast_if_small, lookup_join
+from auditloom.operators.relational import fits_broadcast, lookup_join
 from auditloom.session import default_settings, scratch_table
 
 # Tasks here also hold texts and models, which leaves a lookup little room.
@@ -32,9 +32,14 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether stored `rows` may be broadcast."""
+    return fits_broadcast(rows, MAX_LOOKUP_BYTES)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Stored `rows`, marked for a broadcast only if they measure small enough."""
-    return broadcast_if_small(rows, MAX_LOOKUP_BYTES)
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def attach(

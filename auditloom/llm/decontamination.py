@@ -26,7 +26,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.llm.corpus import attach, stored, texts_of, without
+from auditloom.llm.corpus import attach, is_small, stored, texts_of, without
 from auditloom.operators.relational import lookup_join
 
 _BITS = 64
@@ -34,6 +34,9 @@ _BITS = 64
 # What a shingle weighs that at most one item holds. Whole numbers keep all sums exact.
 FULL_WEIGHT = 1000
 
+# The fixed number of 64-bit words in the Bloom filter of a benchmark too large to broadcast.
+_FILTER_SLOTS = 2**20
+
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -167,7 +170,7 @@ def _promising_starts(
         .select("*", F.posexplode_outer("words").alias("at", "word"))
         .select("doc", "at", F.expr("xxhash64(slice(words, at + 1, width))").alias("key"))
     )
-    hits = attach(shingles, known, ["key"]).withColumn("span", F.col("n_words") - width + 1)
+    hits = _known_among(shingles, known).withColumn("span", F.col("n_words") - width + 1)
 
     # A hit adds its weight to the windows that start from `span - 1` words before it up to it.
     steps = hits.selectExpr(
@@ -185,6 +188,19 @@ def _promising_starts(
     )
 
 
+def _known_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """Join on `key`. If that takes a shuffle, a Bloom filter first drops most unknown shingles."""
+    if is_small(known):
+        return shingles.join(F.broadcast(known), "key")
+    slot = F.pmod("key", F.lit(_FILTER_SLOTS)).alias("slot")
+    three_bits = (f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in (46, 52, 58))
+    bits = F.expr(" | ".join(three_bits))
+    bloom = known.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
+    probed = shingles.select("*", slot).join(F.broadcast(bloom), "slot")
+    likely = probed.where(bits.bitwiseAND(F.col("set_bits")) == bits).select(*shingles.columns)
+    return lookup_join(likely, known, ["key"])
+
+
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
     """`doc`, `start` and `passage` of the windows that lie within their document."""
     wanted = starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("wanted"))
