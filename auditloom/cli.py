@@ -6,7 +6,9 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +17,19 @@ from auditloom.jobs import ingest, maintenance, propose, seed
 from auditloom.jobs.dashboard import RESULT_TABLES, Dashboard
 from auditloom.jobs.export import export_results
 from auditloom.jobs.handbooks import load_handbook_folder
+from auditloom.jobs.publish import BLOCKING_SEVERITIES, publish_records
 from auditloom.jobs.requests import apply_requests
 from auditloom.jobs.review import apply_reviews
-from auditloom.jobs.upload import process_uploads
+from auditloom.jobs.targets import trace_targets
+from auditloom.jobs.upload import process_table, process_uploads
 from auditloom.jobs.validate import StagingIsEmpty, Validator
-from auditloom.layout import AUDIT
+from auditloom.layout import AUDIT, Layout
+from auditloom.operators.relational import union_all
 from auditloom.operators.validation import RULE_OUTCOME
 from auditloom.plans import named_queries
 from auditloom.session import build_session
 from auditloom.sources import tables
-from auditloom.sources.warehouse import Warehouse
+from auditloom.sources.warehouse import ConcurrentChange, Warehouse
 from auditloom.streaming.stages import event_chain
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -37,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = options.command(build_session(options.master, dict(options.conf)), options)
-    except (ingest.SourceRefused, StagingIsEmpty) as refusal:
+    except (ingest.SourceRefused, StagingIsEmpty, ConcurrentChange) as refusal:
         parser.exit(1, f"{refusal}\n")
     if result is not None and options.output:
         result.write.parquet(options.output)
@@ -66,7 +71,7 @@ def _handbooks(spark: SparkSession, options: Namespace) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Stage each new CSV file under incoming/ as a batch."""
     warehouse = _warehouse(spark, options)
-    ingest.ingest_folder(warehouse, options.landing)
+    ingest.ingest_folder(warehouse, options.landing, sender=_sender(options))
     report = ingest.delivery_report(warehouse)
     return report.select("source_file", "batch_id", "status", "records_loaded", "reason")
 
@@ -74,16 +79,38 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 def _ingest_table(spark: SparkSession, options: Namespace) -> DataFrame:
     """Stage a table of audit records, such as crm.apps or parquet.`/path`, as a batch."""
     warehouse, name = _warehouse(spark, options), options.source
-    staged = ingest.ingest_table(warehouse, name, lambda: spark.table(name), AUDIT.key, AUDIT)
+    opener = partial(spark.table, name)
+    staged = ingest.ingest_table(warehouse, name, opener, AUDIT.key, AUDIT, _sender(options))
     return staged.groupBy("batch_id").count()
 
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check one batch, by default the newest, against the current rules."""
-    validator = Validator(_warehouse(spark, options))
+    validator = Validator(_warehouse(spark, options), _layout(options))
     run_id = validator.validate_batch(options.batch_id, options.assessment_date, options.dayfirst)
-    summary = validator.findings(run_id).summary()
-    return summary.select("run_id", "rule_id", "severity", *RULE_OUTCOME).orderBy("rule_id")
+    return _summary(validator.warehouse, run_id)
+
+
+def _upload_table(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Stage a table of audit records and check it against the current rules."""
+    warehouse, name = _warehouse(spark, options), options.source
+    reading = _layout(options), options.assessment_date, options.dayfirst
+    run_id = process_table(warehouse, name, partial(spark.table, name), *reading, _sender(options))
+    return _summary(warehouse, run_id)
+
+
+def _targets(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show each mapping's impact and drift in every finished run, or why it was skipped."""
+    warehouse = _warehouse(spark, options)
+    trace_targets(warehouse)
+    return warehouse.read(tables.MAPPING_OUTCOMES)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the records that break no blocking rule, and hold back the rest."""
+    warehouse = _warehouse(spark, options)
+    gated = publish_records(warehouse, options.blocking, _layout(options))
+    return union_all(map(warehouse.read, gated)).groupBy("outcome").count()
 
 
 def _backlog(spark: SparkSession, options: Namespace) -> None:
@@ -93,14 +120,16 @@ def _backlog(spark: SparkSession, options: Namespace) -> None:
 
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest, validate and mine each new CSV file under incoming/."""
-    report = process_uploads(_warehouse(spark, options), options.landing, options.dayfirst)
+    warehouse = _warehouse(spark, options)
+    report = process_uploads(warehouse, options.landing, options.dayfirst, _sender(options))
     shown = ["records_loaded", "rules_failed", "confidence_score", "projected_score", "impact_rows"]
     return report.select("source_file", "run_id", *shown)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Stage, validate, propose and alert as files arrive. Without --every, catch up and stop."""
-    stages = event_chain(_warehouse(spark, options), options.landing, options.dayfirst)
+    warehouse = _warehouse(spark, options)
+    stages = event_chain(warehouse, options.landing, options.dayfirst, sender=_sender(options))
     for stage in stages:
         if options.every:
             stage.start(options.every)
@@ -111,10 +140,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _propose(spark: SparkSession, options: Namespace) -> None:
-    """Turn stored model replies and patterns in the data into pending rule proposals."""
+    """Turn stored model replies, patterns in the data and drift into pending rule proposals."""
     warehouse = _warehouse(spark, options)
     propose.propose(warehouse)
     propose.mine_finished_runs(warehouse)
+    propose.propose_existence_rules(warehouse)
 
 
 def _review(spark: SparkSession, options: Namespace) -> None:
@@ -139,7 +169,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files that many runs leave behind. Stop all other jobs first."""
-    maintenance.compact_bookkeeping(_warehouse(spark, options))
+    maintenance.compact(_warehouse(spark, options), options.records)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -157,6 +187,19 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, dict(options.attach))
 
 
+def _sender(options: Namespace) -> ingest.Sender:
+    return ingest.Sender(options.region, options.uploaded_by)
+
+
+def _layout(options: Namespace) -> Layout:
+    return replace(AUDIT, date_forms=tuple(options.date_form))
+
+
+def _summary(warehouse: Warehouse, run_id: str) -> DataFrame:
+    summary = Validator(warehouse).results_of(run_id, tables.RULE_SUMMARIES)
+    return summary.select("run_id", "rule_id", "severity", *RULE_OUTCOME).orderBy("rule_id")
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -179,6 +222,11 @@ _ARGUMENTS = {
     "--batch-id": dict(help="default: the newest batch"),
     "--assessment-date": dict(type=date.fromisoformat, help="default: today"),
     "--dayfirst": dict(action="store_true", help="read 03-08-2026 as the 3rd of August"),
+    "--date-form": dict(action="append", default=[], help="such as dd/MM/yyyy; tried in order"),
+    "--region": dict(default=ingest.Sender().region, help="default: %(default)s"),
+    "--uploaded-by": dict(default=ingest.Sender().uploaded_by, help="default: %(default)s"),
+    "--blocking": dict(nargs="*", default=BLOCKING_SEVERITIES, help="severities that hold back"),
+    "--records": dict(action="store_true", help="also rewrite staging, failures and impacts"),
     "--instalments": dict(type=int, default=1, help="how many commits to spread the work over"),
     "--every": dict(metavar="INTERVAL", help="keep running, for instance '1 minute'"),
     "--master": dict(help="default: what spark-submit or the Spark defaults say"),
@@ -187,21 +235,26 @@ _ARGUMENTS = {
     "--output": dict(help="write the whole result to this new folder as Parquet instead"),
 }
 _STORED = ("warehouse", "--attach")
+_SENDER = ("--region", "--uploaded-by")
+_DATES = ("--assessment-date", "--dayfirst", "--date-form")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "init": (_init, _STORED),
     "seed": (_seed, (*_STORED, "lookup", "landing")),
     "handbooks": (_handbooks, (*_STORED, "landing")),
-    "ingest": (_ingest, (*_STORED, "landing")),
-    "ingest-table": (_ingest_table, (*_STORED, "source")),
-    "validate": (_validate, (*_STORED, "--batch-id", "--assessment-date", "--dayfirst")),
+    "ingest": (_ingest, (*_STORED, "landing", *_SENDER)),
+    "ingest-table": (_ingest_table, (*_STORED, "source", *_SENDER)),
+    "validate": (_validate, (*_STORED, "--batch-id", *_DATES)),
     "backlog": (_backlog, (*_STORED, "--instalments")),
-    "upload": (_upload, (*_STORED, "landing", "--dayfirst")),
-    "watch": (_watch, (*_STORED, "landing", "--dayfirst", "--every")),
+    "upload": (_upload, (*_STORED, "landing", "--dayfirst", *_SENDER)),
+    "upload-table": (_upload_table, (*_STORED, "source", *_DATES, *_SENDER)),
+    "watch": (_watch, (*_STORED, "landing", "--dayfirst", "--every", *_SENDER)),
+    "targets": (_targets, _STORED),
+    "publish": (_publish, (*_STORED, "--blocking", "--date-form")),
     "propose": (_propose, _STORED),
     "review": (_review, _STORED),
     "act": (_act, _STORED),
     "export": (_export, (*_STORED, "folder")),
-    "compact": (_compact, _STORED),
+    "compact": (_compact, (*_STORED, "--records")),
     "sql": (_sql, (*_STORED, "statement", "--parameter")),
     "query": (_query, ("name", "data_dir")),
 }

@@ -6,6 +6,9 @@ and ``2026`` as a date), and a failed `try_cast` costs an exception. So a patter
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,23 +18,40 @@ from auditloom.functions.columns import ColumnOrName, as_column
 
 _PLAIN_COUNT = r"\A[0-9]{1,18}\z"
 
-# The whole part of a number without exponent, or all of a number that has one.
-_COUNT = (
-    r"(?U)\A\s*+([+-]?[0-9]++(?=(?:\.[0-9]*+)?\s*+\z)"
-    r"|[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+[eE][+-]?0*[0-9]{1,3}(?=\s*+\z))"
-)
+# A decimal number's sign, whole part, fraction and exponent.
+_NUMBER = r"(?U)\A\s*+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*+\z"
+
+_MOST_DIGITS = 19
 
 _YEAR = "(?!0000)[0-9]{4}"
 _MONTH = "(?:1[0-2]|0?[1-9])"
 _DAY = "(?:[12][0-9]|3[01]|0?[1-9])"
 
+# The fields of a date form. A single letter allows one digit or two.
+_FORM_FIELDS = {
+    "yyyy": f"(?<year>{_YEAR})",
+    "MM": "(?<month>0[1-9]|1[0-2])",
+    "M": f"(?<month>{_MONTH})",
+    "dd": "(?<day>0[1-9]|[12][0-9]|3[01])",
+    "d": f"(?<day>{_DAY})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "S": "[0-9]",
+}
+
 
 def to_count(text: ColumnOrName) -> Column:
     """A decimal number truncated toward zero; 0 for any other text and beyond 64 bits."""
     text = as_column(text)
     plain = F.when(text.rlike(_PLAIN_COUNT), text.cast("bigint"))
-    decimal = F.regexp_extract(text, _COUNT, 1).try_cast("decimal(38,19)")
-    return F.coalesce(plain, decimal.try_cast("bigint"), F.lit(0))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in range(1, 5))
+    # The point is moved in the text, since a cast would round before the fraction is dropped.
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double"))
+    places = F.least(F.length(digits) - F.length(fraction) + shift, F.lit(_MOST_DIGITS + 1.0))
+    kept = F.rpad(digits, F.greatest(places, F.lit(0.0)).cast("int"), "0")
+    return F.coalesce(plain, F.concat(sign, F.lit("0"), kept).try_cast("bigint"), F.lit(0))
 
 
 def to_date(text: ColumnOrName, dayfirst: Column) -> Column:
@@ -55,6 +75,24 @@ def to_date(text: ColumnOrName, dayfirst: Column) -> Column:
     return year_first.try_cast("date")
 
 
+def to_date_by_forms(text: ColumnOrName, forms: Sequence[str]) -> Column:
+    """The date by the first of `forms` in which the whole text is a real one, else null.
+
+    Forms are written like ``dd/MM/yyyy`` or ``yyyy-M-d HH:mm:ss.SSS``. A time of day is dropped,
+    and all but the fields stands for itself.
+    """
+    text, readings = as_column(text), []
+    for form in forms:
+        parts = re.split(f"({'|'.join(_FORM_FIELDS)})", form)
+        if sorted(field[0] for field in parts[1::2] if field[0] in "yMd") != ["M", "d", "y"]:
+            raise ValueError(f"the date form {form} needs one year, one month and one day")
+        pattern = "".join(_FORM_FIELDS.get(part) or re.escape(part) for part in parts)
+        whole = rf"\A{pattern}\z"
+        year_first = F.regexp_replace(text, whole, "${year}-${month}-${day}")
+        readings.append(F.when(text.rlike(whole), year_first.try_cast("date")))
+    return F.coalesce(*readings)
+
+
 def to_text(value: Column, data_type: T.DataType) -> Column:
     """A value of any type as text that reads back the same; null stays null."""
     if isinstance(data_type, T.TimestampType):

@@ -6,6 +6,7 @@ so that the number 7 isn't mistaken for the text "7".
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -22,9 +23,9 @@ _STRICT = {
 }
 
 
-def first_object(text: ColumnOrName, members: Iterable[str]) -> Column:
+def first_object(text: ColumnOrName, members: Iterable[str], kind: str = "variant") -> Column:
     """Read the object that starts at the first ``{``, ignoring the text around it."""
-    schema = ", ".join(f"{quoted(member)} variant" for member in members)
+    schema = ", ".join(f"{quoted(member)} {kind}" for member in members)
     start = F.instr(text, "{")
     tail = F.when(start > 0, F.substr(text, start))
     return F.from_json(tail, f"{schema}, _malformed string", _STRICT)
@@ -36,8 +37,8 @@ def is_parsed(found: ColumnOrName) -> Column:
     return found.isNotNull() & found["_malformed"].isNull()
 
 
-def is_lone_object(text: ColumnOrName) -> Column:
-    """Whether the text is an object with nothing but white space around it.
+def is_lone_value(text: ColumnOrName, bracket: str) -> Column:
+    """Whether the text is an object ("{") or array ("[") with nothing but white space around it.
 
     Spark stops reading after the first value, so the text is tried inside brackets and inside
     braces: no trailing text fits both.
@@ -45,7 +46,8 @@ def is_lone_object(text: ColumnOrName) -> Column:
     text = as_column(text)
     in_brackets = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     in_braces = F.array_size(F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}")))) == 1
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & in_brackets & in_braces, F.lit(False))
+    opens = text.rlike(r"\A[ \t\r\n]*" + re.escape(bracket))
+    return F.coalesce(opens & in_brackets & in_braces, F.lit(False))
 
 
 def text_member(member: Column) -> Column:
@@ -70,9 +72,15 @@ def number_like_member(member: Column) -> Column:
     return F.when(is_number, text.cast("double"))
 
 
-def json_member(member: Column) -> Column:
-    """The member as JSON text, or null if it is absent or null."""
-    return F.when(~F.is_variant_null(member), F.to_json(member))
+def json_member(text: ColumnOrName, name: str) -> Column:
+    """A member of the `first_object` as JSON text, or null if it is absent or null.
+
+    It is read apart from the others, as no variant can hold an object that repeats a key. Such a
+    member is returned as it was written.
+    """
+    member = first_object(text, [name])[name]
+    rewritten = F.when(~F.is_variant_null(member), F.to_json(member))
+    return F.coalesce(rewritten, first_object(text, [name], "string")[name])
 
 
 def from_base64(payload: ColumnOrName) -> Column:

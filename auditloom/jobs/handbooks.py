@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.text import or_else
-from auditloom.jobs.ingest import since_first_unseen
+from auditloom.jobs.ingest import new_files
 from auditloom.operators import handbooks
 from auditloom.session import checkpoint
-from auditloom.sources.landing import HANDBOOKS, read_landing
+from auditloom.sources.landing import HANDBOOKS
 from auditloom.sources.tables import (
     REGISTRY_HISTORY,
     REGISTRY_VERSIONS,
@@ -22,8 +22,8 @@ from auditloom.sources.word_tables import read_table_rows
 
 def load_handbook_folder(warehouse: Warehouse, landing: str, templates: DataFrame) -> None:
     """`load_handbooks` for everything that lies in a landing folder or archive."""
-    files = read_landing(warehouse.spark, landing, HANDBOOKS)
-    load_handbooks(warehouse, since_first_unseen(warehouse, files, REGISTRY_HISTORY), templates)
+    for files in new_files(warehouse, landing, HANDBOOKS, REGISTRY_HISTORY):
+        load_handbooks(warehouse, files, templates)
 
 
 def load_handbooks(warehouse: Warehouse, files: DataFrame, templates: DataFrame) -> None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import quoted
@@ -20,13 +22,29 @@ from auditloom.operators.datasets import (
     newest_batch_id,
     registry_rows,
     with_file_lineage,
+    with_first_record_ids,
 )
 from auditloom.operators.messages import batch_loaded_events
-from auditloom.operators.relational import narrowed_to, union_all
+from auditloom.operators.relational import broadcast_if_small, lookup_join, narrowed_to, union_all
+from auditloom.operators.sequences import number_rows
 from auditloom.sources.csv_files import CsvFiles
-from auditloom.sources.landing import EXPORTS, read_landing
+from auditloom.sources.landing import (
+    EXPORTS,
+    FileKind,
+    is_archive,
+    list_files,
+    open_files,
+    read_landing,
+)
 from auditloom.sources.source_tables import ACCEPTED, Opener, as_text, inspect_source
-from auditloom.sources.tables import DATASETS, EVENTS, REJECTED_FILES, Table, staging_table
+from auditloom.sources.tables import (
+    DATASETS,
+    EVENTS,
+    REJECTED_FILES,
+    STAGING_COLUMNS,
+    Table,
+    staging_table,
+)
 from auditloom.sources.warehouse import Commit, Warehouse
 
 
@@ -34,40 +52,64 @@ class SourceRefused(ValueError):
     """A source table is unreadable, empty or lacks the key column."""
 
 
+@dataclass(frozen=True)
+class Sender:
+    """Where a load comes from. A file that names its own uploader keeps that one."""
+
+    region: str = DEFAULT_REGION
+    uploaded_by: str = UNKNOWN_UPLOADER
+
+
 def ingest_folder(
-    warehouse: Warehouse, landing: str, layout: Layout = AUDIT, region: str = DEFAULT_REGION
+    warehouse: Warehouse,
+    landing: str,
+    layout: Layout = AUDIT,
+    sender: Sender = Sender(),
+    only: Column | None = None,
 ) -> None:
-    """`ingest_files` for everything that lies in a landing folder or archive."""
-    files = read_landing(warehouse.spark, landing, EXPORTS)
-    ingest_files(warehouse, since_first_unseen(warehouse, files, DATASETS), layout, region)
+    """`ingest_files` for what lies in a landing folder or archive, or `only` for some `path`s."""
+    for files in new_files(warehouse, landing, EXPORTS, DATASETS, only):
+        ingest_files(warehouse, files, layout, sender)
 
 
-def since_first_unseen(warehouse: Warehouse, files: DataFrame, loaded: Table) -> DataFrame:
-    """The files from the first that is neither `loaded` nor rejected. Older ones aren't opened."""
-    if not warehouse.has(loaded):
-        return files
+def new_files(
+    warehouse: Warehouse, landing: str, kind: FileKind, loaded: Table, only: Column | None = None
+) -> Iterator[DataFrame]:
+    """Deliveries with all files that are neither `loaded` nor rejected. Old ones aren't opened."""
+    files = (read_landing if is_archive(landing) else list_files)(warehouse.spark, landing, kind)
+    files = files if only is None else files.where(only)
     unseen = warehouse.unseen(files, ["file_id"], loaded, REJECTED_FILES)
-    (earliest,) = unseen.agg(F.unix_micros(F.min("arrived_at"))).first()
-    return files.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    if not is_archive(landing):
+        yield from open_files(unseen, kind)
+    elif not warehouse.has(loaded):
+        yield files
+    elif (earliest := unseen.agg(F.unix_micros(F.min("arrived_at"))).first()[0]) is not None:
+        yield files.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
 
 
 def ingest_files(
-    warehouse: Warehouse, files: DataFrame, layout: Layout = AUDIT, region: str = DEFAULT_REGION
+    warehouse: Warehouse, files: DataFrame, layout: Layout = AUDIT, sender: Sender = Sender()
 ) -> None:
     """Stage, register and announce each CSV export that hasn't been seen before.
 
     A file that can't be read as a whole is listed among the rejected files, and nothing of it is
-    staged. A record's `record_id` is its place in its file.
+    staged. Each batch gets a range of record ids of its own, which rise through the file.
     """
+    basis = warehouse.commits()
     new = warehouse.unseen(files.where(EXPORTS.matches()), ["file_id"], DATASETS, REJECTED_FILES)
-    exports = CsvFiles.read(new.fillna({"uploaded_by": UNKNOWN_UPLOADER})).checkpointed()
-    if exports.blocks.isEmpty():
+    exports = CsvFiles.read(new.fillna({"uploaded_by": sender.uploaded_by})).checkpointed()
+    if exports.blocks.where("leads").isEmpty():
         return
-    records = exports.records(layout.columns).withColumnRenamed("record_no", "record_id")
-    with warehouse.commit() as commit:
-        commit.append(staging_table(layout), with_file_lineage(records))
+    batches = with_file_lineage(exports.accepted())
+    numbered = with_first_record_ids(batches, _next_record_id(warehouse, layout))
+    with warehouse.commit(basis, builds_on=[DATASETS]) as commit:
         commit.append(REJECTED_FILES, exports.rejected())
-        _register(commit, registry_rows(with_file_lineage(exports.accepted()), layout, region))
+        registered = _register(commit, registry_rows(numbered, layout, sender.region))
+        starts = broadcast_if_small(registered.select("file_id", "first_record_id"))
+        records = lookup_join(exports.records(layout.columns), starts, ["file_id"]).withColumn(
+            "record_id", F.col("first_record_id") + F.col("record_no") - 1
+        )
+        commit.append(staging_table(layout), with_file_lineage(records))
 
 
 def ingest_table(
@@ -76,20 +118,22 @@ def ingest_table(
     opener: Opener,
     key: str,
     layout: Layout | None = None,
-    uploaded_by: str = UNKNOWN_UPLOADER,
+    sender: Sender = Sender(),
     loaded_at: datetime | None = None,
-    region: str = DEFAULT_REGION,
 ) -> DataFrame:
     """Stage any typed table as one all-text batch, and return that batch's staged rows.
 
-    Without a `layout` it gets a staging table of its own. The batch id follows from the name and
-    the content, so an unchanged table is not loaded twice and a changed one is a new batch.
+    Without a `layout` it gets a staging table of its own. Columns that the layout lacks, or that
+    are named like one of staging's own, are kept in `other_columns`. Batch and record ids follow
+    from the name and the content, so an unchanged table is not loaded twice and a changed one is
+    a new batch.
     """
     row_count, columns_count, verdict = inspect_source(name, opener, key)
     if verdict != ACCEPTED:
         raise SourceRefused(f"{name} can't be loaded with the key {key}: {verdict}")
-    rows = as_text(opener())
-    layout = layout or Layout(name.replace(".", "_"), key, tuple(rows.columns))
+    basis, rows = warehouse.commits(), as_text(opener())
+    own = tuple(column for column in rows.columns if column.lower() not in STAGING_COLUMNS)
+    layout = layout or Layout(name.replace(".", "_"), key, own)
     staging, batch_id = staging_table(layout), _content_id(name, rows)
 
     if warehouse.read(DATASETS).where(F.col("batch_id") == batch_id).isEmpty():
@@ -98,13 +142,17 @@ def ingest_table(
             "loaded_at": F.lit(loaded_at or datetime.now(timezone.utc)),
             "source_file": F.lit(TABLE_SCHEME + name),
         }
-        facts = dict(records_loaded=row_count, columns_count=columns_count, uploaded_by=uploaded_by)
-        batch = warehouse.spark.range(1, numPartitions=1).withColumns(
-            lineage | {column: F.lit(value) for column, value in facts.items()}
-        )
-        with warehouse.commit() as commit:
-            commit.append(staging, _fitted(rows, layout).withColumns(lineage))
-            _register(commit, registry_rows(batch, layout, region))
+        facts = {
+            "records_loaded": F.lit(row_count),
+            "columns_count": F.lit(columns_count),
+            "uploaded_by": F.lit(sender.uploaded_by),
+            "first_record_id": F.lit(_next_record_id(warehouse, layout)),
+        }
+        batch = warehouse.spark.range(1, numPartitions=1).withColumns(lineage | facts)
+        records = _fitted(rows, layout, facts["first_record_id"]).withColumns(lineage)
+        with warehouse.commit(basis, builds_on=[DATASETS]) as commit:
+            commit.append(staging, records)
+            _register(commit, registry_rows(batch, layout, sender.region))
     return warehouse.read(staging).where(F.col("batch_id") == batch_id)
 
 
@@ -144,9 +192,21 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
     return union_all([warehouse.read(DATASETS).where("file_id IS NOT NULL"), refusals])
 
 
-def _register(commit: Commit, datasets: DataFrame) -> None:
+def _register(commit: Commit, datasets: DataFrame) -> DataFrame:
     commit.append(DATASETS, datasets)
-    commit.append(EVENTS, batch_loaded_events(datasets))
+    registered = commit.written(DATASETS)
+    commit.append(EVENTS, batch_loaded_events(registered))
+    return registered
+
+
+def _next_record_id(warehouse: Warehouse, layout: Layout) -> int:
+    """The id after all that were given out. Staging is read only if the registry knows of none."""
+    own = F.col("staging_table") == layout.staging_table
+    after_range = F.when(own, F.col("first_record_id") + F.col("records_loaded"))
+    for table, after in [(DATASETS, after_range), (staging_table(layout), F.col("record_id") + 1)]:
+        if warehouse.has(table) and (found := warehouse.read(table).agg(F.max(after)).first()[0]):
+            return found
+    return 1
 
 
 def _content_id(name: str, rows: DataFrame) -> str:
@@ -155,12 +215,20 @@ def _content_id(name: str, rows: DataFrame) -> str:
     return rows.agg(stable_id("batch", F.lit(name), F.count("*"), F.sum(row_hash))).first()[0]
 
 
-def _fitted(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The rows with a `record_id`, and what the layout lacks moved into `other_columns`."""
+def _fitted(rows: DataFrame, layout: Layout, first_id: Column) -> DataFrame:
+    """The rows with what the layout lacks moved into `other_columns`, and with a `record_id`.
+
+    They are numbered in the order of their content, which doesn't depend on how they are read.
+    """
+    own = [quoted(column) for column in rows.columns if column in layout.columns]
     others = [column for column in rows.columns if column not in layout.columns]
     extra = F.map_from_arrays(F.lit(others), F.array(*map(quoted, others))) if others else None
-    return rows.select(
-        *(quoted(column) for column in rows.columns if column in layout.columns),
+    fitted = rows.select(
+        *own,
         F.lit(extra).alias("other_columns"),
-        F.monotonically_increasing_id().alias("record_id"),
+        F.unhex(F.md5(F.to_json(F.struct("*")))).alias("_content"),
+        # Spreads the copies of one row over tasks. Their order among themselves can't show.
+        F.spark_partition_id().alias("_origin"),
     )
+    numbered = number_rows(fitted, ["_content", "_origin"], "record_id")
+    return numbered.withColumn("record_id", F.col("record_id") + first_id - 1)

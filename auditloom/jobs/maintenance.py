@@ -32,7 +32,11 @@ BOOKKEEPING_TABLES = (
     tables.FINISHED_RUNS,
     tables.RULE_SUMMARIES,
     tables.PREDICTIONS,
+    tables.CATALOG_DRIFT,
+    tables.MAPPING_OUTCOMES,
     tables.MINED_RUNS,
+    tables.MODEL_REPLIES,
+    tables.EVENTS,
     tables.RULE_PROPOSALS,
     tables.ALERT_OUTBOX,
     tables.HANDLED_REQUESTS,
@@ -40,10 +44,16 @@ BOOKKEEPING_TABLES = (
     tables.INVENTORY,
 )
 
+# The large tables, of which a delivery reads only its own batches or runs.
+RECORD_TABLES = (tables.AUDIT_RECORDS, tables.AUDIT_FAILURES, tables.IMPACTS)
 
-def compact_bookkeeping(warehouse: Warehouse) -> None:
-    """Merge the many small files of the `BOOKKEEPING_TABLES`. No other job may run meanwhile."""
-    for table in filter(warehouse.has, BOOKKEEPING_TABLES):
+
+def compact(warehouse: Warehouse, records_too: bool = False) -> None:
+    """Merge the many small files of the `BOOKKEEPING_TABLES` and, if wanted, the `RECORD_TABLES`.
+
+    No other job should run meanwhile, as one of the two would fail.
+    """
+    for table in filter(warehouse.has, BOOKKEEPING_TABLES + RECORD_TABLES * records_too):
         warehouse.compact(table)
 
 

@@ -1,15 +1,23 @@
-"""Proposing new rules: from a language model's answers, and from patterns in the data."""
+"""Proposing new rules: from a language model's answers, from patterns in the data, from drift."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.jobs.validate import Validator, known_runs
-from auditloom.operators import drift, mining, proposals
-from auditloom.operators.impact import Target
+from auditloom.jobs.ingest import staged_records
+from auditloom.jobs.validate import (
+    Validator,
+    downstream_of,
+    finished_runs_not_in,
+    known_runs,
+    replies_to,
+)
+from auditloom.operators import mining, proposals
+from auditloom.operators.drift import drift_per_target
 from auditloom.operators.messages import new_proposal_events
 from auditloom.operators.replies import FAILURE_PATTERN
+from auditloom.operators.runs import newest_run
 from auditloom.operators.trials import dry_run
 from auditloom.operators.validation import Validation
 from auditloom.session import checkpoint
@@ -19,14 +27,13 @@ from auditloom.sources.warehouse import Commit, Warehouse
 
 def screen_replies(warehouse: Warehouse, validation: Validation) -> DataFrame:
     """The rules that the model suggested for the validation's runs, each with its verdict."""
-    catalog = Target(warehouse.read(tables.REPORT_CATALOG))
-    drifted = drift.drift_per_run(validation.records, validation.runs, catalog)
-    return proposals.screen_candidates(
-        warehouse.read(tables.MODEL_REPLIES),
-        proposals.run_signals(drifted, validation.summary()),
-        drift.mapping_names(warehouse.read(tables.IMPACT_MAPPINGS), catalog),
-        _known_expressions(warehouse),
+    signalled = proposals.with_signals(
+        replies_to(warehouse, validation.runs),
+        validation.summary(),
+        _drift(warehouse, validation.records),
+        warehouse.read(tables.IMPACT_MAPPINGS),
     )
+    return proposals.screen_candidates(signalled, _known_expressions(warehouse))
 
 
 def propose(warehouse: Warehouse, run_id: str | None = None) -> None:
@@ -57,20 +64,41 @@ def propose_for_runs(warehouse: Warehouse, runs: DataFrame) -> None:
 
 
 def mine_finished_runs(warehouse: Warehouse) -> None:
-    """Measure drift and look for a new rule in each finished run that hasn't been mined."""
-    finished = warehouse.read(tables.FINISHED_RUNS)
-    runs = warehouse.unseen(finished, ["run_id"], tables.MINED_RUNS)
+    """Look for a new rule in the stored failures of each finished run that hasn't been mined."""
+    runs = finished_runs_not_in(warehouse, tables.MINED_RUNS)
     if runs.isEmpty():
         return
-    validation = Validator(warehouse).validation_of(runs)
-    patterns = checkpoint(mining.best_patterns(validation.flagged(), _known_expressions(warehouse)))
-    catalog = Target(warehouse.read(tables.REPORT_CATALOG))
-    signals = drift.drift_per_run(validation.records, runs, catalog)
+    run_ids = runs.select("run_id")
+    failures = warehouse.read_near(tables.AUDIT_FAILURES, tables.FINISHED_RUNS, run_ids)
+    records = mining.with_stored_failures(staged_records(warehouse, runs), runs, failures)
+    patterns = checkpoint(mining.best_patterns(records, _known_expressions(warehouse)))
     with warehouse.commit() as commit:
-        commit.append(tables.MINED_RUNS, signals.join(patterns, "run_id", "left"))
+        commit.append(tables.MINED_RUNS, runs.join(patterns, "run_id", "left"))
         _store(commit, mining.proposals_from_patterns(patterns, runs))
 
 
+def propose_existence_rules(warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Propose, without a model, that keys must exist in the tables from which a run's batch drifts.
+
+    The run is by default the newest. A rule that is in force, waiting or approved isn't proposed
+    again, and a rejected one only by a later run.
+    """
+    runs = known_runs(warehouse)
+    run = checkpoint(runs.where(F.col("run_id") == run_id) if run_id else newest_run(runs))
+    drift = _drift(warehouse, staged_records(warehouse, run))
+    candidates = proposals.proposals_from_drift(drift, run)
+    unknown = candidates.join(_known_expressions(warehouse), "expression", "left_anti")
+    new = checkpoint(warehouse.unseen(unknown, ["proposal_id"], tables.RULE_PROPOSALS))
+    if not new.isEmpty():
+        with warehouse.commit() as commit:
+            _store(commit, new)
+
+
+def _drift(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    resolution = downstream_of(warehouse).resolve(warehouse.read(tables.IMPACT_MAPPINGS))
+    return drift_per_target(records, resolution.targets)
+
+
 def _known_expressions(warehouse: Warehouse) -> DataFrame:
     return proposals.known_expressions(
         warehouse.read(tables.RULE_REGISTRY), warehouse.read(tables.RULE_PROPOSALS)

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from auditloom.operators.governance import decide, promoted_rules
+from auditloom.operators.governance import decide, decisions_in, promoted_rules
 from auditloom.sources.tables import RULE_PROPOSALS, RULE_REGISTRY
 from auditloom.sources.warehouse import Warehouse
 
 
 def apply_reviews(warehouse: Warehouse, messages: DataFrame) -> None:
+    """`apply_decisions` for the decisions in review messages."""
+    apply_decisions(warehouse, decisions_in(messages))
+
+
+def apply_decisions(warehouse: Warehouse, decisions: DataFrame) -> None:
     """Update the decided proposals and write the next registry version, in one commit.
 
-    Only pending proposals can be decided, so the same messages change nothing a second time.
+    Only pending proposals can be decided, so the same decisions change nothing a second time.
     """
-    registry = warehouse.read(RULE_REGISTRY)
-    decided = decide(warehouse.read(RULE_PROPOSALS), messages, registry)
+    basis, registry = warehouse.commits(), warehouse.read(RULE_REGISTRY)
+    decided = decide(warehouse.read(RULE_PROPOSALS), decisions, registry)
     if decided.isEmpty():
         return
-    with warehouse.commit() as commit:
+    with warehouse.commit(basis) as commit:
         commit.append(RULE_PROPOSALS, decided)
         promoted = promoted_rules(commit.written(RULE_PROPOSALS))
         commit.replace(RULE_REGISTRY, registry.unionByName(promoted))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from auditloom.jobs.ingest import newest_staged_batch, staged_records
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.impact import Target, trace_impact
+from auditloom.operators.downstream import Downstream
+from auditloom.operators.impact import trace_impact
 from auditloom.operators.issues import Findings
 from auditloom.operators.messages import run_complete_events
 from auditloom.operators.relational import (
+    broadcast_if_small,
     local_rows,
     lookup_join,
     measured_lookup,
@@ -26,6 +28,7 @@ from auditloom.operators.rules import RuleSet
 from auditloom.operators.runs import RUN_TAGS, newest_run_id, with_defaults
 from auditloom.operators.scoring import run_scores, with_predictions
 from auditloom.operators.validation import Validation
+from auditloom.session import checkpoint
 from auditloom.sources import tables
 from auditloom.sources.tables import Table, failures_table
 from auditloom.sources.warehouse import Commit, Warehouse
@@ -39,14 +42,14 @@ class StagingIsEmpty(LookupError):
 class Validator:
     """Validates the batches of one layout against the warehouse's current rules.
 
-    Failures are traced to `targets`, by default the report catalog. `on_progress` is told when
-    the runs, their failures and their summaries have been written; if it raises, the runs in
-    progress stay invisible and pending.
+    Failures are traced to whichever of the warehouse's tables the impact mappings name; mappings
+    that name none are logged and skipped. `on_progress` is told when the runs, their failures and
+    their summaries have been written; if it raises, the runs in progress stay invisible and
+    pending.
     """
 
     warehouse: Warehouse
     layout: Layout = AUDIT
-    targets: Sequence[Target] | None = None
     on_progress: Callable[[Table], None] | None = None
 
     def validate_batch(
@@ -85,19 +88,28 @@ class Validator:
             runs = self._store(commit, tables.FINISHED_RUNS, with_defaults(waiting))
             validation = self.validation_of(runs)
             failures = self._store(commit, failures_table(self.layout), validation.failures())
-            if targets := self._targets():
-                mappings = self.warehouse.read(tables.IMPACT_MAPPINGS)
-                commit.append(tables.IMPACTS, trace_impact(failures, mappings, targets))
+            impact = self._impact_of(failures)
+            if impact is not None:
+                commit.append(tables.IMPACTS, impact)
             summary = self._store(commit, tables.RULE_SUMMARIES, validation.summary_of(failures))
             scores = runs.join(run_scores(summary), list(RUN_TAGS), "left").fillna(0)
             commit.append(tables.EVENTS, run_complete_events(scores))
-            commit.append(tables.PREDICTIONS, with_predictions(scores, self._replies_to(runs)))
+
+            reached = runs.limit(0) if impact is None else commit.written(tables.IMPACTS)
+            counts = reached.groupBy("run_id").agg(F.count("*").alias("impact_rows"))
+            predicted = with_predictions(scores, replies_to(self.warehouse, runs))
+            counted = predicted.join(counts, "run_id", "left").fillna({"impact_rows": 0})
+            commit.append(tables.PREDICTIONS, counted)
+
+    def rules(self) -> RuleSet:
+        """The current rules. Existence rules meet the current rows of their tables."""
+        registry = self.warehouse.read(tables.RULE_REGISTRY)
+        return RuleSet.from_registry(registry, self.layout, self._downstream())
 
     def validation_of(self, runs: DataFrame) -> Validation:
         """The given runs with their staged batches and the current rules. Nothing is stored."""
-        rules = RuleSet.from_registry(self.warehouse.read(tables.RULE_REGISTRY), self.layout)
         records = staged_records(self.warehouse, runs, self.layout)
-        return Validation(records, runs, rules, self.layout)
+        return Validation(records, runs, self.rules(), self.layout)
 
     def findings(self, run_id: str | None = None) -> Findings:
         """The stored results of a finished run, by default the newest."""
@@ -119,10 +131,7 @@ class Validator:
 
     def run_report(self) -> DataFrame:
         """One row per finished run, with its scores and its number of `impact_rows`."""
-        impacts = self.warehouse.read(tables.IMPACTS).groupBy("run_id")
-        counts = impacts.agg(F.count("*").alias("impact_rows"))
-        scores = self.warehouse.read(tables.PREDICTIONS)
-        return scores.join(counts, "run_id", "left").fillna({"impact_rows": 0})
+        return self.warehouse.read(tables.PREDICTIONS)
 
     def _store(self, commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
         commit.append(table, rows)
@@ -131,15 +140,32 @@ class Validator:
             self.on_progress(table)
         return written
 
-    def _replies_to(self, runs: DataFrame) -> DataFrame:
-        replies = self.warehouse.read(tables.MODEL_REPLIES)
-        return lookup_join(replies, runs, ["run_id"], "left_semi")
+    def _downstream(self) -> Downstream:
+        return downstream_of(self.warehouse, self.layout)
+
+    def _impact_of(self, failures: DataFrame) -> DataFrame | None:
+        mappings = self.warehouse.read(tables.IMPACT_MAPPINGS)
+        targets = self._downstream().resolve(mappings).targets
+        return trace_impact(failures, mappings, targets, stored=True) if targets else None
+
+
+def downstream_of(warehouse: Warehouse, layout: Layout = AUDIT) -> Downstream:
+    """The warehouse's tables, as mappings and existence rules see them now."""
+    return Downstream(warehouse.downstream_names(), warehouse.open, layout)
+
+
+def replies_to(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    """The model's replies about the runs. Those about other runs are dropped as they are read."""
+    replies = warehouse.read(tables.MODEL_REPLIES)
+    if not warehouse.has(tables.MODEL_REPLIES):
+        return replies
+    return lookup_join(replies, broadcast_if_small(runs.select("run_id")), ["run_id"], "left_semi")
+
 
-    def _targets(self) -> Sequence[Target]:
-        if self.targets is not None:
-            return self.targets
-        catalog = Target(self.warehouse.read(tables.REPORT_CATALOG))
-        return [catalog] if catalog.key in self.layout.columns else []
+def finished_runs_not_in(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The finished runs for which a later job has no rows in its `table` yet."""
+    runs = warehouse.read(tables.FINISHED_RUNS)
+    return checkpoint(warehouse.unseen(runs, ["run_id"], table)) if warehouse.has(table) else runs
 
 
 def known_runs(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,9 @@ class Layout:
     """Names the columns of a kind of record. All are staged as text.
 
     `key` identifies what a record describes. It may be null or repeated, since finding that is
-    part of the job. Rules see the `counts` as integers, and each of the `dates` also parsed.
+    part of the job. Rules see the `counts` as integers, and each of the `dates` also parsed: by
+    the first of the `date_forms` that fits (see `to_date_by_forms`) or, without any, as three
+    numbers with hyphens in the order that each run states.
     """
 
     name: str
@@ -18,6 +20,7 @@ class Layout:
     columns: tuple[str, ...]
     counts: tuple[str, ...] = ()
     dates: tuple[str, ...] = ()
+    date_forms: tuple[str, ...] = ()
 
     @property
     def staging_table(self) -> str:

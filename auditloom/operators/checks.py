@@ -1,6 +1,7 @@
 """The kinds of test that a rule can apply, and their evaluation over any table.
 
-However many checks there are, all row-level conditions share one pass. A check that needs other
+Row-level conditions share a pass over the rows. Hundreds fit one; more are spread over several
+passes, whose results are stored so that no plan grows with their number. A check that needs other
 rows adds a join for itself; `Unique` needs none when failures are only counted.
 """
 
@@ -17,12 +18,15 @@ from pyspark.sql.types import StringType
 from auditloom.functions.columns import compiled_apart
 from auditloom.functions.text import non_blank
 from auditloom.operators.relational import lookup_join, measured_lookup, union_all
+from auditloom.session import checkpoint
 
 FAILED_CHECKS = "failed_checks"
 
 # How many conditions are `compiled_apart` together.
 CONDITIONS_PER_METHOD = 8
 
+CONDITIONS_PER_PASS = 250
+
 
 @dataclass(frozen=True, eq=False)
 class Condition:
@@ -108,6 +112,15 @@ def flag_checks(
     join, so that it carries their outcome instead of the columns that they read.
     """
     conditions, joining = _by_kind(checks, Condition)
+    for done, some in enumerate(list(batched(conditions.items(), CONDITIONS_PER_PASS)) or [()]):
+        rows = _flag_conditions(checkpoint(rows) if done else rows, dict(some))
+    for number, check in joining.items():
+        extended = F.expr(f"if(_fails, array_append({FAILED_CHECKS}, {number}), {FAILED_CHECKS})")
+        rows = check.mark(rows, scope, "_fails").withColumn(FAILED_CHECKS, extended).drop("_fails")
+    return rows
+
+
+def _flag_conditions(rows: DataFrame, conditions: Mapping[int, Condition]) -> DataFrame:
     numbers = (F.when(check.fails, number).otherwise(-1) for number, check in conditions.items())
     # Unlike `array_compact` and `filter`, `array_remove` keeps the conditions in generated code.
     failed = (
@@ -115,11 +128,7 @@ def flag_checks(
         for some in batched(numbers, CONDITIONS_PER_METHOD)
     )
     before = FAILED_CHECKS if FAILED_CHECKS in rows.columns else "CAST(array() AS array<int>)"
-    rows = rows.withColumn(FAILED_CHECKS, F.concat(F.expr(before), *failed))
-    for number, check in joining.items():
-        extended = F.expr(f"if(_fails, array_append({FAILED_CHECKS}, {number}), {FAILED_CHECKS})")
-        rows = check.mark(rows, scope, "_fails").withColumn(FAILED_CHECKS, extended).drop("_fails")
-    return rows
+    return rows.withColumn(FAILED_CHECKS, F.concat(F.expr(before), *failed))
 
 
 def count_flags(flagged: DataFrame, numbers: Iterable[int], by: Sequence[str]) -> DataFrame:
@@ -161,7 +170,10 @@ def _by_kind(checks: Mapping[int, Check], kind: type) -> tuple[dict[int, Check],
 
 
 def _tally(rows: DataFrame, tests: Mapping[int, Column], by: Sequence[str]) -> DataFrame:
-    """One row per group, in which the array `failed` has a count for each of the `checks`."""
+    """A row per group and pass, in which the array `failed` has a count for each of `checks`."""
+    if len(tests) > CONDITIONS_PER_PASS:
+        passes = map(dict, batched(tests.items(), CONDITIONS_PER_PASS))
+        return union_all(checkpoint(_tally(rows, some, by)) for some in passes)
     # Spark compiles each aggregate apart, but would lift the tests out of a `count_if`.
     counts = F.array(*(F.count(F.when(test, 1)) for test in tests.values()))
     return rows.groupBy(*by).agg(

@@ -14,19 +14,35 @@ shape against a pattern. Parsing and running a usable condition is left to Spark
 from __future__ import annotations
 
 import json
+import re
+from decimal import Decimal
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.text import non_blank, or_else
 from auditloom.layout import AUDIT, Layout
+from auditloom.operators.relational import local_rows
 
 EXPRESSION = "expression"
 UNIQUE = "unique"
 
+UNCOMPILABLE = "too deeply nested for Spark to compile"
+
+# A condition with more parentheses and connectives than this is first tried on its own, with
+# some more levels around it to stand for the plan that it will be part of.
+_NESTING = r"(?i)\(|\b(?:and|or|not)\b"
+_SAFE_NESTING = 30
+_SPARE_LEVELS = 20
+
+# From here on, whole numbers are beyond any count.
+_HUGE = 10**19
+
 _TEXT_LITERAL = r"'(?:[^']++|'')*+'"
-_INTEGER_LITERAL = r"[+-]?[0-9]{1,38}"
+_INTEGER_LITERAL = r"[+-]?[0-9]++"
 _PHRASE = r"(?i:IS\s++(?:NOT\s++)?(?:NULL|DISTINCT\s++FROM)|NOT\s++IN)\b"
 _WORD = rf"{_TEXT_LITERAL}|{_PHRASE}|[+-]?\w++|[<>=!]++|\S"
 
@@ -61,8 +77,39 @@ def screen_rules(rules: DataFrame, layout: Layout = AUDIT) -> DataFrame:
 
 
 def screen_conditions(rows: DataFrame, layout: Layout = AUDIT) -> DataFrame:
-    """`screen_rules` for rows whose `expression` is always meant as a condition."""
-    return screen_rules(rows.withColumn("rule_type", F.lit(EXPRESSION)), layout).drop("rule_type")
+    """`screen_rules` for rows whose `expression` is a condition that is about to be run.
+
+    One that Spark turns out to be unable to compile is unusable too.
+    """
+    spark, conditions = rows.sparkSession, rows.withColumn("rule_type", F.lit(EXPRESSION))
+    screened = screen_rules(conditions, layout).drop("rule_type")
+    nested = screened.where(F.regexp_count("expression", F.lit(_NESTING)) > _SAFE_NESTING)
+    suspects = nested.select("expression", "usable").distinct().toLocalIterator()
+    texts = (text for text, usable in suspects if usable)
+    broken = [(text, True) for text in texts if not compiles(spark, text, layout)]
+    if not broken:
+        return screened
+    marked = screened.join(
+        local_rows(spark, broken, "expression string, _broken boolean"), "expression", "left"
+    )
+    reason = F.when(F.col("_broken"), UNCOMPILABLE).otherwise(F.col("reason"))
+    return marked.withColumns({"reason": reason, "usable": reason.isNull()}).drop("_broken")
+
+
+def compiles(spark: SparkSession, text: str, layout: Layout = AUDIT) -> bool:
+    """Whether Spark can run a usable condition. A deeply nested one may exhaust its stack."""
+    if len(re.findall(_NESTING, text)) <= _SAFE_NESTING:
+        return True
+    number, day = F.col("id"), F.date_from_unix_date(F.col("id").cast("int"))
+    record = {name: number.cast("string") for name in layout.columns}
+    record |= dict.fromkeys(layout.counts, number)
+    record |= dict.fromkeys([*map(layout.date_column, layout.dates), "assessment_date"], day)
+    wrapped = "assessment_date IS NULL OR NOT (" * _SPARE_LEVELS + text + ")" * _SPARE_LEVELS
+    try:
+        spark.range(1).withColumns(record).select(compile_condition(wrapped).alias("holds")).first()
+    except (Py4JError, PySparkException):
+        return False
+    return True
 
 
 def compile_condition(text: str) -> Column:
@@ -71,7 +118,33 @@ def compile_condition(text: str) -> Column:
     Its literals follow standard SQL, so Spark's backslash escapes and ``${...}`` substitution
     are switched off. Neither character can stand outside a literal in a usable condition.
     """
-    return F.expr(text.replace("\\", "\\\\").replace("$", "\\u0024"))
+    plain = _without_doubled_parentheses(_with_short_integers(text))
+    return F.expr(plain.replace("\\", "\\\\").replace("$", "\\u0024"))
+
+
+def _without_doubled_parentheses(text: str) -> str:
+    """Drop each pair that holds nothing but another pair. Spark's parser is very slow on them."""
+    parts = [part for part in re.split(rf"({_TEXT_LITERAL}|[()])", text) if part.strip()]
+    opened, last_pair = [], None
+    for place, part in enumerate(parts):
+        if part == "(":
+            opened.append(place)
+        elif part == ")":
+            start = opened.pop()
+            if last_pair == (start + 1, place - 1):
+                parts[start] = parts[place] = ""
+            last_pair = start, place
+    return "".join(parts)
+
+
+def _with_short_integers(text: str) -> str:
+    """Replace integers that may be too long for Spark by ones that compare in the same way."""
+    parts = re.split(rf"({_TEXT_LITERAL}|\b[0-9]{{20,}}\b)", text)
+    values = {part: Decimal(part) for part in parts[1::2] if not part.startswith("'")}
+    huge = sorted({value for value in values.values() if value >= _HUGE})
+    ranks = {value: _HUGE + rank for rank, value in enumerate(huge)}
+    stand_ins = {part: str(ranks.get(value, value)) for part, value in values.items()}
+    return "".join(stand_ins.get(part, part) for part in parts)
 
 
 @cache

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from auditloom.functions.ids import stable_id
@@ -15,6 +15,8 @@ UNKNOWN_UPLOADER = "Unknown"
 LOADED = "Ingestion Completed"
 REJECTED = "Rejected"
 
+_ID_SHARES = 1024
+
 _AGE = ("uploaded_at", "batch_id")
 _LISTED = (
     "batch_id",
@@ -39,6 +41,24 @@ def with_file_lineage(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_first_record_ids(batches: DataFrame, first: int) -> DataFrame:
+    """Give the batches adjoining ranges of `records_loaded` ids each, from `first` on.
+
+    Batches are summed up in a fixed number of shares, so no task sees them all.
+    """
+
+    def before(count: str, window: WindowSpec) -> Column:
+        return F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(count)
+
+    dealt = batches.withColumn("share", F.pmod(F.xxhash64("batch_id"), F.lit(_ID_SHARES)))
+    shares = dealt.groupBy("share").agg(F.sum("records_loaded").alias("size"))
+    in_order = Window.partitionBy(F.col("share") >= 0).orderBy("share")
+    starts = shares.select("share", (before("size", in_order) + first).alias("start"))
+    within = before("records_loaded", Window.partitionBy("share").orderBy("batch_id"))
+    numbered = dealt.join(starts, "share").withColumn("first_record_id", F.col("start") + within)
+    return numbered.drop("share", "start")
+
+
 def registry_rows(batches: DataFrame, layout: Layout, region: str) -> DataFrame:
     """Complete one row per batch, with its lineage tags and sizes, for the dataset registry."""
     return batches.withColumns(

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.impact import Target
-from auditloom.operators.relational import collect_bounded, fits_broadcast, lookup_join, top_per
+from auditloom.operators.impact import TARGET_TAGS, Target
+from auditloom.operators.relational import (
+    is_small_table,
+    local_rows,
+    lookup_join,
+    narrowed_to,
+    top_per,
+    union_all,
+)
 from auditloom.session import checkpoint
 
 SAMPLE_KEYS = 10
@@ -14,12 +23,15 @@ SAMPLE_KEYS = 10
 # An existence rule is worth proposing if at least this share of a batch is in the target.
 MIN_MATCHING_SHARE = 0.5
 
-MAX_MAPPINGS = 10_000
+_BATCH_DRIFT = (
+    "batch_id string, total_records bigint, drifted_records bigint, "
+    "target_table string, join_key string"
+)
 
 
 def drifted_records(records: DataFrame, target: Target) -> DataFrame:
     """The records whose exact key is missing from the target. A null key always is."""
-    return lookup_join(records, _known_keys(target), [target.key], "left_anti")
+    return lookup_join(records, _keys_of(target).distinct(), [target.key], "left_anti")
 
 
 def drift_per_run(records: DataFrame, runs: DataFrame, target: Target) -> DataFrame:
@@ -28,60 +40,69 @@ def drift_per_run(records: DataFrame, runs: DataFrame, target: Target) -> DataFr
     return lookup_join(runs, batches, ["batch_id"], "left").fillna({"drifted_records": 0})
 
 
-def mapping_names(mappings: DataFrame, target: Target) -> list[str]:
-    """The names of the mappings that point at the target."""
-    names = target.mappings_in(mappings).select("mapping_name")
-    return sorted(name for (name,) in collect_bounded(names, MAX_MAPPINGS, "impact mappings"))
+def drift_per_target(records: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Per batch, `target_table` and `join_key`: `total_records` and `drifted_records`."""
+    counts = [_count_drift(_marked(records, target)).withColumns(target.tags) for target in targets]
+    return checkpoint(union_all([local_rows(records.sparkSession, [], _BATCH_DRIFT), *counts]))
+
+
+def matching_share() -> Column:
+    """The share of `total_records` that the target knows."""
+    return (F.col("total_records") - F.col("drifted_records")) / F.col("total_records")
+
+
+def drift_note() -> Column:
+    """A sentence with the counts, the `join_key` and the `target_table`."""
+    facts = "drifted_records", "total_records", "join_key", "target_table"
+    return F.format_string("%d of %d records have no %s that %s knows.", *facts)
 
 
 def summarise_drift(records: DataFrame, mappings: DataFrame, target: Target) -> DataFrame:
     """Per drifting batch and mapping to the target: counts, sample keys and a recommendation."""
     # One pass leaves a row per batch and drifted key, and one for all that the target knows.
     key = F.when(F.col("drifted"), F.col(target.key)).alias("key")
-    per_key = checkpoint(_count_drift(_marked(records, target), key))
+    per_key = checkpoint(_count_drift(_marked(records, target), key).withColumns(target.tags))
     samples = (
         top_per(per_key.where("key IS NOT NULL"), ["batch_id"], ["key"], SAMPLE_KEYS)
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list("key")).alias("sample_keys"))
     )
-    totals = per_key.groupBy("batch_id").agg(
+    totals = per_key.groupBy("batch_id", *TARGET_TAGS).agg(
         *(F.sum(count).alias(count) for count in ("total_records", "drifted_records"))
     )
     batches = totals.where("drifted_records > 0").join(samples, "batch_id", "left")
 
-    matching = (F.col("total_records") - F.col("drifted_records")) / F.col("total_records")
-    note = F.format_string(
-        "%d of %d records have no %s that %s knows.",
-        "drifted_records",
-        "total_records",
-        F.lit(target.key),
-        F.lit(target.name),
-    )
-    names = F.lit(mapping_names(mappings, target)).cast("array<string>")
-    return batches.select(
+    names = target.mappings_in(mappings).select("mapping_name", *TARGET_TAGS)
+    return lookup_join(batches, names, TARGET_TAGS).select(
         "batch_id",
-        F.explode(names).alias("mapping_name"),
+        "mapping_name",
         "drifted_records",
         "total_records",
         F.coalesce("sample_keys", F.array()).alias("sample_keys"),
-        matching.alias("confidence"),
-        (matching >= MIN_MATCHING_SHARE).alias("propose"),
-        note.alias("note"),
+        matching_share().alias("confidence"),
+        (matching_share() >= MIN_MATCHING_SHARE).alias("propose"),
+        drift_note().alias("note"),
     )
 
 
-def _known_keys(target: Target) -> DataFrame:
-    return target.rows.select(F.col(target.key).cast("string")).distinct()
+def _keys_of(target: Target) -> DataFrame:
+    return target.rows.select(F.col(target.key).cast("string"))
 
 
 def _marked(records: DataFrame, target: Target) -> DataFrame:
-    """Batches and keys, each standing for some number of `records`, and whether they `drifted`."""
-    known = checkpoint(_known_keys(target).withColumn("known", F.lit(True)))
-    if fits_broadcast(known):
-        keys, known = records.withColumn("records", F.lit(1)), F.broadcast(known)
+    """Batches and keys, each standing for some number of `records`, and whether they `drifted`.
+
+    A small target is broadcast. Of a large one, only the keys that a few records ask for are
+    shuffled.
+    """
+    known = _keys_of(target)
+    if is_small_table(known):
+        keys, known = records.withColumn("records", F.lit(1)), F.broadcast(known.distinct())
     else:
-        keys = records.groupBy("batch_id", target.key).agg(F.count("*").alias("records"))
-    joined = lookup_join(keys, known, [target.key], "left")
+        counted = records.groupBy("batch_id", target.key).agg(F.count("*").alias("records"))
+        keys = checkpoint(counted)
+        known = narrowed_to(known, keys.dropna(subset=target.key), target.key).distinct()
+    joined = lookup_join(keys, known.withColumn("known", F.lit(True)), [target.key], "left")
     return joined.select("batch_id", target.key, "records", F.isnull("known").alias("drifted"))
 
 

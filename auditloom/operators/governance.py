@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +20,37 @@ _DECISION_AGE = ("published_at", "message_id")
 _RULE_ID_DIGITS = 3
 
 
-def decide(proposals: DataFrame, messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """The pending proposals that review messages decide, as they read afterwards.
-
-    The earliest decision on a proposal counts. Approved ones get the rule ids that follow the
-    registry's highest, in the order in which they were approved.
-    """
+def decisions_in(messages: DataFrame) -> DataFrame:
+    """The earliest decision to approve or reject that review messages hold on each proposal."""
     members = ["proposal_id", "decision", "reviewer", "note"]
     reviews = decode(of_topic(messages, REVIEW), members).select(*members, *_DECISION_AGE)
     valid = reviews.where(F.col("decision").isin("approve", "reject"))
-    decisions = first_per(valid, ["proposal_id"], _DECISION_AGE)
+    earliest = first_per(valid, ["proposal_id"], _DECISION_AGE)
+    return earliest.withColumn("turn", F.struct(*_DECISION_AGE))
+
+
+def approvals(
+    proposals: DataFrame, order: Sequence[str], reviewer: str, moment: datetime
+) -> DataFrame:
+    """Decisions that approve all these proposals at once, taking turns by the columns `order`."""
+    return proposals.select(
+        "proposal_id",
+        F.lit("approve").alias("decision"),
+        F.lit(reviewer).alias("reviewer"),
+        F.lit("").alias("note"),
+        F.lit(moment).alias("published_at"),
+        F.struct(*order, "proposal_id").alias("turn"),
+    )
+
 
+def decide(proposals: DataFrame, decisions: DataFrame, registry: DataFrame) -> DataFrame:
+    """The pending proposals that have a decision, as they read afterwards.
+
+    Approved ones get the rule ids that follow the registry's highest, each in its `turn`.
+    """
     approves = F.col("decision") == "approve"
     decided = pending(proposals).join(decisions, "proposal_id")
-    numbered = number_rows(decided, [approves.desc(), *_DECISION_AGE], "nth")
+    numbered = number_rows(decided, [approves.desc(), "turn"], "nth")
 
     number = (_highest_rule_number(registry).scalar() + F.col("nth")).cast("string")
     padded = F.lpad(number, F.greatest(F.length(number), F.lit(_RULE_ID_DIGITS)), "0")
@@ -52,7 +72,7 @@ def promoted_rules(decided: DataFrame) -> DataFrame:
         F.col("approved_rule_id").alias("rule_id"),
         "rule_name",
         *(or_else(non_empty(name), value).alias(name) for name, value in RULE_DEFAULTS.items()),
-        F.lit(EXPRESSION).alias("rule_type"),
+        or_else("rule_type", EXPRESSION).alias("rule_type"),
         "expression",
         "description",
         "proposal_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditloom.operators.relational import (
     broadcast_if_small,
-    fits_broadcast,
+    is_small_table,
     lookup_join,
     measured_lookup,
 )
@@ -28,24 +28,26 @@ class HotSplit:
     hot_keys: DataFrame
 
 
-def split_off_hot_keys(rows: DataFrame, key: str) -> HotSplit:
-    """Compute `rows` once, count them by `key`, and divide them."""
-    rows = checkpoint(rows)
+def split_off_hot_keys(rows: DataFrame, key: str, stored: bool = False) -> HotSplit:
+    """Count `rows` by `key`, and divide them. Unless `stored`, they are first computed once."""
+    rows = rows if stored else checkpoint(rows)
     sizes = rows.groupBy(key).count()
     hot = measured_lookup(sizes.where(F.col("count") > MAX_ROWS_PER_KEY).select(key))
     return HotSplit(rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi"), hot)
 
 
-def join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_hot_keys_apart(
+    rows: DataFrame, lookup: DataFrame, key: str, stored: bool = False
+) -> DataFrame:
     """An inner `lookup_join` for rows that may be copies of one another.
 
     Spark finds skew by compressed size, and so overlooks most of a partition full of copies. Here
     the rows of hot keys aren't shuffled at all, but are sent their share of the lookup. Nor is a
     large lookup shuffled for the sake of a few rows.
     """
-    if fits_broadcast(lookup):
+    if is_small_table(lookup):
         return rows.join(F.broadcast(lookup), key)
-    split = split_off_hot_keys(rows, key)
+    split = split_off_hot_keys(rows, key, stored)
     joined = lookup_join(broadcast_if_small(split.ordinary_rows), lookup, [key])
     if split.hot_keys.isEmpty():
         return joined

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.severity import severity_rank
 from auditloom.functions.text import list_entries, or_else, trimmed
+from auditloom.layout import AUDIT, Layout
 from auditloom.operators.hot_keys import join_hot_keys_apart
 from auditloom.operators.relational import lookup_join, union_all
 from auditloom.operators.sequences import number_rows
 
+TARGET_TAGS = ("target_table", "join_key")
 REPORT_DETAILS = ("report_id", "report_name", "report_owner_team", "consumers")
 
 
@@ -24,6 +26,12 @@ class Target:
     rows: DataFrame
     name: str = "report_catalog"
     key: str = "application_id"
+    layout: Layout = AUDIT
+
+    @property
+    def tags(self) -> dict[str, Column]:
+        """The columns by which a mapping names this target."""
+        return dict(zip(TARGET_TAGS, map(F.lit, (self.name, self.key))))
 
     def mappings_in(self, mappings: DataFrame) -> DataFrame:
         """The impact mappings that point at this table and key."""
@@ -51,24 +59,28 @@ class Target:
         return self.rows.select(F.col(self.key).cast("string").alias("join_key_value"), *details)
 
     def keyed(self, failures: DataFrame) -> DataFrame:
-        """The failures that have a key, with it trimmed as `join_key_value`."""
-        return failures.withColumn("join_key_value", trimmed(self.key)).where("join_key_value > ''")
+        """The failures that have a key, with its staged text trimmed as `join_key_value`."""
+        value = trimmed(self.layout.text_column(self.key))
+        return failures.withColumn("join_key_value", value).where("join_key_value > ''")
 
 
-def trace_impact(failures: DataFrame, mappings: DataFrame, targets: Sequence[Target]) -> DataFrame:
+def trace_impact(
+    failures: DataFrame, mappings: DataFrame, targets: Sequence[Target], stored: bool = False
+) -> DataFrame:
     """One row per failure, mapping that lists its rule, and target row with its trimmed key.
 
     Mappings that point at none of the `targets` are skipped. However many mappings share a
-    target, it is joined once, and their texts are attached only after that join.
+    target, it is joined once, and their texts are attached only after that join. `stored` says
+    that the failures are read from a table, and so needn't be kept for a second pass.
     """
-    return union_all(_impact_on(target, failures, mappings) for target in targets)
+    return union_all(_impact_on(target, failures, mappings, stored) for target in targets)
 
 
-def _impact_on(target: Target, failures: DataFrame, mappings: DataFrame) -> DataFrame:
+def _impact_on(target: Target, failures: DataFrame, mappings: DataFrame, stored: bool) -> DataFrame:
     triggers = target.triggers_in(mappings)
     keys = target.keyed(failures).select("run_id", "rule_id", "join_key_value")
     mapped = lookup_join(keys, triggers, ["rule_id"], "left_semi")
-    reached = join_hot_keys_apart(mapped, target.reports(), "join_key_value")
+    reached = join_hot_keys_apart(mapped, target.reports(), "join_key_value", stored)
     return lookup_join(reached, triggers, ["rule_id"]).select(
         "run_id",
         F.col("rule_id").alias("source_rule_id"),

@@ -12,7 +12,7 @@ from auditloom.functions.json_text import (
     first_object,
     from_base64,
     integer_member,
-    is_lone_object,
+    is_lone_value,
     is_parsed,
     json_object,
     number_member,
@@ -49,7 +49,7 @@ def decode(
     found, decoded = F.col("_found"), is_parsed("_found")
     members = {name: F.when(decoded, read(found[name])) for name, read in readers.items()}
     unpacked = messages.dropDuplicates(["message_id"]).withColumn("_text", from_base64("payload"))
-    lone_object = F.when(is_lone_object("_text"), first_object("_text", readers))
+    lone_object = F.when(is_lone_value("_text", "{"), first_object("_text", readers))
     return (
         computed_once(unpacked, "_found", lone_object)
         .withColumns({"decoded": decoded, **members})

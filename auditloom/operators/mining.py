@@ -15,7 +15,7 @@ from auditloom.functions.text import text_literal
 from auditloom.layout import CATEGORIES, FLAG_VALUES, FLAGS
 from auditloom.operators.checks import FAILED_CHECKS
 from auditloom.operators.proposals import PENDING
-from auditloom.operators.relational import first_per, lookup_join
+from auditloom.operators.relational import broadcast_if_small, first_per, lookup_join
 from auditloom.operators.replies import FAILURE_PATTERN
 
 MIN_SUPPORT = 20
@@ -27,16 +27,26 @@ EXCEPTIONS_ONE_IN = 10
 _BREACHES = [f"{flag} IS DISTINCT FROM '{value}'" for flag in FLAGS for value in FLAG_VALUES]
 
 
+def with_stored_failures(records: DataFrame, runs: DataFrame, failures: DataFrame) -> DataFrame:
+    """What `best_patterns` needs, from the runs' stored `failures`, so that no rule runs again."""
+    runs = broadcast_if_small(runs.select("run_id", "batch_id"))
+    own = lookup_join(failures, runs, ["run_id"], "left_semi")
+    failing = own.select("run_id", "record_id").distinct().withColumn("failing", F.lit(True))
+    marked = lookup_join(records, runs, ["batch_id"]).join(failing, ["run_id", "record_id"], "left")
+    return marked.fillna({"failing": False})
+
+
 def best_patterns(flagged: DataFrame, known: DataFrame) -> DataFrame:
     """Per run, the new pattern whose exceptions most often are records that fail already.
 
+    `flagged` has a row per run and record, with its failed checks or just whether it is `failing`.
     `expression` is true for the exceptions. All conclusions of a premise are counted side by side
     in one aggregate, so the shuffle carries one row per run and premise value.
     """
     bits = " | ".join(f"if({breach}, {1 << n}, 0)" for n, breach in enumerate(_BREACHES))
-    records = flagged.withColumns(
-        {"breaks": compiled_apart(F.expr(bits)), "failing": F.array_size(FAILED_CHECKS) > 0}
-    )
+    records = flagged.withColumn("breaks", compiled_apart(F.expr(bits)))
+    if FAILED_CHECKS in records.columns:
+        records = records.withColumn("failing", F.array_size(FAILED_CHECKS) > 0)
     counts = ", ".join(
         f"struct({n} AS breach, count(if(breaks & {1 << n} > 0, 1, NULL)) AS matched_count, "
         f"count(if(failing AND breaks & {1 << n} > 0, 1, NULL)) AS failing_matches)"

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.coercion import to_count, to_date
+from auditloom.functions.coercion import to_count, to_date, to_date_by_forms
 from auditloom.functions.columns import compiled_apart
 from auditloom.layout import AUDIT, Layout
 
@@ -19,7 +19,7 @@ def with_counts(records: DataFrame, layout: Layout = AUDIT) -> DataFrame:
 
 
 def with_dates(records: DataFrame, layout: Layout = AUDIT) -> DataFrame:
-    """Add each date as ``<column>_dt``, read as the record's `dayfirst` says.
+    """Add each date as ``<column>_dt``, read by the layout's forms or the record's `dayfirst`.
 
     Spark parses only those that are used.
     """
@@ -47,7 +47,9 @@ def _typed_counts(layout: Layout) -> dict[str, Column]:
 
 @cache
 def _parsed_dates(layout: Layout) -> dict[str, Column]:
-    return {
-        layout.date_column(column): compiled_apart(to_date(column, F.col("dayfirst")))
-        for column in layout.dates
-    }
+    def parsed(column: str) -> Column:
+        if layout.date_forms:
+            return to_date_by_forms(column, layout.date_forms)
+        return to_date(column, F.col("dayfirst"))
+
+    return {layout.date_column(column): compiled_apart(parsed(column)) for column in layout.dates}

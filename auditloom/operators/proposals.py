@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.ids import proposal_id
 from auditloom.functions.text import or_else
+from auditloom.operators.drift import MIN_MATCHING_SHARE, drift_note, matching_share
+from auditloom.operators.impact import TARGET_TAGS
 from auditloom.operators.relational import lookup_join, measured_lookup
 from auditloom.operators.replies import (
     FAILURE_PATTERN,
@@ -16,6 +16,8 @@ from auditloom.operators.replies import (
     standing_replies,
     with_members,
 )
+from auditloom.operators.rules import EXISTS_IN, EXISTS_SEPARATOR
+from auditloom.operators.runs import RUN_TAGS
 from auditloom.operators.sequences import number_rows
 from auditloom.session import checkpoint
 
@@ -53,32 +55,39 @@ def suggestions(replies: DataFrame) -> DataFrame:
     return replies.where(F.col("task").isin(*_RULE_TASKS))
 
 
-def run_signals(drift: DataFrame, summary: DataFrame) -> DataFrame:
-    """What gives each run cause for a new rule: its `drifted_records` and `has_failures`."""
-    failed = summary.groupBy("run_id").agg((F.sum("failed_count") > 0).alias("has_failures"))
-    return drift.select("run_id", "run_timestamp", "drifted_records").join(failed, "run_id", "left")
+def with_signals(
+    replies: DataFrame, summary: DataFrame, drift: DataFrame, mappings: DataFrame
+) -> DataFrame:
+    """The standing suggestions for the runs of `summary`, with what gave cause for them.
+
+    That is whether the run `has_failures`, and its batch's `drifted_records` under the mapping
+    that the reply is about. `drift` has these per batch and target.
+    """
+    runs = summary.groupBy(*RUN_TAGS).agg((F.sum("failed_count") > 0).alias("has_failures"))
+    placed = lookup_join(standing_replies(replies, *_RULE_TASKS), runs, ["run_id"])
+    subjects = mappings.select(F.col("mapping_name").alias("subject"), *TARGET_TAGS)
+    aimed = lookup_join(placed, subjects, ["subject"], "left")
+    return lookup_join(aimed, drift, ["batch_id", *TARGET_TAGS], "left")
 
 
 def screen_candidates(
-    replies: DataFrame,
-    signals: DataFrame,
-    mapping_names: Sequence[str],
+    signalled: DataFrame,
     known: DataFrame,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Each standing reply that suggests a rule for one of the runs, with a `verdict`.
+    """Each of the suggestions `with_signals`, with a `verdict`.
 
     That is the first that applies of: no_signal (its run had no failures, or no drift under the
     mapping that it is about), known, low_confidence, repeat (of an earlier reply) and kept.
     """
     candidates = with_members(
-        lookup_join(standing_replies(replies, *_RULE_TASKS), signals, ["run_id"]),
+        signalled,
         texts=["rule_name", "description", "expression", "severity", "dimension"],
         numbers=["confidence"],
         documents=["suggested_tests"],
     ).fillna({"expression": "", "confidence": 0.0})
 
-    drifts = (F.col("drifted_records") > 0) & F.col("subject").isin(list(mapping_names))
+    drifts = F.col("drifted_records") > 0
     called_for = F.when(F.col("task") == FAILURE_PATTERN, F.col("has_failures")).otherwise(drifts)
     objection = (
         F.when(~or_else(called_for, False), "no_signal")
@@ -125,6 +134,42 @@ def proposals_from_replies(kept: DataFrame, tried: DataFrame) -> DataFrame:
     )
 
 
+def proposals_from_drift(drift: DataFrame, run: DataFrame) -> DataFrame:
+    """A pending existence rule for each target that knows most, but not all, of a run's batch."""
+    worthwhile = (F.col("drifted_records") > 0) & (matching_share() >= MIN_MATCHING_SHARE)
+    expression = F.concat_ws(EXISTS_SEPARATOR, "join_key", "target_table")
+    return (
+        drift.where(worthwhile)
+        .join(run.select(*RUN_TAGS), "batch_id")
+        .withColumns(
+            {
+                "proposal_id": proposal_id("run_timestamp", F.xxhash64(expression)),
+                "created_at": F.col("run_timestamp"),
+                "created_by": F.lit("Drift monitor"),
+                "status": F.lit(PENDING),
+                "source": F.lit(TARGET_DRIFT),
+                "confidence": matching_share(),
+                "rule_name": F.format_string("%s exists in %s", "join_key", "target_table"),
+                "description": F.lit("Every record's key must be known to the downstream table."),
+                "rule_type": F.lit(EXISTS_IN),
+                "expression": expression,
+                "severity": F.lit("High"),
+                "dimension": F.lit("Integrity"),
+                "usable": F.lit(True),
+                "matched_count": F.col("drifted_records"),
+                "notes": drift_note(),
+            }
+        )
+    )
+
+
+def existence_proposals(proposals: DataFrame) -> DataFrame:
+    """The proposed existence rules, with the `target_table` and `join_key` that they name."""
+    parts = F.split("expression", EXISTS_SEPARATOR, 2)
+    named = {"target_table": F.get(parts, 1), "join_key": F.get(parts, 0)}
+    return proposals.where(F.col("rule_type") == EXISTS_IN).withColumns(named)
+
+
 def queue(proposals: DataFrame) -> DataFrame:
     """All proposals with their `position` within their status, newest first, and `is_latest`."""
     newest_first = [F.desc("created_at"), F.desc("proposal_id")]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.operators.issues import ISSUE, is_open, with_latest_action
-from auditloom.operators.relational import lookup_join
+from auditloom.operators.issues import ISSUE, MISSING_KEY, is_open, with_latest_action
+from auditloom.operators.relational import first_per, lookup_join
 
 _CODE = "regulation_code"
 
@@ -81,5 +81,31 @@ def exposure_change(
     return regulations.select(_CODE).distinct().join(counts, _CODE, "left").fillna(0)
 
 
+def exposure_per_upload(
+    uploads: DataFrame, failures: DataFrame, regulations: DataFrame
+) -> DataFrame:
+    """Add to each run's upload the `regulation_codes` of its `region`, and its `violations`.
+
+    Every issue counts as open. `regional_violations` are those of the region's own regulations.
+    """
+    named = failures.fillna({"application_id": MISSING_KEY})
+    scoped = _by_code(named).select("run_id", *ISSUE, "record_id", _CODE)
+    issues = first_per(scoped, ["run_id", *ISSUE], ["record_id"]).groupBy("run_id", _CODE).count()
+    listed = lookup_join(issues, regulations.select(_CODE, "country"), [_CODE])
+    regional = F.when(F.col("country") == F.col("region"), F.col("count"))
+    counts = (
+        listed.join(uploads.select("run_id", "region"), "run_id")
+        .groupBy("run_id")
+        .agg(F.sum("count").alias("violations"), F.sum(regional).alias("regional_violations"))
+    )
+    by_region = regulations.groupBy(F.col("country").alias("region"))
+    codes = by_region.agg(F.sort_array(F.collect_set(_CODE)).alias("regulation_codes"))
+    return (
+        lookup_join(uploads.join(counts, "run_id", "left"), codes, ["region"], "left")
+        .withColumn("regulation_codes", F.coalesce("regulation_codes", F.array()))
+        .fillna(0, ["violations", "regional_violations"])
+    )
+
+
 def _by_code(issues: DataFrame) -> DataFrame:
     return issues.withColumnRenamed("regulatory_scope", _CODE)

@@ -48,9 +48,9 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows, marked for a broadcast if they fit one."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -73,6 +73,12 @@ def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
+def is_small_table(rows: DataFrame) -> bool:
+    """`fits_broadcast` for stored rows. They aren't read if their files alone are too large."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= MAX_BROADCAST_BYTES and fits_broadcast(rows)
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that no later filter on it computes it again.
 
@@ -126,7 +132,7 @@ def top(
     )
 
 
-def split_evenly(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
+def split_evenly(rows: DataFrame, key: ColumnOrName, parts: int) -> list[DataFrame]:
     """Deal every row into exactly one of `parts` frames, keeping equal keys together."""
     part = F.pmod(F.xxhash64(key), F.lit(parts))
     return [rows.where(part == number) for number in range(parts)]

@@ -46,9 +46,9 @@ def with_members(
     the first brace. Numbers may be given in quotes. `documents` are kept as JSON text.
     """
     readers = dict.fromkeys(texts, text_member) | dict.fromkeys(numbers, number_like_member)
-    readers |= dict.fromkeys(documents, json_member)
     found, parsed = F.col("_found"), is_parsed("_found")
     members = {name: F.when(parsed, read(found[name])) for name, read in readers.items()}
+    members |= {name: F.when(parsed, json_member("reply_text", name)) for name in documents}
     return (
         replies.withColumn("_found", first_object("reply_text", readers))
         .withColumns({"parsed": parsed, **members})

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.checks import Check, Condition, Unique
-from auditloom.operators.conditions import UNIQUE, compile_condition, screen_rules
-from auditloom.operators.relational import collect_bounded, local_rows, lookup_join, measured_lookup
+from auditloom.operators.checks import Check, Condition, ExistsIn, Unique
+from auditloom.operators.conditions import (
+    UNCOMPILABLE,
+    UNIQUE,
+    compile_condition,
+    compiles,
+    screen_rules,
+)
+from auditloom.operators.downstream import Downstream
+from auditloom.operators.relational import local_rows, lookup_join, measured_lookup
+from auditloom.session import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +32,14 @@ RULE_DETAILS = ("rule_name", "severity", "dimension", "description")
 # What a new rule is given where its author left these empty.
 RULE_DEFAULTS = {"severity": "High", "dimension": "Unknown"}
 
-# A registry of up to this many rules is read in one go. Of a larger one only the distinct
-# conditions are fetched, and the rules stay distributed.
-MAX_FETCHED_RULES = 1000
+# A rule of this type reads "<column> IN <table>". It fails the records whose value is in no row of
+# the downstream table's column of the same name.
+EXISTS_IN = "exists_in"
+EXISTS_SEPARATOR = " IN "
 
-# Every distinct condition becomes part of one plan, so a registry with more of them is refused.
-MAX_CHECKS = 10_000
+# A registry of up to this many rules is read in one go. Of a larger one only the distinct usable
+# tests are fetched, and the rules stay distributed.
+MAX_FETCHED_RULES = 1000
 
 # The check that unusable rules are given. It fails nothing.
 _NO_CHECK = 0
@@ -54,7 +67,7 @@ class Rule:
 class RuleSet:
     """Rules ready to be run.
 
-    `checks` holds each distinct test once, by number. `rules` has one row per rule, with its
+    `checks` holds each distinct test once, numbered from 0. `rules` has one row per rule, with its
     details, the `reason` if it is unusable, `columns_used` and the `check_no` of its test.
     """
 
@@ -67,30 +80,54 @@ class RuleSet:
         numbers, rows = {None: _NO_CHECK}, []
         for rule in rules:
             if rule.check is None:
-                log.warning("unusable rule %s: %s", rule.rule_id, rule.reason)
+                _report(rule.rule_id, rule.reason)
             details = (getattr(rule, name) for name in RULE_DETAILS)
             number = numbers.setdefault(rule.check, len(numbers))
             rows.append((rule.rule_id, *details, rule.reason, list(rule.columns_used), number))
-        checks = {number: check or Condition(F.lit(False)) for check, number in numbers.items()}
-        return cls(local_rows(spark, rows, _RULES), checks)
+        return cls(local_rows(spark, rows, _RULES), _by_number(numbers))
 
     @classmethod
-    def from_registry(cls, registry: DataFrame, layout: Layout = AUDIT) -> RuleSet:
-        """Screen the rules of a registry table. Unusable ones are logged and never executed."""
+    def from_registry(
+        cls, registry: DataFrame, layout: Layout = AUDIT, downstream: Downstream | None = None
+    ) -> RuleSet:
+        """Screen the rules of a registry table. Unusable ones are logged and never executed.
+
+        Existence rules are usable only with the `downstream` tables that they name.
+        """
         spark = registry.sparkSession
+        judge = cache(partial(_judge, spark, layout, downstream))
         fetched = screen_rules(registry, layout).take(MAX_FETCHED_RULES + 1)
-        if len(fetched) <= MAX_FETCHED_RULES:
-            return cls.of(spark, _compiled(fetched, layout))
-
-        # One rule stands for all with the same text. In a struct, null equals null.
-        keyed = registry.withColumn("test", F.struct(*_TEST))
-        firsts = keyed.groupBy("test").agg(F.min("rule_id").alias("rule_id"))
-        screened = screen_rules(firsts.select("rule_id", "test.*"), layout)
-        fetched = collect_bounded(screened, MAX_CHECKS, "distinct conditions in the rule registry")
-        distinct = cls.of(spark, _compiled(fetched, layout))
-        verdicts = firsts.join(distinct.rules, "rule_id").drop("rule_id", *RULE_DETAILS)
-        rules = lookup_join(keyed, verdicts, ["test"]).select(*distinct.rules.columns)
-        return cls(measured_lookup(rules), distinct.checks)
+        if len(fetched) > MAX_FETCHED_RULES:
+            return cls._distributed(registry, layout, judge)
+        rules = []
+        for row in sorted(fetched, key=lambda row: row.rule_id):
+            check, *verdict = judge(_Screened.of(row))
+            rules.append(Rule(row.rule_id, check, *map(row.asDict().get, RULE_DETAILS), *verdict))
+        return cls.of(spark, rules)
+
+    @classmethod
+    def _distributed(
+        cls, registry: DataFrame, layout: Layout, judge: Callable[[_Screened], _Judgement]
+    ) -> RuleSet:
+        screened = checkpoint(screen_rules(registry.select(*_TEST).distinct(), layout))
+        is_hopeful = F.col("usable") | F.col("rule_type").eqNullSafe(EXISTS_IN)
+        numbers, judged = {None: _NO_CHECK}, []
+        for row in screened.where(is_hopeful).toLocalIterator():
+            check, columns_used, reason = judge(_Screened.of(row))
+            number = numbers.setdefault(check, len(numbers))
+            judged.append((row.rule_type, row.expression, reason, list(columns_used), number))
+        schema = f"rule_type string, expression string, {_VERDICT}"
+        hopeful = local_rows(registry.sparkSession, judged, schema)
+        hopeless = screened.where(~is_hopeful).withColumn("check_no", F.lit(_NO_CHECK))
+
+        # In a struct, null equals null.
+        test = F.struct(*_TEST)
+        verdicts = hopeful.unionByName(hopeless.select(*hopeful.columns)).withColumn("test", test)
+        joined = lookup_join(registry.withColumn("test", test), verdicts.drop(*_TEST), ["test"])
+        rules = measured_lookup(joined.select(*StructType.fromDDL(_RULES).names))
+        for row in rules.where("reason IS NOT NULL").select("rule_id", "reason").toLocalIterator():
+            _report(*row)
+        return cls(rules, _by_number(numbers))
 
     @property
     def dated_checks(self) -> dict[int, Check]:
@@ -109,21 +146,44 @@ class RuleSet:
         return lookup_join(rows, rules, ["check_no"]).drop("check_no")
 
 
-def _compiled(screened: Sequence[Row], layout: Layout) -> list[Rule]:
-    """Screened registry rows as rules. Those with the same text share one check."""
-    checks, rules = {}, []
-    for row in sorted(screened, key=lambda row: row.rule_id):
-        test = (row.rule_type, row.expression)
-        if test not in checks:
-            checks[test] = _check(row, layout)
-        details = map(row.asDict().get, RULE_DETAILS)
-        rules.append(Rule(row.rule_id, checks[test], *details, row.columns_used, row.reason))
-    return rules
-
-
-def _check(screened: Row, layout: Layout) -> Check | None:
-    if not screened.usable:
-        return None
-    if screened.rule_type == UNIQUE:
-        return Unique(tuple(map(layout.text_column, screened.columns_used)))
-    return Condition(compile_condition(screened.expression), screened.dated)
+class _Screened(NamedTuple):
+    """What the screen found out about a test. Rules that agree in it share one check."""
+
+    rule_type: str | None
+    expression: str | None
+    reason: str | None
+    columns_used: tuple[str, ...]
+    dated: bool
+
+    @classmethod
+    def of(cls, row: Row) -> _Screened:
+        return cls(row.rule_type, row.expression, row.reason, tuple(row.columns_used), row.dated)
+
+
+# A test's check, the columns that it reads, and the reason if it has no check.
+_Judgement = tuple[Check | None, Sequence[str], str | None]
+
+
+def _judge(
+    spark: SparkSession, layout: Layout, downstream: Downstream | None, test: _Screened
+) -> _Judgement:
+    if test.rule_type == EXISTS_IN and downstream:
+        key, _, table = (test.expression or "").partition(EXISTS_SEPARATOR)
+        if target := downstream.target(table, key):
+            return ExistsIn(layout.text_column(key), target.rows, key), [key], None
+        return None, [], "no such column in both the records and a downstream table"
+    if test.reason:
+        return None, [], test.reason
+    if test.rule_type == UNIQUE:
+        return Unique(tuple(map(layout.text_column, test.columns_used))), test.columns_used, None
+    if not compiles(spark, test.expression, layout):
+        return None, [], UNCOMPILABLE
+    return Condition(compile_condition(test.expression), test.dated), test.columns_used, None
+
+
+def _by_number(numbers: Mapping[Check | None, int]) -> dict[int, Check]:
+    return {number: check or Condition(F.lit(False)) for check, number in numbers.items()}
+
+
+def _report(rule_id: str, reason: str | None) -> None:
+    log.warning("unusable rule %s: %s", rule_id, reason)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.clock import utc_date
@@ -29,12 +29,17 @@ def with_defaults(runs: DataFrame) -> DataFrame:
     )
 
 
+def arrival_run_id() -> Column:
+    """The id of the run that a batch gets on arrival, which follows from `batch_id` alone."""
+    return stable_id("run", "batch_id")
+
+
 def arrival_runs(
     batches: DataFrame, arrived_at: str, dayfirst: bool, assessment_date: date | None = None
 ) -> DataFrame:
-    """The one run that each batch gets on arrival. Its id follows from the batch's alone."""
+    """The one run that each batch gets on arrival."""
     return batches.select(
-        stable_id("run", "batch_id").alias("run_id"),
+        arrival_run_id().alias("run_id"),
         "batch_id",
         F.col(arrived_at).alias("run_timestamp"),
         F.lit(assessment_date).cast("date").alias("assessment_date"),

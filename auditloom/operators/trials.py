@@ -9,12 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import compiled_apart
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.checks import CONDITIONS_PER_METHOD, FAILED_CHECKS, Condition, flag_checks
+from auditloom.operators.checks import (
+    CONDITIONS_PER_METHOD,
+    CONDITIONS_PER_PASS,
+    FAILED_CHECKS,
+    Condition,
+    flag_checks,
+)
 from auditloom.operators.conditions import compile_condition, screen_conditions
 from auditloom.operators.normalize import with_counts, with_dates
 from auditloom.operators.relational import (
@@ -28,8 +34,6 @@ from auditloom.operators.runs import RUN_SETTING, with_defaults
 from auditloom.operators.validation import Validation
 from auditloom.session import checkpoint
 
-CONDITIONS_PER_PASS = 250
-
 
 def dry_run(
     candidates: DataFrame,
@@ -64,16 +68,23 @@ def dry_run(
     )
 
 
+def numbered_conditions(
+    spark: SparkSession, expressions: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """Usable conditions with their number `n`, and whether a typed row meets the one of its `n`."""
+    numbers = local_rows(spark, enumerate(expressions), "n int, expression string")
+    cases = (F.when(F.expr(f"n = {n}"), compile_condition(e)) for n, e in enumerate(expressions))
+    answers = (compiled_apart(F.coalesce(*some)) for some in batched(cases, CONDITIONS_PER_METHOD))
+    return numbers, F.greatest(F.lit(False), *answers)
+
+
 def _count_matches(
     trials: DataFrame, records: DataFrame, expressions: list[str], layout: Layout
 ) -> DataFrame:
     """Count matches per trial. A record meets only the conditions proposed for its batch."""
-    numbers = local_rows(trials.sparkSession, enumerate(expressions), "n int, expression string")
+    numbers, holds = numbered_conditions(trials.sparkSession, expressions)
     numbered = measured_lookup(lookup_join(trials, numbers, ["expression"]).drop("expression"))
     paired = lookup_join(with_counts(records, layout), numbered, ["batch_id"])
-    cases = (F.when(F.expr(f"n = {n}"), compile_condition(e)) for n, e in enumerate(expressions))
-    answers = (compiled_apart(F.coalesce(*some)) for some in batched(cases, CONDITIONS_PER_METHOD))
-    holds = F.greatest(F.lit(False), *answers)
     counts = (
         with_dates(paired, layout)
         .groupBy(*RUN_SETTING, "n")
@@ -129,9 +140,12 @@ def _count_by_matches(validation: Validation, candidates: DataFrame, per_pass: i
         matches = F.when(~F.col("caught"), F.col(FAILED_CHECKS)).alias("matches")
         return flag_checks(records, checks).select("run_id", "record_id", "caught", matches)
 
-    passes = [matching(chunk) for chunk in collect_in_chunks(candidates, per_pass)]
-    matched = union_all(passes or [matching([])])
-    if len(passes) > 1:
+    chunks = collect_in_chunks(candidates, per_pass)
+    matched = matching(next(chunks, ()))
+    # The first pass accounts for every record, so the others need to store only their matches.
+    others = [checkpoint(matching(chunk).where("array_size(matches) > 0")) for chunk in chunks]
+    if others:
+        matched = union_all([matched, *others])
         matched = matched.groupBy("run_id", "record_id", "caught").agg(
             F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
         )

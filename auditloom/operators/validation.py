@@ -22,6 +22,7 @@ from auditloom.operators.runs import (
     newest_run_per_batch,
     with_defaults,
 )
+from auditloom.session import checkpoint
 
 PASSED = "Passed"
 FAILED = "Failed"
@@ -60,7 +61,7 @@ class Validation:
 
     def of_newest_run_per_batch(self) -> Validation:
         """The same validation with only the newest run of each batch."""
-        return replace(self, runs=newest_run_per_batch(self.runs))
+        return replace(self, runs=checkpoint(newest_run_per_batch(self.runs)))
 
     def flagged(self) -> DataFrame:
         """One typed row per run and record, with the numbers of the checks that it fails."""
@@ -84,7 +85,7 @@ class Validation:
     def summary_of(self, failures: DataFrame) -> DataFrame:
         """The same rows as `summary`, counted from `failures` that are already worked out."""
         sizes = self.records.groupBy("batch_id").agg(F.count("*").alias("total_records"))
-        every_check = F.explode(F.lit(list(self.rules.checks)))
+        every_check = F.explode(F.sequence(F.lit(0), F.lit(len(self.rules.checks) - 1)))
         checked = lookup_join(self._runs, sizes, ["batch_id"], "left")
         per_rule = self.rules.per_rule(
             checked.withColumn("check_no", every_check), *RULE_DETAILS, "reason"

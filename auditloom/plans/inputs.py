@@ -53,10 +53,16 @@ class Inputs:
         """A table with whatever schema its files have."""
         return self.spark.read.parquet(self.path(table_name))
 
-    def warehouse(self, *attached: Table, copied: tuple[Table, ...] = ()) -> Warehouse:
+    def warehouse(
+        self,
+        *attached: Table,
+        copied: tuple[Table, ...] = (),
+        downstream: tuple[Table, ...] = (tables.REPORT_CATALOG,),
+    ) -> Warehouse:
         """A new warehouse that reads the `attached` tables in place and has its own `copied`."""
         paths = {table.name: self.path(table.name) for table in attached}
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), paths)
+        targets = [table.name for table in downstream]
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), paths, targets)
         if copied:
             with warehouse.commit() as commit:
                 for table in copied:

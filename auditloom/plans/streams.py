@@ -1,6 +1,6 @@
 """Named queries that replay an input table through streaming stages and read their output.
 
-Each replay comes in several deliveries, with a stop and a restart from saved progress in between.
+Each replay takes two micro-batches, with a stop and a restart from saved progress in between.
 """
 
 from __future__ import annotations

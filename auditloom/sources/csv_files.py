@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.columns import quoted
 from auditloom.operators.relational import (
+    broadcast_if_small,
     collect_in_chunks,
     computed_once,
     lookup_join,
@@ -41,23 +42,32 @@ _LARGE_FILES_AT_ONCE = 10_000
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Checked CSV files, as one row per block of records. One row of each file `leads`."""
+    """Checked CSV files, as one row per block of records. One row of each file `leads`.
 
-    blocks: DataFrame
+    The blocks of large files, which are read `in_parts`, rest on stored text already.
+    """
+
+    whole: DataFrame
+    in_parts: Sequence[DataFrame] = ()
 
     @classmethod
     def read(cls, files: DataFrame) -> CsvFiles:
         """Check and cut landing files. Repeated deliveries of a `file_id` count once."""
         if "uri" not in files.columns:
             return cls(_blocks(files))
-        large = measured_lookup(files.where("uri IS NOT NULL").select(*_FILE, "uri"))
-        chunks = collect_in_chunks(large.select("uri").distinct(), _LARGE_FILES_AT_ONCE)
-        in_parts = (_blocks_of_large_files(large, chunk) for chunk in chunks)
-        return cls(union_all([_blocks(files.where("uri IS NULL")), *in_parts]))
+        large = measured_lookup(files.where("uri IS NOT NULL").select(*_FILE, "uri").distinct())
+        chunks = collect_in_chunks(large.select("uri"), _LARGE_FILES_AT_ONCE)
+        in_parts = [_blocks_of_large_files(large, chunk) for chunk in chunks]
+        return cls(_blocks(files.where("uri IS NULL")), in_parts)
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The blocks of all files."""
+        return union_all([self.whole, *self.in_parts])
 
     def checkpointed(self) -> CsvFiles:
         """The same files, checked only once however often they are used."""
-        return CsvFiles(checkpoint(self.blocks))
+        return CsvFiles(checkpoint(self.whole), self.in_parts)
 
     def accepted(self) -> DataFrame:
         """One row per readable file, with its `records_loaded` and `columns_count`."""
@@ -125,16 +135,15 @@ def _blocks(files: DataFrame, *part: str) -> DataFrame:
     full_blocks = F.greatest(F.array_size("blocks") - 1, F.lit(0)).cast("bigint")
     records = full_blocks * RECORDS_PER_BLOCK + F.zeroifnull(in_last_block)
     facts = (*_FILE, *part, "reason", "header", "records")
-    return (
-        judged.withColumn("records", records)
-        .select(*facts, F.posexplode_outer("blocks").alias("block_no", "block"))
-        .dropDuplicates(["file_id", *part, "block_no"])
-        .selectExpr(
-            *facts,
-            "block",
-            f"coalesce(block_no, 0) * {RECORDS_PER_BLOCK}L AS records_before",
-            "coalesce(block_no, 0) = 0 AS leads",
-        )
+    blocks = judged.withColumn("records", records).select(
+        *facts, F.posexplode_outer("blocks").alias("block_no", "block")
+    )
+    # Parts are distinct and spread out already.
+    return (blocks if part else blocks.dropDuplicates(["file_id", "block_no"])).selectExpr(
+        *facts,
+        "block",
+        f"coalesce(block_no, 0) * {RECORDS_PER_BLOCK}L AS records_before",
+        "coalesce(block_no, 0) = 0 AS leads",
     )
 
 
@@ -153,21 +162,23 @@ def _reason_to_reject() -> Column:
 def _blocks_of_large_files(files: DataFrame, chosen: Sequence[Row]) -> DataFrame:
     """Check the parts of the chosen files one by one, then add up their verdicts and counts."""
     parts = split_into_parts(files.sparkSession, [row.uri for row in chosen])
-    blocks = checkpoint(_blocks(lookup_join(parts, files, ["uri"]), "part_no"))
+    blocks = _blocks(lookup_join(parts, files, ["uri"]), "part_no")
     whole_file = Window.partitionBy("file_id")
     earlier = whole_file.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocks.where("leads").select(
-        "file_id",
-        "part_no",
-        F.max("reason").over(whole_file).alias("reason"),
-        F.sum("records").over(whole_file).alias("records"),
-        F.sum("records").over(earlier).alias("in_earlier_parts"),
+    totals = checkpoint(
+        blocks.where("leads").select(
+            *_FILE,
+            "part_no",
+            "header",
+            F.max("reason").over(whole_file).alias("reason"),
+            F.sum("records").over(whole_file).alias("records"),
+            F.sum("records").over(earlier).alias("in_earlier_parts"),
+        )
+    )
+    leading = totals.where("in_earlier_parts IS NULL").withColumn("leads", F.lit(True))
+    offsets = totals.where("reason IS NULL").select("file_id", "part_no", "in_earlier_parts")
+    before = F.col("records_before") + F.zeroifnull("in_earlier_parts")
+    numbered = blocks.join(broadcast_if_small(offsets), ["file_id", "part_no"]).withColumns(
+        {"records_before": before, "leads": F.lit(False)}
     )
-    rejoined = blocks.drop("reason", "records").join(totals, ["file_id", "part_no"])
-    return rejoined.withColumns(
-        {
-            "block": F.when(F.isnull("reason"), F.col("block")),
-            "records_before": F.col("records_before") + F.zeroifnull("in_earlier_parts"),
-            "leads": F.col("leads") & F.isnull("in_earlier_parts"),
-        }
-    ).drop("part_no", "in_earlier_parts")
+    return union_all([numbered, leading]).drop("part_no", "in_earlier_parts")

@@ -2,13 +2,20 @@
 
 Spark reads the lines of a file in parallel, but a line break may lie inside quotes, and a task
 can't know whether its lines start there. So each segment of lines is tried both ways. Two bits per
-segment then settle, in order, how every one really starts.
+segment then settle, in order, how every one really starts. The text is stored once and stays where
+it was read: only the ends of records that cross into the next segment are moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +25,10 @@ from auditloom.session import checkpoint
 from auditloom.sources.csv_form import PREAMBLE, RECORD, ends_inside_quotes
 from auditloom.sources.filesystem import literal_pattern
 
-LINES_PER_SEGMENT = 20_000
+# Executors can then run the functions below without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINES_PER_SEGMENT = 10_000
 
 
 def split_into_parts(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
@@ -27,7 +37,7 @@ def split_into_parts(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     The content of a part that isn't UTF-8 is null.
     """
     segments = checkpoint(_segments(spark, uris))
-    parts = checkpoint(_recut(segments.join(_starts(segments), ["uri", "place"])))
+    parts = _recut(segments.join(measured_lookup(_starts(segments)), ["uri", "place"]))
     first_record = F.regexp_extract("text", PREAMBLE + RECORD, 1).alias("header")
     firsts = parts.select("uri", F.col("part_no").alias("header_part"), first_record)
     headers = first_per(firsts.where("header != ''"), ["uri"], ["header_part"])
@@ -39,13 +49,26 @@ def split_into_parts(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
 def _segments(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """Runs of consecutive lines, as their `text` and their `place` in the file."""
     lines = spark.read.text(list(map(literal_pattern, uris)), lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS uri",
+        "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        r"try_validate_utf8(concat(value, '\n')) AS text",
+        r"binary(concat(value, '\n')) AS text",
+    )
+    return lines.mapInArrow(partial(_join_lines, LINES_PER_SEGMENT), lines.schema).selectExpr(
+        "url_decode(replace(file, '+', '%2B')) AS uri",
+        "struct(split, monotonically_increasing_id() AS segment_no) AS place",
+        "try_validate_utf8(string(text)) AS text",
     )
-    place = F.expr(f"struct(split, line_no div {LINES_PER_SEGMENT} AS segment_no) AS place")
-    return lines.groupBy("uri", place).agg(_joined_by("line_no"))
+
+
+def _join_lines(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring lines of one split, for which an aggregate would shuffle them all."""
+    for batch in batches:
+        starts = np.arange(len(batch)) % most == 0
+        for column in (batch["file"], batch["split"]):
+            starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(starts)
+        runs = pa.ListArray.from_arrays([*firsts, len(batch)], batch["text"])
+        yield batch.take(firsts).set_column(2, "text", pc.binary_join(runs, b""))
 
 
 def _starts(segments: DataFrame) -> DataFrame:
@@ -69,19 +92,25 @@ def _starts(segments: DataFrame) -> DataFrame:
         tried.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
         .withColumn("inside", F.pmod(or_else(decided.over(earlier), 0) + flips, 2) == 1)
         .withColumn("part_no", F.count_if(F.expr("NOT inside OR ends_a_record")).over(in_order))
-        .select("uri", "place", "inside", "part_no")
+        .select("uri", "place", "inside", "ends_a_record", "part_no")
     )
 
 
 def _recut(segments: DataFrame) -> DataFrame:
     """Hand the rest of each interrupted record back to the part in which it began."""
-    cut = segments.withColumn("rest", F.when(F.col("inside"), _rest_of_record()).otherwise(""))
-    pieces = cut.selectExpr(
+    begins_part = F.expr("NOT inside OR ends_a_record")
+    rest = F.when(F.col("inside"), _rest_of_record()).otherwise("")
+    ends = segments.where("inside").select(
         "uri",
         "place",
-        "stack(2, part_no - 1, rest, part_no, substr(text, length(rest) + 1)) AS (part_no, text)",
+        (F.col("part_no") - begins_part.cast("int")).alias("part_no"),
+        F.when(begins_part, rest).otherwise(F.col("text")).alias("text"),
     )
-    return pieces.where("part_no > 0").groupBy("uri", "part_no").agg(_joined_by("place"))
+    tails = ends.groupBy("uri", "part_no").agg(F.struct(_joined_by("place")).alias("tail"))
+    parts = segments.where(begins_part).join(measured_lookup(tails), ["uri", "part_no"], "left")
+    own = F.when(F.col("inside"), F.substr("text", F.length(rest) + 1)).otherwise(F.col("text"))
+    text = F.when(F.isnull("tail"), own).otherwise(F.concat(own, "tail.text"))
+    return parts.select("uri", "part_no", text.alias("text"))
 
 
 def _continued() -> Column:

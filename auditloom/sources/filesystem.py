@@ -3,14 +3,58 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A stream works a backlog off this many files at a time.
+FILES_PER_TRIGGER = 1000
+
+
+class ListedFile(NamedTuple):
+    """A file's full path, its size in bytes, and when it was last written in Unix milliseconds."""
+
+    uri: str
+    length: int
+    modified: int
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that, unlike Spark's default, ignores none for its age."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_TRIGGER)
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
+    """Every file below a folder, also those that Spark's own listing passes over."""
+    filesystem, path = _locate(spark, folder)
+    if not filesystem.exists(path):
+        return
+    commons = spark._jvm.org.apache.commons
+    iterators = commons.collections4.IteratorUtils
+    entries = iterators.toList(iterators.getIterator(filesystem.listStatus(path)))
+
+    def of_all(getter: str) -> list[str]:
+        # As one text, since fetching thousands of values from the JVM one by one takes seconds.
+        call = commons.collections4.TransformerUtils.invokerTransformer(getter)
+        values = commons.collections4.CollectionUtils.collect(entries, call)
+        return list(filter(None, commons.lang3.StringUtils.join(values, "\0\0").split("\0")))
+
+    getters = "isDirectory", "getPath", "getLen", "getModificationTime"
+    for is_folder, uri, length, modified in zip(*map(of_all, getters)):
+        if is_folder == "true":
+            yield from walk(spark, uri)
+        else:
+            yield ListedFile(uri, int(length), int(modified))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a place where none is yet, and return the copy's full path."""
+    settings = spark._jsc.hadoopConfiguration()
+    places = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, settings)
+    return qualified(spark, target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

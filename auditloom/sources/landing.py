@@ -1,8 +1,9 @@
-"""The landing folder, where files are delivered, as a DataFrame or a stream of files.
+"""The landing folder, where files are delivered, as DataFrames or a stream of files.
 
 A location whose name ends in ``.parquet`` is an archive: a table with one row per delivered file,
-which is how millions of small files are best kept. Any other location is a folder of plain files,
-of which Spark passes over the empty ones and those whose names start with ``.`` or ``_``.
+which is how millions of small files are best kept. Any other location is a folder of plain files.
+There every file counts, also an empty or hidden one, and a file that is written again under the
+same name is a new delivery.
 
 Both give `file_id`, `path` (relative to the folder), `arrived_at`, `uploaded_by` and `content`.
 A plain CSV file that is too large to be one value has a `uri` instead of its content.
@@ -10,19 +11,29 @@ A plain CSV file that is too large to be one value has a `uri` instead of its co
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from auditloom.operators.relational import local_rows, union_all
-from auditloom.sources.filesystem import file_stream, list_names, literal_pattern, qualified
+from auditloom.operators.relational import collect_in_chunks, local_rows, union_all
+from auditloom.session import scratch_folder
+from auditloom.sources.filesystem import copy_file, file_stream, literal_pattern, qualified, walk
 from auditloom.sources.tables import LANDING_FILES
 
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+# A backlog of plain files is opened, and so committed, this many at a time.
+FILES_PER_DELIVERY = 5000
+
+_LISTED = "path string, uri string, length long, modified long"
+
+# Spark's readers refuse files with the first kind of name, and unpack those with the second when
+# reading them by line. Such files are read from a copy with a plain name.
+_HIDDEN = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z")
+_PACKED = re.compile(r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -47,46 +58,73 @@ def edition_of(table_name: str) -> FileKind:
     return FileKind(f"lookups/{table_name}")
 
 
+def is_archive(location: str) -> bool:
+    """Whether the location is a table of files rather than a folder of them."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_landing(spark: SparkSession, location: str, kind: FileKind) -> DataFrame:
     """The files of one kind that lie in a landing folder or archive now."""
-    if not _is_archive(location) and not list_names(spark, f"{location}/{kind.folder}"):
-        return local_rows(spark, [], LANDING_FILES.schema)
-    return _files(spark, spark.read, location, kind).where(kind.matches())
+    if is_archive(location):
+        return LANDING_FILES.read(spark, location).where(kind.matches())
+    deliveries = list(open_files(list_files(spark, location, kind), kind))
+    return union_all(deliveries or [local_rows(spark, [], LANDING_FILES.schema)])
 
 
-def watch_landing(spark: SparkSession, location: str, kind: FileKind) -> DataFrame:
-    """The files of one kind as they arrive in a landing folder or archive.
+def watch_archive(spark: SparkSession, location: str, kind: FileKind) -> DataFrame:
+    """The files of one kind as they arrive in an archive."""
+    return file_stream(spark).schema(LANDING_FILES.schema).parquet(location).where(kind.matches())
 
-    Spark notices a plain file only once, so every delivery to a folder needs a new name.
-    """
-    return _files(spark, file_stream(spark), location, kind).where(kind.matches())
 
+def list_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+    """The `file_id`, `path` and whereabouts of a folder's files of one kind. None is opened."""
+    root = qualified(spark, folder).rstrip("/")
+    found = [(file.uri[len(root) + 1 :], *file) for file in walk(spark, f"{root}/{kind.folder}")]
+    return _identified(local_rows(spark, found, _LISTED)).where(kind.matches())
 
-def _is_archive(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
+
+def open_files(listed: DataFrame, kind: FileKind) -> Iterator[DataFrame]:
+    """The files that `list_files` gave, oldest first, in deliveries of bounded size."""
+    ordered = listed.orderBy("modified", "path").select("path", "uri", "length", "modified")
+    for chunk in collect_in_chunks(ordered, FILES_PER_DELIVERY):
+        yield _opened(listed.sparkSession, chunk, kind)
 
 
-def _files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str, kind: FileKind
-) -> DataFrame:
-    if _is_archive(location):
-        return reader.schema(LANDING_FILES.schema).parquet(location)
-    root = qualified(spark, location).rstrip("/")
-    path = F.substr(F.col("path"), F.lit(len(root) + 2))
-    binary = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
-    # As a pattern in braces, the folder can be watched before it exists.
-    folder = f"{{{kind.folder}}}" if isinstance(reader, DataStreamReader) else kind.folder
-    files = binary.load(f"{literal_pattern(root)}/{folder}").select(
-        F.xxhash64(path, "modificationTime", "length").alias("file_id"),
-        path.alias("path"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.lit(None).cast("string").alias("uploaded_by"),
-        "content",
-        F.col("path").alias("uri"),
-        "length",
+def _identified(listed: DataFrame) -> DataFrame:
+    arrived_at = F.timestamp_millis("modified")
+    return listed.withColumns(
+        {
+            "file_id": F.xxhash64("path", arrived_at, "length"),
+            "arrived_at": arrived_at,
+            "uploaded_by": F.lit(None).cast("string"),
+        }
     )
-    if not kind.splittable:
-        return files.drop("uri", "length")
-    whole = files.where(F.col("length") <= MAX_WHOLE_FILE_BYTES).drop("uri")
-    large = files.where(F.col("length") > MAX_WHOLE_FILE_BYTES).drop("content")
-    return union_all([whole, large]).drop("length")
+
+
+def _opened(spark: SparkSession, files: Sequence[Row], kind: FileKind) -> DataFrame:
+    whole, others = [], []
+    for path, uri, length, modified in files:
+        is_large = kind.splittable and length > MAX_WHOLE_FILE_BYTES
+        copied = bool(length and (_HIDDEN.search(uri) or (is_large and _PACKED.search(uri))))
+        readable = copy_file(spark, uri, scratch_folder(spark, "file")) if copied else uri
+        group = others if is_large or not length else whole
+        group.append((path, readable, length, modified, copied))
+
+    def described(rows: list[tuple]) -> DataFrame:
+        return _identified(local_rows(spark, rows, f"{_LISTED}, copied boolean"))
+
+    parts = []
+    if others:
+        is_empty = F.col("length") == 0
+        instead = {"content": F.when(is_empty, b""), "uri": F.when(~is_empty, F.col("uri"))}
+        parts.append(described(others).withColumns(instead).select(*LANDING_FILES.columns, "uri"))
+    if whole:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        contents = reader.load([literal_pattern(uri) for _, uri, *_ in whole])
+        found = contents.withColumnRenamed("path", "uri").join(
+            F.broadcast(described(whole)), ["uri", "length"]
+        )
+        # A file that was written again since it was listed is left to the next listing.
+        unchanged = found.where("copied OR modificationTime = arrived_at")
+        parts.append(unchanged.select(*LANDING_FILES.columns))
+    return union_all(parts)

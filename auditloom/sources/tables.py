@@ -57,13 +57,24 @@ def _fields(listing: str) -> dict[str, str]:
 
 _LINEAGE = _fields("batch_id, loaded_at timestamp, source_file")
 _RUN = _fields("run_id, batch_id, run_timestamp timestamp")
+
+# The columns that staging adds to a record's own.
+STAGING_COLUMNS = ("record_id", *_LINEAGE, "other_columns")
+
 _RULE = _fields("rule_id, rule_name, severity, dimension, rule_type, expression, description")
 
 
 def staging_table(layout: Layout) -> Table:
     """Loaded records as text. `other_columns` keeps what the layout has no column for."""
     columns = _fields("record_id bigint") | dict.fromkeys(layout.columns, "string") | _LINEAGE
-    return Table(layout.staging_table, columns | {"other_columns": "map<string,string>"})
+    columns |= {"other_columns": "map<string,string>"}
+    return Table(layout.staging_table, columns, sorted_by=("batch_id",))
+
+
+def gated_table(layout: Layout, outcome: str) -> Table:
+    """Staged records with all their columns, their `outcome` at the gate and the rules failed."""
+    verdict = _fields("outcome, failed_rule_ids array<string>")
+    return Table(f"{layout.name}_{outcome}", staging_table(layout).columns | verdict)
 
 
 def failures_table(layout: Layout) -> Table:
@@ -96,7 +107,7 @@ DATASETS = Table(
     _fields(
         "batch_id, file_id bigint, dataset_name, source_file, staging_table, "
         "records_loaded bigint, columns_count bigint, region, uploaded_by, "
-        "uploaded_at timestamp, status"
+        "uploaded_at timestamp, status, first_record_id bigint"
     ),
 )
 
@@ -159,7 +170,15 @@ PREDICTIONS = Table(
     | _fields(
         "total_records bigint, rules_failed bigint, total_failed_records bigint, "
         "confidence_score double, projected_score double, predicted_score double, basis, "
-        "model_rationale"
+        "model_rationale, impact_rows bigint"
+    ),
+)
+CATALOG_DRIFT = Table("catalog_drift", _fields("run_id, drifted_records bigint"))
+MAPPING_OUTCOMES = Table(
+    "mapping_outcomes",
+    _fields(
+        "run_id, mapping_name, target_table, join_key, verdict, impact_rows bigint, "
+        "drifted_records bigint"
     ),
 )
 
@@ -205,11 +224,11 @@ RULE_PROPOSALS = Table(
         "proposal_id, created_at timestamp, created_by, status, source, run_id, confidence double, "
         "rule_name, description, expression, severity, dimension, suggested_tests, notes, "
         "reviewed_by, reviewed_at timestamp, reviewer_note, approved_rule_id, reply_id bigint, "
-        "usable boolean, matched_count bigint"
+        "usable boolean, matched_count bigint, rule_type"
     ),
     key=("proposal_id",),
 )
-MINED_RUNS = Table("mined_runs", _fields("run_id, drifted_records bigint, expression"))
+MINED_RUNS = Table("mined_runs", _fields("run_id, expression"))
 ALERT_OUTBOX = Table(
     "alert_outbox",
     _fields(
@@ -227,3 +246,5 @@ SERVICE_MESSAGES = Table(
 )
 UNDECODABLE_MESSAGES = Table("undecodable_messages", SERVICE_MESSAGES.columns)
 EVENTS = Table("events", _fields("topic, subject_id, published_at timestamp, payload"))
+
+DECLARED = {value.name: value for value in list(globals().values()) if isinstance(value, Table)}

@@ -3,7 +3,8 @@
 Every write goes to a new directory, ``<table>/commit=<id>``. Once all of a job's writes have
 succeeded it creates the marker file ``commits/<id>``, and readers take only directories that have
 a marker. No data is moved, overwritten or deleted, so this holds on object stores too, and
-former versions stay readable. Run one instance of a given job at a time.
+former versions stay readable. Run one instance of a given job at a time. Different jobs may
+overlap: of two that would undo each other's change, the one that ends later fails.
 """
 
 from __future__ import annotations
@@ -17,28 +18,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.clock import utc_date
+from auditloom.functions.columns import quoted
 from auditloom.operators.relational import collect_bounded, last_per, lookup_join, union_all
 from auditloom.session import Starter, checkpoint, concurrently
 from auditloom.sources.filesystem import create_marker, file_stream, list_names, make_folder
-from auditloom.sources.tables import Table
+from auditloom.sources.tables import DECLARED, Table
 
 _PREFIX = "commit="
 
 # Marks a directory that holds a whole table, superseding those before it.
 _WHOLE = "-whole"
 
+# The commit that first wrote a row. Its directory says so, and after a compaction this column.
+_ORIGIN = "origin_commit"
+
+
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table that this one builds on. Nothing was stored; run it again."""
+
 
 class Warehouse:
     """The tables below `root`.
 
     `attached` maps table names to Parquet data kept elsewhere. It is the starting content of that
-    table, and is only ever read.
+    table, and is only ever read. `downstream` restricts the tables that impact mappings and
+    existence rules may name; by default that is every stored or attached one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, attached: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        attached: Mapping[str, str] | None = None,
+        downstream: Collection[str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self._attached = dict(attached or {})
+        self._downstream = downstream
         self._listeners: dict[str, Callable[[], None]] = {}
 
     def commits(self) -> list[str]:
@@ -53,6 +70,22 @@ class Warehouse:
         """The table's rows now, or right after the commit `as_of`. Later commits don't show."""
         return self._read(table, [c for c in self.commits() if as_of is None or c <= as_of])
 
+    def downstream_names(self) -> list[str]:
+        """The names of the tables that mappings and existence rules can refer to."""
+        if self._downstream is not None:
+            return sorted(self._downstream)
+        stored = set(list_names(self.spark, self.root)) - {"commits", "progress"}
+        return sorted(stored | self._attached.keys())
+
+    def open(self, name: str) -> DataFrame:
+        """A table by its name. One that the library doesn't declare has its files' schema."""
+        if name in DECLARED:
+            return self.read(DECLARED[name])
+        stored = self._directories(Table(name, {}), self.commits())
+        location = f"{self.root}/{name}/{stored[-1]}" if stored else self._attached[name]
+        columns = dict(self.spark.read.parquet(location).drop(_ORIGIN).dtypes)
+        return self.read(Table(name, columns))
+
     def read_near(self, table: Table, index: Table, keys: DataFrame) -> DataFrame:
         """A part of the table that has all its rows for `keys`, however long its history is.
 
@@ -60,29 +93,52 @@ class Warehouse:
         The commits in which it lists none of `keys` are left out.
         """
         commits = self.commits()
-        indexed = set(self._directories(table, commits)) & set(self._directories(index, commits))
+        current = _since_last_whole(self._directories(table, commits))
+        indexed = set(current) & set(self._directories(index, commits))
         if len(indexed) > 1:
-            listed = self._scan(index, sorted(indexed)).join(keys, keys.columns, "left_semi")
-            wanted = collect_bounded(listed.select("commit").distinct(), len(indexed), "commits")
-            unwanted = indexed - {f"{_PREFIX}{row.commit}" for row in wanted}
-            commits = [commit for commit in commits if f"{_PREFIX}{commit}" not in unwanted]
+            listed = self._read(_with_origin(index), commits).join(keys, keys.columns, "left_semi")
+            distinct = listed.select(_ORIGIN).distinct()
+            origins = collect_bounded(distinct, len(commits) + 1, "commits")
+            wanted = {f"{_PREFIX}{origin}" for (origin,) in origins}
+            # An index that was replaced as a whole no longer tells where its keys came from.
+            if not any(name.endswith(_WHOLE) for name in wanted):
+                unwanted = indexed - wanted
+                commits = [commit for commit in commits if f"{_PREFIX}{commit}" not in unwanted]
         return self._read(table, commits)
 
     def read_added(self, table: Table, commits: Collection[str]) -> DataFrame:
         """Only the rows that the given commits wrote to the table."""
         return self._scan(table, self._directories(table, commits)).drop("commit")
 
+    def read_appended(self, table: Table, commits: Collection[str]) -> DataFrame:
+        """`read_added` without the rows that a compaction or replacement wrote."""
+        appended = [d for d in self._directories(table, commits) if not d.endswith(_WHOLE)]
+        return self._scan(table, appended).drop("commit")
+
     def unseen(self, rows: DataFrame, keys: Sequence[str], *tables: Table) -> DataFrame:
         """Those of `rows` whose keys are in none of the tables. This makes a job safe to rerun."""
         stored = [self.read(table).select(*keys) for table in tables if self.has(table)]
         return lookup_join(rows, union_all(stored), keys, "left_anti") if stored else rows
 
     @contextmanager
-    def commit(self) -> Iterator[Commit]:
-        """Group writes. They show when the block ends, and never if it or one of them raises."""
-        commit_id = f"{len(self.commits()) + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def commit(
+        self, basis: Collection[str] | None = None, builds_on: Sequence[Table] = ()
+    ) -> Iterator[Commit]:
+        """Group writes. They show when the block ends, and never if it or one of them raises.
+
+        `basis` holds the `commits` from before the job read its input, by default the present
+        ones. The block fails with `ConcurrentChange` if a later commit has written a table that
+        this one replaces or `builds_on`, or has replaced a table that this one adds to.
+        """
+        present = self.commits()
+        commit_id = f"{len(present) + 1:010d}-{uuid.uuid4().hex[:12]}"
         with concurrently(self.spark) as start:
-            yield Commit(self, commit_id, start)
+            commit = Commit(self, commit_id, start)
+            yield commit
+        if later := set(self.commits()) - set(present if basis is None else basis):
+            for table, exclusive in [*commit.claims, *((table, True) for table in builds_on)]:
+                if any(exclusive or d.endswith(_WHOLE) for d in self._directories(table, later)):
+                    raise ConcurrentChange(f"{table.name} was changed by another job meanwhile")
         create_marker(self.spark, f"{self.root}/commits", commit_id)
         for listener in self._listeners.values():
             listener()
@@ -114,8 +170,15 @@ class Warehouse:
                     commit.append(table, self.read(table))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that has had many small commits, while no job writes to it."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        """Rewrite a table that has had many small commits, clustered by its `sorted_by`."""
+        basis, table = self.commits(), _with_origin(table)
+        rows = self._read(table, basis)
+        if table.sorted_by:
+            # The hash spreads a large batch or run over several files.
+            plain = (name for name, kind in table.columns.items() if not kind.startswith("map"))
+            rows = rows.repartitionByRange(*table.sorted_by, F.hash(*map(quoted, plain)))
+        with self.commit(basis) as commit:
+            commit.replace(table, rows if table.sorted_by else rows.hint("rebalance"))
 
     def after_each_commit(self, name: str, listener: Callable[[], None]) -> None:
         """Call `listener` after every commit made through this object. Names are unique."""
@@ -133,11 +196,10 @@ class Warehouse:
 
     def _read(self, table: Table, commits: Collection[str]) -> DataFrame:
         directories = self._directories(table, commits)
-        wholes = [place for place, name in enumerate(directories) if name.endswith(_WHOLE)]
-        if table.name in self._attached and not wholes:
+        if table.name in self._attached and not any(d.endswith(_WHOLE) for d in directories):
             base, later = table.read(self.spark, self._attached[table.name]), directories
         else:
-            current = directories[max(wholes, default=0) :]
+            current = _since_last_whole(directories)
             base, later = self._scan(table, current[:1]).drop("commit"), current[1:]
         if not later:
             return base
@@ -158,7 +220,19 @@ class Warehouse:
         folder = f"{self.root}/{table.name}"
         day = ", day date" if table.daily_by else ""
         reader = self.spark.read.schema(f"{table.schema}, commit string{day}")
-        return reader.option("basePath", folder).parquet(*(f"{folder}/{d}" for d in directories))
+        rows = reader.option("basePath", folder).parquet(*(f"{folder}/{d}" for d in directories))
+        if _ORIGIN in table.columns:
+            rows = rows.withColumn(_ORIGIN, F.coalesce(_ORIGIN, "commit"))
+        return rows
+
+
+def _since_last_whole(directories: list[str]) -> list[str]:
+    wholes = [place for place, name in enumerate(directories) if name.endswith(_WHOLE)]
+    return directories[max(wholes, default=0) :]
+
+
+def _with_origin(table: Table) -> Table:
+    return table.with_columns({_ORIGIN: "string"})
 
 
 class Commit:
@@ -166,6 +240,8 @@ class Commit:
 
     def __init__(self, warehouse: Warehouse, commit_id: str, start: Starter):
         self.id = commit_id
+        # Each table written, and whether it was replaced.
+        self.claims: list[tuple[Table, bool]] = []
         self._warehouse = warehouse
         self._start = start
         self._writes: dict[str, Future] = {}
@@ -186,6 +262,7 @@ class Commit:
     def _write(self, table: Table, rows: DataFrame, directory: str) -> None:
         if table.name in self._writes:
             raise ValueError(f"this commit has already written to {table.name}")
+        self.claims.append((table, directory.endswith(_WHOLE)))
         rows = table.conform(rows)
         partitions = ["day"] if table.daily_by else []
         if partitions:

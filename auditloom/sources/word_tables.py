@@ -7,6 +7,7 @@ out the cells; everything that gives them meaning is done by DataFrame operators
 from __future__ import annotations
 
 import io
+import posixpath
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -45,7 +46,10 @@ def read_table_rows(documents: DataFrame) -> DataFrame:
     A cell that spans several columns is repeated, and tables nested in a cell are ignored. A file
     that isn't a Word document gives a single row, numbered -1, with the `error`.
     """
-    distinct = documents.select("file_id", "content").dropDuplicates(["file_id"])
+    # Sized by their zipped bytes, the tasks would be far too few for the work of parsing.
+    files = documents.select("file_id", "content")
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = files.repartition(tasks, "file_id").dropDuplicates(["file_id"])
     return distinct.mapInArrow(_read_batches, from_arrow_schema(pa.schema(_TABLE_ROW)))
 
 
@@ -68,7 +72,7 @@ def _read_document(content: bytes) -> list[tuple]:
     # A damaged archive can raise almost anything, and must cost only its own document.
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            (body,) = ElementTree.fromstring(archive.read("word/document.xml")).findall(f"{_W}body")
+            (body,) = ElementTree.fromstring(archive.read(_main_part(archive))).findall(f"{_W}body")
         tables = [[_cells(row) for row in _parts(table, "tr")] for table in _parts(body, "tbl")]
     except Exception as error:
         return [(-1, 0, -1, None, f"not a Word document: {error}")]
@@ -80,6 +84,15 @@ def _read_document(content: bytes) -> list[tuple]:
     ]
 
 
+def _main_part(archive: zipfile.ZipFile) -> str:
+    """The part that the package's relationships name as the document, else the usual one."""
+    if "_rels/.rels" in archive.namelist():
+        for relationship in ElementTree.fromstring(archive.read("_rels/.rels")):
+            if relationship.get("Type", "").endswith("/officeDocument"):
+                return posixpath.normpath(relationship.get("Target")).lstrip("/")
+    return "word/document.xml"
+
+
 def _cells(row: Element) -> list[str]:
     cells = []
     for cell in _parts(row, "tc"):

@@ -13,10 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from auditloom.jobs.ingest import new_files
 from auditloom.operators.messages import as_messages, of_topic
 from auditloom.operators.relational import collect_bounded
 from auditloom.session import default_settings
 from auditloom.sources.filesystem import file_stream
+from auditloom.sources.landing import FileKind, is_archive, watch_archive
 from auditloom.sources.tables import EVENTS, Table
 from auditloom.sources.warehouse import Warehouse
 
@@ -59,6 +61,33 @@ class Stage:
             return writer.start()
 
 
+class PollingStage(Stage):
+    """A stage whose stream is only a clock. Its handler finds the work, and keeps track of it."""
+
+    def catch_up(self) -> None:
+        """Look for work once."""
+        self.handle(self.stream)
+
+
+def landing_stage(
+    warehouse: Warehouse, name: str, landing: str, kind: FileKind, loaded: Table, handle: Handler
+) -> Stage:
+    """A stage for the files of one kind that are neither in the table `loaded` nor rejected.
+
+    Spark's file stream notices a path only once, and never an empty or hidden file. So a plain
+    folder is listed at every trigger, and its files are told apart by path, time and length.
+    """
+    if is_archive(landing):
+        return Stage(warehouse, name, watch_archive(warehouse.spark, landing, kind), handle)
+
+    def poll(_: DataFrame) -> None:
+        for files in new_files(warehouse, landing, kind, loaded):
+            handle(files)
+
+    clock = warehouse.spark.readStream.format("rate").load()
+    return PollingStage(warehouse, f"{name}-clock", clock, poll)
+
+
 def message_stage(
     warehouse: Warehouse, name: str, topic: str, messages: DataFrame | None, handle: Handler
 ) -> Stage:
@@ -70,7 +99,7 @@ def message_stage(
     # batch or run isn't visible yet.
     def handle_commits(commits: DataFrame) -> None:
         ids = [row.commit_id for row in collect_bounded(commits, COMMITS_PER_DELIVERY, "commits")]
-        events = of_topic(warehouse.read_added(EVENTS, ids), topic)
+        events = of_topic(warehouse.read_appended(EVENTS, ids), topic)
         if not events.isEmpty():
             handle(as_messages(events))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.text import non_empty
 from auditloom.jobs.consult import write_rules_with
 from auditloom.jobs.handbooks import load_handbooks
-from auditloom.jobs.ingest import ingest_files, newest_staged_batch
+from auditloom.jobs.ingest import Sender, ingest_files, newest_staged_batch
 from auditloom.jobs.propose import mine_finished_runs, propose_for_runs
 from auditloom.jobs.validate import Validator, known_runs
 from auditloom.operators.messages import BATCH_LOADED, NEW_PROPOSAL, RUN_COMPLETE, decode
@@ -24,35 +24,38 @@ from auditloom.operators.model_calls import Model
 from auditloom.operators.notices import proposal_alerts
 from auditloom.operators.runs import arrival_runs, newest_run_id
 from auditloom.session import checkpoint
-from auditloom.sources.landing import EXPORTS, HANDBOOKS, watch_landing
-from auditloom.sources.tables import ALERT_OUTBOX, UNDECODABLE_MESSAGES
+from auditloom.sources.landing import EXPORTS, HANDBOOKS
+from auditloom.sources.tables import ALERT_OUTBOX, DATASETS, REGISTRY_HISTORY, UNDECODABLE_MESSAGES
 from auditloom.sources.warehouse import Warehouse
-from auditloom.streaming.stage import Stage, message_stage
+from auditloom.streaming.stage import Stage, landing_stage, message_stage
 
 
 def event_chain(
-    warehouse: Warehouse, landing: str, dayfirst: bool = False, model: Model | None = None
+    warehouse: Warehouse,
+    landing: str,
+    dayfirst: bool = False,
+    model: Model | None = None,
+    sender: Sender = Sender(),
 ) -> list[Stage]:
     """The stages from arriving exports to alerts, in order, linked by the stored events."""
     return [
-        ingest_stage(warehouse, landing),
+        ingest_stage(warehouse, landing, sender),
         validation_stage(warehouse, dayfirst=dayfirst),
         proposal_stage(warehouse, model=model, mine=True),
         alert_stage(warehouse),
     ]
 
 
-def ingest_stage(warehouse: Warehouse, landing: str) -> Stage:
+def ingest_stage(warehouse: Warehouse, landing: str, sender: Sender = Sender()) -> Stage:
     """Watch a landing folder, and stage each new CSV export as its own batch."""
-    files = watch_landing(warehouse.spark, landing, EXPORTS)
-    return Stage(warehouse, "ingest", files, partial(ingest_files, warehouse))
+    handle = partial(ingest_files, warehouse, sender=sender)
+    return landing_stage(warehouse, "ingest", landing, EXPORTS, DATASETS, handle)
 
 
 def handbook_stage(warehouse: Warehouse, landing: str, templates: DataFrame) -> Stage:
     """Watch a landing folder, and turn each new handbook into a registry version."""
-    files = watch_landing(warehouse.spark, landing, HANDBOOKS)
     handle = partial(load_handbooks, warehouse, templates=templates)
-    return Stage(warehouse, "handbooks", files, handle)
+    return landing_stage(warehouse, "handbooks", landing, HANDBOOKS, REGISTRY_HISTORY, handle)
 
 
 def validation_stage(

@@ -136,10 +136,12 @@ def word_table(*rows: Sequence[str]) -> str:
     return "<w:tbl>" + "".join(lines) + "</w:tbl>"
 
 
-def word_file(*body: str) -> bytes:
+def word_file(*body: str, part: str = "word/document.xml") -> bytes:
     namespace = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
     xml = f'<w:document xmlns:w="{namespace}"><w:body>{"".join(body)}</w:body></w:document>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr("word/document.xml", xml)
+        archive.writestr(part, xml)
+        main = f'<Relationship Type="relationships/officeDocument" Target="/{part}"/>'
+        archive.writestr("_rels/.rels", f"<Relationships>{main}</Relationships>")
     return content.getvalue()

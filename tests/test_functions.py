@@ -31,10 +31,20 @@ def test_counts_are_truncated_and_anything_else_is_zero(spark):
     limits = {"9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63)}
     others = ["Three", "2d", "1,200", "NaN", "Infinity", "", None, "0x1F", "٣", "1e", "."]
     too_large = ["9223372036854775808", "1e19", "1e400"]
+    numbers |= {f"0.{'9' * 20}e0": 0, f"-1{'9' * 50}e-50": -1, f"0.{'0' * 1500}7e1501": 7}
     expected = numbers | limits | dict.fromkeys(others + too_large, 0)
     check(spark, coercion.to_count, ["string"], expected)
 
 
+def test_the_first_form_that_gives_a_real_date_wins(spark):
+    forms = ["d-M-yyyy", "M-d-yyyy", "yyyy-MM-dd HH:mm:ss", "yyyy.MM.dd", "dd/MM/yyyy"]
+    august_13 = ["13-8-2026", "08-13-2026", "2026-08-13 23:59:59", "2026.08.13", "13/08/2026"]
+    no_date = ["2026-08-13 24:00:00", "2026x08x13", "2026.8.13", "31/02/2026", " 13/08/2026", None]
+    expected = dict.fromkeys(august_13, date(2026, 8, 13)) | dict.fromkeys(no_date)
+    expected["3-8-2026"] = date(2026, 8, 3)
+    check(spark, lambda text: coercion.to_date_by_forms(text, forms), ["string"], expected)
+
+
 def test_dates_are_read_in_one_order_only(spark):
     expected = {
         ("3-8-2026", True): date(2026, 8, 3),

@@ -82,3 +82,9 @@ def test_the_handbook_that_arrived_last_is_the_registry_whenever_it_is_loaded(sp
         (1, 2, ["R001", "R015"], [], []),
         (2, 4, ["X1"], ["R001"], ["R015"]),
     ]
+
+
+def test_the_main_part_may_have_any_name(spark):
+    content = word_file(word_table(["found"]), part="word/document2.xml")
+    files = frame(spark, tables.LANDING_FILES, landing_file(1, "functional-docs/1.docx", content))
+    assert values(cells_of(read_table_rows(files)), "text", "readable") == [("found", True)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import threading
+import time
 
 import pytest
 
@@ -51,6 +53,25 @@ def test_a_model_s_rules_are_screened_tried_and_proposed_once(spark, warehouse):
     assert warehouse.read(tables.MODEL_REPLIES).count() == 7
 
 
+def test_calls_overlap_and_a_stop_keeps_the_answers_so_far(spark, warehouse):
+    questions = spark.range(120).selectExpr("'r' AS run_id", "'t' AS task", "string(id) AS subject")
+
+    def slow_model(_) -> str:
+        time.sleep(0.1)
+        return threading.current_thread().name.rpartition("_")[2]
+
+    warehouse.after_each_commit("stop", lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        consult_model(warehouse, questions, slow_model, concurrency=1000, per_commit=60)
+    threads = values(warehouse.read(tables.MODEL_REPLIES), "reply_text")
+    assert 0 < len(threads) < 120 and len(set(threads)) > 1
+
+    warehouse.after_each_commit("stop", lambda: None)
+    consult_model(warehouse, questions, lambda _: "later")
+    answers = values(warehouse.read(tables.MODEL_REPLIES), "reply_text")
+    assert answers == threads + ["later"] * (120 - len(threads))
+
+
 def test_a_failed_call_is_stored_and_repeated_only_on_request(spark, warehouse):
     rows = [("r1", "root_cause", None, "good"), ("r1", "root_cause", "R1", "bad")]
     questions = local_rows(spark, rows, "run_id string, task string, subject string, prompt string")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from auditloom.jobs.seed import install_standard_rules
 from auditloom.jobs.validate import Validator
-from auditloom.sources import tables
+from auditloom.sources import filesystem, tables
 from auditloom.streaming import stages
 from auditloom.streaming.issue_status import issue_status_stage
 from auditloom.streaming.stage import Stage, watch_table
@@ -116,3 +116,12 @@ def test_a_late_action_is_counted_but_never_overwrites_a_newer_one(spark, wareho
     shown = ("application_id", "action_id", "status", "actions")
     statuses = values(warehouse.read(tables.ISSUE_STATUS), *shown)
     assert statuses == [("A", "b", "Closed", 2), ("B", "d", "Open", 2)]
+
+
+def test_a_backlog_is_worked_off_in_several_commits(warehouse, inbox, send, monkeypatch):
+    monkeypatch.setattr(filesystem, "FILES_PER_TRIGGER", 2)
+    for number in range(3):
+        send(tables.LANDING_FILES, landing_file(number, f"incoming/{number}.csv", export({})))
+    stages.ingest_stage(warehouse, inbox).catch_up()
+    assert len(warehouse.commits()) == 2
+    assert values(warehouse.read(tables.AUDIT_RECORDS), "record_id") == [1, 2, 3]

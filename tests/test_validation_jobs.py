@@ -88,8 +88,10 @@ def test_an_upload_survives_failed_mining_and_the_next_call_completes_it(
     with monkeypatch.context() as patch:
         patch.setattr(upload, "mine_finished_runs", break_down)
         report = upload.process_uploads(ruled, str(landing), dayfirst=True)
-    assert values(report, *shown) == [(1, 2, None, None)] * 2
+    assert values(report, *shown) == [(1, 2, 19, None)] * 2
 
+    # Mining builds on the stored failures, and never gets to see the rules.
+    monkeypatch.delattr(Validator, "rules")
     for _ in range(2):
         report = upload.process_uploads(ruled, str(landing), dayfirst=True)
     pattern = "app_status = 'Active' AND mfa_enabled IS DISTINCT FROM 'Yes'"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditloom.sources.tables import Table
-from auditloom.sources.warehouse import Warehouse
+from auditloom.sources.warehouse import ConcurrentChange, Warehouse
 from tests.builders import frame, store, values
 
 ITEMS = Table("items", {"id": "string", "size": "int"})
@@ -70,5 +70,23 @@ def test_an_index_spares_reading_the_commits_of_other_keys(spark, warehouse):
     store(warehouse, ITEMS, item("unlisted"))
     wanted = frame(spark, INDEX, item("b"))
     assert values(warehouse.read_near(ITEMS, INDEX, wanted), "id") == ["b", "unlisted"]
+    warehouse.compact(INDEX)
+    opened, scan = [], warehouse._scan
+    warehouse._scan = lambda table, folders: opened.append(len(folders)) or scan(table, folders)
+    assert values(warehouse.read_near(ITEMS, INDEX, wanted), "id") == ["b", "unlisted"]
+    assert opened == [1, 1, 1]
     warehouse.compact(ITEMS)
     assert "b" in values(warehouse.read_near(ITEMS, INDEX, wanted), "id")
+
+
+def test_of_two_jobs_that_would_undo_each_other_the_later_fails(spark, warehouse):
+    ours, theirs = (frame(spark, ITEMS, item(name)) for name in ("ours", "theirs"))
+    for own, other in [("replace", "replace"), ("append", "replace"), ("replace", "append")]:
+        with pytest.raises(ConcurrentChange), warehouse.commit() as commit:
+            getattr(commit, own)(ITEMS, ours)
+            getattr(warehouse, other)(ITEMS, theirs)
+        assert "ours" not in values(warehouse.read(ITEMS), "id")
+    with warehouse.commit() as commit:
+        commit.append(ITEMS, ours)
+        warehouse.append(ITEMS, theirs)
+    assert "ours" in values(warehouse.read(ITEMS), "id")
