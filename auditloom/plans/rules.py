@@ -11,8 +11,9 @@ from auditloom.jobs.propose import propose, screen_replies
 from auditloom.jobs.review import apply_reviews
 from auditloom.operators import handbooks, mining, proposals, trials
 from auditloom.operators.conditions import EXPRESSION, screen_rules
+from auditloom.operators.example_cases import run_suggested_tests
 from auditloom.operators.issues import Findings
-from auditloom.plans.inputs import PROPOSER_TABLES, Inputs
+from auditloom.plans.inputs import ASSESSMENT_DATE, DAYFIRST, PROPOSER_TABLES, Inputs
 from auditloom.session import checkpoint
 from auditloom.sources import tables
 from auditloom.sources.landing import HANDBOOKS, read_landing
@@ -86,6 +87,12 @@ def candidate_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return tried.select("proposal_id", "usable", "total_records", "matched_count", "reason")
 
 
+def proposal_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pending proposal's condition agrees with the test cases that came with it."""
+    waiting = proposals.pending(Inputs(spark, data_dir).read(tables.RULE_PROPOSALS))
+    return run_suggested_tests(waiting, ASSESSMENT_DATE, DAYFIRST)
+
+
 def rule_adoption_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pending proposals that, taken in turn, catch most records which no rule catches."""
     inputs = Inputs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 The statements share no logic with the Spark code and aim at being obvious, not fast, which makes
 them a check on it. Each file holds one SELECT and may read the other files' results by name.
+This module only assembles them; whoever runs them brings the DuckDB connection.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from collections.abc import Sequence
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-import duckdb
-
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
@@ -30,9 +29,8 @@ def names() -> set[str]:
     return set(_FILES)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view for each ``<table>.parquet`` in the folder."""
-    database = duckdb.connect()
+def with_tables(database, data_dir: str):
+    """The connection, with a view for each ``<table>.parquet`` in the folder."""
     database.execute("SET TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
@@ -40,7 +38,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def usable_conditions(database: duckdb.DuckDBPyConnection) -> list[str]:
+def usable_conditions(database) -> list[str]:
     """The conditions in the tables that are boolean and free of function calls and subqueries."""
     records = database.sql(statement("run_records"))
 
@@ -49,7 +47,7 @@ def usable_conditions(database: duckdb.DuckDBPyConnection) -> list[str]:
             return False
         try:
             return records.select(f"({text})").types == ["BOOLEAN"]
-        except duckdb.Error:
+        except Exception:
             return False
 
     texts = database.sql(statement("stated_conditions")).fetchall()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.audit_pack import standard_rules
+from auditloom.jobs.publish import publish_records
 from auditloom.jobs.validate import Validator
 from auditloom.layout import AUDIT
 from auditloom.operators import controls
@@ -60,6 +61,15 @@ def failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the records that break no critical rule, hold back the rest, and read both back."""
+    stored = tables.AUDIT_RECORDS, tables.VALIDATION_RUNS, tables.RULE_REGISTRY
+    warehouse = Inputs(spark, data_dir).warehouse(*stored)
+    return union_all(map(warehouse.read, publish_records(warehouse))).select(
+        "record_id", "batch_id", "application_id", "source_file", "outcome", "failed_rule_ids"
+    )
+
+
 def validate_newest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validator on the newest batch, and read back each rule's stored results."""
     warehouse = Inputs(spark, data_dir).warehouse(tables.AUDIT_RECORDS, *VALIDATOR_TABLES)

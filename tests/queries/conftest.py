@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 
 from auditloom.plans import named_queries, sql
@@ -18,7 +19,7 @@ def data_dir(samples) -> str:
 
 @pytest.fixture(scope="package")
 def stated(data_dir) -> Stated:
-    return Stated(sql.connect(data_dir))
+    return Stated(sql.with_tables(duckdb.connect(), data_dir))
 
 
 @pytest.fixture(scope="package")

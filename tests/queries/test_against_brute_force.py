@@ -6,6 +6,7 @@ import json
 import re
 from datetime import date
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -44,7 +45,7 @@ def exported_records(exports) -> list[dict]:
 @pytest.fixture(scope="module")
 def uploaded(data_dir, exports, exported_records) -> Stated:
     """The SQL statements over the exports, each file being one batch with one run."""
-    database = sql.connect(data_dir)
+    database = sql.with_tables(duckdb.connect(), data_dir)
     accepted = [dict(file_id=f["file_id"], arrived_at=f["arrived_at"]) for f in exports if f["csv"]]
     database.register("accepted", pa.Table.from_pylist(accepted))
     database.register("exported", pa.Table.from_pylist(exported_records))
@@ -137,6 +138,30 @@ def test_stream_ingest_files(result, exports):
     assert_same(result("stream_ingest_files"), expected)
 
 
+def test_regional_upload_exposure(result, exports, uploaded):
+    laws, scopes = uploaded.select("FROM regulations"), {}
+    for row in sorted(uploaded["rule_failures"], key=lambda row: row["record_id"]):
+        issue = row["rule_id"], row["application_id"]
+        scopes.setdefault(row["run_id"], {}).setdefault(issue, row["regulatory_scope"])
+
+    def exposure(file: dict) -> dict:
+        is_northern = file["path"].startswith("incoming/north/")
+        region, sender = ("Veloria", "north.desk") if is_northern else ("United States", "Unknown")
+        in_scope = scopes.get(file["file_id"], {}).values()
+        violated = [law for scope in in_scope for law in laws if law["regulation_code"] == scope]
+        codes = {law["regulation_code"] for law in laws if law["country"] == region}
+        return dict(
+            file_id=file["file_id"],
+            region=region,
+            uploaded_by=sender if file["uploaded_by"] is None else file["uploaded_by"],
+            regulation_codes=sorted(codes),
+            violations=len(violated),
+            regional_violations=sum(law["country"] == region for law in violated),
+        )
+
+    assert_same(result("regional_upload_exposure"), [exposure(f) for f in exports if f["csv"]])
+
+
 def test_upload_to_score(result, uploaded):
     impact = [row["run_id"] for row in uploaded["target_impact"]]
     drift = [row["batch_id"] for row in uploaded["target_drift"]]

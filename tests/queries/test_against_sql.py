@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 
+import duckdb
 import pytest
 
 from auditloom.audit_pack import standard_rules
@@ -26,7 +27,7 @@ def test_query_returns_what_its_sql_states(name, result, stated):
 
 
 def test_standard_rule_summary(spark, result, data_dir):
-    database = sql.connect(data_dir)
+    database = sql.with_tables(duckdb.connect(), data_dir)
     database.from_arrow(standard_rules(spark).toArrow()).create_view("rule_registry")
     assert_same(result("standard_rule_summary"), Stated(database)["rule_summary"])
 
