@@ -1,6 +1,6 @@
 """Toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
-Texts are TF-IDF vectors over the terms that are significantly more common in toxic examples: a few
+Texts are TF-IDF vectors over the terms that are far more common in toxic examples: a few
 abusive words in a long text would otherwise drown in its topic. Neighbours are found by exact
 cosine in a block-max index, vote by their nearness, and the vote is calibrated by predicting each
 example from all the others.
@@ -36,7 +36,10 @@ _DOUBT = 0.2
 # Added to every cosine distance, so that an identical example doesn't silence all others.
 _LEAST_DISTANCE = 0.05
 
-# A term is telling if its G statistic is this many times the logarithm of the number of terms.
+# A term is telling if it is so many times as common in toxic examples as in the others, and its G
+# statistic so many times the logarithm of the number of terms. Given enough examples, significance
+# alone would admit common words, which tell nothing and make every search visit every block.
+_LEAST_EXCESS = 10
 _SIGNIFICANCE = 1.5
 
 _EVIDENCE = pa.list_(
@@ -194,7 +197,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         - _log_likelihood(F.lit(all_toxic), F.lit(total))
     )
     least = _SIGNIFICANCE * math.log(terms.count() or 1)
-    in_excess = terms.where(toxic * total > holders * all_toxic)
+    clean = holders - toxic
+    in_excess = terms.where(toxic * (total - all_toxic) >= _LEAST_EXCESS * clean * all_toxic)
     telling = in_excess.withColumn("g", g_statistic).where(F.col("g") >= least)
     chosen = telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term").toArrow()
     return np.sort(chosen["term"].to_numpy().view(np.uint64))
