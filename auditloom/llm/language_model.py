@@ -7,7 +7,7 @@ down to a uniform choice among the known words and one unknown. The weight depen
 on the bucket, a power of two, of the context's count. To learn it, a share of the training texts is
 deleted from the counts, and expectation-maximisation finds, order by order, the weights under which
 the retained counts predict that share best. Texts are then scored with all training counts. No
-n-gram is pruned, and no count passes through the driver.
+n-gram is pruned, and no count is ever collected.
 
 A null or empty text is just its end token. Repeated rows count and score as often as they occur,
 and ids may be null. Without training text every token is the unknown word, and all scores are 0.
@@ -35,7 +35,7 @@ _BUCKETS = 64
 _STEPS_PER_DOUBLING = 32
 _LEAST_RATIO = 2.0**-40
 
-_EM_ROUNDS = 500
+_EM_ITERATIONS = 500
 _EM_TOLERANCE = 1e-7
 
 _SCORES = (
@@ -74,8 +74,7 @@ def score_corpus(
     """Learn from the rows for which `is_training` is true, and score all rows.
 
     Texts are deleted by their hash, so copies never vouch for each other. A task works on about
-    `block_tokens` tokens at once, at some 100 bytes each; raise it as far as memory allows on a
-    large corpus, where fewer blocks exchange fewer and longer messages.
+    `block_tokens` tokens at once, at some 100 bytes each.
     """
     deleted = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(delete_one_in)) == 0
     role = F.when(is_training, F.when(deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
@@ -148,7 +147,7 @@ def _best_weights(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray) -
     """Each bucket's weight by EM. One imagined token for either side keeps it off 0 and 1."""
     totals = np.bincount(buckets, tokens, _BUCKETS)
     weights = np.full(_BUCKETS, 0.5)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_ITERATIONS):
         own = weights[buckets] * ratios
         explained = np.bincount(buckets, tokens * own / (own + 1 - weights[buckets]), _BUCKETS)
         weights, before = (explained + 1) / (totals + 2), weights

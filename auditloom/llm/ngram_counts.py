@@ -4,6 +4,10 @@ Documents are packed into blocks of about a million tokens. Each block sends its
 with their counts in it, to the shards that own their hash ranges. A shard sums the counts and
 answers each block in the order in which it asked, so answers need no keys. However common an n-gram
 is, a block asks for it once. N-grams are told apart by 64-bit hashes.
+
+With millions of shards, a block's message to each would hold a single n-gram. So nobody writes to
+more than `FAN_OUT` ranges: relays merge the questions about a wide range, ask about its parts as if
+they were blocks, and pass the answers back. Messages then stay long however large the corpus is.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +31,26 @@ from auditloom.llm.words import chained, split_words
 # A document's `role`. Retained and deleted ones together are the training text.
 RETAINED, DELETED, UNSEEN = range(3)
 
+FAN_OUT = 1024
+
 # Stand in for the hashes of the end of a text and of what lies before its start.
 _END, _START = 0, 1
 
 _BLOCK = (
     "role long, n_tokens long, doc_ids array<long>, lengths binary, lexicon binary, codes binary"
 )
-_QUESTION = "shard long, block long, role long, gaps binary, counts binary"
+_QUESTION = "shard long, block long, role long, gaps binary, training binary, retained binary"
 _ANSWER = "shard long, block long, role long, training binary, retained binary, n_distinct long"
 
 
+class _Tally(NamedTuple):
+    """Sorted distinct n-grams, with their counts in the training and in the retained text."""
+
+    keys: np.ndarray
+    training: np.ndarray
+    retained: np.ndarray
+
+
 class Block:
     """The tokens of some documents: their words, A-Z lower-cased, and one end each."""
 
@@ -63,10 +78,9 @@ class Block:
         """For each order in `answers`: the count of the n-gram that ends in each token."""
         orders = pc.max(answers["order"]).as_py()
         for order, keys in zip(range(1, orders + 1), self.ngrams()):
-            parts = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")[column]
             places = self._codes if order == 1 else np.unique(keys, return_inverse=True)[1]
-            counts = np.concatenate([_unpack(part) for part in parts.to_pylist()])
-            yield counts.view(np.int64)[places]
+            own = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
+            yield _joined(own[column])[places]
 
 
 def pack_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
@@ -96,28 +110,35 @@ def look_up(blocks: DataFrame, order: int, n_tokens: int, shard_tokens: int) ->
     `n_distinct` adds up to the number of distinct n-grams in the training text.
     """
     parallelism = blocks.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_tokens / shard_tokens), parallelism)
+    n_shards = max(math.ceil(n_tokens / shard_tokens), parallelism, 2)
+    n_ranges = min(n_shards, FAN_OUT)
 
     def ask(batches: Batches) -> Batches:
-        edges = np.arange(n_shards, dtype=np.uint64) * ((2**64 - 1) // n_shards)
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
             ngrams = next(islice(Block(row).ngrams(), order - 1, None))
             keys, counts = np.unique(ngrams, return_counts=True)
-            cuts = np.append(np.searchsorted(keys, edges), len(keys))
-            shards = np.flatnonzero(np.diff(cuts))
-            parts = [slice(cuts[shard], cuts[shard + 1]) for shard in shards]
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "block": pa.repeat(row["block"][0], len(shards)),
-                    "role": pa.repeat(row["role"][0], len(shards)),
-                    "gaps": [_pack(_gaps(keys[part])) for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
-                }
-            )
-
-    answers = blocks.mapInArrow(ask, _QUESTION).groupBy("shard").applyInArrow(_answer, _ANSWER)
-    return stored(answers.withColumn("order", F.lit(order)))
+            block, role = row["block"][0].as_py(), row["role"][0].as_py()
+            tally = _Tally(keys, counts * (role != UNSEEN), counts * (role == RETAINED))
+            yield from _questions(block, role, tally, n_ranges).to_batches()
+
+    answers = _answered(blocks.mapInArrow(ask, _QUESTION), n_ranges, n_shards)
+    return answers.withColumn("order", F.lit(order))
+
+
+def _answered(questions: DataFrame, n_ranges: int, n_shards: int) -> DataFrame:
+    """The stored answers to questions that are cut into `n_ranges`, by relays if that's too few."""
+    if n_ranges == n_shards:
+        return stored(questions.groupBy("shard").applyInArrow(_answer, _ANSWER))
+    lanes, finer = math.ceil(n_shards / n_ranges), min(n_shards, n_ranges * FAN_OUT)
+    relay = F.col("shard") * lanes + F.pmod(F.xxhash64("block"), F.lit(lanes))
+    relays = stored(questions.withColumn("relay", relay)).groupBy("relay")
+
+    def ask_onward(asked: pa.Table) -> pa.Table:
+        # A relay needs both counts, as a deleted block does.
+        return _questions(asked["relay"][0].as_py(), DELETED, _merge(asked)[0], finer)
+
+    answers = _answered(relays.applyInArrow(ask_onward, _QUESTION), finer, n_shards)
+    return stored(relays.cogroup(answers.groupBy("block")).applyInArrow(_pass_back, _ANSWER))
 
 
 def _block(role: int, parts: Sequence[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -136,37 +157,73 @@ def _block(role: int, parts: Sequence[tuple[pa.Array, np.ndarray, np.ndarray]])
     )
 
 
+def _questions(block: int, role: int, tally: _Tally, n_ranges: int) -> pa.Table:
+    shards = (tally.keys // (2**64 // n_ranges + 1)).view(np.int64)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    parts = [slice(*bounds) for bounds in pairwise([*starts, len(shards)])]
+    return pa.table(
+        {
+            "shard": shards[starts],
+            "block": [block] * len(parts),
+            "role": [role] * len(parts),
+            "gaps": [_pack(_gaps(tally.keys[part])) for part in parts],
+            "training": [_pack(tally.training[part]) for part in parts],
+            "retained": [_pack(tally.retained[part]) for part in parts],
+        }
+    )
+
+
+def _merge(questions: pa.Table) -> tuple[_Tally, list[np.ndarray]]:
+    """The sum of all questions, and where in it the n-grams of each one are."""
+    asked = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    sums = (np.bincount(places, _joined(questions[name])) for name in ("training", "retained"))
+    return _Tally(keys, *sums), np.split(places, np.cumsum(list(map(len, asked)))[:-1])
+
+
 def _answer(questions: pa.Table) -> pa.Table:
-    keys = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
-    bounds = np.cumsum([0, *map(len, keys)])
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_unpack(part) for part in questions["counts"].to_pylist()])
-    askers = questions["role"].to_numpy()
-    roles = np.repeat(askers.astype(np.int8), np.diff(bounds))
-    training = np.bincount(places, counts * (roles != UNSEEN))
-    retained = np.bincount(places, counts * (roles == RETAINED))
-
-    asked = [places[start:end] for start, end in pairwise(bounds)]
-    for_weights = (_pack(retained[p]) if role == DELETED else b"" for p, role in zip(asked, askers))
+    tally, places = _merge(questions)
+    return _replies(questions, places, tally, np.count_nonzero(tally.training))
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    (tally, places), answers = _merge(questions), answers.sort_by("shard")
+    totals = _Tally(tally.keys, _joined(answers["training"]), _joined(answers["retained"]))
+    return _replies(questions, places, totals, pc.sum(answers["n_distinct"]).as_py())
+
+
+def _replies(
+    questions: pa.Table, places: Sequence[np.ndarray], totals: _Tally, n_distinct: int
+) -> pa.Table:
+    wanted = zip(places, questions["role"].to_numpy() == DELETED)
     return pa.table(
         {
             **{name: questions[name] for name in ("shard", "block", "role")},
-            "training": [_pack(training[part]) for part in asked],
-            "retained": list(for_weights),
-            "n_distinct": [np.count_nonzero(training)] + [0] * (len(asked) - 1),
+            "training": [_pack(totals.training[part]) for part in places],
+            "retained": [_pack(totals.retained[part]) if wants else b"" for part, wants in wanted],
+            "n_distinct": [n_distinct] + [0] * (len(places) - 1),
         }
     )
 
 
+def _joined(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpack(part) for part in parts.to_pylist()]).view(np.int64)
+
+
 def _gaps(ordered: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:] - ordered[:-1]])
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, with their bytes of equal significance side by side so that they compress."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Whole numbers in as few bytes as all need, like bytes side by side so that they compress."""
+    width = max(1, math.ceil(int(values.max()).bit_length() / 8))
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view("<u8").ravel()

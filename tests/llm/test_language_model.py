@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from auditloom.llm import ngram_counts
 from auditloom.llm.language_model import score_corpus
 from tests.llm.corpora import ODD_ROWS, documents, word, words_of
 
@@ -81,6 +82,16 @@ def test_scores_follow_from_the_counts_and_weights(scored, training):
     assert sum(row.score for row in unseen) > 0.6 * sum(row.base_score for row in unseen)
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    def scores() -> list:
+        docs = documents(spark, ROWS[:200])
+        return sorted(score_corpus(docs, docs.doc_id >= 0, 2, block_tokens=400).scores.collect())
+
+    direct = scores()
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", 3)
+    assert scores() == direct
+
+
 def test_probabilities_sum_to_one(scored, training):
     counts = Counts(training)
     tokens = [gram[0] for gram in counts.grams if len(gram) == 1] + [" unknown"]
