@@ -31,6 +31,8 @@ _LOCATOR = "struct<file: string, row: bigint>"
 _ARRIVAL = f"digest binary, doc_id bigint, n_chars int, locator {_LOCATOR}"
 _SIGHTING = f"{_ARRIVAL}, first_id bigint, first {_LOCATOR}, variant binary"
 
+_ALL_FILES = 2**31 - 1
+
 
 def sha256(content: Column) -> Column:
     """The SHA-256 digest of bytes, as bytes."""
@@ -42,8 +44,9 @@ class CopyTracker:
     """Follows the Parquet files of `source` and remembers in `state_folder` what it has seen.
 
     It may be stopped at any point and caught up again, also after more files have arrived.
-    `files_per_step` bounds a micro-batch. The state is spread, for good, over as many stores as
-    the session has shuffle partitions at the first start.
+    Texts are digested `files_per_step` files at a time. All new digests then meet the state in one
+    step, so that a file which holds the first copy of some hit is fetched only once per call. The
+    state is spread, for good, over as many stores as the first session has shuffle partitions.
     """
 
     spark: SparkSession
@@ -55,7 +58,7 @@ class CopyTracker:
     def catch_up(self) -> CopyTracker:
         """Handle all files that have arrived since the last call."""
         arrivals_folder = f"{self.state_folder}/arrivals"
-        digests = self._watch(_as_pattern(self.source), _DOCUMENT).select(
+        digests = self._watch(_as_pattern(self.source), _DOCUMENT, self.files_per_step).select(
             self.digest(_content()).alias("digest"),
             "doc_id",
             F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
@@ -63,7 +66,7 @@ class CopyTracker:
         )
         self._run("digests", digests.writeStream.format("parquet").option("path", arrivals_folder))
 
-        arrivals = self._watch(arrivals_folder, _ARRIVAL)
+        arrivals = self._watch(arrivals_folder, _ARRIVAL, _ALL_FILES)
         timed = arrivals.withColumn("step_time", F.current_timestamp())
         first = F.min(F.struct("step_time", "doc_id", "locator")).alias("holder")
         state = timed.groupBy("digest").agg(first)
@@ -98,8 +101,8 @@ class CopyTracker:
             "locator",
         )
 
-    def _watch(self, path: str, schema: str) -> DataFrame:
-        reader = file_stream(self.spark).option("maxFilesPerTrigger", self.files_per_step)
+    def _watch(self, path: str, schema: str, files_per_step: int) -> DataFrame:
+        reader = file_stream(self.spark).option("maxFilesPerTrigger", files_per_step)
         return reader.schema(schema).parquet(path)
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:

@@ -41,7 +41,7 @@ def test_full_bytes_decide_even_if_all_digests_collide(spark, inbox, tmp_path):
 def test_state_outlives_restarts_and_a_repeated_step(spark, inbox, tmp_path, monkeypatch):
     state = str(tmp_path / "state")
     documents(spark, [(5, "one two"), (6, "three")]).write.parquet(inbox)
-    CopyTracker(spark, inbox, state).catch_up()
+    CopyTracker(spark, inbox, state, files_per_step=1).catch_up()
 
     def record_then_stop(*arguments, record=exact_dedup.create_marker):
         record(*arguments)
