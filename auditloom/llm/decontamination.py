@@ -11,8 +11,9 @@ weigh too little to reach the threshold with any item aren't fingerprinted, whic
 
 Words are lower-cased runs of letters and digits. A shingle weighs less the more items hold it, so
 a template that the items share counts for little. An item with fewer words than a shingle is one
-shingle. Texts without words match nothing, nor does a document shorter than the item. Rows that
-share an id, null included, are reported together; empty tables give no matches.
+shingle, and a document shorter than the item is one window, filled up with blanks. Texts without
+words match nothing. Rows that share an id, null included, are reported together, and empty tables
+give no matches.
 """
 
 from __future__ import annotations
@@ -202,13 +203,14 @@ def _known_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
-    """`doc`, `start` and `passage` of the windows that lie within their document."""
+    """`doc`, `start` and `passage` of the windows that lie within their document or hold it."""
     wanted = starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("wanted"))
     worded = attach(texts, stored(wanted), ["doc"]).select("doc", "wanted", _words().alias("words"))
+    passage = "array_join(slice(words, start + 1, n_words), ' ')"
     return (
         worded.select("doc", "words", F.inline("wanted"))
-        .where("start + n_words <= size(words)")
-        .selectExpr("doc", "start", "array_join(slice(words, start + 1, n_words), ' ') AS passage")
+        .where("start + n_words <= size(words) OR start = 0")
+        .selectExpr("doc", "start", f"{passage} || repeat(' _', n_words - size(words)) AS passage")
     )
 
 

@@ -53,8 +53,9 @@ def brute_force(rows, matching: Matching) -> dict:
     best = {}
     for doc_id, text in ((row[0], words(row[1])) for row in rows):
         for item_id, item in ((item_id, words(text)) for item_id, text in ITEMS):
-            for start in range(len(text) - len(item) + 1) if item else ():
-                ours, theirs = shingles(text[start : start + len(item)]), shingles(item)
+            filled = text + ["_"] * (len(item) - len(text))
+            for start in range(len(filled) - len(item) + 1) if item else ():
+                ours, theirs = shingles(filled[start : start + len(item)]), shingles(item)
                 similarity = weight(ours & theirs) / weight(ours | theirs)
                 if similarity < matching.threshold:
                     continue
@@ -79,6 +80,7 @@ def test_every_window_within_radius_and_threshold_is_found(
         (3, f"{prose(31, 5)} ÜBER DEN WOLKEN 3\nENGEL wer weiß"),
         (4, f"{TEMPLATE} {prose(32, 20)}"),
         (5, f"{' '.join(first.split()[:30])} {prose(33, 40)}"),
+        (6, first.rpartition(" ")[0]),
         (None, "a tiny item"),
         *(
             (100 + n, f"{prose(n + 40, n % 4)} {edited(second, range(n, 60, 15 + 3 * n))} end")
@@ -89,6 +91,7 @@ def test_every_window_within_radius_and_threshold_is_found(
     found = {(m.doc_id, m.item_id): (m.similarity, m.distance, m.start) for m in matches}
     assert len(found) == len(matches) and found == brute_force(rows, matching)
     assert found[2, 1] == found[2, 23] == (1.0, 0, 20) and (3, 3) in found and (None, 20) in found
+    assert found[6, 1][0] == 55 / 57
     assert any(distance > 4 for _, distance, _ in found.values())
     assert not any(doc_id == 4 for doc_id, _ in found)
 
