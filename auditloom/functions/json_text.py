@@ -76,7 +76,7 @@ def json_member(text: ColumnOrName, name: str) -> Column:
     """A member of the `first_object` as JSON text, or null if it is absent or null.
 
     It is read apart from the others, as no variant can hold an object that repeats a key. Such a
-    member is returned as it was written.
+    member keeps all its keys.
     """
     member = first_object(text, [name])[name]
     rewritten = F.when(~F.is_variant_null(member), F.to_json(member))

@@ -18,6 +18,7 @@ from auditloom.operators.issues import Findings
 from auditloom.operators.messages import run_complete_events
 from auditloom.operators.relational import (
     broadcast_if_small,
+    fetched_if_few,
     local_rows,
     lookup_join,
     measured_lookup,
@@ -28,7 +29,6 @@ from auditloom.operators.rules import RuleSet
 from auditloom.operators.runs import RUN_TAGS, newest_run_id, with_defaults
 from auditloom.operators.scoring import run_scores, with_predictions
 from auditloom.operators.validation import Validation
-from auditloom.session import checkpoint
 from auditloom.sources import tables
 from auditloom.sources.tables import Table, failures_table
 from auditloom.sources.warehouse import Commit, Warehouse
@@ -82,10 +82,11 @@ class Validator:
     def validate_runs(self, runs: DataFrame) -> None:
         """Carry out those of `runs` that aren't finished, all in one pass and one commit."""
         waiting = self.warehouse.unseen(runs, ["run_id"], tables.FINISHED_RUNS)
-        if waiting.isEmpty():
+        runs = fetched_if_few(tables.FINISHED_RUNS.conform(with_defaults(waiting)))
+        if runs.isEmpty():
             return
         with self.warehouse.commit() as commit:
-            runs = self._store(commit, tables.FINISHED_RUNS, with_defaults(waiting))
+            self._store(commit, tables.FINISHED_RUNS, runs.hint("rebalance"))
             validation = self.validation_of(runs)
             failures = self._store(commit, failures_table(self.layout), validation.failures())
             impact = self._impact_of(failures)
@@ -164,8 +165,7 @@ def replies_to(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
 
 def finished_runs_not_in(warehouse: Warehouse, table: Table) -> DataFrame:
     """The finished runs for which a later job has no rows in its `table` yet."""
-    runs = warehouse.read(tables.FINISHED_RUNS)
-    return checkpoint(warehouse.unseen(runs, ["run_id"], table)) if warehouse.has(table) else runs
+    return fetched_if_few(warehouse.unseen(warehouse.read(tables.FINISHED_RUNS), ["run_id"], table))
 
 
 def known_runs(warehouse: Warehouse) -> DataFrame:

@@ -23,6 +23,8 @@ _BYTES_PER_VALUE = 16
 # Up to this many keys go into a filter, which lets a scan skip the files that lack them.
 _MAX_LISTED_KEYS = 100
 
+_MAX_FETCHED_ROWS = 10_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -67,16 +69,32 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure whether the rows are small enough to be sent to every executor."""
+    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
     lengths = (f"coalesce(octet_length(string({quoted(name)})), 0L)" for name in rows.columns)
     row_size = " + ".join([*lengths, str(_BYTES_PER_VALUE * len(rows.columns))])
-    (size,) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()
-    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+    sizes = rows.selectExpr(f"{row_size} AS size")
+    # The sizes of a local relation are worked out in planning, and fetched without a job.
+    if _optimised(sizes).nodeName() != "LocalRelation":
+        sizes = sizes.agg(F.zeroifnull(F.sum("size")))
+    return sum(size for (size,) in sizes.collect()) <= limit
 
 
 def is_small_table(rows: DataFrame) -> bool:
     """`fits_broadcast` for stored rows. They aren't read if their files alone are too large."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= MAX_BROADCAST_BYTES and fits_broadcast(rows)
+    estimate = int(str(_optimised(rows).stats().sizeInBytes()))
+    return estimate <= MAX_BROADCAST_BYTES and fits_broadcast(rows)
+
+
+def fetched_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow rows that a job uses many times, as a local relation if few and else checkpointed."""
+    few = rows.limit(_MAX_FETCHED_ROWS + 1).toArrow()
+    if len(few) > _MAX_FETCHED_ROWS:
+        return checkpoint(rows)
+    return rows.sparkSession.createDataFrame(few, rows.schema) if len(few) else rows.limit(0)
+
+
+def _optimised(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

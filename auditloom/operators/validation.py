@@ -13,7 +13,7 @@ from auditloom.functions.scores import percentage
 from auditloom.layout import AUDIT, Layout
 from auditloom.operators.checks import FAILED_CHECKS, count_failures, flag_checks
 from auditloom.operators.normalize import with_counts, with_dates
-from auditloom.operators.relational import fits_broadcast, lookup_join, narrowed_to
+from auditloom.operators.relational import fetched_if_few, fits_broadcast, lookup_join, narrowed_to
 from auditloom.operators.rules import RULE_DETAILS, RuleSet
 from auditloom.operators.runs import (
     RUN_SETTING,
@@ -22,7 +22,6 @@ from auditloom.operators.runs import (
     newest_run_per_batch,
     with_defaults,
 )
-from auditloom.session import checkpoint
 
 PASSED = "Passed"
 FAILED = "Failed"
@@ -61,7 +60,7 @@ class Validation:
 
     def of_newest_run_per_batch(self) -> Validation:
         """The same validation with only the newest run of each batch."""
-        return replace(self, runs=checkpoint(newest_run_per_batch(self.runs)))
+        return replace(self, runs=fetched_if_few(newest_run_per_batch(self.runs)))
 
     def flagged(self) -> DataFrame:
         """One typed row per run and record, with the numbers of the checks that it fails."""

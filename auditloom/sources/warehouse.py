@@ -22,7 +22,7 @@ from auditloom.functions.columns import quoted
 from auditloom.operators.relational import collect_bounded, last_per, lookup_join, union_all
 from auditloom.session import Starter, checkpoint, concurrently
 from auditloom.sources.filesystem import create_marker, file_stream, list_names, make_folder
-from auditloom.sources.tables import DECLARED, Table
+from auditloom.sources.tables import DECLARED, REPORT_CATALOG, Table
 
 _PREFIX = "commit="
 
@@ -42,7 +42,7 @@ class Warehouse:
 
     `attached` maps table names to Parquet data kept elsewhere. It is the starting content of that
     table, and is only ever read. `downstream` restricts the tables that impact mappings and
-    existence rules may name; by default that is every stored or attached one.
+    existence rules may name; by default these are the report catalog and all stored or attached.
     """
 
     def __init__(
@@ -75,7 +75,7 @@ class Warehouse:
         if self._downstream is not None:
             return sorted(self._downstream)
         stored = set(list_names(self.spark, self.root)) - {"commits", "progress"}
-        return sorted(stored | self._attached.keys())
+        return sorted({REPORT_CATALOG.name, *stored, *self._attached})
 
     def open(self, name: str) -> DataFrame:
         """A table by its name. One that the library doesn't declare has its files' schema."""

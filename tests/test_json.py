@@ -80,7 +80,7 @@ def test_the_newest_reply_stands_even_if_the_call_failed(spark):
 
 
 def test_a_repeated_key_inside_a_document_costs_no_member(spark):
-    tests = '[{"a": 1, "a": 2}]'
+    tests = '[{"a":1,"a":2}]'
     reply = frame(spark, MODEL_REPLIES, dict(reply_text=f'{{"name": "n", "tests": {tests}}}'))
     found = with_members(reply, texts=["name"], documents=["tests"])
     assert values(found, "parsed", "name", "tests") == [(True, "n", tests)]
