@@ -16,6 +16,7 @@ from auditloom.jobs.validate import (
 from auditloom.operators import mining, proposals
 from auditloom.operators.drift import drift_per_target
 from auditloom.operators.messages import new_proposal_events
+from auditloom.operators.relational import fetched_if_few
 from auditloom.operators.replies import FAILURE_PATTERN
 from auditloom.operators.runs import newest_run
 from auditloom.operators.trials import dry_run
@@ -47,8 +48,9 @@ def propose_for_runs(warehouse: Warehouse, runs: DataFrame) -> None:
 
     A suggestion drawn from failures is first tried on the batch that prompted it.
     """
-    answered = proposals.suggestions(warehouse.read(tables.MODEL_REPLIES)).select("run_id")
-    runs = checkpoint(runs.join(answered.distinct(), "run_id", "left_semi"))
+    runs = fetched_if_few(runs)
+    answered = proposals.suggestions(replies_to(warehouse, runs)).select("run_id")
+    runs = fetched_if_few(runs.join(answered.distinct(), "run_id", "left_semi"))
     if runs.isEmpty():
         return
     validation = Validator(warehouse).validation_of(runs)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from auditloom import cli
-from auditloom.sources.tables import SERVICE_MESSAGES
-from tests.builders import deliver, export, frame, message, word_file, word_table
+from auditloom.sources.tables import AUDIT_RECORDS, SERVICE_MESSAGES
+from tests.builders import deliver, export, frame, message, records, word_file, word_table
 
 
 @pytest.fixture
@@ -74,3 +74,19 @@ def test_a_refusal_ends_with_a_message_and_an_error_code(command, capsys, tmp_pa
     with pytest.raises(SystemExit, match="1"):
         command("validate", tmp_path)
     assert "no batch to validate" in capsys.readouterr().err
+
+
+def test_a_typed_table_is_validated_traced_and_published(spark, command, tmp_path):
+    warehouse, source = tmp_path / "store", tmp_path / "source"
+    tested = {"criticality": "Critical", "dr_test_date": "23/01/2026"}
+    staged = records(tested, {"mfa_enabled": "No"})
+    frame(spark, AUDIT_RECORDS, *staged).write.parquet(str(source))
+    dates = "--date-form", "dd/MM/yyyy"
+
+    command("init", warehouse)
+    summary = command("upload-table", warehouse, f"parquet.`{source}`", *dates, "--region", "North")
+    assert "|R009|Critical|2|1|" in summary and "|R012|High|2|0|" in summary
+    assert "|report_catalog|application_id|resolved|0|2|" in command("targets", warehouse)
+    command("compact", warehouse, "--records")
+    outcomes = command("publish", warehouse, *dates)
+    assert "|published|1|" in outcomes and "|quarantined|1|" in outcomes
