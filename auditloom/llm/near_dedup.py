@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.llm.corpus import attach, stored, texts_of, without
+from auditloom.llm.corpus import as_lookup, attach, stored, texts_of, without
 from auditloom.llm.set_matching import FULL_SET, SUMMARY, SetMatcher
 from auditloom.operators.components import connected_components
 from auditloom.operators.relational import lookup_join
@@ -55,9 +55,10 @@ def near_duplicate_groups(
     cells = _open_cells(members, connected_components(stars))
     components = connected_components(stars.union(_confirm_cells(cells, candidates, sets, matcher)))
 
-    labelled = _with_component(nodes.select("node", "digest", "doc_id"), components)
+    labelled = attach(candidates.select("node", "doc_id"), components, ["node"])
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("least"))
-    groups = lookup_join(labelled, least, ["component"]).select("digest", "least")
+    linked = attach(_with_component(nodes, components), stored(least), ["component"], "left")
+    groups = linked.select("digest", F.coalesce("least", "doc_id").alias("least"))
     component_id = F.when(linkable, F.col("least")).otherwise(F.col("doc_id"))
     return lookup_join(rows, groups, ["digest"], "left").select(
         "doc_id",
@@ -82,7 +83,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _star_pairs(members: DataFrame) -> DataFrame:
     centre = F.max_by("node", F.struct("reach", "node")).alias("other")
-    pairs = lookup_join(members, members.groupBy("bucket").agg(centre), ["bucket"])
+    pairs = attach(members, stored(members.groupBy("bucket").agg(centre)), ["bucket"])
     return pairs.where("node != other").select("node", "other").distinct()
 
 
@@ -133,7 +134,7 @@ def _confirm_pairs(
     distance = F.expr(
         "aggregate(zip_with(own, others, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)"
     )
-    sketched = _both_sides(pairs, nodes.select("node", "sketch"))
+    sketched = _both_sides(pairs, as_lookup(nodes.select("node", "sketch")))
     likely = sketched.where(distance <= matcher.max_distance).select("node", "other")
     shared = F.size(F.array_intersect("own", "others")).cast("bigint")
     total = F.size("own").cast("bigint") + F.size("others")
@@ -147,7 +148,7 @@ def _confirm_cells(
 
     Cells are screened by sketch first, so full sets travel only to where a pair needs them.
     """
-    sketched = lookup_join(cells, nodes.select("node", "bands", "sketch"), ["node"])
+    sketched = attach(cells, nodes.select("node", "bands", "sketch"), ["node"])
     screened = sketched.groupBy(*_CELL).applyInArrow(
         lambda cell: matcher.screen(cell), sketched.schema
     )
