@@ -15,7 +15,11 @@ MAX_LOOKUP_BYTES = 32 * 2**20
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, in Python and outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _LOTS = 2**40
 
@@ -28,7 +32,7 @@ def texts_of(docs: DataFrame, *others) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back; their shuffles are then freed."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _FRUGAL):
         return scratch_table(rows)
 
 

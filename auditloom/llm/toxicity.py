@@ -223,7 +223,7 @@ def _weighted(hashes: np.ndarray, texts: DataFrame) -> Vocabulary:
 
     tallies = texts.select("text").mapInArrow(tally, "term bigint, holders bigint")
     counts = np.zeros(len(hashes) + 1)
-    for term, holders in tallies.groupBy("term").sum("holders").collect():
+    for term, holders in stored(tallies.groupBy("term").sum("holders")).collect():
         counts[term] = holders
     return Vocabulary(hashes, 1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
 
