@@ -9,12 +9,14 @@ import zlib
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
+
 BLANK_LINE = b"\r\n\r\n"
+END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 
 # Guards tasks against a small payload that unpacks to gigabytes.
 MAX_UNPACKED_BYTES = 256 * 2**20
 
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
@@ -24,6 +26,12 @@ _CHARSET_WITHIN_BYTES = 1024
 
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
+# The content codings of HTTP: those that zlib reads, and Arrow's names for the others.
+_DEFLATE_CODINGS = ("gzip", "x-gzip", "deflate")
+_ARROW_CODINGS = {"br": "brotli", "zstd": "zstd"}
+
+_READ_BYTES = 2**18
+
 
 class DamagedRecord(ValueError):
     """Bytes that can't be read as what they claim to be."""
@@ -43,7 +51,7 @@ class Message(NamedTuple):
 
 def parse_message(content: bytes) -> Message:
     """Split at the first blank line. Folded fields are unfolded."""
-    head, *body = _END_OF_HEAD.split(content, 1)
+    head, *body = END_OF_HEAD.split(content, 1)
     first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
     named = (line.partition(":") for line in lines)
     fields = [(name.strip(), value.strip()) for name, colon, value in named if colon]
@@ -90,9 +98,8 @@ def decoded_body(response: Message) -> str:
     fields, body = response.by_name(), response.body
     if "chunked" in fields.get("transfer-encoding", "").lower():
         body = _unchunked(body)
-    encoding = fields.get("content-encoding", "").lower()
-    if encoding not in ("", "identity"):
-        body = _unpacked(body, encoding)
+    for encoding in reversed(fields.get("content-encoding", "").lower().replace(",", " ").split()):
+        body = body if encoding == "identity" else _unpacked(body, encoding)
     in_header = _CHARSET.search(fields.get("content-type", "").encode())
     named = in_header or _CHARSET.search(body, 0, _CHARSET_WITHIN_BYTES)
     charset = named[1].decode() if named else "utf-8"
@@ -114,14 +121,32 @@ def _unchunked(body: bytes) -> bytes:
 
 
 def _unpacked(body: bytes, encoding: str) -> bytes:
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        # With a gzip or zlib header, or with none.
-        for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-            unpacker = zlib.decompressobj(window_bits)
-            try:
-                unpacked = unpacker.decompress(body, MAX_UNPACKED_BYTES)
-            except zlib.error:
-                continue
-            if not unpacker.unconsumed_tail:
-                return unpacked
-    raise DamagedRecord(f"can't unpack the {encoding} payload")
+    unpacked = None
+    if encoding in _DEFLATE_CODINGS:
+        unpacked = _inflated(body)
+    elif encoding in _ARROW_CODINGS:
+        unpacked = _streamed(body, _ARROW_CODINGS[encoding])
+    if unpacked is None or len(unpacked) > MAX_UNPACKED_BYTES:
+        raise DamagedRecord(f"can't unpack the {encoding} payload")
+    return unpacked
+
+
+def _inflated(body: bytes) -> bytes | None:
+    # With a gzip or zlib header, or with none.
+    for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        try:
+            return zlib.decompressobj(window_bits).decompress(body, MAX_UNPACKED_BYTES + 1)
+        except zlib.error:
+            continue
+    return None
+
+
+def _streamed(body: bytes, codec: str) -> bytes | None:
+    unpacked = bytearray()
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+            while len(unpacked) <= MAX_UNPACKED_BYTES and (more := stream.read(_READ_BYTES)):
+                unpacked += more
+    except OSError:
+        return None
+    return bytes(unpacked)

@@ -8,10 +8,13 @@ import hashlib
 import json
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from auditloom.llm import corpus, warc_records
 from auditloom.llm.html_text import parse_page
-from auditloom.llm.warc import derive_records, read_archives, write_archives
+from auditloom.llm.warc import derive_records
+from auditloom.llm.warc_files import read_archives, write_archives
 from auditloom.operators.relational import local_rows
 from tests.llm.corpora import LONG_TEXT
 
@@ -123,3 +126,56 @@ def test_a_file_of_gzip_members_is_read_past_stray_bytes(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
     found = [bytes(row.record).strip() for row in read_archives(spark, str(tmp_path)).collect()]
     assert found == [part.strip() for part in parts]
+
+
+def test_a_plain_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    records = [response(number, HTML.encode()) for number in range(40)]
+    (tmp_path / "crawl.warc").write_bytes(b"\r\n\r\n".join([*records, b""]))
+    found = read_archives(spark, str(tmp_path)).selectExpr("record", "spark_partition_id() AS task")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    assert sorted(bytes(row.record) for row in rows) == sorted(records)
+    assert len({row.task for row in rows}) > 4
+
+
+@pytest.mark.parametrize("lookup_bytes", [2**25, -1])
+def test_an_archive_inside_a_record_may_span_many_splits(
+    spark, tmp_path, configure, monkeypatch, lookup_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    monkeypatch.setattr(corpus, "MAX_LOOKUP_BYTES", lookup_bytes)
+    records = [response(number, b"page") for number in range(18)]
+    records[3] = response(99, b"\r\n\r\n".join(records))
+    (tmp_path / "crawl.warc").write_bytes(b"\r\n\r\n".join([*records, b""]))
+    (tmp_path / "small.warc").write_bytes(records[0])
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(records[3]))
+    archives = read_archives(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    found = [bytes(row.record) for row in archives.collect()]
+    assert sorted(found) == sorted([*records, records[0], records[3]])
+
+
+@pytest.mark.parametrize("split_bytes", ["1500", "1m"])
+def test_a_record_that_is_cut_short_swallows_no_other(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    records = [response(number, b"page") for number in range(12)]
+    for number, missing in [(2, 900), (8, 50_000)]:
+        records[number] = response(number, b"x" * missing)[:-missing]
+    (tmp_path / "crawl.warc").write_bytes(b"\r\n\r\n".join([*records, b""]))
+    rows = derive_records(read_archives(spark, str(tmp_path))).collect()
+    converted = {row.refers_to for row in rows if row.record_type == "conversion"}
+    assert converted == {f"<urn:test:{number}>" for number in set(range(12)) - {2, 8}}
+    assert [row.problem for row in rows if row.problem] == ["cut off"] * 2
+
+
+@pytest.mark.parametrize("codings", ["br", "zstd", "gzip", "gzip, br"])
+def test_packed_payloads_are_unpacked_up_to_the_bound(monkeypatch, codings):
+    body = LONG_TEXT.encode()
+    for coding in codings.split(", "):
+        body = pa.compress(body, coding.replace("br", "brotli"), asbytes=True)
+    packed = warc_records.Message("HTTP/1.1 200 OK", [("Content-Encoding", codings)], body)
+    assert warc_records.decoded_body(packed) == LONG_TEXT
+    monkeypatch.setattr(warc_records, "MAX_UNPACKED_BYTES", len(LONG_TEXT) - 1)
+    with pytest.raises(warc_records.DamagedRecord):
+        warc_records.decoded_body(packed)
