@@ -26,8 +26,12 @@ _LOTS = 2**40
 
 def texts_of(docs: DataFrame, *others) -> DataFrame:
     """`doc_id` as a long integer, `text` with null as empty, and the `others`."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *others)
+    return docs.select(F.col("doc_id").cast("bigint"), _text().alias("text"), *others)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`texts_of` with the text's hash as `content`, which tells apart rows that share an id."""
+    return texts_of(docs, F.xxhash64(_text()).alias("content"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -54,9 +58,13 @@ def attach(
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `doc_id` isn't in `rejected`. Null matches null."""
-    ids = as_lookup(stored(rejected.select("doc_id").distinct()))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The rows of `docs`, unchanged, but for those `rejected` by `doc_id` and `content`.
+
+    Null matches null. A row that only shares its id with a rejected one stays.
+    """
+    keys = as_lookup(stored(rejected.select("doc_id", "content").distinct()))
+    same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(_text()) == keys["content"])
+    return docs.join(keys, same, "left_anti")
 
 
 def lowest_hashing(rows: DataFrame, count: int) -> DataFrame:
@@ -79,3 +87,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     usable = given.where("label IN (0, 1)").join(texts.select("doc_id"), "doc_id", "left_semi")
     settled = stored(usable.groupBy("doc_id").agg(F.max("label").alias("label")))
     return attach(texts, stored(lowest_hashing(settled, max_rows)), ["doc_id"])
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -12,8 +12,8 @@ weigh too little to reach the threshold with any item aren't fingerprinted, whic
 Words are lower-cased runs of letters and digits. A shingle weighs less the more items hold it, so
 a template that the items share counts for little. An item with fewer words than a shingle is one
 shingle, and a document shorter than the item is one window, filled up with blanks. Texts without
-words match nothing. Rows that share an id, null included, are reported together, and empty tables
-give no matches.
+words match nothing. Each row is judged by its own text, also if its id is null or repeated, and
+empty tables give no matches.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.llm.corpus import attach, is_small, stored, texts_of, without
+from auditloom.llm.corpus import attach, is_small, keyed_texts, stored, without
 from auditloom.operators.relational import lookup_join
 
 _BITS = 64
@@ -61,23 +61,7 @@ def find_items(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     Returns `doc_id`, `item_id`, `similarity`, `distance` (differing bits), `start` (the window's
     first word, from 0; the earliest if tied), `n_words` and `passage` (its words).
     """
-    texts = texts_of(docs).select(F.struct("doc_id").alias("doc"), "text")
-    worded = items.select("item_id", _words().alias("words")).where("size(words) > 0")
-    items = stored(worded.select("item_id", F.array_join("words", " ").alias("passage")))
-
-    weights = _shingle_weights(items, matching)
-    item_shingles = stored(_weighted_shingles(items, weights, matching))
-    item_prints = stored(_fingerprints(item_shingles))
-    starts = _promising_starts(texts, item_shingles, item_prints, matching)
-    windows = stored(_windows(texts, starts))
-    window_prints = _fingerprints(_weighted_shingles(windows, weights, matching))
-
-    near = _within_radius(window_prints, item_prints, matching)
-    matches = stored(_verified(near, item_shingles, matching))
-    named = attach(attach(windows, matches, ["passage"]), items.toDF("item_id", "item"), ["item"])
-    window = F.struct("similarity", "distance", "start", "n_words", "passage")
-    best = F.min_by(window, F.struct(-F.col("similarity"), "start", "passage")).alias("best")
-    return named.groupBy("doc.doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return _best_windows(docs, items, matching).select("doc.doc_id", "*").drop("doc")
 
 
 def contamination_report(
@@ -87,13 +71,13 @@ def contamination_report(
 
     Of equally similar items the least id is named. A clean row has similarity 0 and no item.
     """
-    found = find_items(docs, items, matching).groupBy(F.struct("doc_id").alias("doc"))
+    found = _best_windows(docs, items, matching).groupBy("doc")
     summary = found.agg(
         F.count("*").alias("n_items"),
         F.max("similarity").alias("similarity"),
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
     )
-    rows = texts_of(docs).select(F.struct("doc_id").alias("doc"))
+    rows = keyed_texts(docs).select(_doc())
     report = attach(rows, stored(summary), ["doc"], "left").fillna(0, ["n_items", "similarity"])
     return report.selectExpr(
         "doc.doc_id", "n_items > 0 AS contaminated", "n_items", "similarity", "item_id"
@@ -104,7 +88,32 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of `docs` that hold none of the `items`."""
-    return without(docs, find_items(docs, items, matching))
+    return without(docs, _best_windows(docs, items, matching).select("doc.*"))
+
+
+def _best_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    texts = keyed_texts(docs)
+    worded = items.select("item_id", _words().alias("words")).where("size(words) > 0")
+    items = stored(worded.select("item_id", F.array_join("words", " ").alias("passage")))
+
+    weights = _shingle_weights(items, matching)
+    item_shingles = stored(_weighted_shingles(items, weights, matching))
+    item_prints = stored(_fingerprints(item_shingles))
+    starts = _promising_starts(texts, item_shingles, item_prints, matching)
+    windows = stored(_windows(texts, starts))
+    window_prints = _fingerprints(_weighted_shingles(windows, weights, matching))
+
+    near = _within_radius(window_prints, item_prints, matching)
+    matches = stored(_verified(near, item_shingles, matching))
+    named = attach(attach(windows, matches, ["passage"]), items.toDF("item_id", "item"), ["item"])
+    window = F.struct("similarity", "distance", "start", "n_words", "passage")
+    best = F.min_by(window, F.struct(-F.col("similarity"), "start", "passage")).alias("best")
+    return named.groupBy("doc", "item_id").agg(best).select("doc", "item_id", "best.*")
+
+
+def _doc() -> Column:
+    """A row's key, in a form in which a null id joins with null."""
+    return F.struct("doc_id", "content").alias("doc")
 
 
 def _words() -> Column:
@@ -152,10 +161,11 @@ def _fingerprints(shingles: DataFrame) -> DataFrame:
 def _promising_starts(
     texts: DataFrame, item_shingles: DataFrame, item_prints: DataFrame, matching: Matching
 ) -> DataFrame:
-    """`doc`, `start` and `n_words` of every window that might reach the threshold.
+    """`content`, `start` and `n_words` of every window that might reach the threshold.
 
     Such a window shares shingles of at least `threshold` times the item's weight with it, and so
-    at least that share of the lightest item of its size with all items of its size.
+    at least that share of the lightest item of its size with all items of its size. The hits of
+    a text's copies fall together, so no task gets more of one group than a single text holds.
     """
     needed = F.floor(F.min("total") * matching.threshold).alias("needed")
     key = F.xxhash64(F.split("shingle", " ")).alias("key")
@@ -166,26 +176,26 @@ def _promising_starts(
     width = F.least("n_words", F.lit(matching.shingle_words))
     widths = [row[0] for row in known.select(width).distinct().collect()]
     shingles = (
-        texts.select("doc", _words().alias("words"))
+        texts.select("content", _words().alias("words"))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .select("doc", "at", F.expr("xxhash64(slice(words, at + 1, width))").alias("key"))
+        .select("content", "at", F.expr("xxhash64(slice(words, at + 1, width))").alias("key"))
     )
-    hits = _known_among(shingles, known).withColumn("span", F.col("n_words") - width + 1)
+    hits = _known_among(shingles, known).distinct().withColumn("span", F.col("n_words") - width + 1)
 
     # A hit adds its weight to the windows that start from `span - 1` words before it up to it.
     steps = hits.selectExpr(
-        "doc",
+        "content",
         "n_words",
         "needed",
         "stack(2, greatest(at - span + 1, 0), weight, at + 1, -weight) AS (start, change)",
     )
-    by_start = Window.partitionBy("doc", "n_words").orderBy("start")
+    by_start = Window.partitionBy("content", "n_words").orderBy("start")
     levels = steps.withColumns(
         {"level": F.sum("change").over(by_start), "until": F.lead("start").over(by_start)}
     )
     return levels.where("level >= greatest(needed, 1) AND until > start").selectExpr(
-        "doc", "n_words", "explode(sequence(start, until - 1)) AS start"
+        "content", "n_words", "explode(sequence(start, until - 1)) AS start"
     )
 
 
@@ -204,8 +214,9 @@ def _known_among(shingles: DataFrame, known: DataFrame) -> DataFrame:
 
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
     """`doc`, `start` and `passage` of the windows that lie within their document or hold it."""
-    wanted = starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("wanted"))
-    worded = attach(texts, stored(wanted), ["doc"]).select("doc", "wanted", _words().alias("words"))
+    places = F.collect_list(F.struct("start", "n_words")).alias("wanted")
+    wanted = stored(starts.groupBy("content").agg(places))
+    worded = attach(texts, wanted, ["content"]).select(_doc(), "wanted", _words().alias("words"))
     passage = "array_join(slice(words, start + 1, n_words), ' ')"
     return (
         worded.select("doc", "words", F.inline("wanted"))

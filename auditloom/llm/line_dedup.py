@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm.arrays import Batches, flattened, pieces
-from auditloom.llm.corpus import MAX_LOOKUP_BYTES, attach, stored, texts_of
+from auditloom.llm.corpus import MAX_LOOKUP_BYTES, attach, keyed_texts, stored, texts_of
 from auditloom.llm.perfect_hash import PerfectHash
 
 _NO_ID = -(2**63)
 
+_ASKER = ("holder", "content")
+
 _SHARD = "shard long, levels array<binary>, fingerprints binary, counts binary, keepers binary"
 _CLEANED = "doc_id bigint, text string, n_lines bigint, n_dropped bigint"
 
@@ -96,10 +98,9 @@ class LineIndex:
         """
         if min_documents < 2:
             raise ValueError("a repeated line is one in at least two documents")
-        texts = texts_of(docs)
         if self.n_keys * _BYTES_PER_KEY <= max_broadcast_bytes:
-            return self._probe_in_place(texts, min_documents)
-        return self._probe_at_shards(texts, min_documents, probes_per_task)
+            return self._probe_in_place(texts_of(docs), min_documents)
+        return self._probe_at_shards(keyed_texts(docs), min_documents, probes_per_task)
 
     def _probe_in_place(self, texts: DataFrame, min_documents: int) -> DataFrame:
         shared = texts.sparkSession.sparkContext.broadcast(self.shards.toArrow().to_pylist())
@@ -118,19 +119,22 @@ class LineIndex:
         return _without_lines(texts, self.min_chars, rejects)
 
     def _probe_at_shards(self, texts: DataFrame, min_documents: int, per_task: int) -> DataFrame:
-        """A shard that gets many probes, as that of a very common line, is copied into lanes."""
+        """A shard that gets many probes, as that of a very common line, is copied into lanes.
+
+        Answers return by id and content, so they stay small even if very many rows share an id.
+        """
         lanes = self.loads.select("shard", F.ceil(F.col("probes") / per_task).alias("lanes"))
         copies = self.shards.join(lanes, "shard").selectExpr(
             "*", "explode(sequence(0L, lanes - 1)) AS lane"
         )
-        held = _keys_held(texts, self.min_chars)
+        held = _keys_held(texts, self.min_chars, "content")
         probes = held.withColumn("shard", F.pmod("high", self.n_shards))
         probes = attach(probes, stored(lanes), ["shard"]).withColumn(
-            "lane", F.pmod(F.xxhash64("holder"), "lanes")
+            "lane", F.pmod(F.xxhash64(*_ASKER), "lanes")
         )
 
         def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            asked = asked.select(["holder", "high", "low"])
+            asked = asked.select([*_ASKER, "high", "low"])
             if not len(shard) or not len(asked):
                 return asked.slice(0, 0)
             arrays, holders = _Shard(shard.to_pylist()[0]), asked["holder"].to_numpy()
@@ -144,10 +148,10 @@ class LineIndex:
             return np.array([line in rejected for line in held], bool)
 
         met = probes.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-        answers = met.applyInArrow(probe, "holder long, high long, low long").groupBy("holder")
-        rejected = stored(answers.agg(F.collect_set("low").alias("rejected")))
+        answers = met.applyInArrow(probe, "holder long, content long, high long, low long")
+        rejected = stored(answers.groupBy(*_ASKER).agg(F.collect_set("low").alias("rejected")))
         holders = texts.withColumn("holder", F.coalesce("doc_id", F.lit(_NO_ID)))
-        marked = attach(holders, rejected, ["holder"], "left").selectExpr(
+        marked = attach(holders, rejected, _ASKER, "left").selectExpr(
             "doc_id", "text", "coalesce(rejected, array()) AS rejected"
         )
         return _without_lines(marked, self.min_chars, rejects)
@@ -165,8 +169,8 @@ def index_lines(docs: DataFrame, min_chars: int = 20, keys_per_shard: int = 100_
     return LineIndex(stored(shards), n_shards, n_keys, loads, min_chars)
 
 
-def _keys_held(texts: DataFrame, min_chars: int) -> DataFrame:
-    """The two halves of each key's hash, once for each row that holds it."""
+def _keys_held(texts: DataFrame, min_chars: int, *carried: str) -> DataFrame:
+    """The two halves of each key's hash, once for each row that holds it, with what it carries."""
 
     def extract(batches: Batches) -> Batches:
         for piece in pieces(batches):
@@ -174,9 +178,12 @@ def _keys_held(texts: DataFrame, min_chars: int) -> DataFrame:
             high, low = lines.hashes.view(np.int64).T
             held = pa.table(dict(row=lines.owners, holder=lines.doc_ids, high=high, low=low))
             distinct = held.group_by(held.column_names, use_threads=False).aggregate([])
+            for name in carried:
+                distinct = distinct.append_column(name, piece[name].take(distinct["row"]))
             yield from distinct.drop_columns("row").to_batches()
 
-    return texts.mapInArrow(extract, "holder long, high long, low long")
+    names = "holder", "high", "low", *carried
+    return texts.mapInArrow(extract, ", ".join(f"{name} long" for name in names))
 
 
 def _hashes(keys: pa.Table) -> np.ndarray:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.llm.corpus import as_lookup, attach, stored, texts_of, without
+from auditloom.llm.corpus import as_lookup, attach, keyed_texts, stored, texts_of, without
 from auditloom.llm.set_matching import FULL_SET, SUMMARY, SetMatcher
 from auditloom.operators.components import connected_components
 from auditloom.operators.relational import lookup_join
@@ -38,9 +38,16 @@ def near_duplicate_groups(
     more. A row without words or without an id is linked with nothing and kept. Repeated rows each
     get the same answer, and an empty table gets none.
     """
-    matcher = SetMatcher(shingle_words, threshold)
-    texts = texts_of(docs)
-    rows = stored(texts.mapInArrow(matcher.summarise, SUMMARY))
+    return _groups(docs, SetMatcher(shingle_words, threshold)).drop("content")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of `docs` with the least id of their group. Each is grouped by its own text."""
+    return without(docs, _groups(docs, SetMatcher(shingle_words, threshold)).where("NOT kept"))
+
+
+def _groups(docs: DataFrame, matcher: SetMatcher) -> DataFrame:
+    rows = stored(keyed_texts(docs).mapInArrow(matcher.summarise, SUMMARY))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     alike = (F.any_value(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
     distinct = rows.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
@@ -48,7 +55,7 @@ def near_duplicate_groups(
 
     members = _bucket_members(nodes)
     candidates = stored(nodes.join(members.select("node"), "node", "left_semi"))
-    wanted = attach(texts, candidates.select("doc_id", "digest", "node"), ["doc_id"])
+    wanted = attach(texts_of(docs), candidates.select("doc_id", "digest", "node"), ["doc_id"])
     sets = stored(wanted.mapInArrow(matcher.expand, FULL_SET).dropDuplicates(["node"]))
 
     stars = stored(_confirm_pairs(_star_pairs(members), candidates, sets, matcher))
@@ -62,17 +69,13 @@ def near_duplicate_groups(
     component_id = F.when(linkable, F.col("least")).otherwise(F.col("doc_id"))
     return lookup_join(rows, groups, ["digest"], "left").select(
         "doc_id",
+        "content",
         "n_shingles",
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of `docs` with the least id of their group. Rows of one id stay or go together."""
-    return without(docs, near_duplicate_groups(docs, shingle_words, threshold).where("NOT kept"))
-
-
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each `bucket` with several, and as `reach` how many they meet in all bands."""
     banded = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))

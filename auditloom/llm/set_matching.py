@@ -12,7 +12,10 @@ import xxhash
 from auditloom.llm.arrays import Batches, flattened, pieces, ranges, to_lists, to_matrix
 from auditloom.llm.odd_sketch import Sketcher, shingle_sets
 
-SUMMARY = "doc_id bigint, n_shingles bigint, digest binary, bands array<long>, sketch array<long>"
+SUMMARY = (
+    "doc_id bigint, content bigint, n_shingles bigint, digest binary,"
+    " bands array<long>, sketch array<long>"
+)
 FULL_SET = "node bigint, shingles array<long>"
 
 
@@ -34,6 +37,7 @@ class SetMatcher:
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"],
+                    "content": piece["content"],
                     "n_shingles": list(map(len, sets)),
                     "digest": list(map(xxhash.xxh3_128_digest, sets)),
                     "bands": to_lists(bands),

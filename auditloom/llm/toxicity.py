@@ -23,11 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from auditloom.llm.arrays import Batches, flattened, pieces
 from auditloom.llm.block_max import BlockMaxIndex, build_index
 from auditloom.llm.calibration import fit_platt, sigmoid
-from auditloom.llm.corpus import labelled_sample, stored, texts_of, without
+from auditloom.llm.corpus import keyed_texts, labelled_sample, stored, texts_of, without
 from auditloom.llm.words import ALPHANUMERIC, Words, chained, split_words
 
 # Each side of a vote starts with the weight of one neighbour of this similarity.
@@ -45,7 +46,7 @@ _SIGNIFICANCE = 1.5
 _EVIDENCE = pa.list_(
     pa.struct({"example_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()})
 )
-_SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "evidence": _EVIDENCE})
+_SCORES = pa.schema({"score": pa.float64(), "evidence": _EVIDENCE})
 
 
 class Vectors(NamedTuple):
@@ -92,9 +93,18 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, evidence: int = 3) -> DataFrame:
         """Per row: `doc_id`, `score`, and as `evidence` that many of its nearest examples."""
+        return self._scored(texts_of(docs), evidence)
+
+    def rejected(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """`doc_id` and `content` of the rows that score `threshold` or more."""
+        scored = self._scored(keyed_texts(docs), evidence=0)
+        return scored.where(F.col("score") >= threshold).select("doc_id", "content")
+
+    def _scored(self, texts: DataFrame, evidence: int) -> DataFrame:
+        """The rows with `score` and `evidence` in place of their `text`."""
         vocabulary, neighbours, lone_score = self.vocabulary, self.neighbours, self.lone_score
         slope, offset = self.calibration
-        context = docs.sparkSession.sparkContext
+        context = texts.sparkSession.sparkContext
         shared = context.broadcast((self.example_ids, self.labels, *self.index))
 
         def judge(batches: Batches) -> Batches:
@@ -107,10 +117,11 @@ class ToxicityModel:
                     if len(found):
                         scores[row] = sigmoid(slope * _vote(labels[found], cosines) + offset)
                         cited[row] = list(zip(ids[found], labels[found], cosines[:evidence]))
-                columns = [piece["doc_id"], scores, pa.array(cited, _EVIDENCE)]
-                yield pa.record_batch(columns, schema=_SCORES)
+                scored = piece.drop_columns("text").append_column("score", pa.array(scores))
+                yield scored.append_column("evidence", pa.array(cited, _EVIDENCE))
 
-        return texts_of(docs).mapInArrow(judge, from_arrow_schema(_SCORES))
+        schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_SCORES)])
+        return texts.mapInArrow(judge, schema)
 
 
 def fit_toxicity(
@@ -148,8 +159,8 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of `docs` that score below `threshold`. Rows of one id stay or go together."""
-    return without(docs, model.score(docs, evidence=0).where(F.col("score") >= threshold))
+    """The rows of `docs` that score below `threshold`. Each is judged by its own text."""
+    return without(docs, model.rejected(docs, threshold))
 
 
 def _terms(texts: pa.Array) -> Words:

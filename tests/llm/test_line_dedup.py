@@ -47,6 +47,7 @@ def rows():
         (301, f"{FOOTER}\n{FOOTER}"),
         (302, "\n".join(["thrice in one document is once"] * 3)),
         (None, FOOTER),
+        *((doc_id, "\n".join(random.choices(shared, k=3))) for doc_id in [None, 50] * 20),
         *ODD_ROWS,
     ]
 

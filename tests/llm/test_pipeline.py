@@ -65,3 +65,19 @@ def test_no_rows_give_no_rows(spark, folder, name, stage):
     docs = stored(documents(spark, []))
     result = stored(stage(spark, docs, folder))
     assert result.count() == 0 and result.columns[: len(docs.columns)] == docs.columns
+
+
+@pytest.mark.parametrize(
+    "stage, unwanted, ids",
+    [
+        (corpus_pipeline.remove_toxic, PLANTED[0][1], (7, None)),
+        (corpus_pipeline.remove_near_copies, PLANTED[2][1], (7,)),
+        (corpus_pipeline.remove_benchmark_leaks, PLANTED[3][1], (7, None)),
+    ],
+    ids=["toxic", "near copy", "leak"],
+)
+def test_a_clean_row_stays_though_it_shares_its_id(spark, folder, stage, unwanted, ids):
+    clean = [CLEAN[2][:2], (7, prose(300, 80)), (None, prose(301, 80)), (None, None)]
+    docs = documents(spark, clean + [(doc_id, unwanted) for doc_id in ids] * 3)
+    kept = stage(spark, docs.withColumn("content", docs["source"]), folder)
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(clean)
