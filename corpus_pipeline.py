@@ -3,6 +3,7 @@
 A stage is a function of a session, the documents and the folder of tables. The four filters return
 rows of their input unchanged, with all its columns, whatever these are called. A null text counts
 as empty, other nulls pass through, texts of any length are read whole, and no rows give no rows.
+Each row is judged by its own text, so none goes merely for sharing a null or repeated id.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from auditloom.llm.toxicity import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's labelled examples vote toxic. Rows of one id go together."""
+    """Drop what the folder's labelled examples vote toxic."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir), DECISION_THRESHOLD)
 
 
@@ -39,7 +40,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Rows of one id go together."""
+    """Drop documents that hold an item of the folder's benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
