@@ -46,12 +46,12 @@ class Matching:
     """When a window counts as a copy of an item.
 
     Its similarity must reach `threshold`, and its fingerprint lie within `radius` bits. The
-    defaults admit every verbatim copy, and 19 in 20 of the windows that only just reach 0.8.
+    defaults admit every verbatim copy, and about 999 in 1000 windows that only just reach 0.8.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 14
+    radius: int = 19
     blocks: int = 5
 
 

@@ -103,5 +103,20 @@ def test_the_report_has_every_row_and_reads_long_texts_to_their_end(spark):
     assert report == Counter([*clean, (1, True, 2, 1.0, 1)])
 
 
+def test_copies_that_only_just_reach_the_threshold_are_found(spark):
+    item = prose(3, 50)
+    rows = [(n, f"{prose(n, 3)} {edited(item, [4 + n % 42], f'x{n}')} end") for n in range(120)]
+    matches = find_items(documents(spark, rows), items(spark, [(1, item)])).collect()
+    assert {match.doc_id: match.similarity for match in matches} == {n: 41 / 51 for n, _ in rows}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_items(documents(spark, [(1, "some text")]), items(spark, [])).count() == 0
+
+
+def test_rows_that_share_an_id_are_reported_by_their_own_texts(spark):
+    leak, clean = f"{prose(50, 9)} {ITEMS[1][1]}", prose(51, 80)
+    rows = [(doc_id, text) for doc_id in (1, None) for text in (leak, leak, clean)]
+    report = contamination_report(documents(spark, rows), items(spark)).collect()
+    found = Counter((row.doc_id, row.n_items) for row in report)
+    assert found == Counter((doc_id, int(text == leak)) for doc_id, text in rows)
