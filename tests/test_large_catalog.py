@@ -9,8 +9,9 @@ import pytest
 from auditloom.operators import impact
 from auditloom.operators.relational import local_rows
 from auditloom.sources import tables
-from tests.builders import values
+from tests.builders import frame, values
 from tests.test_hot_keys import final_plan
+from tests.test_impact import mapping
 
 
 @pytest.fixture
@@ -42,3 +43,10 @@ def test_field_exposure_does_not_broadcast_the_catalog(spark, catalog, failures)
     exposure = impact.field_exposure(failures, rules, catalog)
     assert joins_on("join_key_value", exposure) == {"SortMergeJoin"}
     assert values(exposure) == [("P", "mfa_enabled", 20_000, ["R1"])]
+
+
+def test_consumer_exposure_does_not_broadcast_the_catalog(spark, catalog, failures):
+    mappings = frame(spark, tables.IMPACT_MAPPINGS, mapping("m", "R1", severity="Critical"))
+    exposure = impact.consumer_exposure(failures, mappings, catalog)
+    assert joins_on("join_key_value", exposure) == {"SortMergeJoin"}
+    assert values(exposure) == [(name, 1, 20_000, 20_000, 1) for name in ("Audit", "Board")]
