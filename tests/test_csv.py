@@ -114,3 +114,12 @@ def test_exported_rows_read_back_unchanged_except_for_empty_text(spark, tmp_path
     write_csv(local_rows(spark, rows, schema), folder)
     found = values(read_csv(spark, folder, schema), "n", "text", "moment")
     assert found == [(n, text or None, moment) for text, n, moment in rows]
+
+
+def test_a_large_partition_is_exported_as_files_that_several_tasks_read(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    rows = spark.range(0, 250_000, 1, 1).selectExpr("id", "concat('two\\nlines ', id) AS text")
+    write_csv(rows, folder)
+    found = read_csv(spark, folder, rows.schema)
+    assert len(found.inputFiles()) == 3 and found.rdd.getNumPartitions() > 1
+    assert values(found) == values(rows)
