@@ -35,3 +35,10 @@ def test_failures_are_written_as_they_are_found_and_sorted_by_compaction(ordered
     assert lie_record_by_record(ordered, tables.AUDIT_FAILURES)
     ordered.compact(tables.AUDIT_FAILURES)
     assert runs_as_stored(ordered, tables.AUDIT_FAILURES) == ["r1"] * 3 + ["r2"] * 3
+
+
+def test_impact_is_written_as_it_is_found_and_sorted_by_compaction(ordered):
+    Validator(ordered).validate_backlog()
+    assert lie_record_by_record(ordered, tables.IMPACTS)
+    ordered.compact(tables.IMPACTS)
+    assert runs_as_stored(ordered, tables.IMPACTS) == ["r1"] * 3 + ["r2"] * 3
