@@ -42,3 +42,15 @@ def test_impact_is_written_as_it_is_found_and_sorted_by_compaction(ordered):
     assert lie_record_by_record(ordered, tables.IMPACTS)
     ordered.compact(tables.IMPACTS)
     assert runs_as_stored(ordered, tables.IMPACTS) == ["r1"] * 3 + ["r2"] * 3
+
+
+def test_a_restarted_backlog_sorts_neither_failures_nor_impact(ordered):
+    def stop(written: tables.Table) -> None:
+        if written == tables.AUDIT_FAILURES:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Validator(ordered, on_progress=stop).validate_backlog(instalments=2)
+    Validator(ordered).validate_backlog()
+    assert lie_record_by_record(ordered, tables.AUDIT_FAILURES)
+    assert lie_record_by_record(ordered, tables.IMPACTS)
