@@ -1,0 +1,53 @@
+"""Counting rows as they are written, so that they needn't be read back for that."""
+
+from __future__ import annotations
+
+import operator
+from functools import reduce
+from itertools import product
+from math import prod
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from auditloom.operators.relational import local_rows
+
+# Every row is compared with every group, so more groups than this are counted from the files.
+MAX_WATCHED_GROUPS = 50
+
+
+class Tally:
+    """Counts the rows of one write by some columns, each given with a frame of all its values."""
+
+    def __init__(self, **listed: DataFrame):
+        self._keys = list(listed)
+        values = [rows.select(key).take(MAX_WATCHED_GROUPS + 1) for key, rows in listed.items()]
+        few = prod(map(len, values)) <= MAX_WATCHED_GROUPS
+        distinct = (dict.fromkeys(value for (value,) in some) for some in values)
+        self._groups = {f"_{n}": group for n, group in enumerate(product(*distinct))} if few else {}
+        self._parts: list[Observation] = []
+
+    def watching(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written once and as they are.
+
+        No shuffle may follow: only in the last stage does Spark count a repeated task once.
+        """
+        if not self._groups:
+            return rows
+        self._parts.append(Observation())
+        counts = (F.count_if(self._is_in(group)).alias(n) for n, group in self._groups.items())
+        return rows.observe(self._parts[-1], *counts)
+
+    def counts(self, written: DataFrame, name: str) -> DataFrame:
+        """Per group that occurs, the number of rows, once all of them have been `written`."""
+        counted = written.groupBy(*self._keys).agg(F.count("*").alias(name))
+        if not self._parts:
+            return counted
+        seen = [part.get for part in self._parts]
+        rows = ((*group, sum(part[n] for part in seen)) for n, group in self._groups.items())
+        filled = (row for row in rows if row[-1])
+        return local_rows(written.sparkSession, filled, counted.schema.toDDL())
+
+    def _is_in(self, group: tuple) -> Column:
+        tests = (F.col(key).eqNullSafe(value) for key, value in zip(self._keys, group))
+        return reduce(operator.and_, tests)
