@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import compiled_apart
 from auditloom.functions.json_text import is_lone_value
 from auditloom.layout import AUDIT, Layout
-from auditloom.operators.checks import CONDITIONS_PER_PASS
+from auditloom.operators.checks import CONDITIONS_PER_METHOD, CONDITIONS_PER_PASS
 from auditloom.operators.conditions import screen_conditions
 from auditloom.operators.normalize import as_of
 from auditloom.operators.relational import (
@@ -36,7 +39,8 @@ def run_suggested_tests(
 
     wrong = [cases.select("proposal_id", "position").limit(0)]
     for chunk in collect_in_chunks(usable, CONDITIONS_PER_PASS):
-        numbers, holds = numbered_conditions(cases.sparkSession, [row.expression for row in chunk])
+        numbers, tests = numbered_conditions(cases.sparkSession, [row.expression for row in chunk])
+        holds = _meets_its_condition(tests)
         numbered = lookup_join(cases, numbers, ["expression"])
         typed = as_of(numbered, assessment_date, dayfirst, layout)
         outcomes = typed.select("proposal_id", "position", (holds != F.col("fails")).alias("wrong"))
@@ -63,6 +67,13 @@ def run_suggested_tests(
     )
 
 
+def _meets_its_condition(conditions: Mapping[int, Column]) -> Column:
+    """Whether a typed row meets the condition that has its number `n`."""
+    cases = (F.when(F.expr(f"n = {n}"), condition) for n, condition in conditions.items())
+    answers = (compiled_apart(F.coalesce(*some)) for some in batched(cases, CONDITIONS_PER_METHOD))
+    return F.greatest(F.lit(False), *answers)
+
+
 def _cases(proposals: DataFrame, layout: Layout) -> DataFrame:
     """One staged record per well-formed test, with its `position` and whether it `fails`."""
     # Variants tell the JSON types apart, and the plain reading keeps numbers as they were written.
