Shuffle narrow histories once in remediation_effectiveness

Symptom: remediation_effectiveness shuffled 247 MB for 69 MB of input.
Evidence: Records were shuffled into sightings (39 MB), again into histories (118 MB) and as cases to their actions (29 MB), each time with long batch or run ids in every row.
Fix: Send narrow rows through one shuffle by application, which serves both the merge into sightings and their order. A batch number stands in for the two ids, the number of partitions follows the rows, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 833 -> 811 s, shuffle 4.20 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 520 -> 268 MB; at 6 GB of input CPU 3391 -> 2881 s, shuffle 31.03 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 785 -> 792 s, shuffle 3.69 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 495 -> 235 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from auditloom.session import checkpoint
 # `position` in its group and, as the structs `previous` and `next`, what its neighbours carry.
 Sequencer = Callable[[DataFrame, Sequence[str], Sequence[str], Sequence[str]], DataFrame]
 
+# Narrow rows compress so well that Spark, which goes by bytes, would give a task too many to hold.
+_HISTORY_ROWS_PER_TASK = 100_000
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
@@ -51,11 +55,14 @@ def per_history(
 ) -> DataFrame:
     """Apply `follow` to the rows of all keys, with the sequencer that suits their number.
 
-    Ordinary keys get a window, which needs one shuffle. Hot keys are split off, numbered by a
-    range sort and joined to their neighbours, so that no task ever holds a whole one.
+    Ordinary keys get a window. Their rows are shuffled once, which also serves whatever else
+    `follow` groups within a key. Hot keys are split off, numbered by a range sort and joined to
+    their neighbours, so that no task ever holds a whole one.
     """
     split = split_off_hot_keys(rows, key)
-    followed = follow(split.ordinary_rows, _by_window)
+    needed = ceil(split.ordinary_rows.count() / _HISTORY_ROWS_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    followed = follow(split.ordinary_rows.repartition(tasks, key), _by_window)
     if split.hot_keys.isEmpty():
         return followed
     return followed.unionByName(follow(split.hot_rows, _by_range_sort))
